@@ -1,0 +1,98 @@
+"""A family of tables that aggregate the same rows under different keys, computed in one pass."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.sources.scratch import materialize
+
+# The column that says which table of the family a stacked row belongs to.
+TABLE = "table_name"
+
+KeySets = Mapping[str, Sequence[str]]
+
+
+def key_columns(key_sets: KeySets) -> list[str]:
+    """Every column that is part of some key, once."""
+    return list(dict.fromkeys(key for keys in key_sets.values() for key in keys))
+
+
+def one_key_each(columns: Sequence[str]) -> KeySets:
+    """Key sets for one table per column, named after it."""
+    return {name: (name,) for name in columns}
+
+
+class TableFamily:
+    """Named tables with the same measures and different keys.
+
+    ``stacked`` holds all their rows: ``TABLE``, every key column in its own type (null where it is
+    not part of that table's key), and the measures.
+    """
+
+    def __init__(
+        self, key_sets: KeySets, stacked: DataFrame, tables: Mapping[str, DataFrame] | None = None
+    ):
+        self.key_sets = key_sets
+        self.stacked = stacked
+        self._tables = tables or {}
+        identifying = {TABLE, *key_columns(key_sets)}
+        self.measures = [name for name in stacked.columns if name not in identifying]
+
+    @classmethod
+    def aggregate(cls, rows: DataFrame, key_sets: KeySets, *measures: Column) -> TableFamily:
+        """Aggregate ``rows`` under every key set with one scan and one shuffle."""
+        columns = key_columns(key_sets)
+
+        # Spark's grouping id has one bit per column, set if the column is left out. It is what
+        # tells a real null in a key from a column that is not part of the key.
+        def grouping_id(keys: Sequence[str]) -> int:
+            return int("".join("0" if name in keys else "1" for name in columns), 2)
+
+        cases = [f"WHEN {grouping_id(keys)} THEN '{name}'" for name, keys in key_sets.items()]
+        table_name = F.expr(f"CASE grouping_id() {' '.join(cases)} END AS {TABLE}")
+        grouped = rows.groupingSets([list(keys) for keys in key_sets.values()], *columns)
+        return cls(key_sets, grouped.agg(table_name, *measures))
+
+    @classmethod
+    def from_tables(cls, key_sets: KeySets, tables: Mapping[str, DataFrame]) -> TableFamily:
+        """The family of tables that were stored one by one."""
+        types = {name: kind for table in tables.values() for name, kind in table.dtypes}
+
+        def padded(name: str) -> DataFrame:
+            own = set(tables[name].columns)
+            columns = [
+                f"`{column}`" if column in own else f"CAST(NULL AS {kind}) AS `{column}`"
+                for column, kind in types.items()
+            ]
+            return tables[name].selectExpr(f"'{name}' AS {TABLE}", *columns)
+
+        return cls(key_sets, reduce(DataFrame.union, map(padded, key_sets)), tables)
+
+    def materialize(self) -> TableFamily:
+        """Compute the family once, so that its tables can be used separately."""
+        return TableFamily(self.key_sets, materialize(self.stacked, "tables").rows)
+
+    def table(self, name: str) -> DataFrame:
+        """One table: its keys and the measures."""
+        if name in self._tables:
+            return self._tables[name]
+        own_rows = self.stacked.where(F.col(TABLE) == name)
+        return own_rows.select(*self.key_sets[name], *self.measures)
+
+    def as_text(self, name_column: str, *key_names: str) -> DataFrame:
+        """All tables in one: the table's name, its keys in order as text, and the measures."""
+
+        def key_at(place: int) -> str:
+            cases = [
+                f"WHEN '{name}' THEN string(`{keys[place]}`)"
+                for name, keys in self.key_sets.items()
+                if place < len(keys)
+            ]
+            return f"CASE {TABLE} {' '.join(cases)} END" if cases else "string(NULL)"
+
+        keys = [f"{key_at(place)} AS `{name}`" for place, name in enumerate(key_names)]
+        return self.stacked.selectExpr(f"{TABLE} AS `{name_column}`", *keys, *self.measures)
