@@ -11,7 +11,7 @@ from riskloom.features.frequency import FREQUENCY_KEYS, FrequencyModel, rare_fla
 from riskloom.features.rowwise import CALENDAR_FEATURES, DEVICE_FLAGS, add_row_features
 from riskloom.features.target import encoding_names
 from riskloom.operators.lookup import lookup_join
-from riskloom.schema import FILE_SCOPE
+from riskloom.schema import EVENT_KEY, EVENT_TIME, FILE_SCOPE
 from riskloom.session import concurrently
 from riskloom.sources.scratch import MeasuredTable, materialize
 
@@ -34,9 +34,9 @@ BEHAVIOUR_FEATURES = (
 LABEL_FREE_FEATURES = (*BEHAVIOUR_FEATURES, *FREQUENCY_KEYS, *rare_flag_names())
 FEATURES = (*LABEL_FREE_FEATURES, *encoding_names())
 
-# Sorting by these gives customer and time order. Unlike the time, they also tell copies apart, so
-# a range shuffle can always divide the rows evenly.
-HISTORY_ORDER = ("customer_id", "earlier_events")
+# The order of the stored tables. The last column tells even copies of a row apart, so a range
+# shuffle can always divide the rows evenly.
+HISTORY_ORDER = ("customer_id", EVENT_TIME, "event_id", "earlier_events")
 
 
 def add_behaviour_features(events: DataFrame, scope: Sequence[str] = FILE_SCOPE) -> DataFrame:
@@ -67,7 +67,7 @@ def add_behaviour_features(events: DataFrame, scope: Sequence[str] = FILE_SCOPE)
     return (
         ordered.rows.transform(customers.join_customers, customer_table, customer_keys)
         .transform(sessions.join_sessions, session_table, session_keys)
-        .transform(lookup_join, file_table, scope)
+        .transform(lookup_join, file_table, scope, weight="n_gaps", spread_by=EVENT_KEY)
         .transform(timeline.add_speed_flags)
         .transform(sessions.add_fast_ops_ratio)
         .transform(customers.add_amount_scores)

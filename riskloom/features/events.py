@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.parsing import parse_time, parse_tinyint
 from riskloom.schema import EVENT_KEY, EVENT_TIME
 
+# Models are judged on the labelled events from this day on, after learning from those before it.
+HOLDOUT_START = "2024-05-01"
+
 
 def prepare(log: DataFrame) -> DataFrame:
     """Give the time and root-access columns their types. Unreadable values become null."""
@@ -29,6 +32,11 @@ def untimed(prepared: DataFrame) -> DataFrame:
     return prepared.where(F.col(EVENT_TIME).isNull())
 
 
+def is_before(day: str) -> Column:
+    """Whether an event happened before the start of ``day``, given as ``yyyy-MM-dd``."""
+    return F.col(EVENT_TIME) < F.lit(day).cast("timestamp_ntz")
+
+
 def attach_labels(events: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``target`` to every row: 1 fraud, 0 honest, null if nobody has reviewed it."""
     return events.join(_verdicts(labels), list(EVENT_KEY), "left")

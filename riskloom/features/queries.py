@@ -61,13 +61,13 @@ def velocity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's mean, exact median and maximum gap, over all its customers."""
-    return timeline.summarize_gaps(timeline.add_gaps(read_events(spark, data_dir)))
+    return timeline.summarize_gaps(timeline.add_gaps(read_events(spark, data_dir))).drop("n_gaps")
 
 
 def customer_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's own rhythm: their mean, exact median and maximum gap."""
     gaps = timeline.add_gaps(read_events(spark, data_dir))
-    return timeline.summarize_gaps(gaps, customers.CUSTOMER_KEYS)
+    return timeline.summarize_gaps(gaps, customers.CUSTOMER_KEYS).drop("n_gaps")
 
 
 def fast_ops_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

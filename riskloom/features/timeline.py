@@ -79,10 +79,9 @@ def add_speed_flags(gaps: DataFrame, limits: Mapping[str, int] = SPEED_FLAGS) ->
 
 
 def summarize_gaps(gaps: DataFrame, keys: Sequence[str] = FILE_SCOPE) -> DataFrame:
-    """The mean, exact median and maximum of ``time_diff`` per group."""
-    return distribution(gaps, keys, "time_diff").selectExpr(
-        *keys, "mean AS mean_time_diff", "median AS median_time_diff", "max AS max_time_diff"
-    )
+    """Per group, ``n_gaps`` and the mean, exact median and maximum of ``time_diff``."""
+    summary = distribution(gaps, keys, "time_diff").select(*keys, "count", "mean", "median", "max")
+    return summary.toDF(*keys, "n_gaps", *GAP_STATS)
 
 
 def add_trailing(

@@ -1,0 +1,41 @@
+"""The rows that classifiers learn from, computed without storing the full feature tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.features.assembly import add_behaviour_features
+from riskloom.features.events import keep_labelled, timed
+from riskloom.features.frequency import FrequencyModel
+from riskloom.features.inputs import read_prepared
+from riskloom.features.target import TargetEncoder
+from riskloom.schema import HISTORY_SPLITS
+from riskloom.session import concurrently
+from riskloom.sources.logs import read_labels
+from riskloom.sources.scratch import materialize
+
+
+def labelled_features(
+    behaviour: DataFrame, labels: DataFrame, frequencies: FrequencyModel
+) -> DataFrame:
+    """The labelled events with their 75 label-free features, as a scratch table.
+
+    ``behaviour`` must come from all events, since unlabelled ones feed the windows too.
+    """
+    return materialize(frequencies.encode(keep_labelled(behaviour, labels)), "labelled").rows
+
+
+def read_labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`labelled_features` of the train log in a folder of raw logs."""
+    history = read_prepared(spark, data_dir, HISTORY_SPLITS)
+    behaviour, frequencies = concurrently(
+        spark,
+        lambda: add_behaviour_features(timed(history["train"])),
+        lambda: FrequencyModel.fit(history),
+    )
+    return labelled_features(behaviour, read_labels(spark, data_dir), frequencies)
+
+
+def encode_with_own_labels(labelled: DataFrame) -> DataFrame:
+    """Add target encodings fitted on the same rows, as the training table has them."""
+    return TargetEncoder.fit(labelled).encode(labelled)

@@ -83,6 +83,14 @@ class TableFamily:
         own_rows = self.stacked.where(F.col(TABLE) == name)
         return own_rows.select(*self.key_sets[name], *self.measures)
 
+    def has_null_key(self) -> Column:
+        """Whether a stacked row has a null in its own table's key."""
+        cases = [
+            f"WHEN '{name}' THEN " + " OR ".join(f"`{key}` IS NULL" for key in keys)
+            for name, keys in self.key_sets.items()
+        ]
+        return F.expr(f"CASE {TABLE} {' '.join(cases)} END")
+
     def as_text(self, name_column: str, *key_names: str) -> DataFrame:
         """All tables in one: the table's name, its keys in order as text, and the measures."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,3 +67,11 @@ def left_join(
     twins = {key: f"_twin_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     return rows.join(table.withColumnsRenamed(twins), matches, "left").drop(*twins.values())
+
+
+def with_every_key(report: DataFrame, keys: Mapping[str, Sequence[str | int]]) -> DataFrame:
+    """``report`` with a row of nulls for each combination of the key values that it lacks."""
+    grid = report.sparkSession.range(1, numPartitions=1)
+    for name, values in keys.items():
+        grid = grid.withColumn(name, F.explode(F.lit(list(values))))
+    return grid.drop("id").join(report, list(keys), "left")

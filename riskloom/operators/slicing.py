@@ -60,7 +60,9 @@ def slice_groups(
     sampled = _sample_marks(placed, keys, slice_rows).toArrow()
     if not sampled.num_rows:
         return None
-    marks = spark.createDataFrame(sampled)
+    # A mark that is alone on its tick moves to the start of it, which leaves the tick whole.
+    moved = "struct(_position.tick, if(_on_tick > 1, _position.tie, NULL) AS tie) AS _position"
+    marks = spark.createDataFrame(sampled).selectExpr(*keys, moved, "_repeats")
 
     placed = placed.withColumn("_step_back", F.lit(0))
     if max(sampled["_repeats"].to_pylist()) > 1:
@@ -70,14 +72,9 @@ def slice_groups(
 
 
 def _sample_marks(placed: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
-    """Positions about ``slice_rows`` apart; ``_repeats`` counts the marks at the same position.
-
-    A mark that is alone on its tick moves to the start of it, which leaves the tick whole.
-    """
+    """Positions about ``slice_rows`` apart, with the numbers of marks on their tick and position."""
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     group = Window.partitionBy(*keys).orderBy("_position")
-    splits_tick = F.count("*").over(Window.partitionBy(*keys, "_position.tick")) > 1
-    tie = F.when(splits_tick, F.col("_position.tie"))
     return (
         placed.select(*keys, "_position")
         .sample(fraction=stride / slice_rows, seed=_SAMPLE_SEED)
@@ -85,7 +82,8 @@ def _sample_marks(placed: DataFrame, keys: Sequence[str], slice_rows: int) -> Da
         .where(F.col("_sample_no") % stride == 0)
         .select(
             *keys,
-            F.struct(F.col("_position.tick"), tie.alias("tie")).alias("_position"),
+            "_position",
+            F.count("*").over(Window.partitionBy(*keys, "_position.tick")).alias("_on_tick"),
             F.count("*").over(Window.partitionBy(*keys, "_position")).alias("_repeats"),
         )
     )

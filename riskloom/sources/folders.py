@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
 
 
 def unique_name(prefix: str) -> str:
@@ -14,11 +16,11 @@ def unique_name(prefix: str) -> str:
 class Folder:
     """The few file operations that Spark's own readers and writers do not offer."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, context: SparkContext, path: str):
         self.path = path
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = context._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def children(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
@@ -29,7 +31,7 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def create_temporary(self, prefix: str) -> str:
+    def subfolder_until_exit(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""
         name = unique_name(prefix)
         made = self._to_path(self._path, name)
@@ -37,6 +39,24 @@ class Folder:
         self._fs.deleteOnExit(made)
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that is removed when the block ends."""
+        name = unique_name(prefix)
+        made = self._to_path(self._path, name)
+        self._fs.mkdirs(made)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(made, True)
+
+    def move_child(self, name: str, destination: Folder) -> None:
+        """Move an entry into another folder of the same file system."""
+        destination.create()
+        source, target = self._to_path(self._path, name), self._to_path(destination._path, name)
+        if not self._fs.rename(source, target):
+            raise OSError(f"Could not move {self.path}/{name} to {destination.path}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self._path, name))
         try:

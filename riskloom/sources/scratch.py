@@ -7,9 +7,12 @@ only the columns it needs.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,9 @@ _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 _BYTES_PER_DECIMAL = 16
 
+# The thread-local Spark property that holds the folder of the innermost scratch scope.
+_SCOPE_PROPERTY = "riskloom.scratchScope"
+
 
 @dataclass(frozen=True)
 class MeasuredTable:
@@ -36,8 +42,24 @@ class MeasuredTable:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path on shared storage, which lasts as long as the Spark application."""
-    return f"{_application_folder(spark, _checkpoint_dir(spark))}/{unique_name(purpose)}"
+    """A new path on shared storage. It lasts until its scope, or else the application, ends."""
+    return f"{_current_folder(spark)}/{unique_name(purpose)}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside the block when it ends.
+
+    Use it around work whose result is stored elsewhere, such as one batch of a stream.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with Folder(context, _current_folder(spark)).temporary_subfolder("scope") as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def materialize(rows: DataFrame, purpose: str) -> MeasuredTable:
@@ -67,6 +89,12 @@ def row_bytes_sql(rows: DataFrame) -> str:
     return " + ".join([f"{fixed}L", *texts])
 
 
+def _current_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    scope = context.getLocalProperty(_SCOPE_PROPERTY)
+    return scope or _application_folder(context, _checkpoint_dir(spark))
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -79,5 +107,5 @@ def _checkpoint_dir(spark: SparkSession) -> str:
 
 
 @cache
-def _application_folder(spark: SparkSession, checkpoint_dir: str) -> str:
-    return Folder(spark, checkpoint_dir).create_temporary("riskloom")
+def _application_folder(context: SparkContext, checkpoint_dir: str) -> str:
+    return Folder(context, checkpoint_dir).subfolder_until_exit("riskloom")

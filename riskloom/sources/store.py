@@ -40,7 +40,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._manifests = Folder(spark, f"{self.path}/_manifests")
+        self._manifests = self._folder("_manifests")
         published = [name for name in self._manifests.children() if name.endswith(".json")]
         state = json.loads(self._manifests.read_text(published[-1])) if published else {}
         self.version: int = state.get("version", 0)
@@ -68,12 +68,15 @@ class Store:
         """The Parquet folder of a complete output, for any tool to read."""
         return f"{self.path}/{self._outputs[name].folder}"
 
-    def read(self, *names: str) -> DataFrame:
-        """The rows of the named outputs, or of all of them. They must share one schema."""
+    def read(self, *names: str, empty: StructType | str | None = None) -> DataFrame:
+        """The rows of the named outputs, or of all of them. They must share one schema.
+
+        A store without outputs reads as no rows of the schema ``empty``, or else raises.
+        """
         names = names or self.names
-        if not names:
+        if not names and empty is None:
             raise LookupError(f"{self.path} has no complete output")
-        schema = StructType.fromJson(json.loads(self._outputs[names[0]].schema))
+        schema = StructType.fromJson(json.loads(self._outputs[names[0]].schema)) if names else empty
         return self.spark.read.schema(schema).parquet(*map(self.location, names))
 
     def write(self, tables: Mapping[str, DataFrame]) -> dict[str, Output]:
@@ -97,12 +100,12 @@ class Store:
         prefix = f"{OUTPUT}="
         folders = {
             unquote(child.removeprefix(prefix)): f"{attempt}/{child}"
-            for child in Folder(self.spark, f"{self.path}/{attempt}").children()
+            for child in self._folder(attempt).children()
             if child.startswith(prefix)
         }
         for name in set(expected) - set(folders):
             folders[name] = f"{attempt}/{prefix}{name}"
-            Folder(self.spark, f"{self.path}/{folders[name]}").create()
+            self._folder(folders[name]).create()
         schema = StructType([field for field in rows.schema if field.name != OUTPUT]).json()
         return {name: Output(folder, schema) for name, folder in folders.items()}
 
@@ -129,3 +132,6 @@ class Store:
     def save(self, tables: Mapping[str, DataFrame], loads: Mapping[str, int] | None = None) -> None:
         """Write tables and commit them together."""
         self.commit(self.write(tables), loads)
+
+    def _folder(self, relative_path: str) -> Folder:
+        return Folder(self.spark.sparkContext, f"{self.path}/{relative_path}")
