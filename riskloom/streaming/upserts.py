@@ -1,0 +1,45 @@
+"""A keyed table that a stream updates at a cost that depends on the batch, not on the table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.sources.store import Store
+from riskloom.streaming.job import STREAM, batch_name, discard
+
+_BATCH = "_batch"
+
+
+class UpsertTable:
+    """Each batch stores only its changed rows, and a reader keeps the newest row of each key.
+
+    Once there are ``max_parts`` such parts, the next batch folds them all into one.
+    """
+
+    def __init__(self, store: Store, keys: Sequence[str], max_parts: int = 32):
+        self.store = store
+        self.keys = keys
+        self.max_parts = max_parts
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Insert or replace rows, one per key. Repeating the last batch changes nothing."""
+        if self.store.has_loaded(STREAM, batch_id):
+            discard(changed)
+            return
+        rows = changed.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+        folded = self.store.names if len(self.store.names) >= self.max_parts else []
+        if folded:
+            rows = self._newest(rows.unionByName(self.store.read()))
+        written = self.store.write({batch_name(batch_id): rows})
+        self.store.commit(written, loads={STREAM: batch_id}, retire=folded)
+
+    def read(self) -> DataFrame:
+        return self._newest(self.store.read()).drop(_BATCH)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in versions.columns if name not in self.keys]
+        newest = [F.expr(f"max_by(`{name}`, {_BATCH}) AS `{name}`") for name in values]
+        return versions.groupBy(*self.keys).agg(*newest)
