@@ -14,7 +14,7 @@ from riskloom.operators.lookup import lookup_join
 from riskloom.operators.quantiles import holds_quantile, with_ranks
 from riskloom.operators.running import EARLIER_ROWS, SlicedWindow, Sum
 from riskloom.schema import EVENT_KEY
-from riskloom.sources.scratch import MeasuredTable, row_bytes_sql
+from riskloom.sources.scratch import MeasuredTable, Size, size_aggregates
 
 # Each frequency table and its key. A table's name is also the name of the feature it gives.
 SINGLE_KEYS: KeySets = {
@@ -97,10 +97,10 @@ class FrequencyModel:
         """One row per table: its size, its counts' range, its rare threshold and what is below."""
         stacked = self.counts.stacked
         # N rows allow fewer than sqrt(2 N) different counts, so these groups are always small.
-        counts_of_counts = stacked.groupBy(TABLE, "freq").agg(
-            F.count("*").alias("n_keys"),
-            F.sum("freq").alias("n_rows"),
-            F.expr(f"sum({row_bytes_sql(stacked)}) AS n_bytes"),
+        counts_of_counts = (
+            stacked.groupBy(TABLE, "freq")
+            .agg(*size_aggregates(stacked))
+            .selectExpr(TABLE, "freq", "n_bytes", "n_rows AS n_keys", "n_rows * freq AS n_rows")
         )
         by_count = SlicedWindow.over_small_groups(counts_of_counts, [TABLE], F.col("freq"))
         ranked = with_ranks(by_count, F.col("n_keys")).with_running(
@@ -138,7 +138,7 @@ class FrequencyModel:
         for (name, keys), flag in zip(key_sets.items(), rare_flag_names(key_sets)):
             facts = self._facts.get(name, Row(n_keys=0, n_bytes=0, threshold=0))
             counts = self.counts.table(name).selectExpr(*keys, f"freq AS {name}")
-            table = MeasuredTable(counts, facts.n_keys, facts.n_bytes)
+            table = MeasuredTable(counts, Size(facts.n_keys, facts.n_bytes))
             events = lookup_join(events, table, keys, weight=name, spread_by=EVENT_KEY)
             flags[flag] = F.expr(f"if({name} < {facts.threshold}, 1, 0)")
         return events.withColumns(flags)

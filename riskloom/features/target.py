@@ -19,7 +19,7 @@ from riskloom.operators.grouping_sets import TABLE, TableFamily, one_key_each
 from riskloom.operators.lookup import lookup_join
 from riskloom.operators.running import EARLIER_ROWS, EARLIER_TICKS, Frame, SlicedWindow, Sum
 from riskloom.schema import EVENT_KEY, EVENT_TIME
-from riskloom.sources.scratch import MeasuredTable, materialize, row_bytes_sql
+from riskloom.sources.scratch import MeasuredTable, Size, materialize, size_aggregates
 
 # The categories that are target encoded.
 ENCODED = ("mcc_code", "event_type_nm", "channel_indicator_type", "pos_cd")
@@ -78,9 +78,9 @@ class TargetEncoder:
         rate = smoothed_rate(F.col("n_fraud"), F.col("n_labelled"), prior, smoothing)
         categories = list(self.counts.key_sets)
         for category, name in zip(categories, encoding_names(categories)):
-            facts = self._facts.get(category, Row(n_values=0, n_bytes=0))
+            facts = self._facts.get(category, Row(n_rows=0, n_bytes=0))
             rates = self.counts.table(category).select(category, "n_labelled", rate.alias(name))
-            table = MeasuredTable(rates, facts.n_values, facts.n_bytes)
+            table = MeasuredTable(rates, Size(facts.n_rows, facts.n_bytes))
             events = lookup_join(
                 events, table, [category], weight="n_labelled", spread_by=EVENT_KEY
             ).drop("n_labelled")
@@ -92,9 +92,7 @@ class TargetEncoder:
     def _facts(self) -> dict[str, Row]:
         stacked = self.counts.stacked
         facts = stacked.groupBy(TABLE).agg(
-            F.expr("count(*) AS n_values"),
-            F.expr(f"sum({row_bytes_sql(stacked)}) AS n_bytes"),
-            F.expr("sum(n_fraud) / sum(n_labelled) AS prior"),
+            *size_aggregates(stacked), F.expr("sum(n_fraud) / sum(n_labelled) AS prior")
         )
         return {row[TABLE]: row for row in facts.collect()}
 

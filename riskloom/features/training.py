@@ -1,4 +1,4 @@
-"""The rows that classifiers learn from, computed without storing the full feature tables."""
+"""The rows that classifiers learn from, computed without storing the unlabelled events' features."""
 
 from __future__ import annotations
 
@@ -25,8 +25,13 @@ def labelled_features(
     return materialize(frequencies.encode(keep_labelled(behaviour, labels)), "labelled").rows
 
 
+def encode_with_own_labels(labelled: DataFrame) -> DataFrame:
+    """Add target encodings fitted on the same rows, as the training table has them."""
+    return TargetEncoder.fit(labelled).encode(labelled)
+
+
 def read_labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`labelled_features` of the train log in a folder of raw logs."""
+    """The :func:`labelled_features` of the train log in a folder of raw logs."""
     history = read_prepared(spark, data_dir, HISTORY_SPLITS)
     behaviour, frequencies = concurrently(
         spark,
@@ -36,6 +41,15 @@ def read_labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_features(behaviour, read_labels(spark, data_dir), frequencies)
 
 
-def encode_with_own_labels(labelled: DataFrame) -> DataFrame:
-    """Add target encodings fitted on the same rows, as the training table has them."""
-    return TargetEncoder.fit(labelled).encode(labelled)
+def read_matrices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The labelled train events and all test events of a folder of raw logs, with 79 features."""
+    logs = read_prepared(spark, data_dir)
+    train, test, frequencies = concurrently(
+        spark,
+        lambda: add_behaviour_features(timed(logs["train"])),
+        lambda: add_behaviour_features(timed(logs["test"])),
+        lambda: FrequencyModel.fit({split: logs[split] for split in HISTORY_SPLITS}),
+    )
+    labelled = labelled_features(train, read_labels(spark, data_dir), frequencies)
+    encoder = TargetEncoder.fit(labelled)
+    return encoder.encode(labelled), encoder.encode(frequencies.encode(test))

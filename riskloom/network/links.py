@@ -123,9 +123,7 @@ def distance_to_fraud(rows: DataFrame, fraud_customers: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, leaders: MeasuredTable) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders; a node without one stays."""
-    table = MeasuredTable(
-        leaders.rows.withColumnRenamed("node", column), leaders.n_rows, leaders.n_bytes
-    )
+    table = MeasuredTable(leaders.rows.withColumnRenamed("node", column), leaders.size)
     joined = lookup_join(rows, table, [column], weight="degree")
     return joined.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
 

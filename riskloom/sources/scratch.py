@@ -9,11 +9,11 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.session import MAX_BROADCAST_BYTES, setting
@@ -28,17 +28,36 @@ _BYTES_PER_DECIMAL = 16
 _SCOPE_PROPERTY = "riskloom.scratchScope"
 
 
-@dataclass(frozen=True)
-class MeasuredTable:
-    """A table whose size has been measured, so that joins can choose a safe strategy."""
+class Size(NamedTuple):
+    """A table's number of rows, and the bytes that they take uncompressed."""
 
-    rows: DataFrame
     n_rows: int
     n_bytes: int
 
+
+class MeasuredTable:
+    """A stored table and its size, so that joins can choose a safe strategy.
+
+    Unless it is given, the size is measured by one small job when it is first needed.
+    """
+
+    def __init__(self, rows: DataFrame, size: Size | None = None):
+        self.rows = rows
+        self._size = size
+
+    @property
+    def size(self) -> Size:
+        if self._size is None:
+            self._size = Size(*self.rows.agg(*size_aggregates(self.rows)).collect()[0])
+        return self._size
+
+    @property
+    def n_rows(self) -> int:
+        return self.size.n_rows
+
     @property
     def fits_broadcast(self) -> bool:
-        return self.n_bytes <= setting(self.rows.sparkSession, MAX_BROADCAST_BYTES)
+        return self.size.n_bytes <= setting(self.rows.sparkSession, MAX_BROADCAST_BYTES)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -63,30 +82,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame, purpose: str) -> MeasuredTable:
-    """Compute ``rows`` once into a scratch table, measuring them as they are written."""
+    """Compute ``rows`` once, into a scratch table."""
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    size = Observation()
-    measured = rows.observe(
-        size, F.expr("count(*) AS n_rows"), F.expr(f"sum({row_bytes_sql(rows)}) AS n_bytes")
-    )
-    measured.write.parquet(path)
-    measures = size.get
-    stored = spark.read.schema(rows.schema).parquet(path)
-    return MeasuredTable(stored, measures["n_rows"], measures["n_bytes"] or 0)
-
-
-def row_bytes_sql(rows: DataFrame) -> str:
-    """A SQL expression for the uncompressed size of one row of a flat table."""
+    rows.write.parquet(path)
+    return MeasuredTable(spark.read.schema(rows.schema).parquet(path))
+
+
+def size_aggregates(rows: DataFrame) -> list[Column]:
+    """The aggregates ``n_rows`` and ``n_bytes`` that make up the :class:`Size` of a flat table."""
     fixed = _BYTES_PER_ROW
-    texts = []
+    texts = ["0L"]
     for name, kind in rows.dtypes:
         fixed += _BYTES_PER_FIELD
         if kind.startswith("decimal"):
             fixed += _BYTES_PER_DECIMAL
         elif kind in ("string", "binary"):
-            texts.append(f"coalesce(octet_length(`{name}`), 0)")
-    return " + ".join([f"{fixed}L", *texts])
+            texts.append(f"coalesce(sum(octet_length(`{name}`)), 0)")
+    n_bytes = f"count(*) * {fixed} + {' + '.join(texts)}"
+    return [F.expr("count(*) AS n_rows"), F.expr(f"{n_bytes} AS n_bytes")]
 
 
 def _current_folder(spark: SparkSession) -> str:

@@ -13,7 +13,7 @@ stays readable, and a restart sees exactly which outputs remain to do. A store h
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -28,10 +28,10 @@ OUTPUT = "output"
 
 
 class Output(NamedTuple):
-    """Where an output lies, relative to its store, and its schema as JSON."""
+    """Where an output lies, relative to its store, and its schema as JSON if it is a table."""
 
     folder: str
-    schema: str
+    schema: str | None = None
 
 
 class Store:
@@ -109,6 +109,12 @@ class Store:
         schema = StructType([field for field in rows.schema if field.name != OUTPUT]).json()
         return {name: Output(folder, schema) for name, folder in folders.items()}
 
+    def write_with(self, name: str, save: Callable[[str], None]) -> dict[str, Output]:
+        """Let ``save`` write something other than a table, such as a model, to a new path."""
+        folder = f"{unique_name('attempt')}/{name}"
+        save(f"{self.path}/{folder}")
+        return {name: Output(folder)}
+
     def commit(
         self,
         outputs: Mapping[str, Output],
