@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from riskloom.features import customers, sessions, timeline
 from riskloom.features.frequency import FREQUENCY_KEYS, FrequencyModel, rare_flag_names
-from riskloom.features.rowwise import CALENDAR_FEATURES, DEVICE_FLAGS, add_row_features
+from riskloom.features.rowwise import (
+    CALENDAR_FEATURES,
+    DEVICE_FLAGS,
+    add_calendar,
+    add_device_flags,
+    add_log_amount,
+)
 from riskloom.features.target import encoding_names
-from riskloom.operators.lookup import lookup_join
+from riskloom.operators.lookup import end_join_chain, lookup_join
 from riskloom.schema import EVENT_KEY, EVENT_TIME, FILE_SCOPE
 from riskloom.session import concurrently
 from riskloom.sources.scratch import MeasuredTable, materialize
@@ -39,46 +46,71 @@ FEATURES = (*LABEL_FREE_FEATURES, *encoding_names())
 HISTORY_ORDER = ("customer_id", EVENT_TIME, "event_id", "earlier_events")
 
 
-def add_behaviour_features(events: DataFrame, scope: Sequence[str] = FILE_SCOPE) -> DataFrame:
-    """Add the ``BEHAVIOUR_FEATURES`` and ``earlier_events`` to prepared events with a valid time.
+@dataclass(frozen=True)
+class Behaviour:
+    """A log's events with their timeline features, and its files, sessions and customers summarised.
 
-    No window, session or customer statistic crosses the ``scope`` columns. There is one row out
-    for each row in, whatever the ties and copies.
+    This is the costly part of the features and needs no model. No window, session or customer
+    statistic crosses the ``scope`` columns.
     """
-    session_keys, customer_keys = ["session_id", *scope], [*scope, "customer_id"]
-    ordered = materialize(timeline.add_timeline_features(events, scope), "timeline")
-
-    def summarize_files() -> MeasuredTable:
-        return materialize(timeline.summarize_gaps(ordered.rows, scope), "files")
-
-    def summarize_sessions_and_customers() -> tuple[MeasuredTable, MeasuredTable]:
-        per_session = sessions.summarize_sessions(ordered.rows, session_keys, ordered.n_rows)
-        session_table = materialize(per_session, "sessions")
-        per_customer = (
-            sessions.join_sessions(ordered.rows, session_table, session_keys)
-            .groupBy(*customer_keys)
-            .agg(*customers.amount_stats(), *customers.session_habits())
+
+    events: DataFrame
+    files: MeasuredTable
+    sessions: MeasuredTable
+    customers: MeasuredTable
+    scope: tuple[str, ...]
+
+    @classmethod
+    def of(cls, events: DataFrame, scope: Sequence[str] = FILE_SCOPE) -> Behaviour:
+        """Compute the behaviour of prepared events with a valid time."""
+        session_keys = ["session_id", *scope]
+        ordered = materialize(timeline.add_timeline_features(events, scope), "timeline").rows
+
+        def summarize_files() -> MeasuredTable:
+            return materialize(timeline.summarize_gaps(ordered, scope), "files")
+
+        def summarize_sessions_and_customers() -> tuple[MeasuredTable, MeasuredTable]:
+            per_session = materialize(sessions.summarize_sessions(ordered, session_keys), "sessions")
+            per_customer = (
+                sessions.join_sessions(ordered, per_session, session_keys)
+                .groupBy(*scope, "customer_id")
+                .agg(*customers.amount_stats(), *customers.session_habits())
+            )
+            return per_session, materialize(per_customer, "customers")
+
+        files, groups = concurrently(
+            events.sparkSession, summarize_files, summarize_sessions_and_customers
+        )
+        return cls(ordered, files, *groups, tuple(scope))
+
+    def transform(self, change: Callable[..., DataFrame], *arguments: object) -> Behaviour:
+        """Label, encode or filter the events while they are still narrow; the summaries stay."""
+        return replace(self, events=change(self.events, *arguments))
+
+    def features(self, frequencies: FrequencyModel, sort_by: Sequence[str] = ()) -> DataFrame:
+        """The events with the ``LABEL_FREE_FEATURES`` and some helper columns, one row for each."""
+        rows = (
+            frequencies.add_counts(add_calendar(self.events))
+            .transform(end_join_chain)
+            .transform(customers.join_customers, self.customers, [*self.scope, "customer_id"])
+            .transform(sessions.join_sessions, self.sessions, ["session_id", *self.scope])
+            .transform(lookup_join, self.files, self.scope, weight="n_gaps", spread_by=EVENT_KEY)
+        )
+        # What a row can work out by itself is added last, so that it crosses no shuffle.
+        return (
+            (rows.sort(*sort_by) if sort_by else rows)
+            .transform(timeline.add_speed_flags)
+            .transform(sessions.add_fast_ops_ratio)
+            .transform(customers.add_amount_scores)
+            .transform(add_log_amount)
+            .transform(add_device_flags)
+            .transform(frequencies.add_rare_flags)
         )
-        return session_table, materialize(per_customer, "customers")
-
-    file_table, (session_table, customer_table) = concurrently(
-        events.sparkSession, summarize_files, summarize_sessions_and_customers
-    )
-    return (
-        ordered.rows.transform(customers.join_customers, customer_table, customer_keys)
-        .transform(sessions.join_sessions, session_table, session_keys)
-        .transform(lookup_join, file_table, scope, weight="n_gaps", spread_by=EVENT_KEY)
-        .transform(timeline.add_speed_flags)
-        .transform(sessions.add_fast_ops_ratio)
-        .transform(customers.add_amount_scores)
-        .transform(add_row_features)
-        .select(*events.columns, *BEHAVIOUR_FEATURES, "earlier_events")
-    )
 
 
 def build_features(
     events: DataFrame, frequencies: FrequencyModel, scope: Sequence[str] = FILE_SCOPE
 ) -> DataFrame:
     """Prepared events with a valid time, followed by the 75 ``LABEL_FREE_FEATURES``."""
-    features = frequencies.encode(add_behaviour_features(events, scope))
+    features = Behaviour.of(events, scope).features(frequencies)
     return features.select(*events.columns, *LABEL_FREE_FEATURES)

@@ -24,7 +24,10 @@ def prepare(log: DataFrame) -> DataFrame:
 
 def timed(prepared: DataFrame) -> DataFrame:
     """The rows with a valid time. Only these are events, with a place in a customer's history."""
-    return prepared.where(F.col(EVENT_TIME).isNotNull())
+    # Passing the time through a one-element generator keeps Spark from copying its parser into
+    # the filter, which would parse every row twice.
+    parsed_once = prepared.withColumn(EVENT_TIME, F.explode(F.array(EVENT_TIME)))
+    return parsed_once.where(F.col(EVENT_TIME).isNotNull())
 
 
 def untimed(prepared: DataFrame) -> DataFrame:

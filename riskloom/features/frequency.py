@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property, reduce
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features.rowwise import add_calendar
-from riskloom.operators.grouping_sets import TABLE, KeySets, TableFamily, key_columns
+from riskloom.operators.families import TABLE, KeySets, TableFamily, key_columns
 from riskloom.operators.lookup import lookup_join
 from riskloom.operators.quantiles import holds_quantile, with_ranks
 from riskloom.operators.running import EARLIER_ROWS, SlicedWindow, Sum
@@ -64,15 +65,20 @@ def count_keys(logs: Mapping[str, DataFrame], key_sets: KeySets = FREQUENCY_KEYS
     )
 
 
-def add_counts(older: TableFamily, newer: TableFamily) -> TableFamily:
+def merge_counts(older: TableFamily, newer: TableFamily) -> TableFamily:
     """The counts of two sets of logs together, without reading either set again."""
     both = older.stacked.withColumn("is_older", F.lit(True)).unionByName(
         newer.stacked.withColumn("is_older", F.lit(False))
     )
-    merged = both.groupBy(TABLE, *key_columns(older.key_sets)).agg(
+    merged = both.groupBy(TABLE, *older.slots).agg(
         F.sum("freq").alias("freq"), F.max_by("first_split", "is_older").alias("first_split")
     )
-    return TableFamily(older.key_sets, merged)
+    return older.with_rows(merged)
+
+
+class _TableFacts(NamedTuple):
+    size: Size
+    threshold: int
 
 
 class FrequencyModel:
@@ -81,6 +87,7 @@ class FrequencyModel:
     def __init__(self, counts: TableFamily, rare_quantile: float = RARE_QUANTILE):
         self.counts = counts
         self.rare_quantile = rare_quantile
+        self._facts: dict[str, _TableFacts] = {}
 
     @classmethod
     def fit(
@@ -128,22 +135,35 @@ class FrequencyModel:
         return self.to_frame().join(thresholds, "model").where("freq < threshold")
 
     def encode(self, events: DataFrame) -> DataFrame:
-        """Add each table's count and rare flag. Events need ``hour`` if a key has it.
+        """Add each table's count and rare flag."""
+        return self.add_rare_flags(self.add_counts(events))
 
-        A null or unseen key gets a null count and a flag of 0. Each table is joined once, and is
-        broadcast only if its measured size allows.
+    def add_counts(self, events: DataFrame) -> DataFrame:
+        """Add each table's count, null for a null or unseen key. Some keys need ``hour``.
+
+        A table is broadcast only if its measured size allows.
         """
-        key_sets = self.counts.key_sets
-        flags = {}
-        for (name, keys), flag in zip(key_sets.items(), rare_flag_names(key_sets)):
-            facts = self._facts.get(name, Row(n_keys=0, n_bytes=0, threshold=0))
+        self.measure()
+        for name, keys in self.counts.key_sets.items():
             counts = self.counts.table(name).selectExpr(*keys, f"freq AS {name}")
-            table = MeasuredTable(counts, Size(facts.n_keys, facts.n_bytes))
+            table = MeasuredTable(counts, self._facts[name].size)
             events = lookup_join(events, table, keys, weight=name, spread_by=EVENT_KEY)
-            flags[flag] = F.expr(f"if({name} < {facts.threshold}, 1, 0)")
-        return events.withColumns(flags)
-
-    @cached_property
-    def _facts(self) -> dict[str, Row]:
-        facts = self.summary().select("model", "n_keys", "n_bytes", "threshold")
-        return {row.model: row for row in facts.collect()}
+        return events
+
+    def add_rare_flags(self, counted: DataFrame) -> DataFrame:
+        """Add the rare flags, which follow from the counts. A null or unseen key is not rare."""
+        self.measure()
+        flags = [
+            f"if({name} < {self._facts[name].threshold}, 1, 0) AS {flag}"
+            for name, flag in zip(self.counts.key_sets, rare_flag_names(self.counts.key_sets))
+        ]
+        return counted.selectExpr("*", *flags)
+
+    def measure(self) -> FrequencyModel:
+        """Find each table's size and rare threshold now, rather than when first encoding."""
+        if not self._facts:
+            facts = dict.fromkeys(self.counts.key_sets, _TableFacts(Size(0, 0), threshold=0))
+            for row in self.summary().select("model", "n_keys", "n_bytes", "threshold").collect():
+                facts[row.model] = _TableFacts(Size(row.n_keys, row.n_bytes), row.threshold)
+            self._facts = facts
+        return self

@@ -104,14 +104,14 @@ def add_session_so_far(events: DataFrame, keys: Sequence[str] = SESSION_KEYS) ->
     )
 
 
-def add_velocity(events: DataFrame, n_rows: int | None = None) -> DataFrame:
+def add_velocity(events: DataFrame) -> DataFrame:
     """Add the ``VELOCITY_FEATURES`` from the customer's strictly earlier events in any file.
 
     ``time_diff`` is the seconds since the latest of them, 0 if there are none.
     """
     last_day = {"1d": DAY}
     return (
-        customer_timeline(events, scope=(), periods=last_day, n_rows=n_rows)
+        customer_timeline(events, scope=(), periods=last_day)
         .with_running({"_latest": Max(F.col(CLOCK))} | running_totals(last_day, EARLIER_TICKS))
         .with_columns(
             {"time_diff": or_zero(F.col(CLOCK) - F.col("_latest"))} | trailing_columns(last_day)
@@ -128,7 +128,7 @@ def history_features(events: DataFrame, other_events: DataFrame) -> DataFrame:
     history = materialize(_condense_history(events, other_events), "history")
     weight, amount = F.col("n_events"), F.col("amount")
     rows = (
-        customer_timeline(history.rows, (), {"7d": WEEK}, history.n_rows)
+        customer_timeline(history.rows, (), {"7d": WEEK})
         .with_running(
             {
                 "num_events": Sum(weight, EARLIER_TICKS),
@@ -150,7 +150,7 @@ def history_features(events: DataFrame, other_events: DataFrame) -> DataFrame:
     )
     for name, category in HABIT_COUNTS.items():
         rows = (
-            customer_timeline(rows, scope=[category], n_rows=history.n_rows)
+            customer_timeline(rows, scope=[category])
             .with_running({"_same": Sum(weight, EARLIER_TICKS)})
             .with_columns({name: F.when(F.col(category).isNotNull(), F.col("_same"))})
             .to_frame()

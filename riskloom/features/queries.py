@@ -21,7 +21,7 @@ from riskloom.features.frequency import (
 )
 from riskloom.features.inputs import read_events, read_labelled_log, read_prepared
 from riskloom.features.sampling import first_rows_per_file
-from riskloom.operators.grouping_sets import KeySets
+from riskloom.operators.families import KeySets
 from riskloom.schema import AMOUNT, CATEGORIES, EVENT_KEY, EVENT_TIME, HISTORY_SPLITS
 from riskloom.sources.logs import read_labels, read_log, read_logs, stack_logs
 from riskloom.sources.scratch import materialize
@@ -117,7 +117,7 @@ def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = ["event_id", EVENT_TIME, AMOUNT, "time_diff", *sessions.VARIETY.values()]
     events = timeline.add_gaps(read_events(spark, data_dir))
     gaps = materialize(events.select(*sessions.SESSION_KEYS, *needed), "gaps")
-    summary = sessions.summarize_sessions(gaps.rows, n_rows=gaps.n_rows)
+    summary = sessions.summarize_sessions(gaps.rows)
     return summary.select("file_no", "session_id", *sessions.SESSION_FEATURES)
 
 

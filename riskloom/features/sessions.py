@@ -52,7 +52,7 @@ def session_speeds(gaps: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataF
 
 
 def summarize_sessions(
-    gaps: DataFrame, keys: Sequence[str] = SESSION_KEYS, n_rows: int | None = None
+    gaps: DataFrame, keys: Sequence[str] = SESSION_KEYS
 ) -> DataFrame:
     """Each session's ``SESSION_FEATURES`` and ``session_num_fast``, from events with ``time_diff``.
 
@@ -60,7 +60,7 @@ def summarize_sessions(
     or system. ``gaps`` is scanned more than once, so it should be a stored table.
     """
     amount = or_zero(AMOUNT)
-    by_amount = SlicedWindow.over(gaps, keys, amount, tiebreak=["event_id"], n_rows=n_rows)
+    by_amount = SlicedWindow.over(gaps, keys, amount, tiebreak=["event_id"])
     return (
         with_ranks(by_amount, weight=F.lit(1))
         .rows.groupBy(*keys)

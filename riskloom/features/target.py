@@ -7,15 +7,14 @@ row's own label, which flatters rare values. The two functions below it look onl
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import to_seconds
 from riskloom.functions.numeric import flag
 from riskloom.operators.copies import COPY_NO, N_COPIES, collapse_copies, expand_copies
-from riskloom.operators.grouping_sets import TABLE, TableFamily, one_key_each
+from riskloom.operators.families import TABLE, TableFamily, one_key_each
 from riskloom.operators.lookup import lookup_join
 from riskloom.operators.running import EARLIER_ROWS, EARLIER_TICKS, Frame, SlicedWindow, Sum
 from riskloom.schema import EVENT_KEY, EVENT_TIME
@@ -38,10 +37,19 @@ def smoothed_rate(n_fraud: Column, n_labelled: Column, prior: Column, smoothing:
 
 
 class TargetEncoder:
-    """Per category, a table of ``n_labelled`` and ``n_fraud`` by value, null included."""
+    """Per category, a table of ``n_labelled`` and ``n_fraud`` by value, null included.
+
+    ``prior`` is the fraud rate of all labelled events, or None if there are none.
+    """
 
     def __init__(self, counts: TableFamily):
         self.counts = counts
+        per_table = counts.stacked.groupBy(TABLE).agg(
+            *size_aggregates(counts.stacked), F.expr("sum(n_fraud) / sum(n_labelled) AS rate")
+        )
+        totals = per_table.collect()
+        self.prior: float | None = totals[0].rate if totals else None
+        self._sizes = {row[TABLE]: Size(row.n_rows, row.n_bytes) for row in totals}
 
     @classmethod
     def fit(cls, labelled: DataFrame, categories: Sequence[str] = ENCODED) -> TargetEncoder:
@@ -54,11 +62,6 @@ class TargetEncoder:
         )
         return cls(counts.materialize())
 
-    @property
-    def prior(self) -> float | None:
-        """The fraud rate of all labelled events, or None if there are none."""
-        return next((facts.prior for facts in self._facts.values()), None)
-
     def to_frame(self, smoothing: float = SMOOTHING) -> DataFrame:
         """Each category value as text with its plain and its smoothed fraud rate."""
         prior = F.lit(self.prior).cast("double")
@@ -78,9 +81,8 @@ class TargetEncoder:
         rate = smoothed_rate(F.col("n_fraud"), F.col("n_labelled"), prior, smoothing)
         categories = list(self.counts.key_sets)
         for category, name in zip(categories, encoding_names(categories)):
-            facts = self._facts.get(category, Row(n_rows=0, n_bytes=0))
             rates = self.counts.table(category).select(category, "n_labelled", rate.alias(name))
-            table = MeasuredTable(rates, Size(facts.n_rows, facts.n_bytes))
+            table = MeasuredTable(rates, self._sizes.get(category, Size(0, 0)))
             events = lookup_join(
                 events, table, [category], weight="n_labelled", spread_by=EVENT_KEY
             ).drop("n_labelled")
@@ -88,14 +90,6 @@ class TargetEncoder:
             {name: F.coalesce(name, prior) for name in encoding_names(categories)}
         )
 
-    @cached_property
-    def _facts(self) -> dict[str, Row]:
-        stacked = self.counts.stacked
-        facts = stacked.groupBy(TABLE).agg(
-            *size_aggregates(stacked), F.expr("sum(n_fraud) / sum(n_labelled) AS prior")
-        )
-        return {row[TABLE]: row for row in facts.collect()}
-
 
 def encode_expanding(
     labelled: DataFrame, categories: Sequence[str] = ENCODED, smoothing: float = SMOOTHING
@@ -116,7 +110,6 @@ def encode_expanding(
         keys=(),
         clock=F.col("customer_id"),
         tiebreak=["_seconds", "event_id"],
-        n_rows=distinct.n_rows,
     ).with_running(_label_counts(categories, weight, weight * target, EARLIER_ROWS))
 
     def encoding(category: str) -> Column:
@@ -139,7 +132,7 @@ def encode_past_only(
     target = F.col("target")
     prior = narrow.rows.agg(F.avg(target)).scalar()
     ordered = SlicedWindow.over(
-        narrow.rows, (), to_seconds(F.col(EVENT_TIME)), EVENT_KEY, n_rows=narrow.n_rows
+        narrow.rows, (), to_seconds(F.col(EVENT_TIME)), EVENT_KEY
     ).with_running(_label_counts(categories, flag(target.isNotNull()), target, EARLIER_TICKS))
     encodings = [
         smoothed_rate(F.col(f"_fraud_{each}"), F.col(f"_labelled_{each}"), prior, smoothing)

@@ -51,7 +51,6 @@ def customer_timeline(
     events: DataFrame,
     scope: Sequence[str] = FILE_SCOPE,
     periods: Mapping[str, int] | None = None,
-    n_rows: int | None = None,
 ) -> SlicedWindow:
     """The customers' histories, clocked in seconds and ready for trailing windows of ``periods``."""
     return SlicedWindow.over(
@@ -60,7 +59,6 @@ def customer_timeline(
         clock=to_seconds(F.col(EVENT_TIME)),
         tiebreak=["event_id"],
         cycle=math.gcd(*periods.values()) if periods else None,
-        n_rows=n_rows,
     )
 
 

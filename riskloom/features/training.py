@@ -4,25 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.assembly import add_behaviour_features
+from riskloom.features.assembly import LABEL_FREE_FEATURES, Behaviour
 from riskloom.features.events import keep_labelled, timed
 from riskloom.features.frequency import FrequencyModel
 from riskloom.features.inputs import read_prepared
-from riskloom.features.target import TargetEncoder
-from riskloom.schema import HISTORY_SPLITS
+from riskloom.features.target import ENCODED, TargetEncoder
+from riskloom.schema import EVENT_KEY, EVENT_TIME, HISTORY_SPLITS
 from riskloom.session import concurrently
 from riskloom.sources.logs import read_labels
 from riskloom.sources.scratch import materialize
 
 
 def labelled_features(
-    behaviour: DataFrame, labels: DataFrame, frequencies: FrequencyModel
+    behaviour: Behaviour, labels: DataFrame, frequencies: FrequencyModel
 ) -> DataFrame:
-    """The labelled events with their 75 label-free features, as a scratch table.
-
-    ``behaviour`` must come from all events, since unlabelled ones feed the windows too.
-    """
-    return materialize(frequencies.encode(keep_labelled(behaviour, labels)), "labelled").rows
+    """The labelled events with their 75 label-free features, as a scratch table."""
+    features = behaviour.transform(keep_labelled, labels).features(frequencies)
+    columns = [*EVENT_KEY, EVENT_TIME, "target", *ENCODED, *LABEL_FREE_FEATURES]
+    return materialize(features.select(*columns), "labelled").rows
 
 
 def encode_with_own_labels(labelled: DataFrame) -> DataFrame:
@@ -35,8 +34,8 @@ def read_labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_prepared(spark, data_dir, HISTORY_SPLITS)
     behaviour, frequencies = concurrently(
         spark,
-        lambda: add_behaviour_features(timed(history["train"])),
-        lambda: FrequencyModel.fit(history),
+        lambda: Behaviour.of(timed(history["train"])),
+        lambda: FrequencyModel.fit(history).measure(),
     )
     return labelled_features(behaviour, read_labels(spark, data_dir), frequencies)
 
@@ -46,10 +45,10 @@ def read_matrices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     logs = read_prepared(spark, data_dir)
     train, test, frequencies = concurrently(
         spark,
-        lambda: add_behaviour_features(timed(logs["train"])),
-        lambda: add_behaviour_features(timed(logs["test"])),
-        lambda: FrequencyModel.fit({split: logs[split] for split in HISTORY_SPLITS}),
+        lambda: Behaviour.of(timed(logs["train"])),
+        lambda: Behaviour.of(timed(logs["test"])),
+        lambda: FrequencyModel.fit({split: logs[split] for split in HISTORY_SPLITS}).measure(),
     )
     labelled = labelled_features(train, read_labels(spark, data_dir), frequencies)
     encoder = TargetEncoder.fit(labelled)
-    return encoder.encode(labelled), encoder.encode(frequencies.encode(test))
+    return encoder.encode(labelled), test.transform(encoder.encode).features(frequencies)

@@ -84,5 +84,5 @@ def _traits(rows: DataFrame) -> DataFrame:
 
 def _ranked(scores: DataFrame) -> DataFrame:
     table = materialize(scores, "scores")
-    by_score = SlicedWindow.over(table.rows, (), -F.col("score"), EVENT_KEY, n_rows=table.n_rows)
+    by_score = SlicedWindow.over(table.rows, (), -F.col("score"), EVENT_KEY)
     return by_score.with_running({"rank": Sum(F.lit(1), THROUGH_ROW)}).to_frame()

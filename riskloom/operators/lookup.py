@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.session import HOT_GROUP_ROWS, setting
+from riskloom.sources.folders import unique_name
 from riskloom.sources.scratch import MeasuredTable
 
 # The most rows of a large table that are broadcast. A key that does not make this list holds less
@@ -75,3 +76,12 @@ def with_every_key(report: DataFrame, keys: Mapping[str, Sequence[str | int]]) -
     for name, values in keys.items():
         grid = grid.withColumn(name, F.explode(F.lit(list(values))))
     return grid.drop("id").join(report, list(keys), "left")
+
+
+def end_join_chain(rows: DataFrame) -> DataFrame:
+    """Make Spark start a new generated method here. The rows pass unchanged, without a shuffle.
+
+    Spark compiles a chain of broadcast joins into one method. Beyond 8,000 bytes the JVM only ever
+    interprets it, which is several times slower; a row counter ends the method.
+    """
+    return rows.observe(unique_name("joined"), F.count(F.lit(1)).alias("n_rows"))

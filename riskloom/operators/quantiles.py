@@ -59,7 +59,7 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         "histogram",
     )
     # The row that counts the nulls has no weight, so its place in the order does not matter.
-    ordered = SlicedWindow.over(histogram.rows, keys, or_zero("value"), n_rows=histogram.n_rows)
+    ordered = SlicedWindow.over(histogram.rows, keys, or_zero("value"))
     ranked = with_ranks(ordered, F.col("n")).with_running(
         {"_sum": Sum(F.expr("double(value) * n"), WHOLE_GROUP)}
     )

@@ -25,7 +25,7 @@ def roc_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         ),
         "scores",
     )
-    by_score = SlicedWindow.over(counts.rows, keys, or_zero("score"), n_rows=counts.n_rows)
+    by_score = SlicedWindow.over(counts.rows, keys, or_zero("score"))
     ranked = by_score.with_running({"honest_below": Sum(F.col("n_honest"), EARLIER_ROWS)})
     pairs_won = "sum(n_fraud * (honest_below + n_honest / 2)) FILTER (WHERE score IS NOT NULL)"
     return ranked.rows.groupBy(*keys).agg(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import or_zero
 from riskloom.operators.lookup import lookup_join
-from riskloom.operators.slicing import IS_SLICED, SLICE, slice_groups
+from riskloom.operators.slicing import SLICE, slice_groups
 from riskloom.session import map_concurrently
 from riskloom.sources.scratch import MeasuredTable, materialize
 
@@ -171,7 +171,7 @@ class SlicedWindow:
     keys: tuple[str, ...]
     tiebreak: tuple[str, ...]
     cycle: int | None
-    is_sliced: bool
+    is_cut: Column | None
 
     @classmethod
     def over(
@@ -182,24 +182,32 @@ class SlicedWindow:
         tiebreak: Sequence[str] = (),
         *,
         cycle: int | None = None,
-        n_rows: int | None = None,
     ) -> SlicedWindow:
         """Group ``rows`` by ``keys`` and order them by ``clock``, never null, then ``tiebreak``.
 
         This counts and samples ``rows`` to find oversized groups, so they should be cheap to scan.
         """
         rows = rows.withColumn(CLOCK, clock)
+        if not keys:
+            # The table is one group. A key that is false for every row lets it be joined like
+            # any other; a literal key would be optimised into a nested-loop join.
+            rows, keys = rows.withColumn("_no_clock", F.isnull(CLOCK)), ["_no_clock"]
         tick = F.pmod(CLOCK, F.lit(cycle)) if cycle else F.col(CLOCK)
-        sliced = slice_groups(rows, keys, tick, tiebreak, n_rows)
-        if sliced is not None:
-            lap_start = F.col(CLOCK) - tick if cycle else F.lit(0)
-            rows = sliced.withColumn(_LAP, F.when(F.col(IS_SLICED), lap_start).otherwise(0))
-        return cls(rows, tuple(keys), tuple(tiebreak), cycle, sliced is not None)
+        sliced = slice_groups(rows, keys, tick, tiebreak)
+        if sliced is None:
+            return cls(rows, tuple(keys), tuple(tiebreak), cycle, is_cut=None)
+        lap_start = F.col(CLOCK) - tick if cycle else F.lit(0)
+        rows = sliced.rows.withColumn(_LAP, F.when(F.col(SLICE) > 0, lap_start).otherwise(0))
+        return cls(rows, tuple(keys), tuple(tiebreak), cycle, sliced.is_cut)
 
     @classmethod
     def over_small_groups(cls, rows: DataFrame, keys: Sequence[str], clock: Column) -> SlicedWindow:
         """Like :meth:`over`, for groups whose size is bounded by construction. It runs no job."""
-        return cls(rows.withColumn(CLOCK, clock), tuple(keys), (), None, is_sliced=False)
+        return cls(rows.withColumn(CLOCK, clock), tuple(keys), (), None, is_cut=None)
+
+    @property
+    def is_sliced(self) -> bool:
+        return self.is_cut is not None
 
     def with_columns(self, columns: Mapping[str, Column]) -> SlicedWindow:
         """Add columns that each row computes by itself."""
@@ -244,7 +252,7 @@ class SlicedWindow:
 
     @property
     def _partition(self) -> list[str]:
-        return [*self.keys, SLICE, IS_SLICED] if self.is_sliced else list(self.keys)
+        return [*self.keys, SLICE] if self.is_sliced else list(self.keys)
 
     def _check_frames(self, aggregates: Mapping[str, Running]) -> None:
         for name, aggregate in aggregates.items():
@@ -267,9 +275,9 @@ class SlicedWindow:
 
     def _carries(self, aggregates: Mapping[str, Running], by: Sequence[str]) -> MeasuredTable:
         """One row per cell of the sliced groups, with the carry of each aggregate."""
-        keys = [*self.keys, *by, IS_SLICED]
+        keys = [*self.keys, *by]
         cells = (
-            self.rows.where(IS_SLICED)
+            self.rows.where(self.is_cut)
             .groupBy(*keys, SLICE, _LAP)
             .agg(
                 F.min(CLOCK).alias("_first_tick"),

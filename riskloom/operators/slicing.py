@@ -1,18 +1,20 @@
 """Cutting the oversized groups of an ordered table into slices of about equal size.
 
-A small sample places *marks* along each oversized group, about one per slice. Every row then finds
-its slice by a binary search among its group's marks. The sample decides only how evenly the work
-is spread, never a result: any set of marks gives slices with these two properties.
+A small sample places *marks* along each oversized group, about one per slice, and every row finds
+its slice by a binary search among its group's marks. Groups are cut at three levels, each used only
+if the sample shows a need: between *ticks* (values of the leading order column), within a crowded
+tick, and among the copies of a single row.
 
-* Slice numbers never decrease along the order.
-* Rows that share a tick (the leading order value) are in one slice, or else in several slices
-  that hold no other tick. So ties, and even copies of one row, can be split too.
+The sample decides only how evenly the work is spread, never a result. With any marks:
+
+* slice numbers never decrease along the order;
+* the rows of a tick are in one slice, or else in slices that hold no other tick.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,111 +22,140 @@ from pyspark.sql import functions as F
 from riskloom.operators.copies import COPY_NO, collapse_copies, expand_copies
 from riskloom.operators.lookup import left_join
 from riskloom.session import HOT_GROUP_ROWS, setting, shuffle_partitions
+from riskloom.sources.scratch import estimated_bytes
 
-IS_SLICED = "_is_sliced"
 SLICE = "_slice"
 
 # Slices are hashed to shuffle partitions, which evens out only with several per partition.
 _SLICES_PER_PARTITION = 8
+# A group that would have fewer slices than this stays whole.
+_MIN_SLICES = 4
 _SAMPLES_PER_SLICE = 32
 _SAMPLE_SEED = 17
+# About what one log row takes in a Parquet file.
+_STORED_ROW_BYTES = 32
+# The distance between the numbers of two slices of whole ticks, which leaves room for finer ones.
+_TICK_STEP = 2**32
+
+
+class Sliced(NamedTuple):
+    """Rows with their ``SLICE``, which is 0 in a group that stays whole.
+
+    ``is_cut`` is a cheap test on the keys that all rows of the other groups pass.
+    """
+
+    rows: DataFrame
+    is_cut: Column
 
 
 def slice_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    tick: Column,
-    tiebreak: Sequence[str],
-    n_rows: int | None = None,
-) -> DataFrame | None:
-    """``rows`` with the columns ``IS_SLICED`` and ``SLICE``, or None if no group is oversized.
-
-    Groups are defined by ``keys`` and ordered by ``tick``, which must not be null, and then by
-    ``tiebreak``. Ordinary groups stay whole, as slice 0. Passing ``n_rows`` saves a count.
+    rows: DataFrame, keys: Sequence[str], tick: Column, tiebreak: Sequence[str]
+) -> Sliced | None:
+    """Slice the groups of ``keys``, ordered by ``tick``, never null, and then by ``tiebreak``.
+
+    Returns None if no group is oversized. A table that is small as a whole is not even sampled.
     """
     spark = rows.sparkSession
-    n_rows = rows.count() if n_rows is None else n_rows
-    max_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    slice_rows = max(setting(spark, HOT_GROUP_ROWS), math.ceil(n_rows / max_slices))
-    if n_rows <= slice_rows:
+    hot_rows = setting(spark, HOT_GROUP_ROWS)
+    if estimated_bytes(rows) <= hot_rows * _STORED_ROW_BYTES or (n_rows := rows.count()) <= hot_rows:
         return None
+    max_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    slice_rows = max(hot_rows // _MIN_SLICES, n_rows // max_slices, 1)
 
-    position = F.struct(tick.alias("tick"), F.struct(*(tiebreak or [F.lit(0)])).alias("tie"))
-    placed = rows.withColumn("_position", position)
-    if not keys:
-        # The whole table is one group. A key that is false for every row keeps the join with the
-        # marks a hash join; a literal would be optimised into a nested loop.
-        placed, keys = placed.withColumn("_no_tick", tick.isNull()), ["_no_tick"]
-
+    placed = rows.withColumns({"_tick": tick, "_tie": F.struct(*(tiebreak or [F.lit(0)]))})
     # There is one mark per slice, so about max_slices at most, however large the table is.
     sampled = _sample_marks(placed, keys, slice_rows).toArrow()
     if not sampled.num_rows:
         return None
-    # A mark that is alone on its tick moves to the start of it, which leaves the tick whole.
-    moved = "struct(_position.tick, if(_on_tick > 1, _position.tie, NULL) AS tie) AS _position"
-    marks = spark.createDataFrame(sampled).selectExpr(*keys, moved, "_repeats")
+    marks = spark.createDataFrame(sampled)
+    facts = sampled.drop_columns([*keys, "_marks"]).to_pydict()
 
-    placed = placed.withColumn("_step_back", F.lit(0))
-    if max(sampled["_repeats"].to_pylist()) > 1:
-        placed = _spread_copies(placed, marks, keys)
-    sliced = _search_slices(placed, marks, keys, depth=sampled.num_rows.bit_length())
-    return sliced.select(*rows.columns, IS_SLICED, SLICE)
+    sliced = _cut_between_ticks(placed, marks, keys, max(facts["_n_ticks"]))
+    if n_crowding := max(facts["_n_crowding"]):
+        sliced = _cut_within_ticks(sliced, marks, keys, n_crowding + 1)
+    if any(facts["_has_repeats"]):
+        sliced = _cut_among_copies(sliced, marks, keys)
+    is_cut = F.expr(f"{_group_hash(keys)} IN ({', '.join(map(str, facts['_hash']))})")
+    return Sliced(sliced.drop("_tick", "_tie"), is_cut)
 
 
 def _sample_marks(placed: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
-    """Positions about ``slice_rows`` apart, with the numbers of marks on their tick and position."""
+    """One row per oversized group, with its ``_marks`` about ``slice_rows`` rows apart."""
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    group = Window.partitionBy(*keys).orderBy("_position")
+    in_order = Window.partitionBy(*keys).orderBy("_tick", "_tie")
     return (
-        placed.select(*keys, "_position")
+        placed.select(*keys, "_tick", "_tie")
         .sample(fraction=stride / slice_rows, seed=_SAMPLE_SEED)
-        .withColumn("_sample_no", F.row_number().over(group))
+        .withColumn("_sample_no", F.row_number().over(in_order))
         .where(F.col("_sample_no") % stride == 0)
-        .select(
-            *keys,
-            "_position",
-            F.count("*").over(Window.partitionBy(*keys, "_position.tick")).alias("_on_tick"),
-            F.count("*").over(Window.partitionBy(*keys, "_position")).alias("_repeats"),
+        .groupBy(*keys)
+        .agg(F.expr("collect_list(struct(_tick, _tie)) AS _marks"))
+        .where(F.size("_marks") >= _MIN_SLICES)
+        .selectExpr(
+            "*",
+            f"{_group_hash(keys)} AS _hash",
+            "size(array_distinct(_marks._tick)) AS _n_ticks",
+            "size(_marks) - size(array_distinct(_marks._tick)) AS _n_crowding",
+            "size(_marks) > size(array_distinct(_marks)) AS _has_repeats",
         )
     )
 
 
-def _spread_copies(placed: DataFrame, marks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal the rows at a repeated mark over the otherwise empty slices between its repeats."""
-    repeated = F.broadcast(marks.where("_repeats > 1").distinct())
-    matched = left_join(placed, repeated, [*keys, "_position"], null_safe=True)
-    copies = expand_copies(collapse_copies(matched.where("_repeats IS NOT NULL")))
-    dealt = copies.withColumn("_step_back", (F.col(COPY_NO) % F.col("_repeats")).cast("int"))
-    return matched.where("_repeats IS NULL").unionByName(dealt.drop(COPY_NO)).drop("_repeats")
+def _cut_between_ticks(
+    placed: DataFrame, marks: DataFrame, keys: Sequence[str], max_ticks: int
+) -> DataFrame:
+    """Start a new slice at every marked tick."""
+    ticks = marks.selectExpr(*keys, "sort_array(array_distinct(_marks._tick)) AS _cuts")
+    matched = left_join(placed, F.broadcast(ticks), keys, null_safe=True)
+    number = F.expr(f"if(_cuts IS NULL, 0, (_passed + 1) * {_TICK_STEP})")
+    searched = _count_cuts_passed(matched, "_tick", max_ticks)
+    return searched.withColumn(SLICE, number).drop("_cuts", "_passed")
 
 
-def _search_slices(
-    placed: DataFrame, marks: DataFrame, keys: Sequence[str], depth: int
+def _cut_within_ticks(
+    sliced: DataFrame, marks: DataFrame, keys: Sequence[str], max_marks: int
 ) -> DataFrame:
-    by_group = marks.groupBy(*keys).agg(F.sort_array(F.collect_list("_position")).alias("_marks"))
-    found = left_join(placed, F.broadcast(by_group), keys, null_safe=True)
-
-    # An unrolled binary search for the number of marks at or before the row. Unlike the
-    # higher-order array functions, it stays inside generated code.
-    found = found.withColumn("_passed", F.lit(0))
-    for level in reversed(range(depth)):
-        probe = f"get(_marks, _passed + {2**level - 1})"
-        found = found.withColumn(
-            "_passed", F.expr(f"_passed + if({probe} <= _position, {2**level}, 0)")
-        )
+    """Move a tick with several marks to slices of its own, just before the slice it started."""
+    crowded = (
+        marks.select(*keys, F.inline("_marks"))
+        .groupBy(*keys, "_tick")
+        .agg(F.sort_array(F.collect_list("_tie")).alias("_cuts"))
+        .where("size(_cuts) > 1")
+    )
+    matched = left_join(sliced, F.broadcast(crowded), [*keys, "_tick"], null_safe=True)
+    number = F.expr(f"if(_cuts IS NULL, {SLICE}, {SLICE} - size(_cuts) - 1 + _passed)")
+    searched = _count_cuts_passed(matched, "_tie", max_marks)
+    return searched.withColumn(SLICE, number).drop("_cuts", "_passed")
 
-    # Between two marks lie up to three slices: the end of a split tick, whole ticks, and the
-    # start of another split tick.
-    def splits_own_tick(mark: str) -> str:
-        return f"{mark}.tie IS NOT NULL AND {mark}.tick = _position.tick"
 
-    part = (
-        f"CASE WHEN {splits_own_tick('get(_marks, _passed - 1)')} THEN 0"
-        f" WHEN {splits_own_tick('get(_marks, _passed)')} THEN 2 ELSE 1 END"
-    )
-    return found.withColumns(
-        {
-            IS_SLICED: F.expr("_marks IS NOT NULL"),
-            SLICE: F.expr(f"if(_marks IS NULL, 0, 3 * (_passed - _step_back) + {part})"),
-        }
+def _cut_among_copies(sliced: DataFrame, marks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal the rows at a repeated mark over the otherwise empty slices between its repeats."""
+    position = [*keys, "_tick", "_tie"]
+    repeated = (
+        marks.select(*keys, F.inline("_marks"))
+        .groupBy(*position)
+        .agg(F.count("*").alias("_repeats"))
+        .where("_repeats > 1")
     )
+    matched = left_join(sliced, F.broadcast(repeated), position, null_safe=True)
+    copies = expand_copies(collapse_copies(matched.where("_repeats IS NOT NULL")))
+    dealt = copies.withColumn(SLICE, F.expr(f"{SLICE} - {COPY_NO} % _repeats")).drop(COPY_NO)
+    return matched.where("_repeats IS NULL").unionByName(dealt).drop("_repeats")
+
+
+def _count_cuts_passed(rows: DataFrame, value: str, max_cuts: int) -> DataFrame:
+    """Add ``_passed``: how many of the sorted ``_cuts`` are at or below ``value``.
+
+    The binary search is unrolled. Unlike the array functions that take a lambda, it then stays in
+    generated code, which reads the broadcast array without copying it into every row.
+    """
+    rows = rows.withColumn("_passed", F.lit(0))
+    for level in reversed(range(max_cuts.bit_length())):
+        step = 2**level
+        is_passed = f"get(_cuts, _passed + {step - 1}) <= {value}"
+        rows = rows.withColumn("_passed", F.expr(f"_passed + if({is_passed}, {step}, 0)"))
+    return rows
+
+
+def _group_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"

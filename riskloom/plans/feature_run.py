@@ -14,25 +14,19 @@ so running again on the same folder resumes a stopped run::
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from functools import cached_property, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from riskloom.features.assembly import (
-    FEATURES,
-    HISTORY_ORDER,
-    LABEL_FREE_FEATURES,
-    add_behaviour_features,
-)
-from riskloom.features.events import attach_labels, keep_labelled, timed, untimed
+
+from riskloom.features.assembly import FEATURES, HISTORY_ORDER, LABEL_FREE_FEATURES, Behaviour
+from riskloom.features.events import attach_labels, keep_labelled, prepare, timed, untimed
 from riskloom.features.frequency import FrequencyModel
 from riskloom.features.target import TargetEncoder, encoding_names
 from riskloom.plans.model_stores import ensure_frequency_model, ensure_target_encoder
-from riskloom.plans.preparation import prepare_files, stored_files
+from riskloom.plans.preparation import name_outputs_by_file, prepare_files, stored_files
 from riskloom.schema import HISTORY_SPLITS, LABEL_SCHEMA, SPLITS, check_schema
-from riskloom.session import concurrently
+from riskloom.session import concurrently, once
 from riskloom.sources.scratch import scratch_scope
 from riskloom.sources.store import OUTPUT, Store
 
@@ -46,14 +40,19 @@ class FeatureTables(NamedTuple):
     test: str
 
 
-def run_features(logs: Mapping[str, DataFrame], labels: DataFrame, output_dir: str) -> FeatureTables:
-    """Take the raw logs, by split, through every stage that is not yet complete in ``output_dir``."""
+def run_features(
+    logs: Mapping[str, DataFrame], labels: DataFrame, output_dir: str
+) -> FeatureTables:
+    """Take the raw logs, by split, through every stage that ``output_dir`` has not completed."""
     run = FeatureRun(logs, labels, output_dir)
-    return FeatureTables(train=run.build_train_matrix(), test=run.build_test_matrix())
+    return FeatureTables(*concurrently(run.spark, run.build_train_matrix, run.build_test_matrix))
 
 
 class FeatureRun:
-    """The stages of one run. Each method first completes the stages that it depends on."""
+    """The stages of one run. Each method first completes the stages that it depends on.
+
+    The train and the test side can be built at the same time; what they share is built once.
+    """
 
     def __init__(self, logs: Mapping[str, DataFrame], labels: DataFrame, output_dir: str):
         if unknown := set(logs) - set(SPLITS):
@@ -62,50 +61,44 @@ class FeatureRun:
         self.logs = logs
         self.labels = check_schema(labels, LABEL_SCHEMA, "labels")
         self.stores = open_stores(self.spark, output_dir)
+        self.prepare = once(self._prepare)
+        self.frequency_model = once(self._frequency_model)
+        self.target_encoder = once(self._target_encoder)
 
     def prepared(self, split: str, files: Collection[int] | None = None) -> DataFrame:
         """The stored, typed rows of one log, or of some of its files."""
-        store = self._prepared_store
+        store = self.prepare()
         stored = stored_files(store, split)
         names = list(stored.values()) if files is None else [stored[file] for file in files]
-        return (store.read(*names) if names else store.read().limit(0)).drop("split")
-
-    @cached_property
-    def frequency_model(self) -> FrequencyModel:
-        history = {split: self.prepared(split) for split in HISTORY_SPLITS if split in self.logs}
-        return ensure_frequency_model(self.stores["frequency"], history)
-
-    @cached_property
-    def target_encoder(self) -> TargetEncoder:
-        labelled = keep_labelled(timed(self.prepared("train")), self.labels)
-        return ensure_target_encoder(self.stores["encoder"], labelled)
+        return store.read(*names).drop("split") if names else prepare(self.logs[split]).limit(0)
 
     def build_train_features(self, files: Collection[int] | None = None) -> DataFrame:
         """The stored features of the given train files, or of all, sorted by customer and time.
 
-        The files that are missing are built together, since their features do not depend on
-        one another.
+        The files that are missing are built together, in one set of jobs.
         """
         store = self.stores["train_features"]
-        files = list(stored_files(self._prepared_store, "train") if files is None else files)
+        files = list(stored_files(self.prepare(), "train") if files is None else files)
         if missing := [file for file in files if str(file) not in store]:
             rows = self.prepared("train", missing)
             with scratch_scope(self.spark):
-                features = attach_labels(self._features("train", rows), self.labels)
-                ordered = features.withColumn(OUTPUT, F.col("file_no").cast("string")).sort(
-                    OUTPUT, *HISTORY_ORDER
+                features = (
+                    self._behaviour("train", rows)
+                    .transform(attach_labels, self.labels)
+                    .transform(name_outputs_by_file)
+                    .features(self.frequency_model(), sort_by=[OUTPUT, *HISTORY_ORDER])
+                    .select(*rows.columns, "target", *LABEL_FREE_FEATURES, OUTPUT)
                 )
-                table = ordered.select(*rows.columns, "target", *LABEL_FREE_FEATURES, OUTPUT)
-                store.commit(store.write_divided(table, expected=map(str, missing)))
+                store.commit(store.write_divided(features, expected=map(str, missing)))
         return store.read(*map(str, files))
 
     def build_train_matrix(self) -> str:
         """Store the labelled train events with all 79 features, and return the table's folder."""
         store = self.stores["matrix"]
         if "train" not in store:
-            labelled = self.build_train_features().where("target IS NOT NULL")
-            encoded = self.target_encoder.encode(labelled)
-            store.save({"train": encoded.select(*labelled.columns, *encoding_names())})
+            rows, encoder = concurrently(self.spark, self.build_train_features, self.target_encoder)
+            encoded = encoder.encode(rows.where("target IS NOT NULL"))
+            store.save({"train": encoded.select(*rows.columns, *encoding_names())})
         return store.location("train")
 
     def build_test_matrix(self) -> str:
@@ -114,25 +107,35 @@ class FeatureRun:
         if "test" not in store:
             rows = self.prepared("test")
             with scratch_scope(self.spark):
-                encoded = self.target_encoder.encode(self._features("test", rows))
-                ordered = encoded.sort(*HISTORY_ORDER)
-                store.save({"test": ordered.select(*rows.columns, *FEATURES)})
+                behaviour, encoder = concurrently(
+                    self.spark, lambda: self._behaviour("test", rows), self.target_encoder
+                )
+                encoded = behaviour.transform(encoder.encode)
+                features = encoded.features(self.frequency_model(), sort_by=HISTORY_ORDER)
+                store.save({"test": features.select(*rows.columns, *FEATURES)})
         return store.location("test")
 
-    @cached_property
-    def _prepared_store(self) -> Store:
+    def _prepare(self) -> Store:
         prepare_files(self.stores["prepared"], self.logs)
         return self.stores["prepared"]
 
-    def _features(self, split: str, rows: DataFrame) -> DataFrame:
-        """The label-free features of the rows with a valid time; the others are set aside."""
-        behaviour, frequencies, _ = concurrently(
+    def _frequency_model(self) -> FrequencyModel:
+        history = {split: self.prepared(split) for split in HISTORY_SPLITS if split in self.logs}
+        return ensure_frequency_model(self.stores["frequency"], history).measure()
+
+    def _target_encoder(self) -> TargetEncoder:
+        labelled = keep_labelled(timed(self.prepared("train")), self.labels)
+        return ensure_target_encoder(self.stores["encoder"], labelled)
+
+    def _behaviour(self, split: str, rows: DataFrame) -> Behaviour:
+        """The behaviour of the timed rows, with the rejects and frequency model stored meanwhile."""
+        behaviour, *_ = concurrently(
             self.spark,
-            lambda: add_behaviour_features(timed(rows)),
-            lambda: self.frequency_model,
+            lambda: Behaviour.of(timed(rows)),
+            self.frequency_model,
             lambda: self._reject_untimed(split),
         )
-        return frequencies.encode(behaviour)
+        return behaviour
 
     def _reject_untimed(self, split: str) -> None:
         if split not in self.stores["rejected"]:

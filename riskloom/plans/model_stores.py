@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.features.frequency import FREQUENCY_KEYS, FrequencyModel, add_counts, count_keys
+from riskloom.features.frequency import FREQUENCY_KEYS, FrequencyModel, count_keys, merge_counts
 from riskloom.features.target import ENCODED, TargetEncoder
-from riskloom.operators.grouping_sets import KeySets, TableFamily, one_key_each
+from riskloom.operators.families import KeySets, TableFamily, one_key_each
 from riskloom.sources.scratch import scratch_scope
 from riskloom.sources.store import Store
 
@@ -47,7 +47,7 @@ def merge_into_frequency_model(
         return False
     counts = count_keys({source: log}, key_sets)
     if store.names:
-        counts = add_counts(_load_tables(store, key_sets), counts)
+        counts = merge_counts(_load_tables(store, key_sets), counts)
     _save_tables(store, counts, loads={source: batch})
     return True
 

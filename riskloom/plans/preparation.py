@@ -60,11 +60,16 @@ def store_in_order(store: Store, events: DataFrame, tiebreak: Sequence[Column] =
     The sort is a range shuffle, so a busy customer spans many tasks. A ``tiebreak`` that differs
     between copies of a row lets it divide those too.
     """
-    named = events.withColumn(OUTPUT, F.col("file_no").cast("string"))
+    named = name_outputs_by_file(events)
     ordered = named.sort(OUTPUT, "customer_id", EVENT_TIME, "event_id", *tiebreak)
     store.commit(store.write_divided(ordered))
 
 
+def name_outputs_by_file(rows: DataFrame) -> DataFrame:
+    """Send the rows of one log to outputs that are named after their ``file_no``."""
+    return rows.withColumn(OUTPUT, F.col("file_no").cast("string"))
+
+
 def _pending_rows(store: Store, logs: Mapping[str, DataFrame]) -> DataFrame:
     """The raw rows of the files that are not stored yet. The filter reaches the scans."""
     pending = {

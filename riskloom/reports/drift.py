@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.features.frequency import FREQUENCY_KEYS
 from riskloom.features.rowwise import add_calendar
 from riskloom.functions.numeric import total
-from riskloom.operators.grouping_sets import TABLE, KeySets, TableFamily, key_columns, one_key_each
+from riskloom.operators.families import TABLE, KeySets, TableFamily, key_columns, one_key_each
 from riskloom.schema import CATEGORIES
 
 

@@ -22,7 +22,7 @@ def own_sessions(events: DataFrame, labels: DataFrame) -> DataFrame:
         per_customer.agg(F.min(EVENT_TIME).alias("start_time"), *_outcome()), "sessions"
     )
     sharing = SlicedWindow.over(
-        sessions.rows, ["session_id"], F.col("customer_id"), n_rows=sessions.n_rows
+        sessions.rows, ["session_id"], F.col("customer_id")
     )
     return sharing.with_running({"n_customers": Sum(F.lit(1), WHOLE_GROUP)}).to_frame()
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import or_zero
-from riskloom.operators.grouping_sets import TableFamily, one_key_each
+from riskloom.operators.families import TableFamily, one_key_each
 from riskloom.schema import CATEGORIES
 from riskloom.sources.scratch import materialize
 

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# A group of about this many rows is never split: one task handles it in well under a second.
+# A group of about this many rows is never split: that would cost more than it saves.
 HOT_GROUP_ROWS = "spark.riskloom.hotGroupRows"
 # A lookup table is broadcast only if its measured, uncompressed size is at most this.
 MAX_BROADCAST_BYTES = "spark.riskloom.maxBroadcastBytes"
 
-_DEFAULTS = {HOT_GROUP_ROWS: 100_000, MAX_BROADCAST_BYTES: 64 * 1024 * 1024}
+_DEFAULTS = {HOT_GROUP_ROWS: 250_000, MAX_BROADCAST_BYTES: 64 * 1024 * 1024}
 _MAX_CONCURRENT_JOBS = 8
 
 Key = TypeVar("Key")
@@ -68,3 +69,14 @@ def map_concurrently(
     """The result of ``action`` for every key, computed :func:`concurrently`."""
     keys = list(keys)
     return dict(zip(keys, concurrently(spark, *(partial(action, key) for key in keys))))
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """A function that runs ``action`` on its first call; concurrent callers wait for the result."""
+    lock, remembered = Lock(), cache(action)
+
+    def run() -> Result:
+        with lock:
+            return remembered()
+
+    return run

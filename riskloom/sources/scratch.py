@@ -23,6 +23,9 @@ from riskloom.sources.folders import Folder, unique_name
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 _BYTES_PER_DECIMAL = 16
+# Distinct keys compress poorly. Files this many times smaller than the broadcast limit need no
+# measuring; by default that is 2 MB, a fifth of what Spark itself would broadcast.
+_MAX_EXPANSION = 32
 
 # The thread-local Spark property that holds the folder of the innermost scratch scope.
 _SCOPE_PROPERTY = "riskloom.scratchScope"
@@ -57,7 +60,15 @@ class MeasuredTable:
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.size.n_bytes <= setting(self.rows.sparkSession, MAX_BROADCAST_BYTES)
+        limit = setting(self.rows.sparkSession, MAX_BROADCAST_BYTES)
+        if self._size is None and estimated_bytes(self.rows) * _MAX_EXPANSION <= limit:
+            return True
+        return self.size.n_bytes <= limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own size estimate, which needs no job. For a stored table it is that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

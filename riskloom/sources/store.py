@@ -7,13 +7,15 @@ deleted. A small manifest, published last, says which folder holds each output::
     <store>/_manifests/0000000001.json
 
 So a job can stop at any point: what it left half written is in no manifest, the previous state
-stays readable, and a restart sees exactly which outputs remain to do. A store has one writer.
+stays readable, and a restart sees exactly which outputs remain to do. Only one job at a time
+may write to a store.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Mapping
+from threading import Lock
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -41,6 +43,7 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self._manifests = self._folder("_manifests")
+        self._committing = Lock()
         published = [name for name in self._manifests.children() if name.endswith(".json")]
         state = json.loads(self._manifests.read_text(published[-1])) if published else {}
         self.version: int = state.get("version", 0)
@@ -126,14 +129,16 @@ class Store:
         ``loads`` maps a source to the last of its batches that the outputs now include.
         """
         retired = set(retire)
-        kept = {name: output for name, output in self._outputs.items() if name not in retired}
-        state = {
-            "version": self.version + 1,
-            "loads": {**self._loads, **(loads or {})},
-            "outputs": {**kept, **outputs},
-        }
-        self._manifests.publish_text(f"{state['version']:010d}.json", json.dumps(state, indent=1))
-        self.version, self._loads, self._outputs = state.values()
+        with self._committing:
+            kept = {name: output for name, output in self._outputs.items() if name not in retired}
+            state = {
+                "version": self.version + 1,
+                "loads": {**self._loads, **(loads or {})},
+                "outputs": {**kept, **outputs},
+            }
+            name = f"{state['version']:010d}.json"
+            self._manifests.publish_text(name, json.dumps(state, indent=1))
+            self.version, self._loads, self._outputs = state.values()
 
     def save(self, tables: Mapping[str, DataFrame], loads: Mapping[str, int] | None = None) -> None:
         """Write tables and commit them together."""

@@ -41,7 +41,7 @@ class LiveVelocity(StreamJob):
         with scratch_scope(self.spark):
             arrived = self.history.read(batch_name(batch_id))
             context = materialize(self._context_of(arrived), "context")
-            revised = add_velocity(context.rows, context.n_rows).where("is_affected")
+            revised = add_velocity(context.rows).where("is_affected")
             self.features.upsert(revised.select(*EVENT_KEY, *VELOCITY_FEATURES).distinct(), batch_id)
 
     def result(self) -> DataFrame:
