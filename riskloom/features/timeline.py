@@ -28,7 +28,7 @@ from riskloom.operators.running import (
     SlicedWindow,
     Sum,
 )
-from riskloom.schema import AMOUNT, EVENT_TIME, FILE_SCOPE
+from riskloom.schema import AMOUNT, EVENT_KEY, EVENT_TIME, FILE_SCOPE
 
 # Each speed flag and the gap, in seconds, below which it is set.
 SPEED_FLAGS = {"td_lt_10s": 10, "td_lt_1m": 60, "td_lt_5m": 300, "td_lt_30m": 1800}
@@ -115,13 +115,16 @@ def add_timeline_features(events: DataFrame, scope: Sequence[str] = FILE_SCOPE)
 
     All of them share one shuffle, which also puts copies of a row in the same order for all.
     """
-    return (
-        customer_timeline(events, scope, PERIODS)
+    # The columns that no window reads travel as one struct, which each step copies as a block.
+    needed = [*EVENT_KEY, EVENT_TIME, AMOUNT, *scope]
+    others = F.struct(*(name for name in events.columns if name not in needed))
+    timeline = (
+        customer_timeline(events.select(*needed, others.alias("others")), scope, PERIODS)
         .with_running(_previous_time() | running_totals(PERIODS, THROUGH_TICK))
         .with_columns({"time_diff": or_zero(_gap())} | trailing_columns(PERIODS))
         .with_running(_lagged_trailing(PERIODS) | _earlier_counts())
-        .to_frame()
     )
+    return timeline.to_frame().select("others.*", "*").drop("others")
 
 
 def add_fast_history(events: DataFrame, scope: Sequence[str] = FILE_SCOPE) -> DataFrame:

@@ -35,6 +35,8 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         # Recording the Python call site of each column expression dominates planning time.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One feature run generates more classes than the default cache of 100 holds.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=dict(settings or {}))
     )
     if master:
