@@ -51,7 +51,8 @@ def lookup_join(
     # An odd salt never equals the table's salt of 0, so settled rows find no second match.
     salt = F.when(settled, F.xxhash64(*(spread_by or rows.columns)).bitwiseOR(1)).otherwise(0)
     salted = left_join(rows, F.broadcast(hot_keys), keys, null_safe=null_safe)
-    all_keys = table.rows.withColumn("_salt", F.lit(0).cast("long")).hint("merge")
+    # A literal 0 would be optimised out of the join keys, and the salt out of the shuffle.
+    all_keys = table.rows.withColumn("_salt", F.col(weight).cast("long") * 0).hint("merge")
     joined = left_join(
         salted.withColumn("_salt", salt), all_keys, [*keys, "_salt"], null_safe=null_safe
     )

@@ -1,15 +1,19 @@
 from __future__ import annotations
 
 import os
+import shutil
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from riskloom.session import build_session
+from tests.compare import TABLES
 from tests.logs import write_odd_logs
 from tests.settings import AT_SCALE, settings
 
+_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -17,14 +21,16 @@ def spark() -> Iterator[SparkSession]:
         "riskloom-tests",
         master="local[*]",
         settings={
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             # A zone with summer time, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The tables are tiny, so optimising compilation would never pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # The tables are tiny, so these cut what a job costs before it has read a row.
+            "spark.driver.extraJavaOptions": _QUICK_START_JVM,
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -49,6 +55,17 @@ def odd_logs(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def mixed_logs(tmp_path_factory: pytest.TempPathFactory, small_logs: str, odd_logs: str) -> str:
+    """The small sample logs and the odd rows together, each table being a folder of two files."""
+    folder = tmp_path_factory.mktemp("mixed-logs")
+    for table in TABLES:
+        (folder / f"{table}.parquet").mkdir()
+        for name, source in (("sample", small_logs), ("odd", odd_logs)):
+            shutil.copyfile(f"{source}/{table}.parquet", f"{folder}/{table}.parquet/{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
     """Make tiny tables take the paths of huge ones."""

@@ -45,7 +45,7 @@ _VALUES = {
     "mcc_code": [None] * 6 + ["", "0317", "317", " 317", *map(str, range(4000, 4012))],
     "pos_cd": [None, None, 0, 7, 81],
     # The last two are the same word in composed and decomposed Unicode.
-    "accept_language": [None, None, "", "x" * 3000, "café", "café"],
+    "accept_language": [None, None, "", "x" * 3000, "caf\u00e9", "cafe\u0301"],
     "browser_language": [None, None, "", "xx", "XX"],
     "timezone": [None, 0, 3, 3, -5],
     "operating_system_type": [None, 0, 7],
