@@ -48,7 +48,7 @@ HISTORY_ORDER = ("customer_id", EVENT_TIME, "event_id", "earlier_events")
 
 @dataclass(frozen=True)
 class Behaviour:
-    """A log's events with their timeline features, and its files, sessions and customers summarised.
+    """A log's events with their timeline features, and its files, sessions and customers.
 
     This is the costly part of the features and needs no model. No window, session or customer
     statistic crosses the ``scope`` columns.
@@ -70,7 +70,8 @@ class Behaviour:
             return materialize(timeline.summarize_gaps(ordered, scope), "files")
 
         def summarize_sessions_and_customers() -> tuple[MeasuredTable, MeasuredTable]:
-            per_session = materialize(sessions.summarize_sessions(ordered, session_keys), "sessions")
+            summaries = sessions.summarize_sessions(ordered, session_keys)
+            per_session = materialize(summaries, "sessions")
             per_customer = (
                 sessions.join_sessions(ordered, per_session, session_keys)
                 .groupBy(*scope, "customer_id")

@@ -190,7 +190,7 @@ def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_encode_expanding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled events of all files, encoded by the labels before them in customer and time order."""
+    """All labelled events, encoded by the labels before them in customer and time order."""
     labelled = keep_labelled(read_events(spark, data_dir), read_labels(spark, data_dir))
     return target.encode_expanding(labelled)
 

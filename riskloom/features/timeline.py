@@ -52,7 +52,7 @@ def customer_timeline(
     scope: Sequence[str] = FILE_SCOPE,
     periods: Mapping[str, int] | None = None,
 ) -> SlicedWindow:
-    """The customers' histories, clocked in seconds and ready for trailing windows of ``periods``."""
+    """The customers' histories, clocked in seconds and ready for windows of ``periods``."""
     return SlicedWindow.over(
         events,
         keys=["customer_id", *scope],
@@ -128,7 +128,7 @@ def add_timeline_features(events: DataFrame, scope: Sequence[str] = FILE_SCOPE)
 
 
 def add_fast_history(events: DataFrame, scope: Sequence[str] = FILE_SCOPE) -> DataFrame:
-    """Add ``time_diff`` and the customer's numbers of ``earlier_events`` and ``earlier_fast`` ones."""
+    """Add ``time_diff``, and count the customer's ``earlier_events`` and ``earlier_fast`` ones."""
     return (
         customer_timeline(events, scope)
         .with_running(_previous_time())

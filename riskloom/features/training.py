@@ -1,4 +1,4 @@
-"""The rows that classifiers learn from, computed without storing the unlabelled events' features."""
+"""The rows that classifiers learn from, without storing the features of unlabelled events."""
 
 from __future__ import annotations
 

@@ -78,7 +78,8 @@ def score_anomalies(events: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _traits(rows: DataFrame) -> DataFrame:
-    wide = rows.selectExpr(*EVENT_KEY, *(f"string({sql}) AS {name}" for name, sql in TRAITS.items()))
+    as_text = [f"string({sql}) AS {name}" for name, sql in TRAITS.items()]
+    wide = rows.selectExpr(*EVENT_KEY, *as_text)
     return wide.unpivot(list(EVENT_KEY), list(TRAITS), "trait", "value")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features.assembly import FEATURES
-from riskloom.models.vectors import SEED, in_fixed_order, with_vector
+from riskloom.models.vectors import SEED, training_set, with_vector
 from riskloom.schema import EVENT_KEY
 
 # Below every real value, so that a tree can split the rows with a null feature from the rest.
@@ -29,6 +29,14 @@ class ForestSettings:
     max_depth: int = 8
     min_leaf_rows: int = 5
 
+    def estimator(self) -> RandomForestClassifier:
+        return RandomForestClassifier(
+            numTrees=self.n_trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            seed=SEED,
+        )
+
 
 @dataclass(frozen=True)
 class FraudClassifier:
@@ -43,16 +51,20 @@ class FraudClassifier:
         features: Sequence[str] = FEATURES,
     ) -> FraudClassifier:
         """Learn ``target`` from ``features``. The ids only fix the order of the rows."""
-        examples = with_vector(labelled, features, _MISSING).select(
-            *EVENT_KEY, "features", F.col("target").cast("double").alias("label", metadata=_BINARY_LABEL)
-        )
-        estimator = RandomForestClassifier(
-            numTrees=settings.n_trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            seed=SEED,
-        )
-        return cls(estimator.fit(in_fixed_order(examples, EVENT_KEY)), features)
+        return cls.fit_each(labelled, [settings], features)[0]
+
+    @classmethod
+    def fit_each(
+        cls,
+        labelled: DataFrame,
+        candidates: Sequence[ForestSettings],
+        features: Sequence[str] = FEATURES,
+    ) -> list[FraudClassifier]:
+        """One classifier per setting, all from the same prepared rows."""
+        label = F.col("target").cast("double").alias("label", metadata=_BINARY_LABEL)
+        vectors = with_vector(labelled, features, _MISSING).select(*EVENT_KEY, "features", label)
+        with training_set(vectors, EVENT_KEY) as examples:
+            return [cls(each.estimator().fit(examples), features) for each in candidates]
 
     @classmethod
     def load(cls, path: str, features: Sequence[str] = FEATURES) -> FraudClassifier:

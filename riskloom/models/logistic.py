@@ -13,7 +13,7 @@ from riskloom.features.rowwise import DEVICE_FLAGS, add_row_features
 from riskloom.features.target import ENCODED, encoding_names
 from riskloom.features.timeline import SPEED_FLAGS, add_gaps, add_speed_flags
 from riskloom.features.training import encode_with_own_labels
-from riskloom.models.vectors import with_vector
+from riskloom.models.vectors import training_set, with_vector
 from riskloom.schema import EVENT_KEY
 from riskloom.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ _MAX_LOG_ODDS = 20.0
 
 
 def logistic_inputs(events: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled events with ``TERMS`` as the training table has them, skipping its other work."""
+    """The labelled events with only the ``TERMS`` of the training table's features."""
     labelled = keep_labelled(add_row_features(add_speed_flags(add_gaps(events))), labels)
     narrow = labelled.select(*EVENT_KEY, "target", *_EVENT_TERMS, *ENCODED)
     return encode_with_own_labels(materialize(narrow, "labelled").rows)
@@ -40,7 +40,9 @@ def fit_logistic(
     """The ``intercept`` and each term's coefficient. Nulls count as 0 and nothing is rescaled."""
     # MLlib halves its own L2 term.
     estimator = LogisticRegression(labelCol="target", regParam=2 * penalty, standardization=False)
-    model = estimator.fit(with_vector(labelled, terms).select("features", "target"))
+    vectors = with_vector(labelled, terms).select(*EVENT_KEY, "features", "target")
+    with training_set(vectors, EVENT_KEY) as examples:
+        model = estimator.fit(examples)
     intercept = model.intercept
     if math.isinf(intercept):
         intercept = math.copysign(_MAX_LOG_ODDS, intercept)

@@ -26,7 +26,9 @@ def fraud_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.holdout_scores(read_labelled_features(spark, data_dir))
 
 
-def tune_fraud_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tune_fraud_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compare three classifier settings month by month, and store the settings with the results."""
     store = Store(spark, output_dir or scratch_path(spark, "tuning"))
     store.save({"results": validation.compare_settings(read_labelled_features(spark, data_dir))})
@@ -36,7 +38,7 @@ def tune_fraud_model(spark: SparkSession, data_dir: str, output_dir: str | None
 def score_test_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and store a classifier, and score the labelled train and all test operations with it."""
+    """Train and store a classifier, and score the labelled train and all test operations."""
     store = Store(spark, output_dir or scratch_path(spark, "scoring"))
     train, test = read_matrices(spark, data_dir)
     classifier = scoring.ensure_classifier(store, train)

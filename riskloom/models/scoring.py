@@ -21,7 +21,9 @@ def ensure_classifier(
     return FraudClassifier.load(store.location(MODEL))
 
 
-def store_test_scores(store: Store, classifier: FraudClassifier, test_matrix: DataFrame) -> DataFrame:
+def store_test_scores(
+    store: Store, classifier: FraudClassifier, test_matrix: DataFrame
+) -> DataFrame:
     """Store one score per test operation, with a null ``target``, and read them back."""
     unlabelled = test_matrix.withColumn("target", F.lit(None).cast("int"))
     store.save({TEST_SCORES: highest_scores(classifier.score(unlabelled))})

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import or_zero
-from riskloom.models.vectors import SEED, in_fixed_order, with_vector
+from riskloom.models.vectors import SEED, training_set, with_vector
 from riskloom.schema import AMOUNT
 from riskloom.sources.scratch import materialize
 
@@ -39,7 +39,8 @@ def segment_customers(log: DataFrame, n_segments: int = N_SEGMENTS) -> DataFrame
     """Each customer's ``num_events`` and ``segment``; segment 0 is the least active one."""
     customers = with_vector(customer_measures(log), MEASURES)
     estimator = KMeans(k=n_segments, maxIter=200, tol=1e-3, seed=SEED)
-    model = estimator.fit(in_fixed_order(customers, ["customer_id"]))
+    with training_set(customers, ["customer_id"]) as examples:
+        model = estimator.fit(examples)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     segment_of = [sorted(centres).index(centre) for centre in centres]
     segment = F.get(F.lit(segment_of), F.col("prediction"))

@@ -58,17 +58,20 @@ def compare_settings(
     numbered = dict(enumerate(candidates, start=1))
     sizes = labelled.agg(*map(_fold_sizes, folds)).first()
     usable = [fold for fold in folds if sizes[fold].has_both_classes]
-    encoded = map_concurrently(spark, lambda fold: _encode_from_past(labelled, f"{fold}-01"), usable)
 
-    def validate(trial: tuple[int, str]) -> DataFrame:
-        number, fold = trial
-        earlier = encoded[fold].where(is_before(f"{fold}-01"))
-        classifier = FraudClassifier.fit(earlier, numbered[number])
-        scored = classifier.score(encoded[fold].where(_in_month(fold)))
-        return scored.selectExpr(f"{number} AS candidate", f"'{fold}' AS fold", "target", "score")
+    def validate(fold: str) -> DataFrame:
+        encoded = _encode_from_past(labelled, f"{fold}-01")
+        classifiers = FraudClassifier.fit_each(encoded.where(is_before(f"{fold}-01")), candidates)
+        scored = [
+            classifier.score(encoded.where(_in_month(fold))).selectExpr(
+                f"{number} AS candidate", f"'{fold}' AS fold", "target", "score"
+            )
+            for number, classifier in zip(numbered, classifiers)
+        ]
+        return reduce(DataFrame.union, scored)
 
     aucs = {}
-    if trials := map_concurrently(spark, validate, product(numbered, usable)):
+    if trials := map_concurrently(spark, validate, usable):
         results = roc_auc(reduce(DataFrame.union, trials.values()), ["candidate", "fold"])
         aucs = {(row.candidate, row.fold): row.auc for row in results.dropna().collect()}
 

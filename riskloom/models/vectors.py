@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,20 +15,24 @@ from riskloom.session import shuffle_partitions
 SEED = 7
 
 # An estimator visits every partition in every pass, so tiny partitions only add overhead.
-_MIN_PARTITION_ROWS = 2_000
+_MIN_PARTITION_ROWS = 5_000
 
 
 def with_vector(rows: DataFrame, columns: Sequence[str], missing: float = 0.0) -> DataFrame:
     """Add ``features``, the vector of ``columns`` with ``missing`` in place of null."""
-    values = ", ".join(f"coalesce(double(`{name}`), {missing!r}D)" for name in columns)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+    # One lambda for all nulls; a coalesce per column makes a method too long for the JIT compiler.
+    values = f"array({', '.join(f'double(`{name}`)' for name in columns)})"
+    filled = F.expr(f"transform({values}, value -> coalesce(value, {missing!r}D))")
+    return rows.withColumn("features", array_to_vector(filled))
 
 
-def in_fixed_order(examples: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Arrange rows with ``features`` by their ids alone, or raise if there are none to learn from.
+@contextmanager
+def training_set(examples: DataFrame, ids: Sequence[str]) -> Iterator[DataFrame]:
+    """Cache rows with ``features`` for an estimator, or raise if there are none to learn from.
 
-    Estimators sample rows by position. With this layout a model does not depend on how its input
-    was stored, on other rows stored beside it, or on a task being run again.
+    Estimators sample rows by position, so the rows are arranged by their ids alone. A model then
+    does not depend on how its input was stored, on the rows stored beside it, or on a lost
+    partition being computed again.
     """
     n_rows = examples.count()
     if not n_rows:
@@ -35,4 +40,8 @@ def in_fixed_order(examples: DataFrame, ids: Sequence[str]) -> DataFrame:
     n_partitions = min(
         math.ceil(n_rows / _MIN_PARTITION_ROWS), shuffle_partitions(examples.sparkSession)
     )
-    return examples.repartition(n_partitions, *ids).sortWithinPartitions(*ids, "features")
+    arranged = examples.repartition(n_partitions, *ids).sortWithinPartitions(*ids, "features")
+    try:
+        yield arranged.persist()
+    finally:
+        arranged.unpersist()

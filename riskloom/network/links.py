@@ -8,7 +8,6 @@ which keeps plans short and survives the loss of executors.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from riskloom.sources.scratch import MeasuredTable, materialize
 
 
 def shared_sessions(rows: DataFrame) -> MeasuredTable:
-    """One row per shared ``session_id`` and ``customer_id``, with the session's ``first_customer``."""
+    """One row per shared ``session_id`` and ``customer_id``, with its ``first_customer``."""
     online = rows.where("session_id IS NOT NULL")
     sessions = online.groupBy("session_id").agg(
         F.min("customer_id").alias("first_customer"),
@@ -39,7 +38,8 @@ def linked_groups(rows: DataFrame) -> DataFrame:
     sizes = components.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    linked = lookup_join(components, materialize(sizes, "groups"), ["component"], weight="group_size")
+    groups = materialize(sizes, "groups")
+    linked = lookup_join(components, groups, ["component"], weight="group_size")
     return (
         _customers(rows)
         .join(linked.withColumnRenamed("node", "customer_id"), "customer_id", "left")
@@ -54,31 +54,20 @@ def linked_groups(rows: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges from ``node`` to ``other``: every ``node`` with a label of its ``component``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node joins
-    the neighbour, itself included, with the least hash, and the graph is rebuilt on the joined
-    nodes. It shrinks by a constant factor, so even a long chain takes logarithmically many steps.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node picks
+    a leader near it, and the graph is rebuilt on the leaders. It shrinks by a constant factor, so
+    even a long chain takes only logarithmically many steps.
     """
     steps: list[MeasuredTable] = []
-    for step in count():
-        ends = F.expr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
-        closest = f"min_by(other, xxhash64(other, {step}))"
-        leaders = edges.select(ends).groupBy("node").agg(
-            F.expr(
-                f"if(xxhash64({closest}, {step}) < xxhash64(node, {step}), {closest}, node)"
-            ).alias("leader"),
-            F.count("*").alias("degree"),
-        )
-        steps.append(materialize(leaders, "leaders"))
+    while True:
+        steps.append(_pick_leaders(edges, seed=len(steps)))
         contracted = _follow(_follow(edges, "node", steps[-1]), "other", steps[-1])
-        remaining = materialize(
-            contracted.where("node <> other")
-            .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-            .distinct(),
-            "edges",
+        between_leaders = contracted.where("node <> other").selectExpr(
+            "least(node, other) AS node", "greatest(node, other) AS other"
         )
-        if not remaining.n_rows:
+        edges = materialize(between_leaders.distinct(), "edges").rows
+        if edges.isEmpty():
             break
-        edges = remaining.rows
 
     labels = steps[0].rows.selectExpr("node", "leader AS component")
     for leaders in steps[1:]:
@@ -96,7 +85,7 @@ def distance_to_fraud(rows: DataFrame, fraud_customers: DataFrame) -> DataFrame:
     sources = fraud_customers.selectExpr("customer_id", "customer_id AS source_id").distinct()
     frontier = materialize(sources, "frontier")
     rings = [frontier.rows]
-    while frontier.n_rows:
+    while not frontier.rows.isEmpty():
         reached = (
             lookup_join(members, frontier, ["customer_id"])
             .groupBy("session_id")
@@ -121,9 +110,30 @@ def distance_to_fraud(rows: DataFrame, fraud_customers: DataFrame) -> DataFrame:
     return found.select("customer_id", "hops", "source_id")
 
 
+def _pick_leaders(edges: DataFrame, seed: int) -> MeasuredTable:
+    """Each ``node`` with its ``degree`` and ``leader``.
+
+    The leader is reached by twice moving to the neighbour with the least hash, or staying put.
+    """
+    neighbourhood = (
+        "inline(array(struct(node, other), struct(node, node AS other),"
+        " struct(other AS node, other), struct(other AS node, node AS other)))"
+    )
+    per_node = edges.selectExpr(neighbourhood).groupBy("node")
+    nearest = materialize(
+        per_node.agg(
+            F.expr(f"min_by(other, xxhash64(other, {seed})) AS leader"),
+            F.expr("count(*) div 2 AS degree"),
+        ),
+        "leaders",
+    )
+    one_move = nearest.rows.toDF("origin", "reached", "origin_degree")
+    return nearest.seen_as(_follow(one_move, "reached", nearest).toDF(*nearest.rows.columns))
+
+
 def _follow(rows: DataFrame, column: str, leaders: MeasuredTable) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders; a node without one stays."""
-    table = MeasuredTable(leaders.rows.withColumnRenamed("node", column), leaders.size)
+    table = leaders.seen_as(leaders.rows.withColumnRenamed("node", column))
     joined = lookup_join(rows, table, [column], weight="degree")
     return joined.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
 

@@ -214,7 +214,7 @@ class SlicedWindow:
         return replace(self, rows=self.rows.withColumns(dict(columns)))
 
     def with_running(self, aggregates: Mapping[str, Running]) -> SlicedWindow:
-        """Add window aggregates. Pass all that are independent at once: they share their carries."""
+        """Add window aggregates. Those passed together share one pass to find their carries."""
         self._check_frames(aggregates)
         divisions = list(dict.fromkeys(aggregate.by for aggregate in aggregates.values()))
         windows = {by: _Windows([*self._partition, *by], self.tiebreak) for by in divisions}

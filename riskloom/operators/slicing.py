@@ -57,7 +57,9 @@ def slice_groups(
     """
     spark = rows.sparkSession
     hot_rows = setting(spark, HOT_GROUP_ROWS)
-    if estimated_bytes(rows) <= hot_rows * _STORED_ROW_BYTES or (n_rows := rows.count()) <= hot_rows:
+    if estimated_bytes(rows) <= hot_rows * _STORED_ROW_BYTES:
+        return None
+    if (n_rows := rows.count()) <= hot_rows:
         return None
     max_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     slice_rows = max(hot_rows // _MIN_SLICES, n_rows // max_slices, 1)

@@ -10,7 +10,9 @@ from riskloom.schema import AMOUNT, EVENT_TIME
 from riskloom.sources.scratch import materialize, scratch_scope
 from riskloom.sources.store import OUTPUT, Store
 
-SCHEMA = "customer_id bigint, day date, num_events bigint, sum_amt double, max_amt double, n_loads int"
+SCHEMA = (
+    "customer_id bigint, day date, num_events bigint, sum_amt double, max_amt double, n_loads int"
+)
 
 
 def upsert_daily_totals(store: Store, source: str, events: DataFrame) -> bool:

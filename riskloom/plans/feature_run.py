@@ -18,6 +18,7 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.features.assembly import FEATURES, HISTORY_ORDER, LABEL_FREE_FEATURES, Behaviour
 from riskloom.features.events import attach_labels, keep_labelled, prepare, timed, untimed
@@ -128,7 +129,7 @@ class FeatureRun:
         return ensure_target_encoder(self.stores["encoder"], labelled)
 
     def _behaviour(self, split: str, rows: DataFrame) -> Behaviour:
-        """The behaviour of the timed rows, with the rejects and frequency model stored meanwhile."""
+        """The timed rows' behaviour; the rejects and the frequency model are stored meanwhile."""
         behaviour, *_ = concurrently(
             self.spark,
             lambda: Behaviour.of(timed(rows)),
@@ -150,8 +151,8 @@ def open_stores(spark: SparkSession, output_dir: str) -> dict[str, Store]:
 def count_outputs(stores: Mapping[str, Store]) -> DataFrame:
     """``stage``, ``name`` and the number of rows read back, for every complete output."""
     counts = [
-        store.read(name).selectExpr(f"'{stage}' AS stage", f"'{name}' AS name", "count(*) AS n_rows")
+        store.read(name).select(F.lit(stage), F.lit(name), F.count("*"))
         for stage, store in stores.items()
         for name in store.names
     ]
-    return reduce(DataFrame.union, counts)
+    return reduce(DataFrame.union, counts).toDF("stage", "name", "n_rows")

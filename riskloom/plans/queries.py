@@ -119,7 +119,9 @@ def scoring_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     return spark.read.parquet(run.build_test_matrix()).select(*views.TEST_MATRIX)
 
 
-def full_feature_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_feature_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Take the raw logs and labels through every stage to the stored train and test tables."""
     tables = run_features(
         read_logs(spark, data_dir), read_labels(spark, data_dir), _folder(spark, output_dir)

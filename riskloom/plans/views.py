@@ -28,7 +28,15 @@ _WINDOW_FEATURES = (
     *_counts_and_flags("mcc_freq", "event_type_hour_freq"),
 )
 
-TRAIN_FEATURES = (*EVENT_KEY, EVENT_TIME, "session_id", AMOUNT, "file_no", "target", *_WINDOW_FEATURES)
+TRAIN_FEATURES = (
+    *EVENT_KEY,
+    EVENT_TIME,
+    "session_id",
+    AMOUNT,
+    "file_no",
+    "target",
+    *_WINDOW_FEATURES,
+)
 
 TEST_MATRIX = (*EVENT_KEY, EVENT_TIME, *_WINDOW_FEATURES, *encoding_names())
 

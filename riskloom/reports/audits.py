@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import total
+from riskloom.functions.numeric import or_zero, total
 from riskloom.functions.parsing import parse_time, parse_tinyint
 from riskloom.schema import EVENT_KEY, EVENT_TIME, LOG_SCHEMA, check_schema
 from riskloom.sources.logs import stack_logs
@@ -66,5 +66,5 @@ def audit_labels(labels: DataFrame, log: DataFrame) -> DataFrame:
     return (
         verdicts.join(operations, list(EVENT_KEY), "left")
         .join(known_ids, "event_id", "left")
-        .select(*verdicts.columns, F.zeroifnull("n_events").alias("n_events"), status.alias("status"))
+        .select(*verdicts.columns, or_zero("n_events").alias("n_events"), status.alias("status"))
     )

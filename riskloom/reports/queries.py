@@ -56,7 +56,7 @@ def amount_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon each class of event follows the customer's previous one; first events have no gap."""
+    """How soon each class of event follows the customer's previous one, if there is one."""
     gaps = add_gaps(read_events(spark, data_dir), first_gap=None)
     return profiles.gap_by_class(attach_labels(gaps, read_labels(spark, data_dir)))
 
@@ -137,7 +137,7 @@ def frequency_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class means of all 79 features of the training table, and their correlation with fraud."""
+    """The class means of the training table's 79 features, and their correlation with fraud."""
     matrix = encode_with_own_labels(read_labelled_features(spark, data_dir))
     return screening.target_correlations(matrix, FEATURES)
 

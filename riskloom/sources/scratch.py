@@ -45,13 +45,13 @@ class MeasuredTable:
     """
 
     def __init__(self, rows: DataFrame, size: Size | None = None):
-        self.rows = rows
+        self.rows = self._stored = rows
         self._size = size
 
     @property
     def size(self) -> Size:
         if self._size is None:
-            self._size = Size(*self.rows.agg(*size_aggregates(self.rows)).collect()[0])
+            self._size = Size(*self._stored.agg(*size_aggregates(self._stored)).collect()[0])
         return self._size
 
     @property
@@ -61,10 +61,16 @@ class MeasuredTable:
     @property
     def fits_broadcast(self) -> bool:
         limit = setting(self.rows.sparkSession, MAX_BROADCAST_BYTES)
-        if self._size is None and estimated_bytes(self.rows) * _MAX_EXPANSION <= limit:
+        if self._size is None and estimated_bytes(self._stored) * _MAX_EXPANSION <= limit:
             return True
         return self.size.n_bytes <= limit
 
+    def seen_as(self, rows: DataFrame) -> MeasuredTable:
+        """The same table after a change that keeps its size, such as renaming a column."""
+        view = MeasuredTable(self._stored, self._size)
+        view.rows = rows
+        return view
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own size estimate, which needs no job. For a stored table it is that of its files."""

@@ -1,4 +1,4 @@
-"""Streams that type, count and encode arriving operations, using the same code as the batch jobs."""
+"""Streams that type, count and encode arriving operations with the code of the batch jobs."""
 
 from __future__ import annotations
 

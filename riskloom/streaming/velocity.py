@@ -42,7 +42,8 @@ class LiveVelocity(StreamJob):
             arrived = self.history.read(batch_name(batch_id))
             context = materialize(self._context_of(arrived), "context")
             revised = add_velocity(context.rows).where("is_affected")
-            self.features.upsert(revised.select(*EVENT_KEY, *VELOCITY_FEATURES).distinct(), batch_id)
+            operations = revised.select(*EVENT_KEY, *VELOCITY_FEATURES).distinct()
+            self.features.upsert(operations, batch_id)
 
     def result(self) -> DataFrame:
         return self.features.read()

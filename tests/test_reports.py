@@ -100,7 +100,8 @@ def test_distinct_profile(spark, mixed_logs):
 
 
 def test_customers_per_category(spark, mixed_logs):
-    groups = values_by(mixed_logs, "category_values", ["column_name", "value", "split"], "customer_id")
+    keys = ["column_name", "value", "split"]
+    groups = values_by(mixed_logs, "category_values", keys, "customer_id")
     customers = defaultdict(list)
     for (name, value, split), ids in groups.items():
         if split != "test":

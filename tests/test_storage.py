@@ -69,7 +69,8 @@ def test_a_scope_frees_only_its_own_scratch_tables(spark):
 
 def test_preparation_resumes_after_a_stop_in_mid_write(spark, odd_logs, reopen, tmp_path):
     logs = read_logs(spark, odd_logs)
-    prepare_files(reopen(), {"pretrain": logs["pretrain"], "train": logs["train"].where("file_no = 2")})
+    one_train_file = logs["train"].where("file_no = 2")
+    prepare_files(reopen(), {"pretrain": logs["pretrain"], "train": one_train_file})
     with stop_before_commit(), pytest.raises(Stop):
         prepare_files(reopen(), {"train": logs["train"].limit(50)})
     before, complete = files_under(tmp_path), reopen()
@@ -99,7 +100,8 @@ def test_data_files_in_name_order_are_sorted(spark, odd_logs, reopen):
         store_in_order(reopen(), read_events(spark, odd_logs), [F.col("_metadata.row_index")])
     files = sorted(Path(reopen().location("1")).glob("part-*"))
     order = ["customer_id", EVENT_TIME, "event_id"]
-    keys = [tuple(each.values()) for file in files for each in pq.read_table(file, columns=order).to_pylist()]
+    parts = [pq.read_table(file, columns=order) for file in files]
+    keys = [tuple(each.values()) for part in parts for each in part.to_pylist()]
     assert len(files) > 2
     assert keys == sorted(keys)
 
