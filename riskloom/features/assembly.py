@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.features import customers, sessions, timeline
 from riskloom.features.frequency import FREQUENCY_KEYS, FrequencyModel, rare_flag_names
@@ -63,6 +64,8 @@ class Behaviour:
     @classmethod
     def of(cls, events: DataFrame, scope: Sequence[str] = FILE_SCOPE) -> Behaviour:
         """Compute the behaviour of prepared events with a valid time."""
+        if not scope:
+            events, scope = events.withColumn("whole_log", F.lit(0)), ["whole_log"]
         session_keys = ["session_id", *scope]
         ordered = materialize(timeline.add_timeline_features(events, scope), "timeline").rows
 

@@ -201,6 +201,12 @@ def target_encode_past_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.encode_past_only(events)
 
 
+def target_encode_other_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of all files, encoded without any label of their own customer."""
+    events = attach_labels(read_events(spark, data_dir), read_labels(spark, data_dir))
+    return target.encode_by_other_customers(events)
+
+
 def _trailing(spark: SparkSession, data_dir: str, end: timeline.WindowEnd) -> DataFrame:
     events = timeline.add_trailing(read_events(spark, data_dir), end)
     return events.select(*_ROW_IDS, *timeline.trailing_features())

@@ -1,7 +1,7 @@
 """Target encodings: a category value stands for the fraud rate of the labelled events that have it.
 
 :class:`TargetEncoder` gives the plain rate. On the rows it was fitted on, that rate includes the
-row's own label, which flatters rare values. The two functions below it look only at other rows.
+row's own label, which flatters rare values. The functions below it look only at other rows.
 """
 
 from __future__ import annotations
@@ -12,11 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import to_seconds
-from riskloom.functions.numeric import flag
+from riskloom.functions.numeric import flag, or_zero
 from riskloom.operators.copies import COPY_NO, N_COPIES, collapse_copies, expand_copies
 from riskloom.operators.families import TABLE, TableFamily, one_key_each
 from riskloom.operators.lookup import lookup_join
-from riskloom.operators.running import EARLIER_ROWS, EARLIER_TICKS, Frame, SlicedWindow, Sum
+from riskloom.operators.running import (
+    EARLIER_ROWS,
+    EARLIER_TICKS,
+    WHOLE_GROUP,
+    Frame,
+    SlicedWindow,
+    Sum,
+)
 from riskloom.schema import EVENT_KEY, EVENT_TIME
 from riskloom.sources.scratch import MeasuredTable, Size, materialize, size_aggregates
 
@@ -81,13 +88,15 @@ class TargetEncoder:
         rate = smoothed_rate(F.col("n_fraud"), F.col("n_labelled"), prior, smoothing)
         categories = list(self.counts.key_sets)
         for category, name in zip(categories, encoding_names(categories)):
-            rates = self.counts.table(category).select(category, "n_labelled", rate.alias(name))
-            table = MeasuredTable(rates, self._sizes.get(category, Size(0, 0)))
-            events = lookup_join(
-                events, table, [category], weight="n_labelled", spread_by=EVENT_KEY
-            ).drop("n_labelled")
-        return events.withColumns(
-            {name: F.coalesce(name, prior) for name in encoding_names(categories)}
+            counted = self.join_counts(events, category)
+            events = counted.withColumn(name, F.coalesce(rate, prior)).drop(*self.counts.measures)
+        return events
+
+    def join_counts(self, events: DataFrame, category: str, null_safe: bool = False) -> DataFrame:
+        """Add the ``n_labelled`` and ``n_fraud`` of each event's value of one category."""
+        table = MeasuredTable(self.counts.table(category), self._sizes.get(category, Size(0, 0)))
+        return lookup_join(
+            events, table, [category], null_safe=null_safe, weight="n_labelled", spread_by=EVENT_KEY
         )
 
 
@@ -141,6 +150,29 @@ def encode_past_only(
     return ordered.rows.select(*EVENT_KEY, *encodings).toDF(*EVENT_KEY, *encoding_names(categories))
 
 
+def encode_by_other_customers(
+    events: DataFrame, categories: Sequence[str] = ENCODED, smoothing: float = SMOOTHING
+) -> DataFrame:
+    """The ids of all events, with the smoothed rate among the labelled events of other customers.
+
+    Frauds come in series, so leaving out only the row itself would still leak its label through
+    its neighbours. Null is a value.
+    """
+    narrow = materialize(events.select(*EVENT_KEY, "target", *categories), "events").rows
+    encoder, target = TargetEncoder.fit(narrow, categories), F.col("target")
+    prior = F.lit(encoder.prior).cast("double")
+    own_labels = _label_counts(categories, flag(target.isNotNull()), target, WHOLE_GROUP)
+    customers = SlicedWindow.over(narrow, ["customer_id"], F.col("event_id"))
+    rows = customers.with_running(own_labels).rows
+    for category, name in zip(categories, encoding_names(categories)):
+        n_fraud = or_zero("n_fraud") - F.col(f"_fraud_{category}")
+        n_labelled = or_zero("n_labelled") - F.col(f"_labelled_{category}")
+        rows = encoder.join_counts(rows, category, null_safe=True).select(
+            *rows.columns, smoothed_rate(n_fraud, n_labelled, prior, smoothing).alias(name)
+        )
+    return rows.select(*EVENT_KEY, *encoding_names(categories))
+
+
 def _label_counts(
     categories: Sequence[str], n_labelled: Column, n_fraud: Column, frame: Frame
 ) -> dict[str, Sum]:

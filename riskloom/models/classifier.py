@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features.assembly import FEATURES
-from riskloom.models.vectors import SEED, training_set, with_vector
+from riskloom.models.vectors import SEED, WEIGHT, training_set, with_vector
 from riskloom.schema import EVENT_KEY
 
 # Below every real value, so that a tree can split the rows with a null feature from the rest.
@@ -35,6 +35,7 @@ class ForestSettings:
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             seed=SEED,
+            weightCol=WEIGHT,
         )
 
 
@@ -50,7 +51,7 @@ class FraudClassifier:
         settings: ForestSettings = ForestSettings(),
         features: Sequence[str] = FEATURES,
     ) -> FraudClassifier:
-        """Learn ``target`` from ``features``. The ids only fix the order of the rows."""
+        """Learn ``target`` from ``features``. The ids only tell the rows apart."""
         return cls.fit_each(labelled, [settings], features)[0]
 
     @classmethod
@@ -63,7 +64,7 @@ class FraudClassifier:
         """One classifier per setting, all from the same prepared rows."""
         label = F.col("target").cast("double").alias("label", metadata=_BINARY_LABEL)
         vectors = with_vector(labelled, features, _MISSING).select(*EVENT_KEY, "features", label)
-        with training_set(vectors, EVENT_KEY) as examples:
+        with training_set(vectors) as examples:
             return [cls(each.estimator().fit(examples), features) for each in candidates]
 
     @classmethod

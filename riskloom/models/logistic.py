@@ -13,7 +13,7 @@ from riskloom.features.rowwise import DEVICE_FLAGS, add_row_features
 from riskloom.features.target import ENCODED, encoding_names
 from riskloom.features.timeline import SPEED_FLAGS, add_gaps, add_speed_flags
 from riskloom.features.training import encode_with_own_labels
-from riskloom.models.vectors import training_set, with_vector
+from riskloom.models.vectors import WEIGHT, training_set, with_vector
 from riskloom.schema import EVENT_KEY
 from riskloom.sources.scratch import materialize
 
@@ -39,9 +39,11 @@ def fit_logistic(
 ) -> dict[str, float]:
     """The ``intercept`` and each term's coefficient. Nulls count as 0 and nothing is rescaled."""
     # MLlib halves its own L2 term.
-    estimator = LogisticRegression(labelCol="target", regParam=2 * penalty, standardization=False)
+    estimator = LogisticRegression(
+        labelCol="target", weightCol=WEIGHT, regParam=2 * penalty, standardization=False
+    )
     vectors = with_vector(labelled, terms).select(*EVENT_KEY, "features", "target")
-    with training_set(vectors, EVENT_KEY) as examples:
+    with training_set(vectors) as examples:
         model = estimator.fit(examples)
     intercept = model.intercept
     if math.isinf(intercept):

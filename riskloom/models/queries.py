@@ -26,6 +26,11 @@ def fraud_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.holdout_scores(read_labelled_features(spark, data_dir))
 
 
+def alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score thresholds for six alert budgets, with their precision and recall on the holdout."""
+    return validation.review_yield(fraud_holdout_scores(spark, data_dir))
+
+
 def tune_fraud_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

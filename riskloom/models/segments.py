@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import or_zero
-from riskloom.models.vectors import SEED, training_set, with_vector
+from riskloom.models.vectors import SEED, WEIGHT, training_set, with_vector
 from riskloom.schema import AMOUNT
 from riskloom.sources.scratch import materialize
 
@@ -38,8 +38,11 @@ def customer_measures(log: DataFrame) -> DataFrame:
 def segment_customers(log: DataFrame, n_segments: int = N_SEGMENTS) -> DataFrame:
     """Each customer's ``num_events`` and ``segment``; segment 0 is the least active one."""
     customers = with_vector(customer_measures(log), MEASURES)
-    estimator = KMeans(k=n_segments, maxIter=200, tol=1e-3, seed=SEED)
-    with training_set(customers, ["customer_id"]) as examples:
+    estimator = KMeans(k=n_segments, maxIter=200, tol=1e-3, seed=SEED, weightCol=WEIGHT)
+    with training_set(customers.select("features")) as examples:
+        if examples.count() == 1:
+            # All customers are alike, and MLlib cannot cluster a single point.
+            return customers.select("customer_id", "num_events", F.lit(0).alias("segment"))
         model = estimator.fit(examples)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     segment_of = [sorted(centres).index(centre) for centre in centres]

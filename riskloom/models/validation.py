@@ -18,9 +18,13 @@ from riskloom.features.events import HOLDOUT_START, is_before
 from riskloom.features.target import SMOOTHING, TargetEncoder
 from riskloom.models.classifier import ForestSettings, FraudClassifier, highest_scores
 from riskloom.operators.ranking import roc_auc
-from riskloom.schema import EVENT_TIME
+from riskloom.operators.running import THROUGH_ROW, WHOLE_GROUP, SlicedWindow, Sum
+from riskloom.schema import EVENT_KEY, EVENT_TIME
 from riskloom.session import map_concurrently
 from riskloom.sources.literals import literal_table
+from riskloom.sources.scratch import materialize
+
+REVIEW_PERCENTS = (1, 2, 5, 10, 20, 50)
 
 FOLDS = ("2024-03", "2024-04", "2024-05")
 CANDIDATES = (
@@ -44,6 +48,31 @@ def holdout_scores(
     return highest_scores(classifier.score(encoded.where(~is_before(start))))
 
 
+def review_yield(scored: DataFrame, percents: Sequence[int] = REVIEW_PERCENTS) -> DataFrame:
+    """What reviewing the highest-scored ``percent`` of the operations, rounded up, would find.
+
+    ``threshold`` is the lowest score that is reviewed; ties are taken in the order of the ids.
+    """
+    table = materialize(scored.select(*EVENT_KEY, "target", "score"), "scores").rows
+    ranked = SlicedWindow.over(table, (), -F.col("score"), EVENT_KEY).with_running(
+        {
+            "n_reviewed": Sum(F.lit(1), THROUGH_ROW),
+            "n_found": Sum(F.col("target"), THROUGH_ROW),
+            "n_all": Sum(F.lit(1), WHOLE_GROUP),
+            "n_fraud": Sum(F.col("target"), WHOLE_GROUP),
+        }
+    )
+    budgets = ranked.rows.withColumn("percent", F.explode(F.lit(list(percents))))
+    return budgets.where("n_reviewed = (n_all * percent + 99) div 100").selectExpr(
+        "percent",
+        "score AS threshold",
+        "n_reviewed",
+        "n_found",
+        "n_found / n_reviewed AS precision",
+        "try_divide(n_found, n_fraud) AS recall",
+    )
+
+
 def compare_settings(
     labelled: DataFrame,
     candidates: Sequence[ForestSettings] = CANDIDATES,

@@ -10,29 +10,34 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.copies import N_COPIES, collapse_copies
 from riskloom.session import shuffle_partitions
 
 SEED = 7
+WEIGHT = N_COPIES
 
 # An estimator visits every partition in every pass, so tiny partitions only add overhead.
 _MIN_PARTITION_ROWS = 5_000
 
 
 def with_vector(rows: DataFrame, columns: Sequence[str], missing: float = 0.0) -> DataFrame:
-    """Add ``features``, the vector of ``columns`` with ``missing`` in place of null."""
+    """Add ``features``, the vector of ``columns`` with ``missing`` in place of null.
+
+    Values are rounded to single precision, which hides the order in which sums were added up.
+    """
     # One lambda for all nulls; a coalesce per column makes a method too long for the JIT compiler.
-    values = f"array({', '.join(f'double(`{name}`)' for name in columns)})"
-    filled = F.expr(f"transform({values}, value -> coalesce(value, {missing!r}D))")
+    values = f"array({', '.join(f'float(`{name}`)' for name in columns)})"
+    filled = F.expr(f"transform({values}, value -> coalesce(value, {missing!r}F))")
     return rows.withColumn("features", array_to_vector(filled))
 
 
 @contextmanager
-def training_set(examples: DataFrame, ids: Sequence[str]) -> Iterator[DataFrame]:
+def training_set(examples: DataFrame) -> Iterator[DataFrame]:
     """Cache rows with ``features`` for an estimator, or raise if there are none to learn from.
 
-    Estimators sample rows by position, so the rows are arranged by their ids alone. A model then
-    does not depend on how its input was stored, on the rows stored beside it, or on a lost
-    partition being computed again.
+    Copies become one row with a ``WEIGHT``. Estimators sample rows by position, so the rows are
+    arranged by their values alone: a model then does not depend on how its input was stored, on
+    the rows stored beside it, or on a lost partition being computed again.
     """
     n_rows = examples.count()
     if not n_rows:
@@ -40,7 +45,11 @@ def training_set(examples: DataFrame, ids: Sequence[str]) -> Iterator[DataFrame]
     n_partitions = min(
         math.ceil(n_rows / _MIN_PARTITION_ROWS), shuffle_partitions(examples.sparkSession)
     )
-    arranged = examples.repartition(n_partitions, *ids).sortWithinPartitions(*ids, "features")
+    arranged = (
+        collapse_copies(examples)
+        .repartition(n_partitions, *examples.columns)
+        .sortWithinPartitions(*examples.columns)
+    )
     try:
         yield arranged.persist()
     finally:

@@ -168,10 +168,11 @@ class SlicedWindow:
     """
 
     rows: DataFrame
-    keys: tuple[str, ...]
-    tiebreak: tuple[str, ...]
-    cycle: int | None
-    is_cut: Column | None
+    input_columns: Sequence[str]
+    keys: Sequence[str]
+    tiebreak: Sequence[str] = ()
+    cycle: int | None = None
+    is_cut: Column | None = None
 
     @classmethod
     def over(
@@ -187,23 +188,24 @@ class SlicedWindow:
 
         This counts and samples ``rows`` to find oversized groups, so they should be cheap to scan.
         """
-        rows = rows.withColumn(CLOCK, clock)
+        clocked = rows.withColumn(CLOCK, clock)
         if not keys:
             # The table is one group. A key that is false for every row lets it be joined like
             # any other; a literal key would be optimised into a nested-loop join.
-            rows, keys = rows.withColumn("_no_clock", F.isnull(CLOCK)), ["_no_clock"]
+            clocked, keys = clocked.withColumn("_no_clock", F.isnull(CLOCK)), ["_no_clock"]
+        whole = cls(clocked, rows.columns, keys, tiebreak, cycle)
         tick = F.pmod(CLOCK, F.lit(cycle)) if cycle else F.col(CLOCK)
-        sliced = slice_groups(rows, keys, tick, tiebreak)
+        sliced = slice_groups(clocked, keys, tick, tiebreak)
         if sliced is None:
-            return cls(rows, tuple(keys), tuple(tiebreak), cycle, is_cut=None)
+            return whole
         lap_start = F.col(CLOCK) - tick if cycle else F.lit(0)
-        rows = sliced.rows.withColumn(_LAP, F.when(F.col(SLICE) > 0, lap_start).otherwise(0))
-        return cls(rows, tuple(keys), tuple(tiebreak), cycle, sliced.is_cut)
+        in_cells = sliced.rows.withColumn(_LAP, F.when(F.col(SLICE) > 0, lap_start).otherwise(0))
+        return replace(whole, rows=in_cells, is_cut=sliced.is_cut)
 
     @classmethod
     def over_small_groups(cls, rows: DataFrame, keys: Sequence[str], clock: Column) -> SlicedWindow:
         """Like :meth:`over`, for groups whose size is bounded by construction. It runs no job."""
-        return cls(rows.withColumn(CLOCK, clock), tuple(keys), (), None, is_cut=None)
+        return cls(rows.withColumn(CLOCK, clock), rows.columns, keys)
 
     @property
     def is_sliced(self) -> bool:
@@ -218,13 +220,13 @@ class SlicedWindow:
         self._check_frames(aggregates)
         divisions = list(dict.fromkeys(aggregate.by for aggregate in aggregates.values()))
         windows = {by: _Windows([*self._partition, *by], self.tiebreak) for by in divisions}
-        if not self.is_sliced:
-            columns = {name: each.over(windows[each.by]) for name, each in aggregates.items()}
-            return self.with_columns(columns)
-
-        rows = self._join_carries(aggregates)
+        rows = self._join_carries(aggregates) if self.is_sliced else self.rows
         if len(divisions) > 1:
+            # One shuffle then serves all divisions, which need only a sort each.
             rows = rows.repartition(*self._partition)
+        if not self.is_sliced:
+            columns = {name: each.over(windows[each.by]) for name, each in aggregates.items()}
+            return replace(self, rows=rows.withColumns(columns))
         columns = {
             name: each.merge(windows[each.by], F.col(_carry_of(name)))
             for name, each in aggregates.items()
@@ -247,8 +249,9 @@ class SlicedWindow:
         return replace(self, rows=rows.where(F.col(number) <= limit)).to_frame()
 
     def to_frame(self) -> DataFrame:
-        """The rows without their helper columns, whose names start with an underscore."""
-        return self.rows.drop(*(name for name in self.rows.columns if name.startswith("_")))
+        """The rows without the added columns whose names start with an underscore."""
+        added = set(self.rows.columns) - set(self.input_columns)
+        return self.rows.drop(*(name for name in added if name.startswith("_")))
 
     @property
     def _partition(self) -> list[str]:

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from riskloom.features.assembly import FEATURES, HISTORY_ORDER, LABEL_FREE_FEATURES, Behaviour
 from riskloom.features.events import attach_labels, keep_labelled, prepare, timed, untimed
 from riskloom.features.frequency import FrequencyModel
+from riskloom.features.sampling import first_rows_per_file
 from riskloom.features.target import TargetEncoder, encoding_names
 from riskloom.plans.model_stores import ensure_frequency_model, ensure_target_encoder
 from riskloom.plans.preparation import name_outputs_by_file, prepare_files, stored_files
-from riskloom.schema import HISTORY_SPLITS, LABEL_SCHEMA, SPLITS, check_schema
+from riskloom.schema import FILE_SCOPE, HISTORY_SPLITS, LABEL_SCHEMA, SPLITS, check_schema
 from riskloom.session import concurrently, once
 from riskloom.sources.scratch import scratch_scope
 from riskloom.sources.store import OUTPUT, Store
@@ -42,10 +43,17 @@ class FeatureTables(NamedTuple):
 
 
 def run_features(
-    logs: Mapping[str, DataFrame], labels: DataFrame, output_dir: str
+    logs: Mapping[str, DataFrame],
+    labels: DataFrame,
+    output_dir: str,
+    sample_per_file: int | None = None,
 ) -> FeatureTables:
-    """Take the raw logs, by split, through every stage that ``output_dir`` has not completed."""
-    run = FeatureRun(logs, labels, output_dir)
+    """Take the raw logs, by split, through every stage that ``output_dir`` has not completed.
+
+    The frequency model counts the whole history, or with ``sample_per_file`` only that many first
+    rows of each export file.
+    """
+    run = FeatureRun(logs, labels, output_dir, sample_per_file)
     return FeatureTables(*concurrently(run.spark, run.build_train_matrix, run.build_test_matrix))
 
 
@@ -55,11 +63,18 @@ class FeatureRun:
     The train and the test side can be built at the same time; what they share is built once.
     """
 
-    def __init__(self, logs: Mapping[str, DataFrame], labels: DataFrame, output_dir: str):
+    def __init__(
+        self,
+        logs: Mapping[str, DataFrame],
+        labels: DataFrame,
+        output_dir: str,
+        sample_per_file: int | None = None,
+    ):
         if unknown := set(logs) - set(SPLITS):
             raise ValueError(f"Unknown splits {sorted(unknown)}; expected some of {SPLITS}")
         self.spark = labels.sparkSession
         self.logs = logs
+        self.sample_per_file = sample_per_file
         self.labels = check_schema(labels, LABEL_SCHEMA, "labels")
         self.stores = open_stores(self.spark, output_dir)
         self.prepare = once(self._prepare)
@@ -122,6 +137,11 @@ class FeatureRun:
 
     def _frequency_model(self) -> FrequencyModel:
         history = {split: self.prepared(split) for split in HISTORY_SPLITS if split in self.logs}
+        if self.sample_per_file:
+            history = {
+                split: first_rows_per_file(log, self.sample_per_file, FILE_SCOPE)
+                for split, log in history.items()
+            }
         return ensure_frequency_model(self.stores["frequency"], history).measure()
 
     def _target_encoder(self) -> TargetEncoder:

@@ -11,6 +11,7 @@ from riskloom.functions.numeric import or_zero, total
 from riskloom.functions.parsing import parse_time, parse_tinyint
 from riskloom.schema import EVENT_KEY, EVENT_TIME, LOG_SCHEMA, check_schema
 from riskloom.sources.logs import stack_logs
+from riskloom.sources.scratch import materialize
 
 
 def audit_logs(logs: Mapping[str, DataFrame]) -> DataFrame:
@@ -54,9 +55,9 @@ def audit_labels(labels: DataFrame, log: DataFrame) -> DataFrame:
         F.max("target").alias("target"),
         (F.min("target") != F.max("target")).alias("conflicting"),
     )
-    # Only the few rows whose event id has a verdict go on to be counted.
-    reviewed = log.join(labels.select("event_id").distinct(), "event_id", "left_semi")
-    operations = reviewed.groupBy(*EVENT_KEY).agg(F.count("*").alias("n_events"))
+    # Copies are counted before the join, so that a much repeated row does not skew it.
+    counted = log.groupBy(*EVENT_KEY).agg(F.count("*").alias("n_events"))
+    operations = materialize(counted.join(verdicts, "event_id", "left_semi"), "reviewed").rows
     known_ids = operations.select("event_id", F.lit(True).alias("is_known")).distinct()
     status = (
         F.when(F.col("n_events") > 0, "matched")

@@ -1,17 +1,19 @@
-"""How the categories of a newer log differ from those that the models were fitted on."""
+"""How a newer log and its features differ from those that the models were fitted on."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features.frequency import FREQUENCY_KEYS
 from riskloom.features.rowwise import add_calendar
 from riskloom.functions.numeric import total
 from riskloom.operators.families import TABLE, KeySets, TableFamily, key_columns, one_key_each
+from riskloom.operators.running import THROUGH_ROW, WHOLE_GROUP, SlicedWindow, Sum
 from riskloom.schema import CATEGORIES
+from riskloom.sources.scratch import materialize
 
 
 def category_drift(
@@ -22,7 +24,8 @@ def category_drift(
     older_share = F.try_divide("n_older", older.agg(F.count("*")).scalar())
     newer_share = F.try_divide("n_newer", newer.agg(F.count("*")).scalar())
     moved = F.abs(F.zeroifnull(older_share) - F.zeroifnull(newer_share))
-    return counts.stacked.withColumn("moved", moved).groupBy(F.col(TABLE).alias("column_name")).agg(
+    per_value = counts.stacked.withColumn("moved", moved)
+    return per_value.groupBy(F.col(TABLE).alias("column_name")).agg(
         F.least(F.sum("moved") / 2, F.lit(1.0)).alias("distance"),
         F.count("*").alias("n_values"),
         F.expr("count_if(n_older = 0) AS n_new"),
@@ -43,13 +46,41 @@ def frequency_coverage(
     )
 
 
+def feature_drift(older: DataFrame, newer: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature, the exact Kolmogorov-Smirnov ``distance`` between two feature tables.
+
+    It is the largest difference between their shares of rows at or below any value, with null as
+    the lowest value: how differently a single split of a tree can divide the two tables. At 1, a
+    model has never seen the range that the feature now has.
+    """
+
+    def values_of(table: DataFrame, is_older: bool) -> DataFrame:
+        numbers = table.selectExpr(*(f"double({name}) AS {name}" for name in features))
+        values = numbers.unpivot([], features, "feature", "value")
+        return values.withColumn("is_older", F.lit(is_older))
+
+    per_value = values_of(older, True).union(values_of(newer, False)).groupBy("feature", "value")
+    counts = materialize(per_value.agg(*_both_counts()), "values").rows
+    lowest_first = F.coalesce("value", F.lit(float("-inf")))
+    ranked = SlicedWindow.over(counts, ["feature"], lowest_first).with_running(
+        {
+            "older_so_far": Sum(F.col("n_older"), THROUGH_ROW),
+            "older_in_all": Sum(F.col("n_older"), WHOLE_GROUP),
+            "newer_so_far": Sum(F.col("n_newer"), THROUGH_ROW),
+            "newer_in_all": Sum(F.col("n_newer"), WHOLE_GROUP),
+        }
+    )
+    apart = "try_divide(older_so_far, older_in_all) - try_divide(newer_so_far, newer_in_all)"
+    distances = ranked.rows.groupBy("feature").agg(F.expr(f"max(abs({apart})) AS distance"))
+    return distances.sort(F.desc("distance"), "feature")
+
+
 def _count_both(older: DataFrame, newer: DataFrame, key_sets: KeySets) -> TableFamily:
     """Both logs' row counts per key, side by side, without a join."""
     columns = key_columns(key_sets)
     rows = older.selectExpr(*columns, "true AS is_older").union(newer.selectExpr(*columns, "false"))
-    return TableFamily.aggregate(
-        rows,
-        key_sets,
-        F.expr("count_if(is_older) AS n_older"),
-        F.expr("count_if(NOT is_older) AS n_newer"),
-    )
+    return TableFamily.aggregate(rows, key_sets, *_both_counts())
+
+
+def _both_counts() -> list[Column]:
+    return [F.expr("count_if(is_older) AS n_older"), F.expr("count_if(NOT is_older) AS n_newer")]

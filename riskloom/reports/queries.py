@@ -13,10 +13,11 @@ from riskloom.features.events import attach_labels, keep_labelled, prepare, time
 from riskloom.features.inputs import read_events, read_labelled_log, read_prepared
 from riskloom.features.rowwise import MISSING_FLAGS, add_device_flags
 from riskloom.features.timeline import SPEED_FLAGS, add_gaps, add_speed_flags
-from riskloom.features.training import encode_with_own_labels, read_labelled_features
+from riskloom.features.training import encode_with_own_labels, read_labelled_features, read_matrices
 from riskloom.functions.numeric import or_zero
+from riskloom.operators.lookup import with_every_key
 from riskloom.reports import audits, drift, episodes, estimates, fraud_rates, profiles, screening
-from riskloom.schema import AMOUNT, HISTORY_SPLITS, LOG_SCHEMA
+from riskloom.schema import AMOUNT, HISTORY_SPLITS, LOG_SCHEMA, SPLITS
 from riskloom.sources.logs import read_labels, read_log, read_logs, stack_logs
 
 
@@ -142,6 +143,11 @@ def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.target_correlations(matrix, FEATURES)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 79 features ranked by how far they move from the training table to the scoring table."""
+    return drift.feature_drift(*read_matrices(spark, data_dir), FEATURES)
+
+
 def encoder_holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each target encoding ranks fraud on the events it learned from and on later ones."""
     labelled = keep_labelled(read_events(spark, data_dir), read_labels(spark, data_dir))
@@ -176,7 +182,8 @@ def approx_session_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values in every column of all four logs."""
     rows = stack_logs(read_logs(spark, data_dir))
-    return estimates.distinct_profile(rows, "split", LOG_SCHEMA.names)
+    profile = estimates.distinct_profile(rows, "split", LOG_SCHEMA.names)
+    return with_every_key(profile, {"split": SPLITS, "column_name": LOG_SCHEMA.names}).fillna(0)
 
 
 def approx_customers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

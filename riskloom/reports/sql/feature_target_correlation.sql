@@ -1,17 +1,8 @@
-WITH numbers AS (
-    SELECT COLUMNS(* EXCLUDE (
-        customer_id, event_id, event_dttm, session_id, operaton_amt, event_type_nm, event_desc,
-        channel_indicator_type, channel_indicator_sub_type, currency_iso_cd, mcc_code, pos_cd,
-        accept_language, browser_language, timezone, operating_system_type, device_system_version,
-        developer_tools, phone_voip_call_state, web_rdp_connection, compromised, file_no,
-        split))::DOUBLE
-    FROM (${matrices})
-    WHERE split = 'train'
-)
 SELECT feature, count(value) AS n_values,
        avg(value) FILTER (target = 1) AS mean_fraud,
        avg(value) FILTER (target = 0) AS mean_honest,
        CASE WHEN count(DISTINCT value) > 1 AND count(DISTINCT target) FILTER (value IS NOT NULL) > 1
             THEN corr(value, target) END AS correlation
-FROM numbers UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (target))))
+FROM (${feature_values})
+WHERE split = 'train'
 GROUP BY feature

@@ -18,6 +18,7 @@ MAX_BROADCAST_BYTES = "spark.riskloom.maxBroadcastBytes"
 
 _DEFAULTS = {HOT_GROUP_ROWS: 250_000, MAX_BROADCAST_BYTES: 64 * 1024 * 1024}
 _MAX_CONCURRENT_JOBS = 8
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
@@ -37,6 +38,9 @@ def build_session(
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # One feature run generates more classes than the default cache of 100 holds.
         .config("spark.sql.codegen.cache.maxEntries", "1000")
+        # Streams keep their state for ever, so it must not live on the heap.
+        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE_STORE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config(map=dict(settings or {}))
     )
     if master:

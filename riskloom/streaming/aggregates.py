@@ -16,7 +16,7 @@ from riskloom.functions.numeric import or_zero, total
 from riskloom.schema import AMOUNT, EVENT_TIME
 from riskloom.sources.store import Store
 from riskloom.streaming.job import StreamJob
-from riskloom.streaming.upserts import UpsertTable
+from riskloom.streaming.tables import UpsertTable
 
 
 class RunningAggregate(StreamJob):
@@ -34,7 +34,7 @@ class RunningAggregate(StreamJob):
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         changes = self.aggregate(timed(prepare(log))).writeStream.outputMode("update")
-        return changes.foreachBatch(self.table.upsert)
+        return changes.foreachBatch(self.table.add)
 
     def result(self) -> DataFrame:
         return self.table.read()

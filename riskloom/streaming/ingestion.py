@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.features.events import prepare, timed, untimed
+from riskloom.features.events import prepare
 from riskloom.features.frequency import FrequencyModel, rare_flag_names
-from riskloom.features.rowwise import CALENDAR_FEATURES, DEVICE_FLAGS, add_row_features
+from riskloom.features.rowwise import (
+    CALENDAR_FEATURES,
+    DEVICE_FLAGS,
+    add_calendar,
+    add_device_flags,
+    add_log_amount,
+)
 from riskloom.features.target import TargetEncoder, encoding_names
+from riskloom.operators.lookup import end_join_chain
 from riskloom.plans.model_stores import load_frequency_model, merge_into_frequency_model
-from riskloom.schema import EVENT_KEY
-from riskloom.session import concurrently
+from riskloom.schema import EVENT_KEY, EVENT_TIME, LOG_SCHEMA
 from riskloom.sources.store import Store
-from riskloom.streaming.job import STREAM, StreamJob, batch_name
+from riskloom.streaming.job import STREAM, StreamJob
 
 
 class PreparedLog(StreamJob):
@@ -45,9 +52,10 @@ class LiveFrequencyModel(StreamJob):
 
 
 class EncodedEvents(StreamJob):
-    """The ids of arriving events with every feature that needs no other event.
+    """Arriving events with every feature that needs no other event, from two fixed models.
 
-    The two models stay fixed. Rows without a valid time go to the ``rejected`` store.
+    Rows go to the folder ``rows/status=encoded``, or without a valid time to
+    ``rows/status=rejected``. One sink commits both together.
     """
 
     def __init__(
@@ -56,31 +64,37 @@ class EncodedEvents(StreamJob):
         super().__init__(spark, folder)
         self.frequencies = frequencies
         self.encoder = encoder
-        self.encoded = Store(spark, f"{folder}/encoded")
-        self.rejected = Store(spark, f"{folder}/rejected")
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
-        return prepare(log).writeStream.foreachBatch(self.append)
-
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        # A batch that is delivered again replaces the outputs of the same name.
-        name = batch_name(batch_id)
-        concurrently(
-            self.spark,
-            lambda: self.encoded.save({name: self.encode(timed(batch))}),
-            lambda: self.rejected.save({name: untimed(batch)}),
+        status = F.when(F.isnull(EVENT_TIME), "rejected").otherwise("encoded")
+        rows = (
+            add_calendar(prepare(log))
+            .transform(self.frequencies.add_counts)
+            .transform(end_join_chain)
+            .transform(self.frequencies.add_rare_flags)
+            .transform(self.encoder.encode)
+            .transform(add_log_amount)
+            .transform(add_device_flags)
+            .withColumn("status", status)
         )
+        files = rows.writeStream.format("parquet").partitionBy("status")
+        return files.option("path", f"{self.folder}/rows")
 
-    def encode(self, events: DataFrame) -> DataFrame:
-        return self.encoder.encode(self.frequencies.encode(add_row_features(events))).select(
+    def result(self) -> DataFrame:
+        """The ids and features of the encoded events."""
+        key_sets = self.frequencies.counts.key_sets
+        return self._stored("encoded").select(
             *EVENT_KEY,
             *CALENDAR_FEATURES,
             "log_amt",
             *DEVICE_FLAGS,
-            *self.frequencies.counts.key_sets,
-            *rare_flag_names(self.frequencies.counts.key_sets),
+            *key_sets,
+            *rare_flag_names(key_sets),
             *encoding_names(list(self.encoder.counts.key_sets)),
         )
 
-    def result(self) -> DataFrame:
-        return self.encoded.read()
+    def rejected(self) -> DataFrame:
+        return self._stored("rejected").select(*LOG_SCHEMA.names)
+
+    def _stored(self, status: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/rows").where(F.col("status") == status)

@@ -11,10 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 STREAM = "stream"
 
 
-def batch_name(batch_id: int) -> str:
-    return f"batch_{batch_id:010d}"
-
-
 def discard(batch: DataFrame) -> None:
     """Skip a batch that is already stored. Spark saves a stream's state only if it is consumed."""
     batch.write.format("noop").mode("append").save()

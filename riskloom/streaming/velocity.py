@@ -13,8 +13,8 @@ from riskloom.functions.clock import DAY
 from riskloom.schema import AMOUNT, EVENT_KEY, EVENT_TIME
 from riskloom.sources.scratch import materialize, scratch_scope
 from riskloom.sources.store import Store
-from riskloom.streaming.job import STREAM, StreamJob, batch_name
-from riskloom.streaming.upserts import UpsertTable
+from riskloom.streaming.job import StreamJob
+from riskloom.streaming.tables import AppendTable, UpsertTable
 
 
 class LiveVelocity(StreamJob):
@@ -27,7 +27,7 @@ class LiveVelocity(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.history = Store(spark, f"{folder}/history")
+        self.history = AppendTable(Store(spark, f"{folder}/history"))
         self.features = UpsertTable(Store(spark, f"{folder}/features"), EVENT_KEY)
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
@@ -35,15 +35,14 @@ class LiveVelocity(StreamJob):
         return events.writeStream.foreachBatch(self.revise)
 
     def revise(self, batch: DataFrame, batch_id: int) -> None:
-        if self.features.store.has_loaded(STREAM, batch_id):
+        if self.features.has_batch(batch_id):
             return
-        self.history.save({batch_name(batch_id): batch})
+        self.history.add(batch, batch_id)
         with scratch_scope(self.spark):
-            arrived = self.history.read(batch_name(batch_id))
-            context = materialize(self._context_of(arrived), "context")
+            context = materialize(self._context_of(batch), "context")
             revised = add_velocity(context.rows).where("is_affected")
             operations = revised.select(*EVENT_KEY, *VELOCITY_FEATURES).distinct()
-            self.features.upsert(operations, batch_id)
+            self.features.add(operations, batch_id)
 
     def result(self) -> DataFrame:
         return self.features.read()

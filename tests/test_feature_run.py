@@ -92,3 +92,9 @@ def test_inputs_are_checked_before_anything_is_written(inputs, tmp_path):
     with pytest.raises(SchemaError, match="pretest: timezone is missing"):
         run_features(logs | {"pretest": logs["pretest"].drop("timezone")}, labels, str(tmp_path))
     assert not files_under(tmp_path)
+
+
+def test_the_frequency_model_can_be_fitted_on_a_sample(inputs, tmp_path):
+    logs, labels = inputs
+    run = FeatureRun({"pretrain": logs["pretrain"]}, labels, str(tmp_path), sample_per_file=5)
+    assert {each.total_freq for each in run.frequency_model().summary().collect()} == {3 * 5}

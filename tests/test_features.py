@@ -9,7 +9,12 @@ from riskloom.features.events import attach_labels, prepare
 from riskloom.features.frequency import FrequencyModel
 from riskloom.features.queries import velocity_flags
 from riskloom.features.sampling import first_rows_per_file
-from riskloom.features.target import TargetEncoder, encode_expanding, encode_past_only
+from riskloom.features.target import (
+    TargetEncoder,
+    encode_by_other_customers,
+    encode_expanding,
+    encode_past_only,
+)
 from riskloom.schema import AMOUNT
 from tests.logs import column, events_of, labels_of, raw_log, row
 from tests.settings import physical_plan
@@ -92,7 +97,9 @@ def test_a_huge_amount_does_not_blur_later_windows(spark):
 def test_an_empty_scope_lets_a_history_span_files(spark):
     events = events_of(spark, [row(1), row(2, "2024-01-01 10:00:07", file_no=2)])
     assert column(timeline.add_gaps(events), "time_diff") == [0, 0]
-    assert column(timeline.add_gaps(events, scope=()), "time_diff") == [0, 7]
+    spanning = build_features(events, FrequencyModel.fit({"train": events}), scope=())
+    found = spanning.sort("event_id").select("time_diff", "mean_time_diff", "num_events").collect()
+    assert list(map(tuple, found)) == [(0, 3.5, 2), (7, 3.5, 2)]
 
 
 @pytest.mark.parametrize(
@@ -126,6 +133,8 @@ def test_target_encodings(spark):
     assert column(plain, "mcc_code_te") == approx([2 / 3, 2 / 3, 1, 0.6, 2 / 3, 0.6])
     expanding = encode_expanding(events.where("target IS NOT NULL"), ["mcc_code"])
     assert column(expanding, "mcc_code_te") == approx([None, 31 / 51, None, None, 31 / 52])
+    by_others = encode_by_other_customers(events, ["mcc_code"])
+    assert column(by_others, "mcc_code_te") == approx([0.6] * 6)
     past_only = encode_past_only(events, ["mcc_code"])
     assert column(past_only, "mcc_code_te") == approx([0.6, 31 / 51, 0.6, 0.6, 31 / 52, 0.6])
 

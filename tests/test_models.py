@@ -15,8 +15,9 @@ from riskloom.models.anomalies import score_anomalies
 from riskloom.models.classifier import ForestSettings, FraudClassifier
 from riskloom.models.logistic import PENALTY, TERMS, fit_logistic
 from riskloom.models.segments import segment_customers
-from riskloom.models.validation import compare_settings, holdout_scores
+from riskloom.models.validation import compare_settings, holdout_scores, review_yield
 from riskloom.schema import AMOUNT
+from riskloom.sources.literals import literal_table
 from riskloom.sources.logs import read_labels
 from riskloom.sources.store import Store
 from tests.compare import run_sql
@@ -55,6 +56,25 @@ def test_holdout_scores_rank_fraud_without_seeing_its_labels(labelled):
     assert again.sort("event_id").toPandas().score.equals(scores.score)
 
 
+def test_review_yield_counts_the_top_of_the_ranking(spark, at_scale):
+    rows = [(1, no, int(no % 3 == 0), (no * 7 % 20) / 20) for no in range(101)]
+    schema = "customer_id bigint, event_id bigint, target int, score double"
+    found = review_yield(literal_table(spark, rows, schema), [1, 50, 100]).sort("percent").collect()
+    ranking = sorted(rows, key=lambda each: (-each[3], each[1]))
+    assert [each.n_reviewed for each in found] == [2, 51, 101]
+    for each in found:
+        top = ranking[: each.n_reviewed]
+        hits = sum(target for _, _, target, _ in top)
+        assert each.threshold == top[-1][3]
+        assert (each.precision, each.recall) == (hits / len(top), hits / 34)
+
+
+def test_a_larger_alert_budget_lowers_the_threshold_and_finds_more(spark, small_logs):
+    budgets = queries.alert_thresholds(spark, small_logs).toPandas().sort_values("percent")
+    assert len(budgets) == 6
+    assert budgets.threshold.is_monotonic_decreasing and budgets.recall.is_monotonic_increasing
+
+
 def test_the_setting_with_the_best_mean_auc_is_chosen(labelled):
     candidates = [ForestSettings(n_trees=1, max_depth=1), ForestSettings(n_trees=20, max_depth=5)]
     folds = ["2023-06", "2024-04", "2024-09"]

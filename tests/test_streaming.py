@@ -1,7 +1,6 @@
 """Streams under late rows, and under a stop between storing a batch and recording the progress."""
 
 import pyarrow.parquet as pq
-import pytest
 
 from riskloom.features.events import attach_labels
 from riskloom.features.frequency import FrequencyModel
@@ -13,7 +12,7 @@ from riskloom.streaming.aggregates import SessionProfiles
 from riskloom.streaming.fraud_rate import LiveFraudRate
 from riskloom.streaming.inbox import read_inbox
 from riskloom.streaming.ingestion import EncodedEvents, LiveFrequencyModel, PreparedLog
-from riskloom.streaming.upserts import UpsertTable
+from riskloom.streaming.tables import UpsertTable
 from riskloom.streaming.velocity import LiveVelocity
 from tests.logs import column, events_of, label_rows, labels_of, row, to_arrow
 
@@ -73,7 +72,7 @@ def test_encoded_and_rejected_rows_are_stored_once(spark, tmp_path):
     feed.deliver([row(1, pos_cd=7), row(2, "junk")])
     feed.forget_last_batch()
     assert column(feed.deliver([row(3, pos_cd=8)]), "pos_freq") == [1, None]
-    assert column(feed.open_job().rejected.read(), "event_id") == [2]
+    assert column(feed.open_job().rejected(), "event_id") == [2]
 
 
 def test_sessions_take_late_rows_and_count_each_value_once(spark, tmp_path):
@@ -120,6 +119,6 @@ def test_upserts_keep_the_newest_row_across_folding(spark, tmp_path):
     table = UpsertTable(Store(spark, str(tmp_path)), ["key"], max_parts=2)
     batches = [[(None, 1), (1, 1)], [(1, 2), (2, 2)], [(2, None)], [(None, 4)]]
     for batch_id, rows in enumerate(batches):
-        table.upsert(literal_table(spark, rows, "key int, value int"), batch_id)
+        table.add(literal_table(spark, rows, "key int, value int"), batch_id)
     assert dict(table.read().collect()) == {None: 4, 1: 2, 2: None}
     assert len(table.store.names) == 2
