@@ -21,7 +21,8 @@ from riskloom.features.target import encoding_names
 from riskloom.operators.lookup import end_join_chain, lookup_join
 from riskloom.schema import EVENT_KEY, EVENT_TIME, FILE_SCOPE
 from riskloom.session import concurrently
-from riskloom.sources.scratch import MeasuredTable, materialize
+from riskloom.sources.scratch import materialize
+from riskloom.sources.sizes import MeasuredTable
 
 # The 43 features that come from the events of one log alone.
 BEHAVIOUR_FEATURES = (
@@ -102,7 +103,7 @@ class Behaviour:
         )
         # What a row can work out by itself is added last, so that it crosses no shuffle.
         return (
-            (rows.sort(*sort_by) if sort_by else rows)
+            (rows.sort(*sort_by) if sort_by else end_join_chain(rows))
             .transform(timeline.add_speed_flags)
             .transform(sessions.add_fast_ops_ratio)
             .transform(customers.add_amount_scores)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import or_zero
 from riskloom.operators.lookup import lookup_join
 from riskloom.schema import AMOUNT, FILE_SCOPE
-from riskloom.sources.scratch import MeasuredTable
+from riskloom.sources.sizes import MeasuredTable
 
 CUSTOMER_KEYS = (*FILE_SCOPE, "customer_id")
 

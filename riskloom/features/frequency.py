@@ -15,7 +15,7 @@ from riskloom.operators.lookup import lookup_join
 from riskloom.operators.quantiles import holds_quantile, with_ranks
 from riskloom.operators.running import EARLIER_ROWS, SlicedWindow, Sum
 from riskloom.schema import EVENT_KEY
-from riskloom.sources.scratch import MeasuredTable, Size, size_aggregates
+from riskloom.sources.sizes import MeasuredTable, Size, size_aggregates
 
 # Each frequency table and its key. A table's name is also the name of the feature it gives.
 SINGLE_KEYS: KeySets = {

@@ -18,7 +18,7 @@ from riskloom.operators.lookup import lookup_join
 from riskloom.operators.quantiles import median, with_ranks
 from riskloom.operators.running import SlicedWindow
 from riskloom.schema import AMOUNT, EVENT_KEY, EVENT_TIME, FILE_SCOPE
-from riskloom.sources.scratch import MeasuredTable
+from riskloom.sources.sizes import MeasuredTable
 
 SESSION_KEYS = ("session_id", *FILE_SCOPE)
 

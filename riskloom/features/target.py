@@ -25,7 +25,8 @@ from riskloom.operators.running import (
     Sum,
 )
 from riskloom.schema import EVENT_KEY, EVENT_TIME
-from riskloom.sources.scratch import MeasuredTable, Size, materialize, size_aggregates
+from riskloom.sources.scratch import materialize
+from riskloom.sources.sizes import MeasuredTable, Size, size_aggregates
 
 # The categories that are target encoded.
 ENCODED = ("mcc_code", "event_type_nm", "channel_indicator_type", "pos_cd")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.lookup import lookup_join
-from riskloom.sources.scratch import MeasuredTable, materialize
+from riskloom.sources.scratch import materialize
+from riskloom.sources.sizes import MeasuredTable
 
 
 def shared_sessions(rows: DataFrame) -> MeasuredTable:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.session import HOT_GROUP_ROWS, setting
 from riskloom.sources.folders import unique_name
-from riskloom.sources.scratch import MeasuredTable
+from riskloom.sources.sizes import MeasuredTable
 
 # The most rows of a large table that are broadcast. A key that does not make this list holds less
 # than 1/10,000 of the weight, and is joined through the shuffle like any other.

@@ -25,7 +25,8 @@ from riskloom.functions.numeric import or_zero
 from riskloom.operators.lookup import lookup_join
 from riskloom.operators.slicing import SLICE, slice_groups
 from riskloom.session import map_concurrently
-from riskloom.sources.scratch import MeasuredTable, materialize
+from riskloom.sources.scratch import materialize
+from riskloom.sources.sizes import MeasuredTable
 
 # The column that holds each row's leading order value while it is in a SlicedWindow.
 CLOCK = "_clock"

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.copies import COPY_NO, collapse_copies, expand_copies
 from riskloom.operators.lookup import left_join
 from riskloom.session import HOT_GROUP_ROWS, setting, shuffle_partitions
-from riskloom.sources.scratch import estimated_bytes
+from riskloom.sources.sizes import estimated_rows
 
 SLICE = "_slice"
 
@@ -32,8 +32,6 @@ _SLICES_PER_PARTITION = 8
 _MIN_SLICES = 4
 _SAMPLES_PER_SLICE = 32
 _SAMPLE_SEED = 17
-# About what one log row takes in a Parquet file.
-_STORED_ROW_BYTES = 32
 # The distance between the numbers of two slices of whole ticks, which leaves room for finer ones.
 _TICK_STEP = 2**32
 
@@ -57,9 +55,7 @@ def slice_groups(
     """
     spark = rows.sparkSession
     hot_rows = setting(spark, HOT_GROUP_ROWS)
-    if estimated_bytes(rows) <= hot_rows * _STORED_ROW_BYTES:
-        return None
-    if (n_rows := rows.count()) <= hot_rows:
+    if estimated_rows(rows) <= hot_rows or (n_rows := rows.count()) <= hot_rows:
         return None
     max_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     slice_rows = max(hot_rows // _MIN_SLICES, n_rows // max_slices, 1)

@@ -10,73 +10,17 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
-from typing import NamedTuple
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.session import MAX_BROADCAST_BYTES, setting
 from riskloom.sources.folders import Folder, unique_name
-
-# What a row takes in a broadcast hash table, apart from its texts.
-_BYTES_PER_ROW = 32
-_BYTES_PER_FIELD = 8
-_BYTES_PER_DECIMAL = 16
-# Distinct keys compress poorly. Files this many times smaller than the broadcast limit need no
-# measuring; by default that is 2 MB, a fifth of what Spark itself would broadcast.
-_MAX_EXPANSION = 32
+from riskloom.sources.sizes import MeasuredTable
 
 # The thread-local Spark property that holds the folder of the innermost scratch scope.
 _SCOPE_PROPERTY = "riskloom.scratchScope"
 
 
-class Size(NamedTuple):
-    """A table's number of rows, and the bytes that they take uncompressed."""
-
-    n_rows: int
-    n_bytes: int
-
-
-class MeasuredTable:
-    """A stored table and its size, so that joins can choose a safe strategy.
-
-    Unless it is given, the size is measured by one small job when it is first needed.
-    """
-
-    def __init__(self, rows: DataFrame, size: Size | None = None):
-        self.rows = self._stored = rows
-        self._size = size
-
-    @property
-    def size(self) -> Size:
-        if self._size is None:
-            self._size = Size(*self._stored.agg(*size_aggregates(self._stored)).collect()[0])
-        return self._size
-
-    @property
-    def n_rows(self) -> int:
-        return self.size.n_rows
-
-    @property
-    def fits_broadcast(self) -> bool:
-        limit = setting(self.rows.sparkSession, MAX_BROADCAST_BYTES)
-        if self._size is None and estimated_bytes(self._stored) * _MAX_EXPANSION <= limit:
-            return True
-        return self.size.n_bytes <= limit
-
-    def seen_as(self, rows: DataFrame) -> MeasuredTable:
-        """The same table after a change that keeps its size, such as renaming a column."""
-        view = MeasuredTable(self._stored, self._size)
-        view.rows = rows
-        return view
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate, which needs no job. For a stored table it is that of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path on shared storage. It lasts until its scope, or else the application, ends."""
     return f"{_current_folder(spark)}/{unique_name(purpose)}"
@@ -106,20 +50,6 @@ def materialize(rows: DataFrame, purpose: str) -> MeasuredTable:
     return MeasuredTable(spark.read.schema(rows.schema).parquet(path))
 
 
-def size_aggregates(rows: DataFrame) -> list[Column]:
-    """The aggregates ``n_rows`` and ``n_bytes`` that make up the :class:`Size` of a flat table."""
-    fixed = _BYTES_PER_ROW
-    texts = ["0L"]
-    for name, kind in rows.dtypes:
-        fixed += _BYTES_PER_FIELD
-        if kind.startswith("decimal"):
-            fixed += _BYTES_PER_DECIMAL
-        elif kind in ("string", "binary"):
-            texts.append(f"coalesce(sum(octet_length(`{name}`)), 0)")
-    n_bytes = f"count(*) * {fixed} + {' + '.join(texts)}"
-    return [F.expr("count(*) AS n_rows"), F.expr(f"{n_bytes} AS n_bytes")]
-
-
 def _current_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     scope = context.getLocalProperty(_SCOPE_PROPERTY)
