@@ -42,12 +42,12 @@ def is_before(day: str) -> Column:
 
 def attach_labels(events: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``target`` to every row: 1 fraud, 0 honest, null if nobody has reviewed it."""
-    return events.join(_verdicts(labels), list(EVENT_KEY), "left")
+    return events.join(_verdicts(labels), list(EVENT_KEY), "left").select(events["*"], "target")
 
 
 def keep_labelled(events: DataFrame, labels: DataFrame) -> DataFrame:
     """The reviewed rows only, with their ``target``."""
-    return events.join(_verdicts(labels), list(EVENT_KEY))
+    return events.join(_verdicts(labels), list(EVENT_KEY)).select(events["*"], "target")
 
 
 def _verdicts(labels: DataFrame) -> DataFrame:

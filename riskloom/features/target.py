@@ -141,9 +141,9 @@ def encode_past_only(
     narrow = materialize(events.select(*EVENT_KEY, EVENT_TIME, "target", *categories), "events")
     target = F.col("target")
     prior = narrow.rows.agg(F.avg(target)).scalar()
-    ordered = SlicedWindow.over(
-        narrow.rows, (), to_seconds(F.col(EVENT_TIME)), EVENT_KEY
-    ).with_running(_label_counts(categories, flag(target.isNotNull()), target, EARLIER_TICKS))
+    earlier_labels = _label_counts(categories, flag(target.isNotNull()), target, EARLIER_TICKS)
+    by_time = SlicedWindow.over(narrow.rows, (), to_seconds(F.col(EVENT_TIME)), EVENT_KEY)
+    ordered = by_time.with_running(earlier_labels)
     encodings = [
         smoothed_rate(F.col(f"_fraud_{each}"), F.col(f"_labelled_{each}"), prior, smoothing)
         for each in categories

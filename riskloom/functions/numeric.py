@@ -18,7 +18,7 @@ def flag(condition: Column) -> Column:
 def exact(amount: Column) -> Column:
     """An amount as a decimal, for running totals that are subtracted from one another.
 
-    With doubles, one huge amount would blur every later difference.
+    With doubles, one huge amount would blur every later difference. It holds 32 whole digits.
     """
     return amount.cast("decimal(38, 6)")
 

@@ -82,7 +82,8 @@ def distance_to_fraud(rows: DataFrame, fraud_customers: DataFrame) -> DataFrame:
     ``source_id`` is the smallest such customer at that distance. Both are null if none can be
     reached. The search is breadth first, from all sources at once.
     """
-    members = shared_sessions(rows).rows.select("session_id", "customer_id")
+    shared = shared_sessions(rows)
+    members = shared.rows.select("session_id", "customer_id")
     sources = fraud_customers.selectExpr("customer_id", "customer_id AS source_id").distinct()
     frontier = materialize(sources, "frontier")
     rings = [frontier.rows]
@@ -92,7 +93,7 @@ def distance_to_fraud(rows: DataFrame, fraud_customers: DataFrame) -> DataFrame:
             .groupBy("session_id")
             .agg(F.min("source_id").alias("source_id"), F.count("*").alias("n_members"))
         )
-        sessions = materialize(reached.where("source_id IS NOT NULL"), "sessions")
+        sessions = shared.seen_as(reached.where("source_id IS NOT NULL"))
         neighbours = (
             lookup_join(members, sessions, ["session_id"], weight="n_members")
             .where("source_id IS NOT NULL")

@@ -109,7 +109,9 @@ class TableFamily:
 
     def materialize(self) -> TableFamily:
         """Compute the family once, so that its tables can be used separately."""
-        return self.with_rows(materialize(self.stacked, "tables").rows)
+        # With each table's rows together, a reader of a small table skips the large ones' pages.
+        together = self.stacked.sortWithinPartitions(TABLE)
+        return self.with_rows(materialize(together, "tables").rows)
 
     def table(self, name: str) -> DataFrame:
         """One table: its keys under their own names, and the measures."""

@@ -8,7 +8,7 @@ picks the ones at the wanted places.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,8 @@ def median(value: Column | str) -> Column:
 
 def holds_quantile(quantile: float) -> Column:
     """True for the ranked row at zero-based place ``quantile * (n - 1)``, rounded half up."""
-    return _holds_place(f"floor({Decimal(str(quantile)):f}BD * (_n_values - 1) + 0.5)")
+    part, whole = Fraction(quantile).limit_denominator().as_integer_ratio()
+    return _holds_place(f"({2 * part} * (_n_values - 1) + {whole}) div {2 * whole}")
 
 
 def _holds_place(place: str) -> Column:

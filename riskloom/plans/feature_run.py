@@ -27,7 +27,14 @@ from riskloom.features.sampling import first_rows_per_file
 from riskloom.features.target import TargetEncoder, encoding_names
 from riskloom.plans.model_stores import ensure_frequency_model, ensure_target_encoder
 from riskloom.plans.preparation import name_outputs_by_file, prepare_files, stored_files
-from riskloom.schema import FILE_SCOPE, HISTORY_SPLITS, LABEL_SCHEMA, SPLITS, check_schema
+from riskloom.schema import (
+    FILE_SCOPE,
+    HISTORY_SPLITS,
+    LABEL_SCHEMA,
+    LOG_SCHEMA,
+    SPLITS,
+    check_schema,
+)
 from riskloom.session import concurrently, once
 from riskloom.sources.scratch import scratch_scope
 from riskloom.sources.store import OUTPUT, Store
@@ -73,7 +80,7 @@ class FeatureRun:
         if unknown := set(logs) - set(SPLITS):
             raise ValueError(f"Unknown splits {sorted(unknown)}; expected some of {SPLITS}")
         self.spark = labels.sparkSession
-        self.logs = logs
+        self.logs = {split: check_schema(log, LOG_SCHEMA, split) for split, log in logs.items()}
         self.sample_per_file = sample_per_file
         self.labels = check_schema(labels, LABEL_SCHEMA, "labels")
         self.stores = open_stores(self.spark, output_dir)

@@ -57,6 +57,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_shuffle_partitions(spark: SparkSession, n_partitions: int) -> SparkSession:
+    """A session like ``spark`` with another number of partitions; ``spark`` stays as it is."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    return session
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that their Spark jobs share the cluster.
 

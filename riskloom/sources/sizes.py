@@ -54,7 +54,7 @@ class MeasuredTable:
         return self.size.n_bytes <= limit
 
     def seen_as(self, rows: DataFrame) -> MeasuredTable:
-        """The same table after a change that keeps its size, such as renaming a column."""
+        """``rows``, which are derived from this table and no larger, with this table's size."""
         view = MeasuredTable(self._stored, self._size)
         view.rows = rows
         return view

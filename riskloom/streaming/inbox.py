@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.schema import EVENT_KEY
+from riskloom.session import shuffle_partitions, with_shuffle_partitions
 from riskloom.sources.folders import Folder
 from riskloom.sources.scratch import scratch_path
+from riskloom.sources.sizes import estimated_bytes
 from riskloom.streaming.job import StreamJob
 
 REPLAY_DELIVERIES = 3
 
+_INPUT_BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
+
 
 def read_inbox(
     spark: SparkSession, path: str, schema: StructType, max_bytes_per_batch: str | None = None
@@ -37,7 +41,7 @@ def replay(
     without regard to their time, so most are late, and after each delivery the job stops and is
     opened anew from its saved progress.
     """
-    spark = tables[0].sparkSession
+    spark = _session_sized_for(tables)
     outboxes, inboxes = [], []
     for table_no, table in enumerate(tables):
         outboxes.append(Folder(spark.sparkContext, scratch_path(spark, "outbox")))
@@ -54,3 +58,11 @@ def replay(
         streams = [read_inbox(spark, box.path, table.schema) for box, table in zip(inboxes, tables)]
         open_job().start(*streams).awaitTermination()
     return open_job().result()
+
+
+def _session_sized_for(tables: Sequence[DataFrame]) -> SparkSession:
+    """Spark never merges state partitions and saves each in every batch, so avoid idle ones."""
+    spark = tables[0].sparkSession
+    needed = sum(map(estimated_bytes, tables)) // _INPUT_BYTES_PER_STATE_PARTITION
+    useful = max(needed, spark.sparkContext.defaultParallelism)
+    return with_shuffle_partitions(spark, useful) if useful < shuffle_partitions(spark) else spark

@@ -1,6 +1,7 @@
 """Stores, scratch tables, and the jobs that update a store step by step."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -67,6 +68,17 @@ def test_a_scope_frees_only_its_own_scratch_tables(spark):
     assert lasting.n_rows == 1
 
 
+def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark, tmp_path):
+    session = Mock(sparkContext=spark.sparkContext, conf={"spark.checkpoint.dir": str(tmp_path)})
+    assert scratch_path(session, "table").startswith(f"{tmp_path}/riskloom-")
+
+
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    context = Mock(master="yarn", getCheckpointDir=lambda: None, getLocalProperty=lambda name: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(Mock(sparkContext=context, conf={}), "table")
+
+
 def test_preparation_resumes_after_a_stop_in_mid_write(spark, odd_logs, reopen, tmp_path):
     logs = read_logs(spark, odd_logs)
     one_train_file = logs["train"].where("file_no = 2")
