@@ -30,7 +30,8 @@ def lookup_join(
     A table that fits is broadcast; a larger one is joined through a shuffle. If the keys may be
     skewed, ``weight`` names the table's column that counts each key's rows. Only the heaviest keys
     are then broadcast, and their rows cross the shuffle salted by the ``spread_by`` columns
-    instead of meeting in one task. A null key matches only if ``null_safe`` is set.
+    instead of meeting in one task. Copies of one row get the same salt; the join is shaped so that
+    adaptive execution can split those. A null key matches only if ``null_safe`` is set.
     """
     if table.fits_broadcast:
         return left_join(rows, F.broadcast(table.rows), keys, null_safe=null_safe)

@@ -12,6 +12,7 @@ from riskloom.operators.families import TableFamily
 from riskloom.operators.lookup import lookup_join
 from riskloom.operators.quantiles import describe, distribution
 from riskloom.operators.ranking import roc_auc
+from riskloom.schema import EVENT_KEY
 from riskloom.session import MAX_BROADCAST_BYTES
 from riskloom.sources.literals import literal_table
 from riskloom.sources.scratch import materialize
@@ -95,17 +96,23 @@ def test_hot_and_null_keys_of_a_large_lookup_do_not_meet_in_one_task(spark, at_s
     assert max(Counter(partition for _, partition in found).values()) < 3000
 
 
-def test_the_label_join_of_a_much_repeated_row_is_split(spark):
+def large_lookup(events, labels):
+    table = materialize(labels.withColumn("n_rows", F.lit(50_000)), "labels")
+    return lookup_join(events, table, EVENT_KEY, weight="n_rows", spread_by=EVENT_KEY)
+
+
+@pytest.mark.parametrize("join", [attach_labels, large_lookup])
+def test_the_join_partition_of_a_much_repeated_row_is_split(spark, at_scale, join):
     events = spark.range(60_000, numPartitions=8).selectExpr(
-        "1L AS customer_id", "if(id < 50000, 0, id) AS event_id", "xxhash64(id) AS ballast"
+        "id div 50000 AS customer_id", "if(id < 50000, 0, id) AS event_id", "xxhash64(id) AS bulk"
     )
-    labels = spark.range(100).selectExpr("1L AS customer_id", "id AS event_id", "1 AS target")
+    labels = spark.range(100).selectExpr("id AS customer_id", "id * 2 AS event_id", "1 AS target")
     small_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
     }
     with settings(spark, small_partitions):
-        labelled = attach_labels(events, labels)
+        labelled = join(events, labels)
         assert labelled.toArrow()["target"].null_count == 10_000
     assert "SortMergeJoin(skew=true)" in physical_plan(labelled)
