@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskloom.features.customers import join_customers
 from riskloom.features.events import prepare, timed
 from riskloom.features.point_in_time import VELOCITY_FEATURES, add_velocity
-from riskloom.functions.clock import DAY
+from riskloom.functions.clock import DAY, from_seconds, to_seconds
 from riskloom.schema import AMOUNT, EVENT_KEY, EVENT_TIME
 from riskloom.sources.scratch import materialize, scratch_scope
 from riskloom.sources.store import Store
@@ -22,45 +22,67 @@ class LiveVelocity(StreamJob):
 
     Per-customer stream state would put a busy customer's whole history in one task. So the history
     is a narrow table, and each batch recomputes just the stretch of it that its rows can affect,
-    with the same sliced window as the batch jobs.
+    with the same sliced window as the batch jobs. Times are stored as ``seconds``, which lets
+    Parquet's statistics skip everything older.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.history = AppendTable(Store(spark, f"{folder}/history"))
-        self.features = UpsertTable(Store(spark, f"{folder}/features"), EVENT_KEY)
+        self.features = UpsertTable(Store(spark, f"{folder}/features"), [*EVENT_KEY, "seconds"])
+        self.last_seen = UpsertTable(Store(spark, f"{folder}/last_seen"), ["customer_id"])
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
-        events = timed(prepare(log)).select(*EVENT_KEY, EVENT_TIME, AMOUNT)
+        seconds = to_seconds(F.col(EVENT_TIME)).alias("seconds")
+        events = timed(prepare(log)).select(*EVENT_KEY, seconds, AMOUNT)
         return events.writeStream.foreachBatch(self.revise)
 
     def revise(self, batch: DataFrame, batch_id: int) -> None:
-        if self.features.has_batch(batch_id):
+        # The table that is written last tells whether the whole batch is done.
+        if self.last_seen.has_batch(batch_id):
             return
         self.history.add(batch, batch_id)
         with scratch_scope(self.spark):
-            context = materialize(self._context_of(batch), "context")
-            revised = add_velocity(context.rows).where("is_affected")
-            operations = revised.select(*EVENT_KEY, *VELOCITY_FEATURES).distinct()
+            context = materialize(self._context_of(batch), "context").rows
+            revised = add_velocity(context).where("is_affected")
+            operations = revised.select(*self.features.keys, *VELOCITY_FEATURES).distinct()
             self.features.add(operations, batch_id)
+            latest = context.groupBy("customer_id").agg(F.max("seconds").alias("seconds"))
+            self.last_seen.add(latest, batch_id)
 
     def result(self) -> DataFrame:
-        return self.features.read()
+        return self.features.read().drop("seconds")
 
-    def _context_of(self, arrived: DataFrame) -> DataFrame:
+    def _context_of(self, batch: DataFrame) -> DataFrame:
         """Each customer's rows from their earliest new one on, and the rows that those depend on.
 
         That is the day before, and of all older rows only the latest time.
         """
-        customers = arrived.groupBy("customer_id").agg(
-            F.min(EVENT_TIME).alias("since"), F.count("*").alias("num_events")
+        per_customer = batch.groupBy("customer_id").agg(
+            F.min("seconds").alias("since"), F.count("*").alias("num_events")
         )
-        known = join_customers(
-            self.history.read(), materialize(customers, "customers"), ["customer_id"]
-        ).withColumn("lead", (F.col(EVENT_TIME) - F.col("since")).cast("long"))
-        recent = known.where(F.col("lead") > -DAY).select(
-            *arrived.columns, (F.col("lead") >= 0).alias("is_affected")
-        )
-        older = known.where(F.col("lead") <= -DAY).groupBy("customer_id")
-        last_older = older.agg(F.max(EVENT_TIME).alias(EVENT_TIME))
-        return recent.unionByName(last_older, allowMissingColumns=True)
+        customers = materialize(per_customer, "customers")
+        (horizon,) = customers.rows.agg(F.min("since") - DAY).first()
+        known = join_customers(self._history_after(horizon), customers, ["customer_id"])
+
+        lead = F.col("seconds") - F.col("since")
+        recent = known.where(lead > -DAY).select(*batch.columns, (lead >= 0).alias("is_affected"))
+        older = known.where(lead <= -DAY).groupBy("customer_id")
+        last_older = older.agg(F.max("seconds").alias("seconds"))
+        rows = recent.unionByName(last_older, allowMissingColumns=True)
+        return rows.withColumn(EVENT_TIME, from_seconds(F.col("seconds")))
+
+    def _history_after(self, horizon: int | None) -> DataFrame:
+        """The rows after ``horizon``, and each customer's latest time up to it.
+
+        No older row is read for that time: either the customer was last seen then, or the gap of
+        their next operation leads back to it.
+        """
+        is_recent = F.col("seconds") > F.lit(horizon)
+        rows = self.history.read().where(is_recent)
+        if not self.last_seen.store.names:
+            return rows
+        later = self.features.read().where(is_recent)
+        predecessors = later.selectExpr("customer_id", "seconds - time_diff AS seconds")
+        older_times = self.last_seen.read().union(predecessors).where(~is_recent)
+        return rows.unionByName(older_times, allowMissingColumns=True)

@@ -1,19 +1,25 @@
 """Streams under late rows, and under a stop between storing a batch and recording the progress."""
 
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from riskloom.features.events import attach_labels
 from riskloom.features.frequency import FrequencyModel
 from riskloom.features.target import TargetEncoder
-from riskloom.schema import AMOUNT, LABEL_SCHEMA, LOG_SCHEMA
+from riskloom.schema import AMOUNT, EVENT_TIME, LABEL_SCHEMA, LOG_SCHEMA
 from riskloom.sources.literals import literal_table
 from riskloom.sources.store import Store
 from riskloom.streaming.aggregates import SessionProfiles
 from riskloom.streaming.fraud_rate import LiveFraudRate
 from riskloom.streaming.inbox import read_inbox
 from riskloom.streaming.ingestion import EncodedEvents, LiveFrequencyModel, PreparedLog
-from riskloom.streaming.tables import UpsertTable
+from riskloom.streaming.tables import AppendTable, UpsertTable
 from riskloom.streaming.velocity import LiveVelocity
+from tests.compare import assert_matches_definition
+from tests.faults import Stop
 from tests.logs import column, events_of, label_rows, labels_of, row, to_arrow
 
 
@@ -115,6 +121,25 @@ def test_a_late_operation_revises_the_velocity_of_later_ones(spark, tmp_path):
     }
 
 
+def test_velocity_of_rows_that_arrive_nearly_in_order(spark, odd_logs, tmp_path):
+    rows = pq.read_table(f"{odd_logs}/txn_test.parquet").sort_by(EVENT_TIME).to_pylist()
+    rows.insert(60, rows.pop(45))
+    feed = Feed(spark, tmp_path, LiveVelocity)
+    feed.deliver(rows[:50])
+    stopping = patch.object(UpsertTable, "add", stop_at_last_seen)
+    with stopping, pytest.raises(StreamingQueryException):
+        feed.deliver(rows[50:70])
+    feed.deliver([row(-1, "junk")])
+    assert_matches_definition(feed.deliver(rows[70:]), "stream_velocity_features", odd_logs)
+
+
+def stop_at_last_seen(table, batch, batch_id):
+    """Stops a velocity batch after its features are stored, but before its last table is."""
+    if table.store.path.endswith("last_seen"):
+        raise Stop
+    AppendTable.add(table, batch, batch_id)
+
+
 def test_upserts_keep_the_newest_row_across_folding(spark, tmp_path):
     table = UpsertTable(Store(spark, str(tmp_path)), ["key"], max_parts=2)
     batches = [[(None, 1), (1, 1)], [(1, 2), (2, 2)], [(2, None)], [(None, 4)]]
