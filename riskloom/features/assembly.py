@@ -67,7 +67,7 @@ class Behaviour:
         """Compute the behaviour of prepared events with a valid time."""
         if not scope:
             events, scope = events.withColumn("whole_log", F.lit(0)), ["whole_log"]
-        session_keys = ["session_id", *scope]
+        session_keys, customer_keys = ["session_id", *scope], [*scope, "customer_id"]
         ordered = materialize(timeline.add_timeline_features(events, scope), "timeline").rows
 
         def summarize_files() -> MeasuredTable:
@@ -76,12 +76,9 @@ class Behaviour:
         def summarize_sessions_and_customers() -> tuple[MeasuredTable, MeasuredTable]:
             summaries = sessions.summarize_sessions(ordered, session_keys)
             per_session = materialize(summaries, "sessions")
-            per_customer = (
-                sessions.join_sessions(ordered, per_session, session_keys)
-                .groupBy(*scope, "customer_id")
-                .agg(*customers.amount_stats(), *customers.session_habits())
-            )
-            return per_session, materialize(per_customer, "customers")
+            amounts = ordered.groupBy(*customer_keys).agg(*customers.amount_stats())
+            habits = customers.session_habits(ordered, per_session, scope)
+            return per_session, materialize(amounts.join(habits, customer_keys), "customers")
 
         files, groups = concurrently(
             events.sparkSession, summarize_files, summarize_sessions_and_customers

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.features.sessions import join_sessions
 from riskloom.functions.numeric import or_zero
 from riskloom.operators.lookup import lookup_join
 from riskloom.schema import AMOUNT, FILE_SCOPE
@@ -43,17 +44,22 @@ def amount_stats() -> list[Column]:
     ]
 
 
-def session_habits() -> list[Column]:
-    """Aggregates for the ``SESSION_HABITS``, over events that carry their session's totals.
+def session_habits(
+    events: DataFrame, sessions: MeasuredTable, scope: Sequence[str] = FILE_SCOPE
+) -> DataFrame:
+    """Each customer's ``SESSION_HABITS``, given a table of the sessions' totals.
 
-    The means are over events, so a long session weighs more than a short one.
+    The means are over events, so a long session weighs more than a short one. Events are counted
+    per customer and session first, so only those counts are joined.
     """
-    return [
-        F.avg("session_num_events").alias("cust_avg_num_events_per_session"),
+    visits = events.groupBy(*scope, "customer_id", "session_id").agg(F.count("*").alias("n"))
+    sized = join_sessions(visits, sessions, ["session_id", *scope], spread_by=["customer_id"])
+    return sized.groupBy(*scope, "customer_id").agg(
+        F.expr("sum(double(n) * session_num_events) / sum(n) AS cust_avg_num_events_per_session"),
         F.max("session_num_events").alias("cust_max_num_events_per_session"),
-        F.avg("session_sum_amt").alias("cust_avg_sum_amt_per_session"),
+        F.expr("sum(n * session_sum_amt) / sum(n) AS cust_avg_sum_amt_per_session"),
         F.max("session_sum_amt").alias("cust_max_sum_amt_per_session"),
-    ]
+    )
 
 
 def join_customers(

@@ -125,8 +125,7 @@ def customer_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and largest size and turnover of the sessions each customer takes part in."""
     events = read_events(spark, data_dir)
     totals = materialize(sessions.session_totals(events), "sessions")
-    per_customer = sessions.join_sessions(events, totals).groupBy(*customers.CUSTOMER_KEYS)
-    return per_customer.agg(*customers.session_habits())
+    return customers.session_habits(events, totals)
 
 
 def customer_stats_to_date(spark: SparkSession, data_dir: str) -> DataFrame:

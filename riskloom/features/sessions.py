@@ -79,11 +79,14 @@ def summarize_sessions(
 
 
 def join_sessions(
-    events: DataFrame, sessions: MeasuredTable, keys: Sequence[str] = SESSION_KEYS
+    rows: DataFrame,
+    sessions: MeasuredTable,
+    keys: Sequence[str] = SESSION_KEYS,
+    spread_by: Sequence[str] = EVENT_KEY,
 ) -> DataFrame:
-    """Give each event the columns of its session."""
+    """Give each row the columns of its session; ``spread_by`` tells a session's rows apart."""
     return lookup_join(
-        events, sessions, keys, null_safe=True, weight="session_num_events", spread_by=EVENT_KEY
+        rows, sessions, keys, null_safe=True, weight="session_num_events", spread_by=spread_by
     )
 
 

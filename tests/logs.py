@@ -62,8 +62,10 @@ _STEPS = (0, 0, 1, 9, 10, 59, 60, 299, 300, 1800, 3600, 86399, 86400, 86401, 604
 # Each log's size and starting points, among them the leap day and an hour that summer time skips.
 _PERIODS = {
     "pretrain": (90, ("1969-12-31 23:59:30", "2023-12-25 12:00:00")),
-    "train": (260, ("2023-12-31 23:00:00", "2024-02-29 23:59:00", "2024-03-10 02:00:00",
-                    "2024-04-30 23:59:50")),
+    "train": (
+        260,
+        ("2023-12-31 23:00", "2024-02-29 23:59", "2024-03-10 02:00", "2024-04-30 23:59:50"),
+    ),
     "pretest": (60, ("2024-06-01 08:00:00", "2024-07-02 00:00:00")),
     "test": (90, ("2024-07-09 00:00:00",)),
 }
@@ -107,11 +109,14 @@ def write_odd_logs(folder: Path) -> None:
     train += [row(5100, customer_id=40, **{AMOUNT: 5.0})]
     train += [row(5200 + no, customer_id=41, **{AMOUNT: 333333.0}) for no in range(7)]
     logs["pretest"] += [row(5300, None, file_no=4), row(5301, file_no=4, customer_id=42)]
-    logs["test"] += [row(5400 + no, customer_id=50 + no // 2, session_id=900 + (no + 1) // 2)
-                     for no in range(8)] + [row(5410, session_id=900)]
+    # A chain of four customers, linked to customer 1.
+    logs["test"] += [
+        row(5400 + no, customer_id=50 + no // 2, session_id=900 + (no + 1) // 2) for no in range(8)
+    ]
+    logs["test"].append(row(5410, session_id=900))
 
-    repeated = row(5500, "2024-03-10 02:30:00", customer_id=BUSY_CUSTOMER, session_id=100,
-                   mcc_code="0317", **{AMOUNT: 100.0})
+    payment = {"session_id": 100, "mcc_code": "0317", AMOUNT: 100.0}
+    repeated = row(5500, "2024-03-10 02:30:00", customer_id=BUSY_CUSTOMER, **payment)
     verdicts = [
         (each["customer_id"], each["event_id"], int(chance.random() < 0.3))
         for each in [repeated, *chance.sample(train, 150), *chance.sample(train, 30)]

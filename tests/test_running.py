@@ -30,10 +30,9 @@ SCHEMA = "key int, tick bigint, id bigint, value bigint"
 def skewed_rows(seed):
     """A hot null key with a crowded tick and a much repeated row, beside ordinary keys."""
     chance = random.Random(seed)
-    values = [None, -5, 0, 3, 70]
+    busy, values = [None, None, None, 1, 1, 2], [None, -5, 0, 3, 70]
     rows = [
-        (chance.choice([None, None, None, 1, 1, 2, 100 + no]), chance.randrange(-25, 45), no,
-         chance.choice(values))
+        (chance.choice([*busy, 100 + no]), chance.randrange(-25, 45), no, chance.choice(values))
         for no in range(150)
     ]
     rows += [(None, 13, 1000 + no, chance.choice(values)) for no in range(50)]
