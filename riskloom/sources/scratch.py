@@ -26,6 +26,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_current_folder(spark)}/{unique_name(purpose)}"
 
 
+def lasting_folder(spark: SparkSession) -> Folder:
+    """The application's folder on shared storage, which outlives every scratch scope."""
+    context = spark.sparkContext
+    return Folder(context, _application_folder(context, _checkpoint_dir(spark)))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made inside the block when it ends.
@@ -51,9 +57,7 @@ def materialize(rows: DataFrame, purpose: str) -> MeasuredTable:
 
 
 def _current_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    scope = context.getLocalProperty(_SCOPE_PROPERTY)
-    return scope or _application_folder(context, _checkpoint_dir(spark))
+    return spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or lasting_folder(spark).path
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
@@ -63,8 +67,7 @@ def _checkpoint_dir(spark: SparkSession) -> str:
         return shared.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 @cache
