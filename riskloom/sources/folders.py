@@ -22,6 +22,11 @@ class Folder:
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def children(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._fs.exists(self._path):
