@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, StringType, StructType
 
 from riskloom.session import MAX_BROADCAST_BYTES, setting
 
@@ -73,14 +73,25 @@ def estimated_rows(rows: DataFrame) -> int:
 
 
 def size_aggregates(rows: DataFrame) -> list[Column]:
-    """The aggregates ``n_rows`` and ``n_bytes`` that make up the :class:`Size` of a flat table."""
-    fixed = _BYTES_PER_ROW
-    texts = ["0L"]
-    for name, kind in rows.dtypes:
-        fixed += _BYTES_PER_FIELD
-        if kind.startswith("decimal"):
-            fixed += _BYTES_PER_DECIMAL
-        elif kind in ("string", "binary"):
-            texts.append(f"coalesce(sum(octet_length(`{name}`)), 0)")
-    n_bytes = f"count(*) * {fixed} + {' + '.join(texts)}"
+    """The aggregates ``n_rows`` and ``n_bytes`` that make up the :class:`Size` of a table."""
+    n_bytes = f"coalesce(sum({row_bytes(rows.schema)}), 0)"
     return [F.expr("count(*) AS n_rows"), F.expr(f"{n_bytes} AS n_bytes")]
+
+
+def row_bytes(schema: StructType) -> str:
+    """SQL for the bytes that a row takes in a broadcast table."""
+    fields = [_value_bytes(f"`{field.name}`", field.dataType) for field in schema]
+    return " + ".join([f"{_BYTES_PER_ROW}L", *fields])
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        inner = [_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        each = _value_bytes("item", kind.elementType)
+        inner = [f"coalesce(aggregate({value}, 0L, (total, item) -> total + {each}), 0)"]
+    elif isinstance(kind, (StringType, BinaryType)):
+        inner = [f"coalesce(octet_length({value}), 0)"]
+    else:
+        inner = [str(_BYTES_PER_DECIMAL)] if isinstance(kind, DecimalType) else []
+    return " + ".join([str(_BYTES_PER_FIELD), *inner])
