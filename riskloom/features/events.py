@@ -40,9 +40,13 @@ def is_before(day: str) -> Column:
     return F.col(EVENT_TIME) < F.lit(day).cast("timestamp_ntz")
 
 
-def attach_labels(events: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``target`` to every row: 1 fraud, 0 honest, null if nobody has reviewed it."""
-    return events.join(_verdicts(labels), list(EVENT_KEY), "left").select(events["*"], "target")
+def attach_labels(events: DataFrame, labels: DataFrame, broadcast: bool = False) -> DataFrame:
+    """Add ``target`` to every row: 1 fraud, 0 honest, null if nobody has reviewed it.
+
+    Set ``broadcast`` only for labels whose size has been checked.
+    """
+    verdicts = F.broadcast(_verdicts(labels)) if broadcast else _verdicts(labels)
+    return events.join(verdicts, list(EVENT_KEY), "left").select(events["*"], "target")
 
 
 def keep_labelled(events: DataFrame, labels: DataFrame) -> DataFrame:

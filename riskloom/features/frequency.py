@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.features.rowwise import add_calendar
 from riskloom.operators.families import TABLE, KeySets, TableFamily, key_columns
-from riskloom.operators.lookup import lookup_join
+from riskloom.operators.lookup import Join, lookup_join
 from riskloom.operators.quantiles import holds_quantile, with_ranks
 from riskloom.operators.running import EARLIER_ROWS, SlicedWindow, Sum
 from riskloom.schema import EVENT_KEY
@@ -138,7 +138,7 @@ class FrequencyModel:
         """Add each table's count and rare flag."""
         return self.add_rare_flags(self.add_counts(events))
 
-    def add_counts(self, events: DataFrame) -> DataFrame:
+    def add_counts(self, events: DataFrame, join: Join = lookup_join) -> DataFrame:
         """Add each table's count, null for a null or unseen key. Some keys need ``hour``.
 
         A table is broadcast only if its measured size allows.
@@ -147,7 +147,7 @@ class FrequencyModel:
         for name, keys in self.counts.key_sets.items():
             counts = self.counts.table(name).selectExpr(*keys, f"freq AS {name}")
             table = MeasuredTable(counts, self._facts[name].size)
-            events = lookup_join(events, table, keys, weight=name, spread_by=EVENT_KEY)
+            events = join(events, table, keys, weight=name, spread_by=EVENT_KEY)
         return events
 
     def add_rare_flags(self, counted: DataFrame) -> DataFrame:

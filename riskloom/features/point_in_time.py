@@ -5,15 +5,15 @@ All functions take prepared events with a valid time; a missing amount counts as
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features.sessions import SESSION_KEYS
-from riskloom.features.timeline import customer_timeline, running_totals, trailing_columns
+from riskloom.features.timeline import TrailingTotals, customer_timeline
 from riskloom.functions.clock import DAY, WEEK, to_seconds
-from riskloom.functions.numeric import exact, flag, or_zero
+from riskloom.functions.numeric import exact_parts, flag, from_parts, or_zero
 from riskloom.operators.running import (
     CLOCK,
     EARLIER_ROWS,
@@ -52,6 +52,9 @@ def add_customer_stats_to_date(events: DataFrame, scope: Sequence[str] = FILE_SC
     n_before = F.col("_n_before")
     surprise = amount - F.try_divide("_sum_before", n_before)
     contribution = surprise * surprise * n_before / (n_before + 1)
+    # A large running sum is rounded, which would give equal amounts a spread.
+    all_equal = "max_amt = -_minus_min"
+    variance = f"if({all_equal}, 0, _squares / (num_events - 1))"
     return (
         customer_timeline(events, scope)
         .with_running(
@@ -63,12 +66,13 @@ def add_customer_stats_to_date(events: DataFrame, scope: Sequence[str] = FILE_SC
                 "_sum": Sum(amount, EARLIER_TICKS),
                 "_squares": Sum(contribution, EARLIER_TICKS),
                 "max_amt": Max(amount),
+                "_minus_min": Max(-amount),
             }
         )
         .with_columns(
             {
-                "mean_amt": F.try_divide("_sum", "num_events"),
-                "std_amt": F.expr("if(num_events > 1, sqrt(_squares / (num_events - 1)), NULL)"),
+                "mean_amt": F.expr(f"if({all_equal}, max_amt, try_divide(_sum, num_events))"),
+                "std_amt": F.expr(f"if(num_events > 1, sqrt({variance}), NULL)"),
             }
         )
         .to_frame()
@@ -110,12 +114,11 @@ def add_velocity(events: DataFrame) -> DataFrame:
     ``time_diff`` is the seconds since the latest of them, 0 if there are none.
     """
     last_day = {"1d": DAY}
+    totals = TrailingTotals(events, last_day)
     return (
         customer_timeline(events, scope=(), periods=last_day)
-        .with_running({"_latest": Max(F.col(CLOCK))} | running_totals(last_day, EARLIER_TICKS))
-        .with_columns(
-            {"time_diff": or_zero(F.col(CLOCK) - F.col("_latest"))} | trailing_columns(last_day)
-        )
+        .with_running({"_latest": Max(F.col(CLOCK))} | totals.running(EARLIER_TICKS))
+        .with_columns({"time_diff": or_zero(F.col(CLOCK) - F.col("_latest"))} | totals.columns())
         .rows.select(*events.columns, *VELOCITY_FEATURES)
     )
 
@@ -125,25 +128,28 @@ def history_features(events: DataFrame, other_events: DataFrame) -> DataFrame:
 
     The history is the strictly earlier rows of both tables, whatever their file.
     """
-    history = materialize(_condense_history(events, other_events), "history")
-    weight, amount = F.col("n_events"), F.col("amount")
+    amounts = events.select(AMOUNT).union(other_events.select(AMOUNT))
+    parts = {f"part{n}": part for n, part in enumerate(exact_parts(or_zero(AMOUNT), amounts))}
+    history = materialize(_condense_history(events, other_events, parts), "history")
+    weight = F.col("n_events")
+    total = from_parts([F.col(f"_{part}") for part in parts])
     rows = (
         customer_timeline(history.rows, (), {"7d": WEEK})
         .with_running(
             {
                 "num_events": Sum(weight, EARLIER_TICKS),
-                "_sum": Sum(amount, EARLIER_TICKS),
                 "_n_old": Sum(weight, Frame(-WEEK)),
-                "_sum_old": Sum(amount, Frame(-WEEK)),
+                **{f"_{part}": Sum(F.col(part), EARLIER_TICKS) for part in parts},
+                **{f"_{part}_old": Sum(F.col(part), Frame(-WEEK)) for part in parts},
                 "_latest": Max(F.col(CLOCK)),
             }
         )
         .with_columns(
             {
                 "time_diff": F.expr(f"{CLOCK} - _latest"),
-                "mean_amt": F.expr("try_divide(double(_sum), num_events)"),
+                "mean_amt": F.try_divide(total, "num_events"),
                 "cnt_7d": F.expr("num_events - _n_old"),
-                "sum_7d": F.expr("double(_sum - _sum_old)"),
+                "sum_7d": from_parts([F.expr(f"_{part} - _{part}_old") for part in parts]),
             }
         )
         .to_frame()
@@ -158,7 +164,9 @@ def history_features(events: DataFrame, other_events: DataFrame) -> DataFrame:
     return rows.where("is_wanted").select(*EVENT_KEY, *HISTORY_FEATURES)
 
 
-def _condense_history(events: DataFrame, other_events: DataFrame) -> DataFrame:
+def _condense_history(
+    events: DataFrame, other_events: DataFrame, parts: Mapping[str, Column]
+) -> DataFrame:
     """Both tables as weighted rows, with the distant past added up per customer and habit.
 
     Rows a week or more before the first wanted event matter only through their totals, so most
@@ -166,16 +174,15 @@ def _condense_history(events: DataFrame, other_events: DataFrame) -> DataFrame:
     """
     habits = list(HABIT_COUNTS.values())
     seconds = to_seconds(F.col(EVENT_TIME))
-    amount = exact(or_zero(AMOUNT))
     first_wanted = events.agg(F.min(seconds)).first()[0]
     is_recent = seconds > F.lit(first_wanted).cast("long") - WEEK
     others = other_events.groupBy("customer_id", *habits, F.when(is_recent, seconds)).agg(
         F.max(EVENT_TIME).alias(EVENT_TIME),
         F.max("event_id").alias("event_id"),
         F.count("*").alias("n_events"),
-        F.sum(amount).alias("amount"),
+        *(F.sum(part).alias(name) for name, part in parts.items()),
         F.lit(False).alias("is_wanted"),
     )
-    wanted = events.withColumns({"n_events": F.lit(1), "amount": amount, "is_wanted": F.lit(True)})
-    columns = [*EVENT_KEY, EVENT_TIME, *habits, "n_events", "amount", "is_wanted"]
+    wanted = events.withColumns({"n_events": F.lit(1), **parts, "is_wanted": F.lit(True)})
+    columns = [*EVENT_KEY, EVENT_TIME, *habits, "n_events", *parts, "is_wanted"]
     return others.select(*columns).union(wanted.select(*columns))

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.features.timeline import is_fast
-from riskloom.functions.numeric import count_values, or_zero
-from riskloom.operators.lookup import lookup_join
-from riskloom.operators.quantiles import median, with_ranks
+from riskloom.functions.numeric import or_zero
+from riskloom.operators.lookup import Join, lookup_join
+from riskloom.operators.quantiles import middle_values, with_ranks
 from riskloom.operators.running import SlicedWindow
 from riskloom.schema import AMOUNT, EVENT_KEY, EVENT_TIME, FILE_SCOPE
 from riskloom.sources.sizes import MeasuredTable
@@ -51,9 +51,7 @@ def session_speeds(gaps: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataF
     return gaps.groupBy(*keys).agg(_num_events(), _num_fast())
 
 
-def summarize_sessions(
-    gaps: DataFrame, keys: Sequence[str] = SESSION_KEYS
-) -> DataFrame:
+def summarize_sessions(gaps: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
     """Each session's ``SESSION_FEATURES`` and ``session_num_fast``, from events with ``time_diff``.
 
     A missing amount counts as 0, the median is exact, and null counts as a kind of type, channel
@@ -61,21 +59,39 @@ def summarize_sessions(
     """
     amount = or_zero(AMOUNT)
     by_amount = SlicedWindow.over(gaps, keys, amount, tiebreak=["event_id"])
-    return (
+    lower, upper = middle_values(amount)
+    # One row per session, type, channel and system: even the largest session has few of these.
+    kinds = (
         with_ranks(by_amount, weight=F.lit(1))
-        .rows.groupBy(*keys)
+        .rows.groupBy(*keys, *VARIETY.values())
         .agg(
-            _num_events(),
-            _sum_amt(),
-            F.avg(amount).alias("session_mean_amt"),
-            median(amount).alias("session_median_amt"),
-            F.max(amount).alias("session_max_amt"),
-            (F.max(EVENT_TIME) - F.min(EVENT_TIME)).cast("long").alias("session_duration"),
-            F.avg("time_diff").alias("session_avg_time_diff"),
-            *(count_values(source).alias(name) for name, source in VARIETY.items()),
+            F.count("*").alias("n"),
+            F.sum(amount).alias("total"),
+            lower.alias("lower"),
+            upper.alias("upper"),
+            F.max(amount).alias("largest"),
+            F.min(EVENT_TIME).alias("first_time"),
+            F.max(EVENT_TIME).alias("last_time"),
+            F.sum("time_diff").alias("gaps"),
+            F.count("time_diff").alias("n_gaps"),
             _num_fast(),
         )
     )
+    # The highest dense rank counts distinct values without copying rows or shuffling them again.
+    session = Window.partitionBy(*keys)
+    ranks = {name: F.dense_rank().over(session.orderBy(source)) for name, source in VARIETY.items()}
+    measures = [
+        "sum(n) AS session_num_events",
+        "sum(total) AS session_sum_amt",
+        "sum(total) / sum(n) AS session_mean_amt",
+        "(max(lower) + max(upper)) / 2 AS session_median_amt",
+        "max(largest) AS session_max_amt",
+        "bigint(max(last_time) - min(first_time)) AS session_duration",
+        "try_divide(sum(gaps), sum(n_gaps)) AS session_avg_time_diff",
+        *(f"bigint(max({name})) AS {name}" for name in VARIETY),
+        "sum(session_num_fast) AS session_num_fast",
+    ]
+    return kinds.withColumns(ranks).groupBy(*keys).agg(*map(F.expr, measures))
 
 
 def join_sessions(
@@ -83,9 +99,10 @@ def join_sessions(
     sessions: MeasuredTable,
     keys: Sequence[str] = SESSION_KEYS,
     spread_by: Sequence[str] = EVENT_KEY,
+    join: Join = lookup_join,
 ) -> DataFrame:
     """Give each row the columns of its session; ``spread_by`` tells a session's rows apart."""
-    return lookup_join(
+    return join(
         rows, sessions, keys, null_safe=True, weight="session_num_events", spread_by=spread_by
     )
 

@@ -1,6 +1,9 @@
 WITH events AS (
-    SELECT *, 50 * avg(target) OVER () AS head_start, nullif(target, 0) AS fraud
+    SELECT *, 50 * avg(target) OVER other_customers AS head_start, nullif(target, 0) AS fraud
     FROM (${train_events})
+    WINDOW other_customers AS (
+        ORDER BY customer_id RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP
+    )
 )
 SELECT customer_id, event_id,
        (count(fraud) OVER mcc + head_start) / (count(target) OVER mcc + 50) AS mcc_code_te,

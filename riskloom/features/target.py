@@ -15,7 +15,7 @@ from riskloom.functions.clock import to_seconds
 from riskloom.functions.numeric import flag, or_zero
 from riskloom.operators.copies import COPY_NO, N_COPIES, collapse_copies, expand_copies
 from riskloom.operators.families import TABLE, TableFamily, one_key_each
-from riskloom.operators.lookup import lookup_join
+from riskloom.operators.lookup import Join, lookup_join
 from riskloom.operators.running import (
     EARLIER_ROWS,
     EARLIER_TICKS,
@@ -53,10 +53,11 @@ class TargetEncoder:
     def __init__(self, counts: TableFamily):
         self.counts = counts
         per_table = counts.stacked.groupBy(TABLE).agg(
-            *size_aggregates(counts.stacked), F.expr("sum(n_fraud) / sum(n_labelled) AS rate")
+            *size_aggregates(counts.stacked), F.sum("n_labelled"), F.sum("n_fraud")
         )
         totals = per_table.collect()
-        self.prior: float | None = totals[0].rate if totals else None
+        self.n_labelled, self.n_fraud = totals[0][-2:] if totals else (0, 0)
+        self.prior: float | None = self.n_fraud / self.n_labelled if totals else None
         self._sizes = {row[TABLE]: Size(row.n_rows, row.n_bytes) for row in totals}
 
     @classmethod
@@ -83,20 +84,24 @@ class TargetEncoder:
             smoothed_rate(n_fraud, n_labelled, prior, smoothing).alias("target_smoothed"),
         )
 
-    def encode(self, events: DataFrame, smoothing: float = 0) -> DataFrame:
+    def encode(
+        self, events: DataFrame, smoothing: float = 0, join: Join = lookup_join
+    ) -> DataFrame:
         """Add each category's fraud rate. A null or unseen value gets the prior."""
         prior = F.lit(self.prior).cast("double")
         rate = smoothed_rate(F.col("n_fraud"), F.col("n_labelled"), prior, smoothing)
         categories = list(self.counts.key_sets)
         for category, name in zip(categories, encoding_names(categories)):
-            counted = self.join_counts(events, category)
+            counted = self.join_counts(events, category, join=join)
             events = counted.withColumn(name, F.coalesce(rate, prior)).drop(*self.counts.measures)
         return events
 
-    def join_counts(self, events: DataFrame, category: str, null_safe: bool = False) -> DataFrame:
+    def join_counts(
+        self, events: DataFrame, category: str, null_safe: bool = False, join: Join = lookup_join
+    ) -> DataFrame:
         """Add the ``n_labelled`` and ``n_fraud`` of each event's value of one category."""
         table = MeasuredTable(self.counts.table(category), self._sizes.get(category, Size(0, 0)))
-        return lookup_join(
+        return join(
             events, table, [category], null_safe=null_safe, weight="n_labelled", spread_by=EVENT_KEY
         )
 
@@ -157,12 +162,15 @@ def encode_by_other_customers(
     """The ids of all events, with the smoothed rate among the labelled events of other customers.
 
     Frauds come in series, so leaving out only the row itself would still leak its label through
-    its neighbours. Null is a value.
+    its neighbours. The rate starts from the other customers' overall one, and is null if they have
+    no labels at all. Null is a value.
     """
     narrow = materialize(events.select(*EVENT_KEY, "target", *categories), "events").rows
     encoder, target = TargetEncoder.fit(narrow, categories), F.col("target")
-    prior = F.lit(encoder.prior).cast("double")
-    own_labels = _label_counts(categories, flag(target.isNotNull()), target, WHOLE_GROUP)
+    prior = F.expr(f"try_divide({encoder.n_fraud} - _fraud, {encoder.n_labelled} - _labelled)")
+    is_labelled = flag(target.isNotNull())
+    own_labels = _label_counts(categories, is_labelled, target, WHOLE_GROUP)
+    own_labels |= {"_labelled": Sum(is_labelled, WHOLE_GROUP), "_fraud": Sum(target, WHOLE_GROUP)}
     customers = SlicedWindow.over(narrow, ["customer_id"], F.col("event_id"))
     rows = customers.with_running(own_labels).rows
     for category, name in zip(categories, encoding_names(categories)):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import DAY, MINUTE, WEEK, from_seconds, to_seconds
-from riskloom.functions.numeric import exact, flag, or_zero
+from riskloom.functions.numeric import exact_parts, flag, from_parts, or_zero
 from riskloom.operators.quantiles import distribution
 from riskloom.operators.running import (
     CLOCK,
@@ -100,10 +100,11 @@ def add_trailing(
     The count includes events without an amount, the mean skips them and an empty sum is 0.
     """
     frame = {"event": THROUGH_TICK, "before_event": EARLIER_TICKS, "previous_event": THROUGH_TICK}
+    totals = TrailingTotals(events, periods)
     timeline = (
         customer_timeline(events, scope, periods)
-        .with_running(running_totals(periods, frame[end]))
-        .with_columns(trailing_columns(periods))
+        .with_running(totals.running(frame[end]))
+        .with_columns(totals.columns())
     )
     if end == "previous_event":
         timeline = timeline.with_running(_lagged_trailing(periods))
@@ -118,10 +119,11 @@ def add_timeline_features(events: DataFrame, scope: Sequence[str] = FILE_SCOPE)
     # The columns that no window reads travel as one struct, which each step copies as a block.
     needed = [*EVENT_KEY, EVENT_TIME, AMOUNT, *scope]
     others = F.struct(*(name for name in events.columns if name not in needed))
+    totals = TrailingTotals(events, PERIODS)
     timeline = (
         customer_timeline(events.select(*needed, others.alias("others")), scope, PERIODS)
-        .with_running(_previous_time() | running_totals(PERIODS, THROUGH_TICK))
-        .with_columns({"time_diff": or_zero(_gap())} | trailing_columns(PERIODS))
+        .with_running(_previous_time() | totals.running(THROUGH_TICK))
+        .with_columns({"time_diff": or_zero(_gap())} | totals.columns())
         .with_running(_lagged_trailing(PERIODS) | _earlier_counts())
     )
     return timeline.to_frame().select("others.*", "*").drop("others")
@@ -155,31 +157,40 @@ def is_fast() -> Column:
     return F.col("time_diff") < FAST_GAP
 
 
-def running_totals(periods: Mapping[str, int], end: Frame) -> dict[str, Sum]:
-    """The totals up to ``end`` and up to each period ago that :func:`trailing_columns` subtracts.
+class TrailingTotals:
+    """Trailing windows over ``events`` as differences of running totals.
 
     Spark would compute a sliding frame afresh for every row; a running total costs one step.
     """
-    amount = F.col(AMOUNT)
-    measures = {"events": F.lit(1), "amounts": flag(amount.isNotNull()), "sum": exact(amount)}
-    frames = {"end": end} | {suffix: Frame(-seconds) for suffix, seconds in periods.items()}
-    return {
-        f"_{name}_to_{edge}": Sum(value, frame)
-        for name, value in measures.items()
-        for edge, frame in frames.items()
-    }
-
 
-def trailing_columns(periods: Mapping[str, int]) -> dict[str, Column]:
-    """The :func:`trailing_features`, from the :func:`running_totals`."""
-    columns = {}
-    for suffix in periods:
-        total = f"double(_sum_to_end - _sum_to_{suffix})"
-        n_amounts = f"_amounts_to_end - _amounts_to_{suffix}"
-        columns[f"cnt_{suffix}"] = F.expr(f"_events_to_end - _events_to_{suffix}")
-        columns[f"sum_{suffix}"] = F.expr(total)
-        columns[f"mean_{suffix}"] = F.expr(f"try_divide({total}, {n_amounts})")
-    return columns
+    def __init__(self, events: DataFrame, periods: Mapping[str, int]):
+        self._periods = periods
+        self._parts = exact_parts(F.col(AMOUNT), events)
+
+    def running(self, end: Frame) -> dict[str, Sum]:
+        """The totals up to ``end`` and up to each period ago."""
+        measures = {"events": F.lit(1), "amounts": flag(F.col(AMOUNT).isNotNull())}
+        measures |= {f"part{place}": part for place, part in enumerate(self._parts)}
+        frames = {"end": end} | {suffix: Frame(-length) for suffix, length in self._periods.items()}
+        return {
+            f"_{name}_to_{edge}": Sum(value, frame)
+            for name, value in measures.items()
+            for edge, frame in frames.items()
+        }
+
+    def columns(self) -> dict[str, Column]:
+        """The :func:`trailing_features`, from the :meth:`running` totals."""
+
+        def within(name: str, suffix: str) -> Column:
+            return F.expr(f"_{name}_to_end - _{name}_to_{suffix}")
+
+        columns = {}
+        for suffix in self._periods:
+            total = from_parts([within(f"part{n}", suffix) for n in range(len(self._parts))])
+            columns[f"cnt_{suffix}"] = within("events", suffix)
+            columns[f"sum_{suffix}"] = total
+            columns[f"mean_{suffix}"] = F.try_divide(total, within("amounts", suffix))
+        return columns
 
 
 def _previous_time() -> dict[str, Previous]:

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# This type holds the sum of 8 * 10^13 parts of this size.
+_PART_TYPE, _PART_BITS = "decimal(38, 6)", 60
+
 
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
@@ -15,12 +23,24 @@ def flag(condition: Column) -> Column:
     return condition.cast("tinyint")
 
 
-def exact(amount: Column) -> Column:
-    """An amount as a decimal, for running totals that are subtracted from one another.
+def exact_parts(amount: Column, rows: DataFrame) -> list[Column]:
+    """An amount as decimals, for running totals that are subtracted from one another.
 
-    With doubles, one huge amount would blur every later difference. It holds 32 whole digits.
+    With doubles, one huge amount would blur every later difference. The parts are the amount's
+    digits in base 2^60, as many as the largest amount of ``rows`` needs: usually one.
     """
-    return amount.cast("decimal(38, 6)")
+    largest = rows.agg(F.max(F.abs(amount))).first()[0] or 0
+    n_parts = math.ceil(math.frexp(largest)[1] / _PART_BITS)
+    if n_parts <= 1:
+        return [amount.cast(_PART_TYPE)]
+    digits = [amount / _part_unit(place) % _part_unit(1) for place in range(n_parts)]
+    return [part.cast(_PART_TYPE) for part in (digits[0], *(d.cast("long") for d in digits[1:]))]
+
+
+def from_parts(totals: Sequence[Column]) -> Column:
+    """The double that totals of the :func:`exact_parts` stand for."""
+    scaled = [part.cast("double") * _part_unit(place) for place, part in enumerate(totals)]
+    return reduce(add, reversed(scaled))
 
 
 def total(value: Column | str) -> Column:
@@ -28,6 +48,5 @@ def total(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
-def count_values(name: str) -> Column:
-    """Aggregate: the exact number of distinct values of a column, null being one of them."""
-    return F.count_distinct(name) + F.max(F.col(name).isNull().cast("long"))
+def _part_unit(place: int) -> float:
+    return 2.0 ** (_PART_BITS * place)

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.copies import N_COPIES, collapse_copies
-from riskloom.session import shuffle_partitions
 
 SEED = 7
 WEIGHT = N_COPIES
 
 # An estimator visits every partition in every pass, so tiny partitions only add overhead.
-_MIN_PARTITION_ROWS = 5_000
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 5_000, 250_000
+_FEW_PARTITIONS = 8
 
 
 def with_vector(rows: DataFrame, columns: Sequence[str], missing: float = 0.0) -> DataFrame:
@@ -42,9 +42,9 @@ def training_set(examples: DataFrame) -> Iterator[DataFrame]:
     n_rows = examples.count()
     if not n_rows:
         raise ValueError("There are no rows to learn from")
-    n_partitions = min(
-        math.ceil(n_rows / _MIN_PARTITION_ROWS), shuffle_partitions(examples.sparkSession)
-    )
+    # Partitions steer an estimator's random draws, so their number follows from the rows alone.
+    partition_rows = min(max(n_rows / _FEW_PARTITIONS, _MIN_PARTITION_ROWS), _MAX_PARTITION_ROWS)
+    n_partitions = math.ceil(n_rows / partition_rows)
     arranged = (
         collapse_copies(examples)
         .repartition(n_partitions, *examples.columns)

@@ -32,12 +32,16 @@ def with_ranks(values: SlicedWindow, weight: Column) -> SlicedWindow:
 
 def median(value: Column | str) -> Column:
     """Aggregate over ranked rows: the middle value, or the mean of the two middle values."""
-    value = F.col(value) if isinstance(value, str) else value
-    lower = F.max(F.when(_holds_place("(_n_values - 1) div 2"), value))
-    upper = F.max(F.when(_holds_place("_n_values div 2"), value))
+    lower, upper = middle_values(F.col(value) if isinstance(value, str) else value)
     return (lower + upper) / 2
 
 
+def middle_values(value: Column) -> list[Column]:
+    """Aggregates over ranked rows: the lower and the upper middle value, if they are among them."""
+    places = ("(_n_values - 1) div 2", "_n_values div 2")
+    return [F.max(F.when(_holds_place(place), value)) for place in places]
+
+
 def holds_quantile(quantile: float) -> Column:
     """True for the ranked row at zero-based place ``quantile * (n - 1)``, rounded half up."""
     part, whole = Fraction(quantile).limit_denominator().as_integer_ratio()

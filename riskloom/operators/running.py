@@ -3,7 +3,8 @@
 A plain window sorts each group in a single task. :class:`SlicedWindow` first cuts oversized groups
 into slices (see :mod:`riskloom.operators.slicing`) and runs the window per slice. What a row needs
 from the other slices of its group, its *carry*, comes from a small table of per-slice summaries.
-The rows are still shuffled only once, and if no group is oversized the plan is the plain window.
+That table is broadcast if it fits, and otherwise rides through the window's own shuffle. So the
+rows are shuffled once at any size, and if no group is oversized the plan is the plain window.
 
 Trailing windows look back a fixed time, which could land in any slice. With a ``cycle``, slices
 are therefore cut by the time within the cycle, such as the time of day: the row, the same moment a
@@ -15,8 +16,10 @@ outside any such window.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -161,11 +164,20 @@ class Previous(Running):
         return F.when(same_cell, self.over(own_slice)).otherwise(carry)
 
 
+class _Carries(NamedTuple):
+    """A table with one row per cell: its keys, its ``_first_tick`` and the struct ``column``."""
+
+    by: tuple[str, ...]
+    column: str
+    table: MeasuredTable
+
+
 @dataclass(frozen=True)
 class SlicedWindow:
     """Rows in ordered groups, to which running aggregates can be added.
 
     Each method returns a new instance; all steps of a chain share one shuffle and one sort.
+    ``rows`` is what the ``steps`` make of the sliced ``source`` once it has the ``riding`` carries.
     """
 
     rows: DataFrame
@@ -174,6 +186,9 @@ class SlicedWindow:
     tiebreak: Sequence[str] = ()
     cycle: int | None = None
     is_cut: Column | None = None
+    source: DataFrame | None = None
+    riding: tuple[_Carries, ...] = ()
+    steps: tuple[Callable[[DataFrame], DataFrame], ...] = ()
 
     @classmethod
     def over(
@@ -201,7 +216,7 @@ class SlicedWindow:
             return whole
         lap_start = F.col(CLOCK) - tick if cycle else F.lit(0)
         in_cells = sliced.rows.withColumn(_LAP, F.when(F.col(SLICE) > 0, lap_start).otherwise(0))
-        return replace(whole, rows=in_cells, is_cut=sliced.is_cut)
+        return replace(whole, rows=in_cells, source=in_cells, is_cut=sliced.is_cut)
 
     @classmethod
     def over_small_groups(cls, rows: DataFrame, keys: Sequence[str], clock: Column) -> SlicedWindow:
@@ -214,25 +229,27 @@ class SlicedWindow:
 
     def with_columns(self, columns: Mapping[str, Column]) -> SlicedWindow:
         """Add columns that each row computes by itself."""
-        return replace(self, rows=self.rows.withColumns(dict(columns)))
+        return self._then(lambda rows: rows.withColumns(dict(columns)))
 
     def with_running(self, aggregates: Mapping[str, Running]) -> SlicedWindow:
         """Add window aggregates. Those passed together share one pass to find their carries."""
         self._check_frames(aggregates)
         divisions = list(dict.fromkeys(aggregate.by for aggregate in aggregates.values()))
         windows = {by: _Windows([*self._partition, *by], self.tiebreak) for by in divisions}
-        rows = self._join_carries(aggregates) if self.is_sliced else self.rows
-        if len(divisions) > 1:
+        window, carries = self, self._find_carries(aggregates) if self.is_sliced else {}
+        for table in carries.values():
+            window = window._with_carries(table)
+        if len(divisions) > 1 and not window.riding:
             # One shuffle then serves all divisions, which need only a sort each.
-            rows = rows.repartition(*self._partition)
-        if not self.is_sliced:
-            columns = {name: each.over(windows[each.by]) for name, each in aggregates.items()}
-            return replace(self, rows=rows.withColumns(columns))
+            window = replace(window, rows=window.rows.repartition(*self._partition))
         columns = {
-            name: each.merge(windows[each.by], F.col(_carry_of(name)))
+            name: each.merge(windows[each.by], F.col(carries[each.by].column)[name])
+            if self.is_sliced
+            else each.over(windows[each.by])
             for name, each in aggregates.items()
         }
-        return replace(self, rows=rows.withColumns(columns).drop(*map(_carry_of, aggregates)))
+        used = [table.column for table in carries.values()]
+        return window._then(lambda rows: rows.withColumns(columns).drop(*used))
 
     def first_rows(self, limit: int, number: str) -> DataFrame:
         """The first ``limit`` rows of each group, numbered from 1 in the column ``number``.
@@ -242,9 +259,10 @@ class SlicedWindow:
         place = Sum(F.lit(1), THROUGH_ROW)
         windows = _Windows(self._partition, self.tiebreak)
         if self.is_sliced:
-            carry = F.col(_carry_of(number))
-            reached = self._join_carries({number: place}).where(or_zero(carry) < limit)
-            rows = reached.withColumn(number, place.merge(windows, carry)).drop(_carry_of(number))
+            carries = self._find_carries({number: place})[()]
+            carry = F.col(carries.column)[number]
+            reached = self._join(carries, self.rows).where(or_zero(carry) < limit)
+            rows = reached.withColumn(number, place.merge(windows, carry))
         else:
             rows = self.rows.withColumn(number, place.over(windows))
         return replace(self, rows=rows.where(F.col(number) <= limit)).to_frame()
@@ -265,19 +283,41 @@ class SlicedWindow:
             if aggregate.frame.in_rows or not self.cycle or aggregate.frame.end % self.cycle:
                 raise ValueError(f"The frame of {name} must end a whole number of cycles back")
 
-    def _join_carries(self, aggregates: Mapping[str, Running]) -> DataFrame:
+    def _then(self, step: Callable[[DataFrame], DataFrame]) -> SlicedWindow:
+        return replace(self, rows=step(self.rows), steps=(*self.steps, step))
+
+    def _with_carries(self, carries: _Carries) -> SlicedWindow:
+        if carries.table.fits_broadcast or not set(carries.by) <= set(self.source.columns):
+            return self._then(partial(self._join, carries))
+        riding = (*self.riding, carries)
+        rows = reduce(lambda rows, step: step(rows), self.steps, self._hand_over(riding))
+        return replace(self, rows=rows, riding=riding)
+
+    def _join(self, carries: _Carries, rows: DataFrame) -> DataFrame:
+        cell = [*self.keys, *carries.by, SLICE, _LAP]
+        return lookup_join(rows, carries.table, cell, null_safe=True).drop("_first_tick")
+
+    def _hand_over(self, riding: Sequence[_Carries]) -> DataFrame:
+        """The source rows with their carries, each of which is sorted in just before its cell."""
+        rows = self.source.withColumn("_is_row", F.lit(True))
+        for carries in riding:
+            riders = carries.table.rows.withColumnRenamed("_first_tick", CLOCK)
+            rows = rows.unionByName(riders, allowMissingColumns=True)
+        latest = {}
+        for by, column, _ in riding:
+            windows = _Windows([*self._partition, *by], [*self.tiebreak, "_is_row"])
+            latest[column] = F.last(column, ignorenulls=True).over(windows.framed(THROUGH_ROW))
+        return rows.repartition(*self._partition).withColumns(latest).where("_is_row")
+
+    def _find_carries(self, aggregates: Mapping[str, Running]) -> dict[tuple[str, ...], _Carries]:
         divisions: dict[tuple[str, ...], dict[str, Running]] = {}
         for name, aggregate in aggregates.items():
             divisions.setdefault(aggregate.by, {})[name] = aggregate
-        tables = map_concurrently(
+        return map_concurrently(
             self.rows.sparkSession, lambda by: self._carries(divisions[by], by), divisions
         )
-        rows = self.rows
-        for by, table in tables.items():
-            rows = lookup_join(rows, table, [*self.keys, *by, SLICE, _LAP], null_safe=True)
-        return rows
 
-    def _carries(self, aggregates: Mapping[str, Running], by: Sequence[str]) -> MeasuredTable:
+    def _carries(self, aggregates: Mapping[str, Running], by: tuple[str, ...]) -> _Carries:
         """One row per cell of the sliced groups, with the carry of each aggregate."""
         keys = [*self.keys, *by]
         cells = (
@@ -286,7 +326,7 @@ class SlicedWindow:
             .agg(
                 F.min(CLOCK).alias("_first_tick"),
                 (F.min(CLOCK) == F.max(CLOCK)).alias("_single_tick"),
-                *(each.summary().alias(_carry_of(name)) for name, each in aggregates.items()),
+                *(each.summary().alias(_summary_of(name)) for name, each in aggregates.items()),
             )
         )
         # All cells of a slice get the same time within the cycle, so that they are whole cycles
@@ -294,12 +334,14 @@ class SlicedWindow:
         start = F.min(F.col("_first_tick") - F.col(_LAP)).over(Window.partitionBy(*keys, SLICE))
         group, own_slice = _Windows(keys, [SLICE]), _Windows([*keys, SLICE], [])
         carries = [
-            each.carry(F.col(_carry_of(name)), group, own_slice).alias(_carry_of(name))
+            each.carry(F.col(_summary_of(name)), group, own_slice).alias(name)
             for name, each in aggregates.items()
         ]
         timed = cells.repartition(*keys).withColumn(CLOCK, F.col(_LAP) + start)
-        return materialize(timed.select(*self.keys, *by, SLICE, _LAP, *carries), "carries")
+        column = "_".join(["_carries", str(len(self.steps)), *by])
+        table = timed.select(*keys, SLICE, _LAP, "_first_tick", F.struct(*carries).alias(column))
+        return _Carries(by, column, materialize(table, "carries"))
 
 
-def _carry_of(name: str) -> str:
-    return f"_carry_{name}"
+def _summary_of(name: str) -> str:
+    return f"_summary_{name}"

@@ -12,6 +12,9 @@ from riskloom.features.target import ENCODED, TargetEncoder, encoding_names
 from riskloom.operators.lookup import with_every_key
 from riskloom.operators.ranking import roc_auc
 
+# Values closer than this differ only by rounding, and count as equal.
+LEAST_DIFFERENCE = 1e-9
+
 
 def target_correlations(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, over its non-null values: the class means and the correlation with ``target``.
@@ -20,7 +23,7 @@ def target_correlations(labelled: DataFrame, features: Sequence[str]) -> DataFra
     """
     numbers = labelled.selectExpr("target", *(f"double({name}) AS {name}" for name in features))
     values = numbers.unpivot("target", features, "feature", "value")
-    varies = "min(value) < max(value)"
+    varies = f"max(value) - min(value) >= {LEAST_DIFFERENCE}"
     pearson = (
         "try_divide(regr_sxy(target, value),"
         " sqrt(regr_sxx(target, value)) * sqrt(regr_syy(target, value)))"

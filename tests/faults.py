@@ -15,12 +15,12 @@ class Stop(Exception):
 
 
 @contextmanager
-def stop_before_commit(*names: str) -> Iterator[None]:
+def stop_before_commit(*names: str, stages: tuple[str, ...] = ("",)) -> Iterator[None]:
     """Stop once the named outputs, or any, have been written but not yet committed."""
     commit = Store.commit
 
     def stopping(store: Store, outputs, *arguments, **options) -> None:
-        if not names or set(names) & set(outputs):
+        if store.path.endswith(stages) and (not names or set(names) & set(outputs)):
             raise Stop
         commit(store, outputs, *arguments, **options)
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from riskloom.session import HOT_GROUP_ROWS, MAX_BROADCAST_BYTES
 
@@ -31,3 +32,26 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; after ``rows`` has been collected, the one that actually ran."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def n_shuffles_of(rows: DataFrame, column: str) -> int:
+    """How many shuffles of the plan carry a column, by itself or inside a struct."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    nodes, found = [plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan], 0
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+        found += node.nodeName() == "Exchange" and f'"{column}"' in node.schema().json()
+    return found
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all tables that are written inside the block, by any thread."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        yield plans

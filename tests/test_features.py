@@ -7,6 +7,7 @@ from riskloom.features import timeline
 from riskloom.features.assembly import FEATURES, LABEL_FREE_FEATURES, build_features
 from riskloom.features.events import attach_labels, prepare
 from riskloom.features.frequency import FrequencyModel
+from riskloom.features.point_in_time import add_customer_stats_to_date, history_features
 from riskloom.features.queries import velocity_flags
 from riskloom.features.sampling import first_rows_per_file
 from riskloom.features.target import (
@@ -17,7 +18,7 @@ from riskloom.features.target import (
 )
 from riskloom.schema import AMOUNT
 from tests.logs import column, events_of, labels_of, raw_log, row
-from tests.settings import physical_plan
+from tests.settings import AT_SCALE, n_shuffles_of, physical_plan, settings
 
 MCC = {"mcc_freq": ("mcc_code",)}
 
@@ -134,11 +135,48 @@ def test_target_encodings(spark):
     expanding = encode_expanding(events.where("target IS NOT NULL"), ["mcc_code"])
     assert column(expanding, "mcc_code_te") == approx([None, 31 / 51, None, None, 31 / 52])
     by_others = encode_by_other_customers(events, ["mcc_code"])
-    assert column(by_others, "mcc_code_te") == approx([0.6] * 6)
+    assert column(by_others, "mcc_code_te") == [None] * 6
     past_only = encode_past_only(events, ["mcc_code"])
     assert column(past_only, "mcc_code_te") == approx([0.6, 31 / 51, 0.6, 0.6, 31 / 52, 0.6])
 
 
+@pytest.mark.parametrize("scale", [{}, AT_SCALE], ids=["whole", "sliced"])
+def test_a_customers_own_labels_never_reach_their_encoding(spark, scale):
+    owners = [1] * 40 + [2] * 3 + [3]
+    rows = [row(no, customer_id=owner, mcc_code="AB"[no % 2]) for no, owner in enumerate(owners)]
+    others = [(2, 40, 1), (2, 41, 0), (2, 42, 0), (3, 43, 0)]
+    for own_target in (0, 1):
+        labels = labels_of(spark, [(1, no, own_target) for no in range(40)] + others)
+        with settings(spark, scale):
+            events = attach_labels(events_of(spark, rows), labels)
+            found = column(encode_by_other_customers(events, ["mcc_code"]), "mcc_code_te")
+        assert found[:40] == approx([13.5 / 52, 12.5 / 52] * 20)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_huge_amount_is_summed_and_leaves_no_trace_in_later_windows(spark, ansi):
+    days = {"01 10": 1e33, "01 11": -1e300, "10 10": 1e20, "20 10": 7.0, "20 11": 1.0}
+    rows = [paying(no, f"{day}:00:00", days[day]) for no, day in enumerate(days)]
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        events = events_of(spark, rows)
+        sums = column(timeline.add_trailing(events, "event"), "sum_1d")
+        earlier = column(history_features(events, events.limit(0)), "sum_7d")
+    assert sums == approx([1e33, -1e300, 1e20, 7, 8], rel=1e-15)
+    assert earlier == approx([0, 1e33, 0, 0, 7], rel=1e-15)
+
+
+def test_equal_large_amounts_have_no_spread_to_date(spark):
+    amount = 999_999_999_999_999.0
+    events = events_of(spark, [paying(no, f"01 10:00:{no:02}", amount) for no in range(40)])
+    stats = add_customer_stats_to_date(events).where("num_events > 1")
+    assert set(map(tuple, stats.select("mean_amt", "std_amt").collect())) == {(amount, 0)}
+
+
+def test_the_timeline_is_one_shuffle_even_if_its_carries_cannot_be_broadcast(spark, at_scale):
+    rows = [paying(no, f"{1 + no % 9:02} {no % 24:02}:{no // 2:02}:00", 1.0) for no in range(100)]
+    assert n_shuffles_of(timeline.add_timeline_features(events_of(spark, rows)), "event_id") == 1
+
+
 def test_the_sample_is_capped_per_file_in_order_of_arrival(spark):
     rows = [row(event_id, file_no=file) for file in (1, 2) for event_id in (9, 3, 3, 5 * file)]
     sample = first_rows_per_file(raw_log(spark, rows), limit=3, file_keys=["file_no"])

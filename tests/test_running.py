@@ -19,7 +19,7 @@ from riskloom.operators.running import (
     Sum,
 )
 from riskloom.operators.slicing import SLICE
-from riskloom.session import HOT_GROUP_ROWS
+from riskloom.session import HOT_GROUP_ROWS, MAX_BROADCAST_BYTES
 from riskloom.sources.literals import literal_table
 from tests.settings import physical_plan, settings
 
@@ -70,9 +70,10 @@ def brute_force(rows, back):
     ("seed", "hot_rows", "cycle"),
     [(1, 10**6, CYCLE), (2, 8, None), (3, 8, CYCLE), (4, 8, 1), (5, 140, CYCLE)],
 )
-def test_equals_brute_force(spark, seed, hot_rows, cycle):
+@pytest.mark.parametrize("limit", [10**8, 0], ids=["broadcast carries", "riding carries"])
+def test_equals_brute_force(spark, seed, hot_rows, cycle, limit):
     rows, value, back = skewed_rows(seed), F.col("value"), 2 * CYCLE if cycle else 1
-    with settings(spark, {HOT_GROUP_ROWS: hot_rows}):
+    with settings(spark, {HOT_GROUP_ROWS: hot_rows, MAX_BROADCAST_BYTES: limit}):
         table = literal_table(spark, rows, SCHEMA)
         window = SlicedWindow.over(table, ["key"], F.col("tick"), ["id"], cycle=cycle)
         found = window.with_running(
