@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features import customers, sessions, timeline
+from riskloom.features.events import attach_labels, keep_labelled
 from riskloom.features.frequency import FREQUENCY_KEYS, FrequencyModel, rare_flag_names
 from riskloom.features.rowwise import (
     CALENDAR_FEATURES,
@@ -17,8 +19,8 @@ from riskloom.features.rowwise import (
     add_device_flags,
     add_log_amount,
 )
-from riskloom.features.target import encoding_names
-from riskloom.operators.lookup import end_join_chain, lookup_join
+from riskloom.features.target import TargetEncoder, encoding_names
+from riskloom.operators.lookup import ROW_ID, end_join_chain, narrow_join
 from riskloom.schema import EVENT_KEY, EVENT_TIME, FILE_SCOPE
 from riskloom.session import concurrently
 from riskloom.sources.scratch import materialize
@@ -68,7 +70,10 @@ class Behaviour:
         if not scope:
             events, scope = events.withColumn("whole_log", F.lit(0)), ["whole_log"]
         session_keys, customer_keys = ["session_id", *scope], [*scope, "customer_id"]
-        ordered = materialize(timeline.add_timeline_features(events, scope), "timeline").rows
+        ordered = timeline.add_timeline_features(events, scope)
+        # The ids are stored before anything relies on them, so a retry cannot change them.
+        ordered = ordered.withColumn(ROW_ID, F.monotonically_increasing_id())
+        ordered = materialize(ordered, "timeline", partition_by=set(scope) & set(FILE_SCOPE)).rows
 
         def summarize_files() -> MeasuredTable:
             return materialize(timeline.summarize_gaps(ordered, scope), "files")
@@ -85,18 +90,45 @@ class Behaviour:
         )
         return cls(ordered, files, *groups, tuple(scope))
 
-    def transform(self, change: Callable[..., DataFrame], *arguments: object) -> Behaviour:
-        """Label, encode or filter the events while they are still narrow; the summaries stay."""
-        return replace(self, events=change(self.events, *arguments))
-
-    def features(self, frequencies: FrequencyModel, sort_by: Sequence[str] = ()) -> DataFrame:
-        """The events with the ``LABEL_FREE_FEATURES`` and some helper columns, one row for each."""
+    def of_files(self, files: Sequence[int]) -> Behaviour:
+        """The part that belongs to some export files, for a scope with ``file_no``."""
+        wanted = F.col("file_no").isin(list(files))
+        tables = (self.files, self.sessions, self.customers)
+        parts = [table.seen_as(table.rows.where(wanted)) for table in tables]
+        return Behaviour(self.events.where(wanted), *parts, self.scope)
+
+    def of_labelled(self, labels: DataFrame) -> Behaviour:
+        """Only the reviewed events, with their ``target``; the summaries still cover all."""
+        return replace(self, events=materialize(keep_labelled(self.events, labels), "events").rows)
+
+    def features(
+        self,
+        frequencies: FrequencyModel,
+        sort_by: Sequence[str] = (),
+        labels: DataFrame | None = None,
+        encoder: TargetEncoder | None = None,
+    ) -> DataFrame:
+        """The events with the ``LABEL_FREE_FEATURES`` and some helper columns, one row for each.
+
+        ``labels`` adds the ``target``, and ``encoder`` its encodings. However many of the lookup
+        tables are too large to broadcast, whole rows cross one shuffle for them and one to sort.
+        """
+        rows = add_calendar(self.events)
+        join = partial(narrow_join, rows)
+        if labels is not None and MeasuredTable(labels).fits_broadcast:
+            rows = attach_labels(rows, labels, broadcast=True)
+        elif labels is not None:
+            targets = keep_labelled(rows.select(ROW_ID, *EVENT_KEY), labels).drop(*EVENT_KEY)
+            rows = rows.join(targets.hint("merge"), ROW_ID, "left")
+        if encoder:
+            rows = encoder.encode(rows, join=join)
+        session_keys = ["session_id", *self.scope]
         rows = (
-            frequencies.add_counts(add_calendar(self.events))
+            frequencies.add_counts(rows, join)
             .transform(end_join_chain)
-            .transform(customers.join_customers, self.customers, [*self.scope, "customer_id"])
-            .transform(sessions.join_sessions, self.sessions, ["session_id", *self.scope])
-            .transform(lookup_join, self.files, self.scope, weight="n_gaps", spread_by=EVENT_KEY)
+            .transform(join, self.customers, [*self.scope, "customer_id"], weight="num_events")
+            .transform(sessions.join_sessions, self.sessions, session_keys, join=join)
+            .transform(join, self.files, self.scope, weight="n_gaps")
         )
         # What a row can work out by itself is added last, so that it crosses no shuffle.
         return (

@@ -12,8 +12,8 @@ from riskloom.features.events import keep_labelled
 from riskloom.features.rowwise import DEVICE_FLAGS, add_row_features
 from riskloom.features.target import ENCODED, encoding_names
 from riskloom.features.timeline import SPEED_FLAGS, add_gaps, add_speed_flags
-from riskloom.features.training import encode_with_own_labels
 from riskloom.models.vectors import WEIGHT, training_set, with_vector
+from riskloom.plans.training_tables import encode_with_own_labels
 from riskloom.schema import EVENT_KEY
 from riskloom.sources.scratch import materialize
 

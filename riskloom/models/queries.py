@@ -1,15 +1,23 @@
-"""The models, trained and applied on a folder of raw logs."""
+"""The models, trained and applied on a folder of raw logs.
+
+Those that use the 79 features also take the folder of a finished feature run, and then read no log.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.inputs import read_events, read_prepared
-from riskloom.features.training import encode_with_own_labels, read_labelled_features, read_matrices
-from riskloom.models import anomalies, logistic, scoring, segments, validation
+from riskloom.models import anomalies, logistic, model_run, scoring, segments, validation
 from riskloom.models.classifier import FraudClassifier, highest_scores
+from riskloom.plans.feature_run import run_features
+from riskloom.plans.training_tables import (
+    encode_with_own_labels,
+    read_labelled_features,
+    read_matrices,
+)
 from riskloom.sources.literals import literal_table
-from riskloom.sources.logs import read_labels, read_log, stack_logs
+from riskloom.sources.logs import read_labels, read_log, read_logs, stack_logs
 from riskloom.sources.scratch import scratch_path
 from riskloom.sources.store import Store
 
@@ -54,9 +62,16 @@ def score_test_events(
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 79 features ranked by how much a random forest relies on them; the shares sum to 1."""
     matrix = encode_with_own_labels(read_labelled_features(spark, data_dir))
-    shares = FraudClassifier.fit(matrix).importances().items()
-    rows = [(rank, *share) for rank, share in enumerate(shares, start=1)]
-    return literal_table(spark, rows, "rank int, feature string, importance double")
+    return scoring.ranked_importances(spark, FraudClassifier.fit(matrix))
+
+
+def model_run_from_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Finish a feature run, then screen, tune, validate, explain and score from its folder."""
+    run_dir = output_dir or scratch_path(spark, "run")
+    run_features(read_logs(spark, data_dir), read_labels(spark, data_dir), run_dir)
+    return model_run.read_main_figures(model_run.run_models(spark, run_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

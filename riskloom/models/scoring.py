@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.classifier import ForestSettings, FraudClassifier, highest_scores
+from riskloom.sources.literals import literal_table
+from riskloom.sources.logs import stack_logs
 from riskloom.sources.store import Store
 
 MODEL = "model"
@@ -28,3 +30,15 @@ def store_test_scores(
     unlabelled = test_matrix.withColumn("target", F.lit(None).cast("int"))
     store.save({TEST_SCORES: highest_scores(classifier.score(unlabelled))})
     return store.read(TEST_SCORES)
+
+
+def score_both(classifier: FraudClassifier, train: DataFrame, test: DataFrame) -> DataFrame:
+    """One score per ``split`` and operation; test operations have a null ``target``."""
+    return highest_scores(classifier.score(stack_logs({"train": train, "test": test})), "split")
+
+
+def ranked_importances(spark: SparkSession, classifier: FraudClassifier) -> DataFrame:
+    """Each ``feature`` with its ``importance``, and its ``rank`` from 1."""
+    shares = classifier.importances().items()
+    rows = [(rank, *share) for rank, share in enumerate(shares, start=1)]
+    return literal_table(spark, rows, "rank int, feature string, importance double")

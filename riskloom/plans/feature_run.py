@@ -1,7 +1,7 @@
 """From raw logs and labels to the stored training and scoring tables.
 
 Each stage keeps its outputs in a store under the output folder and skips those that are complete,
-so running again on the same folder resumes a stopped run::
+so running again on the same folder resumes a stopped run, file by file::
 
     prepared/        every export file with typed columns
     frequency/       the 16 frequency tables, counted without the test log
@@ -13,29 +13,29 @@ so running again on the same folder resumes a stopped run::
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
-from functools import reduce
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.assembly import FEATURES, HISTORY_ORDER, LABEL_FREE_FEATURES, Behaviour
-from riskloom.features.events import attach_labels, keep_labelled, prepare, timed, untimed
-from riskloom.features.frequency import FrequencyModel
-from riskloom.features.sampling import first_rows_per_file
-from riskloom.features.target import TargetEncoder, encoding_names
+from riskloom.features.events import keep_labelled, prepare, timed, untimed
+from riskloom.features.frequency import FREQUENCY_KEYS, FrequencyModel
+from riskloom.features.target import ENCODED, TargetEncoder, encoding_names
 from riskloom.plans.model_stores import ensure_frequency_model, ensure_target_encoder
-from riskloom.plans.preparation import name_outputs_by_file, prepare_files, stored_files
-from riskloom.schema import (
-    FILE_SCOPE,
-    HISTORY_SPLITS,
-    LABEL_SCHEMA,
-    LOG_SCHEMA,
-    SPLITS,
-    check_schema,
+from riskloom.plans.preparation import (
+    file_groups,
+    name_outputs_by_file,
+    prepare_files,
+    stored_files,
 )
+from riskloom.schema import HISTORY_SPLITS, LABEL_SCHEMA, LOG_SCHEMA, SPLITS, check_schema
 from riskloom.session import concurrently, once
+from riskloom.sources.literals import literal_table
+from riskloom.sources.logs import stack_logs
 from riskloom.sources.scratch import scratch_scope
 from riskloom.sources.store import OUTPUT, Store
 
@@ -50,44 +50,37 @@ class FeatureTables(NamedTuple):
 
 
 def run_features(
-    logs: Mapping[str, DataFrame],
-    labels: DataFrame,
-    output_dir: str,
-    sample_per_file: int | None = None,
+    logs: Mapping[str, DataFrame], labels: DataFrame, output_dir: str
 ) -> FeatureTables:
-    """Take the raw logs, by split, through every stage that ``output_dir`` has not completed.
-
-    The frequency model counts the whole history, or with ``sample_per_file`` only that many first
-    rows of each export file.
-    """
-    run = FeatureRun(logs, labels, output_dir, sample_per_file)
-    return FeatureTables(*concurrently(run.spark, run.build_train_matrix, run.build_test_matrix))
+    """Take the raw logs, by split, through every stage that ``output_dir`` has not completed."""
+    return FeatureRun(logs, labels, output_dir).finish()
 
 
 class FeatureRun:
     """The stages of one run. Each method first completes the stages that it depends on.
 
-    The train and the test side can be built at the same time; what they share is built once.
+    The train and the test side can be built at the same time; what they share is built once. Only
+    the test log may be left out, because every feature table needs counts of the whole history.
     """
 
-    def __init__(
-        self,
-        logs: Mapping[str, DataFrame],
-        labels: DataFrame,
-        output_dir: str,
-        sample_per_file: int | None = None,
-    ):
-        if unknown := set(logs) - set(SPLITS):
-            raise ValueError(f"Unknown splits {sorted(unknown)}; expected some of {SPLITS}")
+    def __init__(self, logs: Mapping[str, DataFrame], labels: DataFrame, output_dir: str):
+        if not set(HISTORY_SPLITS) <= set(logs) <= set(SPLITS):
+            raise ValueError(f"Got the logs {sorted(logs)}; expected {SPLITS}")
         self.spark = labels.sparkSession
         self.logs = {split: check_schema(log, LOG_SCHEMA, split) for split, log in logs.items()}
-        self.sample_per_file = sample_per_file
         self.labels = check_schema(labels, LABEL_SCHEMA, "labels")
         self.stores = open_stores(self.spark, output_dir)
         self.prepare = once(self._prepare)
         self.frequency_model = once(self._frequency_model)
         self.target_encoder = once(self._target_encoder)
 
+    def finish(self) -> FeatureTables:
+        """Complete every stage."""
+        if "test" not in self.logs:
+            raise ValueError("A whole run needs the test log")
+        sides = (self.build_train_matrix, self.build_test_matrix)
+        return FeatureTables(*concurrently(self.spark, *sides))
+
     def prepared(self, split: str, files: Collection[int] | None = None) -> DataFrame:
         """The stored, typed rows of one log, or of some of its files."""
         store = self.prepare()
@@ -98,21 +91,15 @@ class FeatureRun:
     def build_train_features(self, files: Collection[int] | None = None) -> DataFrame:
         """The stored features of the given train files, or of all, sorted by customer and time.
 
-        The files that are missing are built together, in one set of jobs.
+        The missing files share their windows and summaries, and each is committed by itself.
         """
         store = self.stores["train_features"]
         files = list(stored_files(self.prepare(), "train") if files is None else files)
         if missing := [file for file in files if str(file) not in store]:
-            rows = self.prepared("train", missing)
             with scratch_scope(self.spark):
-                features = (
-                    self._behaviour("train", rows)
-                    .transform(attach_labels, self.labels)
-                    .transform(name_outputs_by_file)
-                    .features(self.frequency_model(), sort_by=[OUTPUT, *HISTORY_ORDER])
-                    .select(*rows.columns, "target", *LABEL_FREE_FEATURES, OUTPUT)
-                )
-                store.commit(store.write_divided(features, expected=map(str, missing)))
+                behaviour = self._behaviour("train", self.prepared("train", missing))
+                store_files = partial(self._store_train_features, behaviour)
+                concurrently(self.spark, *(partial(store_files, g) for g in file_groups(missing)))
         return store.read(*map(str, files))
 
     def build_train_matrix(self) -> str:
@@ -120,8 +107,8 @@ class FeatureRun:
         store = self.stores["matrix"]
         if "train" not in store:
             rows, encoder = concurrently(self.spark, self.build_train_features, self.target_encoder)
-            encoded = encoder.encode(rows.where("target IS NOT NULL"))
-            store.save({"train": encoded.select(*rows.columns, *encoding_names())})
+            table = with_encodings(rows.where("target IS NOT NULL"), encoder)
+            store.save({"train": table}, {"train_features": self.stores["train_features"].version})
         return store.location("train")
 
     def build_test_matrix(self) -> str:
@@ -133,8 +120,8 @@ class FeatureRun:
                 behaviour, encoder = concurrently(
                     self.spark, lambda: self._behaviour("test", rows), self.target_encoder
                 )
-                encoded = behaviour.transform(encoder.encode)
-                features = encoded.features(self.frequency_model(), sort_by=HISTORY_ORDER)
+                frequencies = self.frequency_model()
+                features = behaviour.features(frequencies, sort_by=HISTORY_ORDER, encoder=encoder)
                 store.save({"test": features.select(*rows.columns, *FEATURES)})
         return store.location("test")
 
@@ -142,14 +129,18 @@ class FeatureRun:
         prepare_files(self.stores["prepared"], self.logs)
         return self.stores["prepared"]
 
+    def _store_train_features(self, behaviour: Behaviour, files: Sequence[int]) -> None:
+        store, order = self.stores["train_features"], [OUTPUT, *HISTORY_ORDER]
+        part = behaviour.of_files(files)
+        part = replace(part, events=name_outputs_by_file(part.events))
+        features = part.features(self.frequency_model(), sort_by=order, labels=self.labels)
+        rows = features.select(*self.logs["train"].columns, "target", *LABEL_FREE_FEATURES, OUTPUT)
+        store.commit(store.write_divided(rows, expected=list(map(str, files))))
+
     def _frequency_model(self) -> FrequencyModel:
-        history = {split: self.prepared(split) for split in HISTORY_SPLITS if split in self.logs}
-        if self.sample_per_file:
-            history = {
-                split: first_rows_per_file(log, self.sample_per_file, FILE_SCOPE)
-                for split, log in history.items()
-            }
-        return ensure_frequency_model(self.stores["frequency"], history).measure()
+        history = {split: self.prepared(split) for split in HISTORY_SPLITS}
+        n_files = {split: len(stored_files(self.prepare(), split)) for split in HISTORY_SPLITS}
+        return ensure_frequency_model(self.stores["frequency"], history, n_files=n_files).measure()
 
     def _target_encoder(self) -> TargetEncoder:
         labelled = keep_labelled(timed(self.prepared("train")), self.labels)
@@ -175,6 +166,46 @@ def open_stores(spark: SparkSession, output_dir: str) -> dict[str, Store]:
     return {stage: Store(spark, f"{output_dir}/{stage}") for stage in STAGES}
 
 
+def open_finished_run(spark: SparkSession, run_dir: str) -> dict[str, Store]:
+    """The stores of a finished run. Raises ``LookupError``, naming what is missing, otherwise."""
+    stores = open_stores(spark, run_dir)
+    needed = {
+        "frequency": FREQUENCY_KEYS,
+        "train_features": map(str, stored_files(stores["prepared"], "train")),
+        "encoder": ENCODED,
+        "matrix": FeatureTables._fields,
+    }
+    missing = [] if stores["prepared"].names else ["prepared"]
+    for stage, names in needed.items():
+        missing += [f"{stage}/{name}" for name in names if name not in stores[stage]]
+    if missing:
+        raise LookupError(f"The run in {run_dir} is unfinished; it lacks {', '.join(missing)}")
+    return stores
+
+
+def with_encodings(rows: DataFrame, encoder: TargetEncoder) -> DataFrame:
+    """``rows`` followed by their target encodings, in place of any that they had."""
+    plain = rows.drop(*encoding_names())
+    return encoder.encode(plain).select(*plain.columns, *encoding_names())
+
+
+def file_progress(logs: Mapping[str, DataFrame], run_dir: str) -> DataFrame:
+    """Per ``stage`` and export file: whether its output is ``complete``, and its stored ``n_rows``.
+
+    The stages are ``prepared``, for all files, and ``train_features``, for those of the train log.
+    """
+    stages = "explode(if(split = 'train', array('prepared', 'train_features'), array('prepared')))"
+    files = stack_logs(logs).select("split", "file_no").distinct()
+    outputs = files.withColumn("stage", F.expr(stages)).withColumn(
+        "name", F.expr("concat(if(stage = 'prepared', split || '_', ''), file_no)")
+    )
+    stores = open_stores(files.sparkSession, run_dir)
+    counts = count_outputs({stage: stores[stage] for stage in ("prepared", "train_features")})
+    return outputs.join(counts, ["stage", "name"], "left").selectExpr(
+        "stage", "split", "file_no", "n_rows IS NOT NULL AS complete", "n_rows"
+    )
+
+
 def count_outputs(stores: Mapping[str, Store]) -> DataFrame:
     """``stage``, ``name`` and the number of rows read back, for every complete output."""
     counts = [
@@ -182,4 +213,6 @@ def count_outputs(stores: Mapping[str, Store]) -> DataFrame:
         for stage, store in stores.items()
         for name in store.names
     ]
-    return reduce(DataFrame.union, counts).toDF("stage", "name", "n_rows")
+    spark = next(iter(stores.values())).spark
+    no_outputs = literal_table(spark, [], "stage string, name string, n_rows bigint")
+    return reduce(DataFrame.union, counts, no_outputs)

@@ -26,13 +26,20 @@ def load_frequency_model(store: Store, key_sets: KeySets = FREQUENCY_KEYS) -> Fr
 
 
 def ensure_frequency_model(
-    store: Store, logs: Mapping[str, DataFrame], key_sets: KeySets = FREQUENCY_KEYS
+    store: Store,
+    logs: Mapping[str, DataFrame],
+    key_sets: KeySets = FREQUENCY_KEYS,
+    n_files: Mapping[str, int] | None = None,
 ) -> FrequencyModel:
-    """The stored model, after fitting the tables it lacks on the prepared ``logs``."""
+    """The stored model, after fitting the tables it lacks on the prepared ``logs``.
+
+    A model of other logs is refused, and with ``n_files`` also one of more or fewer of their files.
+    """
+    loads = dict(n_files or dict.fromkeys(logs, 0))
+    if store.names and (store.loads.keys() != loads.keys() or n_files and store.loads != loads):
+        raise ValueError(f"The stored tables count {store.loads}, not {loads}")
     if missing := missing_tables(store, key_sets):
-        if store.sources and set(store.sources) != set(logs):
-            raise ValueError(f"The stored tables count {store.sources}, not {list(logs)}")
-        _save_tables(store, count_keys(logs, missing), loads=dict.fromkeys(logs, 0))
+        _save_tables(store, count_keys(logs, missing), loads=store.loads or loads)
     return load_frequency_model(store, key_sets)
 
 
@@ -60,13 +67,21 @@ def load_target_encoder(store: Store, categories: Sequence[str] = ENCODED) -> Ta
 def ensure_target_encoder(
     store: Store, labelled: DataFrame, categories: Sequence[str] = ENCODED
 ) -> TargetEncoder:
-    """The stored encoder, after fitting and storing it, with its prior, if it is not complete."""
+    """The stored encoder, after fitting and storing it if it is not complete."""
     if missing_tables(store, one_key_each(categories)):
-        with scratch_scope(store.spark):
-            counts = TargetEncoder.fit(labelled, categories).counts
-            tables = {name: counts.table(name) for name in categories}
-            rate = F.sum("n_fraud") / F.sum("n_labelled")
-            store.save(tables | {PRIOR: tables[categories[0]].agg(rate.alias(PRIOR))})
+        return store_target_encoder(store, labelled, categories)
+    return load_target_encoder(store, categories)
+
+
+def store_target_encoder(
+    store: Store, labelled: DataFrame, categories: Sequence[str] = ENCODED
+) -> TargetEncoder:
+    """Fit an encoder and store it, with its prior, in place of any earlier one."""
+    with scratch_scope(store.spark):
+        counts = TargetEncoder.fit(labelled, categories).counts
+        tables = {name: counts.table(name) for name in categories}
+        rate = F.sum("n_fraud") / F.sum("n_labelled")
+        store.save(tables | {PRIOR: tables[categories[0]].agg(rate.alias(PRIOR))})
     return load_target_encoder(store, categories)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +13,14 @@ from riskloom.features.events import prepare
 from riskloom.functions.parsing import parse_time
 from riskloom.operators.lookup import lookup_join
 from riskloom.schema import EVENT_KEY, EVENT_TIME, LOG_SCHEMA, check_schema
+from riskloom.session import concurrently
 from riskloom.sources.logs import stack_logs
 from riskloom.sources.scratch import materialize
 from riskloom.sources.store import OUTPUT, Store
 
 _FILE_KEYS = ["split", "file_no"]
+# Where a log's files lie mixed in one table, every unit scans it, so their number is bounded.
+_MAX_UNITS_PER_LOG = 16
 
 
 def stored_files(store: Store, split: str) -> dict[int, str]:
@@ -25,12 +30,31 @@ def stored_files(store: Store, split: str) -> dict[int, str]:
     return {number: f"{split}_{number}" for number in numbers}
 
 
+def file_groups(files: Sequence[int]) -> list[Sequence[int]]:
+    """The files of one log as units of work: one each, or neighbours together if there are many."""
+    size = math.ceil(len(files) / _MAX_UNITS_PER_LOG) or 1
+    return [files[start : start + size] for start in range(0, len(files), size)]
+
+
 def prepare_files(store: Store, logs: Mapping[str, DataFrame]) -> None:
-    """Check the raw logs and store, in one job, every export file that the store still lacks."""
+    """Check the raw logs and store every export file that the store still lacks.
+
+    The files are written side by side, and each is committed as soon as it is complete.
+    """
     pending = _pending_rows(store, logs)
-    if store.names and pending.isEmpty():
-        return
-    store.commit(store.write_divided(prepare(pending)))
+    missing = sorted(pending.select(*_FILE_KEYS).distinct().collect())
+    prepared = prepare(pending)
+
+    def store_files(split: str, files: Sequence[int]) -> None:
+        rows = prepared.where((F.col("split") == split) & F.col("file_no").isin(files))
+        store.commit(store.write_divided(rows, expected=[f"{split}_{file}" for file in files]))
+
+    units = [
+        partial(store_files, split, files)
+        for split in logs
+        for files in file_groups([file for owner, file in missing if owner == split])
+    ]
+    concurrently(store.spark, *units)
 
 
 def load_strictly(store: Store, logs: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,16 +1,22 @@
-"""The rows that classifiers learn from, without storing the features of unlabelled events."""
+"""The tables that classifiers learn from and score.
+
+Given the folder of a feature run, they are read from it. Given a folder of raw logs, they are built
+without storing the features of unlabelled events.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.assembly import LABEL_FREE_FEATURES, Behaviour
-from riskloom.features.events import keep_labelled, timed
+from riskloom.features.events import timed
 from riskloom.features.frequency import FrequencyModel
 from riskloom.features.inputs import read_prepared
 from riskloom.features.target import ENCODED, TargetEncoder
+from riskloom.plans.feature_run import STAGES, open_finished_run
 from riskloom.schema import EVENT_KEY, EVENT_TIME, HISTORY_SPLITS
 from riskloom.session import concurrently
+from riskloom.sources.folders import Folder
 from riskloom.sources.logs import read_labels
 from riskloom.sources.scratch import materialize
 
@@ -19,9 +25,19 @@ def labelled_features(
     behaviour: Behaviour, labels: DataFrame, frequencies: FrequencyModel
 ) -> DataFrame:
     """The labelled events with their 75 label-free features, as a scratch table."""
-    features = behaviour.transform(keep_labelled, labels).features(frequencies)
-    columns = [*EVENT_KEY, EVENT_TIME, "target", *ENCODED, *LABEL_FREE_FEATURES]
-    return materialize(features.select(*columns), "labelled").rows
+    features = behaviour.of_labelled(labels).features(frequencies)
+    return materialize(without_encodings(features), "labelled").rows
+
+
+def without_encodings(labelled: DataFrame) -> DataFrame:
+    """The ids, time, target and label-free features, and the categories to encode anew."""
+    return labelled.select(*EVENT_KEY, EVENT_TIME, "target", *ENCODED, *LABEL_FREE_FEATURES)
+
+
+def stored_matrices(spark: SparkSession, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The training and the scoring table of a finished feature run."""
+    matrix = open_finished_run(spark, run_dir)["matrix"]
+    return matrix.read("train"), matrix.read("test")
 
 
 def encode_with_own_labels(labelled: DataFrame) -> DataFrame:
@@ -30,7 +46,9 @@ def encode_with_own_labels(labelled: DataFrame) -> DataFrame:
 
 
 def read_labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`labelled_features` of the train log in a folder of raw logs."""
+    """The :func:`labelled_features` of a feature run or of a folder of raw logs."""
+    if _holds_a_run(spark, data_dir):
+        return without_encodings(stored_matrices(spark, data_dir)[0])
     history = read_prepared(spark, data_dir, HISTORY_SPLITS)
     behaviour, frequencies = concurrently(
         spark,
@@ -41,7 +59,9 @@ def read_labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_matrices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The labelled train events and all test events of a folder of raw logs, with 79 features."""
+    """The labelled train events and all test events of either kind of folder, with 79 features."""
+    if _holds_a_run(spark, data_dir):
+        return stored_matrices(spark, data_dir)
     logs = read_prepared(spark, data_dir)
     train, test, frequencies = concurrently(
         spark,
@@ -51,4 +71,8 @@ def read_matrices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     )
     labelled = labelled_features(train, read_labels(spark, data_dir), frequencies)
     encoder = TargetEncoder.fit(labelled)
-    return encoder.encode(labelled), test.transform(encoder.encode).features(frequencies)
+    return encoder.encode(labelled), test.features(frequencies, encoder=encoder)
+
+
+def _holds_a_run(spark: SparkSession, folder: str) -> bool:
+    return not set(STAGES).isdisjoint(Folder(spark.sparkContext, folder).children())

@@ -1,6 +1,7 @@
 """The reports, computed from a folder of raw logs.
 
 Unless a report says otherwise, it covers the whole train log and counts repeated rows every time.
+The two reports on the 79 features also take the folder of a finished feature run.
 """
 
 from __future__ import annotations
@@ -13,9 +14,13 @@ from riskloom.features.events import attach_labels, keep_labelled, prepare, time
 from riskloom.features.inputs import read_events, read_labelled_log, read_prepared
 from riskloom.features.rowwise import MISSING_FLAGS, add_device_flags
 from riskloom.features.timeline import SPEED_FLAGS, add_gaps, add_speed_flags
-from riskloom.features.training import encode_with_own_labels, read_labelled_features, read_matrices
 from riskloom.functions.numeric import or_zero
 from riskloom.operators.lookup import with_every_key
+from riskloom.plans.training_tables import (
+    encode_with_own_labels,
+    read_labelled_features,
+    read_matrices,
+)
 from riskloom.reports import audits, drift, episodes, estimates, fraud_rates, profiles, screening
 from riskloom.schema import AMOUNT, HISTORY_SPLITS, LOG_SCHEMA, SPLITS
 from riskloom.sources.logs import read_labels, read_log, read_logs, stack_logs
@@ -33,7 +38,10 @@ def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape and column types of the labelled log."""
-    return profiles.table_profile(read_labelled_log(spark, data_dir))
+    # Labels add a column but never a row, so they need not be joined.
+    log = read_log(spark, data_dir, "train")
+    target = read_labels(spark, data_dir).schema["target"]
+    return profiles.table_profile(log.withColumn(target.name, F.lit(None).cast(target.dataType)))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import cache, partial
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 from threading import Lock
 from typing import Any, TypeVar
 
@@ -71,6 +71,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that their Spark jobs share the cluster.
 
     The jobs inherit the caller's job group and scheduler pool. Results keep the actions' order.
+    If an action fails, the others still finish before its error is raised.
     """
     if len(actions) <= 1:
         return [action() for action in actions]
@@ -88,11 +89,16 @@ def map_concurrently(
 
 
 def once(action: Callable[[], Result]) -> Callable[[], Result]:
-    """A function that runs ``action`` on its first call; concurrent callers wait for the result."""
-    lock, remembered = Lock(), cache(action)
+    """A function that runs ``action`` on its first call. Other callers wait for that outcome."""
+    lock, outcome = Lock(), Future()
 
     def run() -> Result:
         with lock:
-            return remembered()
+            if not outcome.done():
+                try:
+                    outcome.set_result(action())
+                except Exception as error:
+                    outcome.set_exception(error)
+        return outcome.result()
 
     return run

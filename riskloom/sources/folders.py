@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import SparkContext
 
+# For each folder and name of a subfolder that this run made there, the call that removes it.
+_REMOVERS: dict[tuple[str, str], Callable[[], object]] = {}
+
 
 def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
@@ -33,6 +37,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def has_child_like(self, pattern: str) -> bool:
+        """Whether some entry's name matches a glob pattern."""
+        return bool(self._fs.globStatus(self._to_path(self._path, pattern)))
+
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -55,10 +63,24 @@ class Folder:
         finally:
             self._fs.delete(made, True)
 
-    def move_child(self, name: str, destination: Folder) -> None:
-        """Move an entry into another folder of the same file system."""
+    def new_subfolder(self, prefix: str) -> str:
+        """Make a new, uniquely named subfolder that :meth:`release` may remove; return its name."""
+        name = unique_name(prefix)
+        made = self._to_path(self._path, name)
+        self._fs.mkdirs(made)
+        _REMOVERS[self.path, name] = partial(self._fs.delete, made, True)
+        return name
+
+    def release(self, name: str) -> None:
+        """Remove a subfolder if :meth:`new_subfolder` made it in this run; leave any other."""
+        if remove := _REMOVERS.pop((self.path, name), None):
+            remove()
+
+    def move_child(self, name: str, destination: Folder, new_name: str | None = None) -> None:
+        """Move an entry into a folder of the same file system."""
         destination.create()
-        source, target = self._to_path(self._path, name), self._to_path(destination._path, name)
+        source = self._to_path(self._path, name)
+        target = self._to_path(destination._path, new_name or name)
         if not self._fs.rename(source, target):
             raise OSError(f"Could not move {self.path}/{name} to {destination.path}")
 

@@ -7,7 +7,7 @@ only the columns it needs.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from functools import cache
 
@@ -48,11 +48,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
-def materialize(rows: DataFrame, purpose: str) -> MeasuredTable:
-    """Compute ``rows`` once, into a scratch table."""
+def materialize(rows: DataFrame, purpose: str, partition_by: Collection[str] = ()) -> MeasuredTable:
+    """Compute ``rows`` once, into a scratch table. The ``partition_by`` columns come last."""
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return MeasuredTable(spark.read.schema(rows.schema).parquet(path))
 
 

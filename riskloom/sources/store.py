@@ -1,7 +1,7 @@
 """Named Parquet outputs that count only once they are complete.
 
-Data files are written once, into a new folder per attempt, and are never changed, moved or
-deleted. A small manifest, published last, says which folder holds each output::
+Data files are written once, into a new folder per attempt, and are never changed. A small manifest,
+published last, says which folder holds each output::
 
     <store>/attempt-<id>/<name>/part-*.parquet
     <store>/_manifests/0000000001.json
@@ -14,6 +14,7 @@ may write to a store.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterable, Mapping
 from threading import Lock
 from typing import NamedTuple
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.session import map_concurrently
-from riskloom.sources.folders import Folder, unique_name
+from riskloom.sources.folders import Folder
 
 # The column that tells :meth:`Store.write_divided` which output a row belongs to.
 OUTPUT = "output"
@@ -37,10 +38,15 @@ class Output(NamedTuple):
 
 
 class Store:
-    """A set of named outputs under one folder, with a record of the loads that made them."""
+    """A set of named outputs under one folder, with a record of the loads that made them.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``tidy``, an attempt that this run wrote is removed once two manifests in a row have no use
+    for it, which leaves readers one commit's time. Nothing from an earlier run is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, tidy: bool = False):
         self.spark = spark
+        self.tidy = tidy
         self.path = path.rstrip("/")
         self._manifests = self._folder("_manifests")
         self._committing = Lock()
@@ -49,6 +55,7 @@ class Store:
         self.version: int = state.get("version", 0)
         self._loads: dict[str, int] = state.get("loads", {})
         self._outputs = {name: Output(*entry) for name, entry in state.get("outputs", {}).items()}
+        self._superseded: list[str] = state.get("superseded", [])
 
     def __contains__(self, name: str) -> bool:
         return name in self._outputs
@@ -59,9 +66,9 @@ class Store:
         return sorted(self._outputs)
 
     @property
-    def sources(self) -> list[str]:
-        """The sources that have been loaded, in the order of their first load."""
-        return list(self._loads)
+    def loads(self) -> dict[str, int]:
+        """The sources that have been loaded, each with the last of its batches."""
+        return dict(self._loads)
 
     def has_loaded(self, source: str, batch: int = 0) -> bool:
         """Whether this batch of ``source`` is already in the store; a log is one batch."""
@@ -84,7 +91,7 @@ class Store:
 
     def write(self, tables: Mapping[str, DataFrame]) -> dict[str, Output]:
         """Write tables side by side. They stay invisible until they are committed."""
-        attempt = unique_name("attempt")
+        attempt = self._new_attempt()
 
         def write_one(name: str) -> Output:
             tables[name].write.parquet(f"{self.path}/{attempt}/{name}")
@@ -98,7 +105,7 @@ class Store:
         An ``expected`` name without rows becomes an empty output. The outputs stay invisible until
         they are committed.
         """
-        attempt = unique_name("attempt")
+        attempt = f"{self._new_attempt()}/outputs"
         rows.write.partitionBy(OUTPUT).parquet(f"{self.path}/{attempt}")
         prefix = f"{OUTPUT}="
         folders = {
@@ -114,7 +121,7 @@ class Store:
 
     def write_with(self, name: str, save: Callable[[str], None]) -> dict[str, Output]:
         """Let ``save`` write something other than a table, such as a model, to a new path."""
-        folder = f"{unique_name('attempt')}/{name}"
+        folder = f"{self._new_attempt()}/{name}"
         save(f"{self.path}/{folder}")
         return {name: Output(folder)}
 
@@ -128,21 +135,44 @@ class Store:
 
         ``loads`` maps a source to the last of its batches that the outputs now include.
         """
+        for output in outputs.values():
+            pad_part_numbers(self._folder(output.folder))
         retired = set(retire)
         with self._committing:
             kept = {name: output for name, output in self._outputs.items() if name not in retired}
+            current, expired = {**kept, **outputs}, self._superseded
             state = {
                 "version": self.version + 1,
                 "loads": {**self._loads, **(loads or {})},
-                "outputs": {**kept, **outputs},
+                "outputs": current,
+                "superseded": sorted(_attempts(self._outputs) - _attempts(current)),
             }
             name = f"{state['version']:010d}.json"
             self._manifests.publish_text(name, json.dumps(state, indent=1))
-            self.version, self._loads, self._outputs = state.values()
+            self.version, self._loads, self._outputs, self._superseded = state.values()
+        for attempt in expired if self.tidy else ():
+            self._folder("").release(attempt)
 
     def save(self, tables: Mapping[str, DataFrame], loads: Mapping[str, int] | None = None) -> None:
         """Write tables and commit them together."""
         self.commit(self.write(tables), loads)
 
+    def _new_attempt(self) -> str:
+        return self._folder("").new_subfolder("attempt")
+
     def _folder(self, relative_path: str) -> Folder:
         return Folder(self.spark.sparkContext, f"{self.path}/{relative_path}")
+
+
+def pad_part_numbers(folder: Folder) -> None:
+    """Make data files sort by name as their tasks do; Spark pads numbers to five digits only."""
+    if not folder.has_child_like(f"part-{'[0-9]' * 6}*"):
+        return
+    for name in folder.children():
+        padded = re.sub(r"^part-(\d+)", lambda number: f"part-{number[1]:0>10}", name)
+        if padded != name:
+            folder.move_child(name, folder, padded)
+
+
+def _attempts(outputs: Mapping[str, Output]) -> set[str]:
+    return {output.folder.partition("/")[0] for output in outputs.values()}

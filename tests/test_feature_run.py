@@ -6,14 +6,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.definitions import definition
-from riskloom.features.assembly import FEATURES
-from riskloom.plans.feature_run import FeatureRun, count_outputs, open_stores, run_features
-from riskloom.schema import EVENT_TIME, LOG_SCHEMA, SchemaError
+from riskloom.features.assembly import BEHAVIOUR_FEATURES, FEATURES, HISTORY_ORDER, Behaviour
+from riskloom.features.events import prepare, timed
+from riskloom.features.frequency import FrequencyModel
+from riskloom.plans.feature_run import (
+    FeatureRun,
+    count_outputs,
+    open_finished_run,
+    open_stores,
+    run_features,
+)
+from riskloom.plans.label_merge import merge_labels
+from riskloom.schema import EVENT_TIME, HISTORY_SPLITS, LOG_SCHEMA, SchemaError
 from riskloom.session import HOT_GROUP_ROWS
 from riskloom.sources.logs import read_labels, read_logs
 from tests.compare import assert_same_rows, run_sql
-from tests.faults import files_under
-from tests.settings import settings
+from tests.faults import Stop, files_under, stop_before_commit
+from tests.settings import AT_SCALE, n_shuffles_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -29,10 +38,15 @@ def folder(tmp_path_factory):
 @pytest.fixture(scope="module")
 def tables(spark, inputs, folder):
     """Stop after one train file, stop again when only the test table is missing, then finish."""
-    with settings(spark, {HOT_GROUP_ROWS: 8}):
-        FeatureRun(*inputs, str(folder)).build_train_features([1])
+    lost = stop_before_commit("2", "3", "9", "test", stages=("train_features", "matrix"))
+    with settings(spark, {HOT_GROUP_ROWS: 8}), lost, pytest.raises(Stop):
+        run_features(*inputs, str(folder))
     after_first_stop = files_under(folder)
-    FeatureRun(*inputs, str(folder)).build_train_matrix()
+    with pytest.raises(LookupError, match="lacks train_features/2, .*matrix/test"):
+        open_finished_run(spark, str(folder))
+    with stop_before_commit("test", stages=("matrix",)), pytest.raises(Stop):
+        run_features(*inputs, str(folder))
+    assert open_stores(spark, str(folder))["matrix"].names == ["train"]
     after_second_stop = files_under(folder)
     finished = run_features(*inputs, str(folder))
     assert after_first_stop.items() < after_second_stop.items() < files_under(folder).items()
@@ -94,7 +108,47 @@ def test_inputs_are_checked_before_anything_is_written(inputs, tmp_path):
     assert not files_under(tmp_path)
 
 
-def test_the_frequency_model_can_be_fitted_on_a_sample(inputs, tmp_path):
+def test_a_model_of_part_of_the_history_is_refused(inputs, tmp_path):
     logs, labels = inputs
-    run = FeatureRun({"pretrain": logs["pretrain"]}, labels, str(tmp_path), sample_per_file=5)
-    assert {each.total_freq for each in run.frequency_model().summary().collect()} == {3 * 5}
+    with pytest.raises(ValueError, match="expected"):
+        run_features({split: logs[split] for split in ("train", "test")}, labels, str(tmp_path))
+    fewer_files = logs | {"pretrain": logs["pretrain"].where("file_no = 1")}
+    FeatureRun(fewer_files, labels, str(tmp_path)).frequency_model()
+    with pytest.raises(ValueError, match="stored tables count"):
+        FeatureRun(logs, labels, str(tmp_path)).frequency_model()
+
+
+def test_whole_rows_cross_three_shuffles_when_nothing_can_be_broadcast(spark, odd_logs, inputs):
+    logs, labels = inputs
+    history = {split: prepare(logs[split]) for split in HISTORY_SPLITS}
+    counted = {"accept_lang_freq": ("accept_language",), "mcc_freq": ("mcc_code",)}
+    with settings(spark, AT_SCALE | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        events = timed(history["train"])
+        features = Behaviour.of(events).features(
+            FrequencyModel.fit(history, counted), HISTORY_ORDER, labels
+        )
+        # The first of the three is the timeline's, whose result is stored.
+        assert n_shuffles_of(features, "developer_tools") == 2
+        columns = [*LOG_SCHEMA.names, "target", *BEHAVIOUR_FEATURES, *counted]
+        found = features.select(*columns).toArrow()
+    assert_same_rows(found, expected(odd_logs, "all_features", ", ".join(columns), "train"))
+
+
+def test_late_labels_give_the_tables_of_a_fresh_run(spark, inputs, tables, folder, tmp_path):
+    logs, labels = inputs
+    early = labels.where("event_id % 3 > 0").selectExpr(*labels.columns[:2], "0 AS target")
+    first = run_features(logs, early, str(tmp_path))
+    untouched = {stage: files_under(tmp_path / stage) for stage in ("prepared", "frequency")}
+    with stop_before_commit("train", stages=("matrix",)), pytest.raises(Stop):
+        merge_labels(labels, str(tmp_path))
+    assert run_features(logs, early, str(tmp_path)) == first
+
+    merged = merge_labels(labels, str(tmp_path))
+    stores, fresh = open_stores(spark, str(tmp_path)), open_stores(spark, str(folder))
+    for stage in ("train_features", "matrix"):
+        for name in fresh[stage].names:
+            assert_same_rows(stores[stage].read(name).toArrow(), fresh[stage].read(name).toArrow())
+    assert untouched == {stage: files_under(tmp_path / stage) for stage in untouched}
+    before = files_under(tmp_path)
+    assert merge_labels(labels, str(tmp_path)) == merged
+    assert files_under(tmp_path) == before

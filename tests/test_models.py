@@ -9,13 +9,13 @@ from riskloom.definitions import definition
 from riskloom.features.assembly import FEATURES
 from riskloom.features.events import HOLDOUT_START, is_before, keep_labelled, prepare
 from riskloom.features.inputs import read_events
-from riskloom.features.training import read_labelled_features
 from riskloom.models import queries
 from riskloom.models.anomalies import score_anomalies
 from riskloom.models.classifier import ForestSettings, FraudClassifier
 from riskloom.models.logistic import PENALTY, TERMS, fit_logistic
 from riskloom.models.segments import segment_customers
 from riskloom.models.validation import compare_settings, holdout_scores, review_yield
+from riskloom.plans.training_tables import read_labelled_features
 from riskloom.schema import AMOUNT
 from riskloom.sources.literals import literal_table
 from riskloom.sources.logs import read_labels

@@ -12,6 +12,7 @@ from riskloom.schema import AMOUNT, LOG_SCHEMA
 from riskloom.sources.literals import literal_table
 from tests.compare import run_sql
 from tests.logs import events_of, labels_of, row
+from tests.settings import physical_plan
 
 
 def values_by(data_dir, source, keys, value):
@@ -128,3 +129,14 @@ def test_hot_keys_are_exactly_those_with_one_percent(spark, mixed_logs):
     """
     expected = {tuple(each.values()) for each in run_sql(exact, mixed_logs).to_pylist()}
     assert set(map(tuple, queries.approx_hot_keys(spark, mixed_logs).collect())) == expected
+
+
+def test_values_that_differ_only_by_rounding_have_no_correlation(spark):
+    rows = [(0, 1.0, 1.0), (1, 1 + 1e-12, 1 + 1e-6)] * 2
+    table = literal_table(spark, rows, "target int, blurred double, apart double")
+    found = dict(target_correlations(table, table.columns[1:])["feature", "correlation"].collect())
+    assert found == {"blurred": None, "apart": pytest.approx(1)}
+
+
+def test_the_profile_joins_nothing(spark, small_logs):
+    assert "Join" not in physical_plan(queries.table_profile(spark, small_logs))

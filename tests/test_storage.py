@@ -1,5 +1,6 @@
 """Stores, scratch tables, and the jobs that update a store step by step."""
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -96,6 +97,40 @@ def test_preparation_resumes_after_a_stop_in_mid_write(spark, odd_logs, reopen,
     assert files_under(tmp_path) == after
 
 
+def test_a_failure_in_one_file_keeps_all_the_others(spark, odd_logs, reopen):
+    logs = read_logs(spark, odd_logs, ["train", "test"])
+    unreadable = F.expr("if(file_no = 2, int(raise_error('lost block')), pos_cd)")
+    with pytest.raises(Exception, match="lost block"):
+        prepare_files(reopen(), logs | {"train": logs["train"].withColumn("pos_cd", unreadable)})
+    files = {f"{split}_{each.file_no}" for split, log in logs.items() for each in log.collect()}
+    assert set(reopen().names) == files - {"train_2"}
+
+
+def test_names_keep_the_order_of_more_than_100000_tasks(reopen):
+    tasks = [9, 99_999, 100_000, 1_000_000]
+
+    def save(path):
+        Path(path).mkdir()
+        for task in tasks:
+            Path(path, f"part-{task:05}-id.c000.parquet").write_text(str(task))
+
+    store = reopen()
+    store.commit(store.write_with("sorted", save))
+    files = sorted(Path(store.location("sorted")).glob("part-*"))
+    assert [int(file.read_text()) for file in files] == tasks
+
+
+def test_a_tidy_store_frees_only_what_this_run_wrote(spark, tmp_path):
+    Store(spark, str(tmp_path / "first")).save({"numbers": spark.range(1)})
+    shutil.copytree(tmp_path / "first", tmp_path / "found")
+    store = Store(spark, str(tmp_path / "found"), tidy=True)
+    locations = [store.location("numbers")]
+    for size in (2, 3, 4):
+        store.save({"numbers": spark.range(size)})
+        locations.append(store.location("numbers"))
+    assert [Path(location).exists() for location in locations] == [True, False, True, True]
+
+
 def test_preparation_refuses_a_log_with_other_columns(spark, reopen):
     with pytest.raises(SchemaError, match="test: session_id is missing"):
         prepare_files(reopen(), {"test": raw_log(spark, [row(1)]).drop("session_id")})
@@ -139,6 +174,8 @@ def test_a_frequency_store_is_completed_and_then_left_alone(spark, odd_logs, reo
     before = files_under(tmp_path)
     ensure_frequency_model(reopen(), history, KEYS)
     assert files_under(tmp_path) == before
+    with pytest.raises(ValueError, match="stored tables count"):
+        ensure_frequency_model(reopen(), {"train": history["train"]}, KEYS)
 
 
 def test_a_stopped_merge_leaves_the_previous_model(spark, reopen):
