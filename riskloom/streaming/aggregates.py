@@ -14,7 +14,6 @@ from riskloom.features.sessions import VARIETY
 from riskloom.functions.clock import start_of_hour
 from riskloom.functions.numeric import or_zero, total
 from riskloom.schema import AMOUNT, EVENT_TIME
-from riskloom.sources.store import Store
 from riskloom.streaming.job import StreamJob
 from riskloom.streaming.tables import UpsertTable
 
@@ -26,7 +25,7 @@ class RunningAggregate(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = UpsertTable(Store(spark, f"{folder}/table"), self.keys)
+        self.table = UpsertTable(spark, f"{folder}/table", self.keys)
 
     @abstractmethod
     def aggregate(self, events: DataFrame) -> DataFrame:
@@ -71,22 +70,15 @@ class SessionProfiles(RunningAggregate):
     keys = ("file_no", "session_id")
 
     def aggregate(self, events: DataFrame) -> DataFrame:
-        # A stream cannot count distinct values, but it can count first sightings. That keeps one
-        # small state row per session and value, rather than a growing set per session.
-        first_sightings = (
-            events.select(*self.keys, *(F.col(name).cast("string") for name in VARIETY.values()))
-            .unpivot(list(self.keys), list(VARIETY.values()), "seen_in", "value")
-            .distinct()
-        )
-        amounts = events.select(*self.keys, EVENT_TIME, or_zero(AMOUNT).alias(AMOUNT))
-        rows = amounts.unionByName(first_sightings, allowMissingColumns=True)
-        return rows.groupBy(*self.keys).agg(
-            F.count(AMOUNT).alias("session_num_events"),
-            F.sum(AMOUNT).alias("session_sum_amt"),
-            F.max(AMOUNT).alias("session_max_amt"),
+        # The sets hold codes, not events, so even the largest session's stay small.
+        amount = or_zero(AMOUNT)
+        return events.groupBy(*self.keys).agg(
+            F.count("*").alias("session_num_events"),
+            F.sum(amount).alias("session_sum_amt"),
+            F.max(amount).alias("session_max_amt"),
             (F.max(EVENT_TIME) - F.min(EVENT_TIME)).cast("long").alias("session_duration"),
             *(
-                F.count_if(F.col("seen_in") == source).alias(name)
+                F.expr(f"size(collect_set({source})) + bigint(any({source} IS NULL)) AS {name}")
                 for name, source in VARIETY.items()
             ),
         )

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.schema import EVENT_KEY
-from riskloom.sources.store import Store
-from riskloom.streaming.job import STREAM, StreamJob, discard
+from riskloom.streaming.job import StreamJob
+from riskloom.streaming.tables import SumTable
 
-_TOTALS = "totals"
 _TALLIES = ("n_rows", "n_verdicts", "n_fraud_verdicts")
 
 
@@ -26,51 +25,35 @@ class LiveFraudRate(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, category: str = "event_type_nm"):
         super().__init__(spark, folder)
         self.category = category
-        self.store = Store(spark, f"{folder}/rates")
+        self.totals = SumTable(spark, f"{folder}/rates", ["len", "n_labelled", "n_fraud"])
 
     def writer(self, log: DataFrame, labels: DataFrame) -> DataStreamWriter:
-        operations = log.select(*EVENT_KEY, self.category, F.lit(True).alias("is_row"))
-        arrivals = operations.unionByName(labels, allowMissingColumns=True)
-        # Each arrival is tallied twice: for all time (null), and for the current batch, which is
-        # known by its timestamp. Spark gives a batch the same timestamp when it runs it again.
-        spans = F.explode(F.array(F.lit(None), F.current_timestamp()))
-        tallies = (
-            arrivals.withColumn("batch_time", spans)
-            .groupBy(*EVENT_KEY, "batch_time")
-            .agg(
-                F.max(self.category).alias(self.category),
-                F.count("is_row").alias("n_rows"),
-                F.count("target").alias("n_verdicts"),
-                F.count_if(F.col("target") == 1).alias("n_fraud_verdicts"),
-            )
+        rows = log.selectExpr(*EVENT_KEY, self.category, "1L", "0L", "0L")
+        verdicts = labels.selectExpr(*EVENT_KEY, "NULL", "0L", "1L", "bigint(target)")
+        arrivals = rows.union(verdicts).toDF(*EVENT_KEY, self.category, *_TALLIES)
+        tallies = arrivals.groupBy(*EVENT_KEY).agg(
+            F.max(self.category).alias(self.category), *(F.sum(n).alias(n) for n in _TALLIES)
         )
-        return tallies.writeStream.outputMode("update").foreachBatch(self.update_totals)
+        # The sink gets the arrivals too, and subtracts them to learn the tallies before the batch.
+        both = tallies.selectExpr("*", "false AS is_new").union(arrivals.selectExpr("*", "true"))
+        return both.writeStream.outputMode("update").foreachBatch(self.update_totals)
 
-    def update_totals(self, tallies: DataFrame, batch_id: int) -> None:
-        if self.store.has_loaded(STREAM, batch_id):
-            discard(tallies)
-            return
-        operations = tallies.groupBy(*EVENT_KEY).agg(
+    def update_totals(self, batch: DataFrame, batch_id: int) -> None:
+        operations = batch.groupBy(*EVENT_KEY).agg(
             F.max(self.category).alias(self.category),
-            *(F.expr(f"sum(if(batch_time IS NULL, {n}, 0)) AS {n}_now") for n in _TALLIES),
-            *(F.expr(f"sum(if(batch_time IS NULL, {n}, -{n})) AS {n}_before") for n in _TALLIES),
+            *(F.expr(f"sum(if(is_new, 0, {n})) AS {n}_now") for n in _TALLIES),
+            *(F.expr(f"sum(if(is_new, -{n}, {n})) AS {n}_before") for n in _TALLIES),
         )
-        changes = operations.where("n_rows_now > 0").select(
-            self.category,
-            _change_in_rows_with("n_rows").alias("len"),
-            _change_in_rows_with("n_verdicts").alias("n_labelled"),
-            _change_in_rows_with("n_fraud_verdicts").alias("n_fraud"),
+        changes = operations.where("n_rows_now > 0").groupBy(self.category).agg(
+            F.sum(_change_in_rows_with("n_rows")).alias("len"),
+            F.sum(_change_in_rows_with("n_verdicts")).alias("n_labelled"),
+            F.sum(_change_in_rows_with("n_fraud_verdicts")).alias("n_fraud"),
         )
-        totals = (
-            changes.union(self.store.read(empty=changes.schema))
-            .groupBy(self.category)
-            .agg(*(F.sum(name).alias(name) for name in changes.columns[1:]))
-        )
-        self.store.save({_TOTALS: totals}, loads={STREAM: batch_id})
+        self.totals.add(changes, batch_id)
 
     def result(self) -> DataFrame:
         rate = F.try_divide("n_fraud", "n_labelled")
-        return self.store.read().withColumn("fraud_rate", rate).drop("n_fraud")
+        return self.totals.read().withColumn("fraud_rate", rate).drop("n_fraud")
 
 
 def _change_in_rows_with(tally: str) -> Column:

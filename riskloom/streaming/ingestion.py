@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.features.events import prepare
-from riskloom.features.frequency import FrequencyModel, rare_flag_names
+from riskloom.features.frequency import FrequencyModel, count_keys, rare_flag_names
 from riskloom.features.rowwise import (
     CALENDAR_FEATURES,
     DEVICE_FLAGS,
@@ -17,10 +17,9 @@ from riskloom.features.rowwise import (
 )
 from riskloom.features.target import TargetEncoder, encoding_names
 from riskloom.operators.lookup import end_join_chain
-from riskloom.plans.model_stores import load_frequency_model, merge_into_frequency_model
 from riskloom.schema import EVENT_KEY, EVENT_TIME, LOG_SCHEMA
-from riskloom.sources.store import Store
 from riskloom.streaming.job import STREAM, StreamJob
+from riskloom.streaming.tables import SumTable
 
 
 class PreparedLog(StreamJob):
@@ -35,20 +34,26 @@ class PreparedLog(StreamJob):
 
 
 class LiveFrequencyModel(StreamJob):
-    """The 16 frequency tables. Their store is an ordinary one, which batch jobs can load."""
+    """The 16 frequency tables. A batch stores only its own counts."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.store = Store(spark, f"{folder}/frequency")
+        self.counts = SumTable(spark, f"{folder}/frequency", ["freq"])
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         return prepare(log).writeStream.foreachBatch(self.merge)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        merge_into_frequency_model(self.store, STREAM, batch, batch_id)
+        self.counts.add(count_keys({STREAM: batch}).stacked.drop("first_split"), batch_id)
+
+    def model(self) -> FrequencyModel:
+        """The counts so far, as a model that encodes events and that later batches leave alone."""
+        no_rows = prepare(self.spark.read.schema(LOG_SCHEMA).parquet())
+        family = count_keys({STREAM: no_rows}).with_rows(self.counts.read())
+        return FrequencyModel(family.materialize())
 
     def result(self) -> DataFrame:
-        return load_frequency_model(self.store).to_frame().drop("first_split")
+        return self.model().to_frame()
 
 
 class EncodedEvents(StreamJob):

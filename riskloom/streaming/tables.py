@@ -1,45 +1,86 @@
-"""Tables that a stream updates by storing only each batch's own rows."""
+"""Tables that a stream updates by storing only each batch's own rows.
+
+Parts are folded in tiers: a few of one tier become one of the next. So a table has few parts, and
+each row is rewritten only logarithmically often. The parts that were folded are freed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.sources.store import Store
+from riskloom.sources.store import OUTPUT, Store
 from riskloom.streaming.job import STREAM, discard
 
-# Once a table has this many parts, the next batch folds them all into one.
-MAX_PARTS = 32
+# Once a tier has this many parts, they are folded together with the next that would join them.
+MAX_PARTS = 4
 
 _BATCH = "_batch"
 
 
 class AppendTable:
-    """All rows of all batches."""
-
-    def __init__(self, store: Store, max_parts: int = MAX_PARTS):
-        self.store = store
+    """All rows of all batches.
+
+    With ``divide_by``, an integer column such as a day, each of its values has parts of its own. A
+    batch then folds only the divisions that it touches, and a reader can ask for only some.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        divide_by: str | None = None,
+        max_parts: int = MAX_PARTS,
+    ):
+        self.store = Store(spark, path, tidy=True)
+        self.divide_by = divide_by
         self.max_parts = max_parts
 
     def has_batch(self, batch_id: int) -> bool:
         return self.store.has_loaded(STREAM, batch_id)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch, unless it is stored already."""
+        """Store a batch, unless it is stored already. A divided table reads it twice."""
         if self.has_batch(batch_id):
             discard(batch)
             return
+        division = F.col(self.divide_by) if self.divide_by else F.lit(0)
+        touched = batch.select(division).distinct().collect() if self.divide_by else []
+        names, folded = {}, []
+        for (value,) in touched or [(0,)]:
+            tiers, tier = self._tiers(value), 0
+            while len(tiers[tier]) >= self.max_parts:
+                folded += tiers[tier]
+                tier += 1
+            names[str(value)] = f"{value}_{tier}_{batch_id}"
+
         rows = batch.withColumn(_BATCH, F.lit(batch_id).cast("long"))
-        folded = self.store.names if len(self.store.names) >= self.max_parts else []
         if folded:
-            rows = self._current(rows.unionByName(self.store.read()))
-        written = self.store.write({f"batch_{batch_id:010d}": rows})
-        self.store.commit(written, loads={STREAM: batch_id}, retire=folded)
-
-    def read(self) -> DataFrame:
-        return self._current(self.store.read()).drop(_BATCH)
+            rows = self._current(rows.unionByName(self.store.read(*folded))).select(*rows.columns)
+        if self.divide_by:
+            rows = rows.hint("rebalance", self.divide_by)
+        written = self.store.write_divided(rows.withColumn(OUTPUT, division), expected=names)
+        parts = {names[value]: output for value, output in written.items()}
+        self.store.commit(parts, loads={STREAM: batch_id}, retire=folded)
+
+    def read(self, divisions: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given divisions, or all rows."""
+        if divisions is None:
+            return self._current(self.store.read()).drop(_BATCH)
+        names = [name for name in self.store.names if int(name.split("_")[0]) in divisions]
+        stored = self.store.read(*names) if names else self.store.read().limit(0)
+        return self._current(stored).drop(_BATCH)
+
+    def _tiers(self, division: int) -> dict[int, list[str]]:
+        tiers = defaultdict(list)
+        for name in self.store.names:
+            owner, tier, _ = map(int, name.split("_"))
+            if owner == division:
+                tiers[tier].append(name)
+        return tiers
 
     def _current(self, stored: DataFrame) -> DataFrame:
         return stored
@@ -48,11 +89,24 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """The newest row of each key. A batch must have one row per key at most."""
 
-    def __init__(self, store: Store, keys: Sequence[str], max_parts: int = MAX_PARTS):
-        super().__init__(store, max_parts)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **options):
+        super().__init__(spark, path, **options)
         self.keys = keys
 
     def _current(self, stored: DataFrame) -> DataFrame:
         values = [name for name in stored.columns if name not in self.keys]
         newest = [F.expr(f"max_by(`{name}`, {_BATCH}) AS `{name}`") for name in values]
         return stored.groupBy(*self.keys).agg(*newest)
+
+
+class SumTable(AppendTable):
+    """The sums of the ``measures`` over all batches, by the other columns."""
+
+    def __init__(self, spark: SparkSession, path: str, measures: Sequence[str], **options):
+        super().__init__(spark, path, **options)
+        self.measures = measures
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        keys = [name for name in stored.columns if name not in (*self.measures, _BATCH)]
+        sums = [F.sum(name).alias(name) for name in self.measures]
+        return stored.groupBy(*keys).agg(*sums, F.max(_BATCH).alias(_BATCH))

@@ -6,83 +6,82 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.features.customers import join_customers
 from riskloom.features.events import prepare, timed
 from riskloom.features.point_in_time import VELOCITY_FEATURES, add_velocity
 from riskloom.functions.clock import DAY, from_seconds, to_seconds
+from riskloom.operators.lookup import lookup_join
 from riskloom.schema import AMOUNT, EVENT_KEY, EVENT_TIME
 from riskloom.sources.scratch import materialize, scratch_scope
-from riskloom.sources.store import Store
-from riskloom.streaming.job import StreamJob
+from riskloom.streaming.job import StreamJob, discard
 from riskloom.streaming.tables import AppendTable, UpsertTable
 
 
 class LiveVelocity(StreamJob):
     """The ``VELOCITY_FEATURES`` of every distinct operation.
 
-    Per-customer stream state would put a busy customer's whole history in one task. So the history
-    is a narrow table, and each batch recomputes just the stretch of it that its rows can affect,
-    with the same sliced window as the batch jobs. Times are stored as ``seconds``, which lets
-    Parquet's statistics skip everything older.
+    Keeping the events in stream state would put a busy customer's whole history in one task. So
+    they are a table divided by day, and the state holds only the days on which each customer was
+    active. A new row can change its own day and the customer's next active one, and those depend on
+    the active day before them. A batch reads just these days, for just those customers.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.history = AppendTable(Store(spark, f"{folder}/history"))
-        self.features = UpsertTable(Store(spark, f"{folder}/features"), [*EVENT_KEY, "seconds"])
-        self.last_seen = UpsertTable(Store(spark, f"{folder}/last_seen"), ["customer_id"])
+        self.history = AppendTable(spark, f"{folder}/history", divide_by="day")
+        keys = [*EVENT_KEY, "day"]
+        self.features = UpsertTable(spark, f"{folder}/features", keys, divide_by="day")
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
-        seconds = to_seconds(F.col(EVENT_TIME)).alias("seconds")
-        events = timed(prepare(log)).select(*EVENT_KEY, seconds, AMOUNT)
-        return events.writeStream.foreachBatch(self.revise)
+        seconds = to_seconds(F.col(EVENT_TIME))
+        events = timed(prepare(log)).select(
+            *EVENT_KEY, seconds.alias("seconds"), F.floor(seconds / DAY).alias("day"), AMOUNT
+        )
+        calendars = events.groupBy("customer_id").agg(F.collect_set("day").alias("active_days"))
+        both = events.unionByName(calendars, allowMissingColumns=True)
+        return both.writeStream.outputMode("update").foreachBatch(self.revise)
 
     def revise(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a batch: its events, and the ``active_days`` of each of their customers."""
         # The table that is written last tells whether the whole batch is done.
-        if self.last_seen.has_batch(batch_id):
+        if self.features.has_batch(batch_id):
+            discard(batch)
             return
-        self.history.add(batch, batch_id)
         with scratch_scope(self.spark):
-            context = materialize(self._context_of(batch), "context").rows
-            revised = add_velocity(context).where("is_affected")
-            operations = revised.select(*self.features.keys, *VELOCITY_FEATURES).distinct()
-            self.features.add(operations, batch_id)
-            latest = context.groupBy("customer_id").agg(F.max("seconds").alias("seconds"))
-            self.last_seen.add(latest, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.features.read().drop("seconds")
+            stored = materialize(batch, "batch").rows
+            events = stored.where("active_days IS NULL").drop("active_days")
+            calendars = stored.where("active_days IS NOT NULL").select("customer_id", "active_days")
+            self.history.add(events, batch_id)
 
-    def _context_of(self, batch: DataFrame) -> DataFrame:
-        """Each customer's rows from their earliest new one on, and the rows that those depend on.
+            needed = materialize(_needed_days(events, calendars), "needed-days")
+            days = {day for (day,) in needed.rows.select("day").distinct().collect()}
+            rows, keys = self.history.read(days), ["customer_id", "day"]
+            known = lookup_join(rows, needed, keys, weight="n_new", spread_by=["event_id"])
+            context = materialize(known.where("n_new IS NOT NULL"), "context").rows
+            revised = (
+                add_velocity(context.withColumn(EVENT_TIME, from_seconds(F.col("seconds"))))
+                .where("seconds >= since")
+                .select(*self.features.keys, *VELOCITY_FEATURES)
+            )
+            self.features.add(materialize(revised.distinct(), "revised").rows, batch_id)
 
-        That is the day before, and of all older rows only the latest time.
-        """
-        per_customer = batch.groupBy("customer_id").agg(
-            F.min("seconds").alias("since"), F.count("*").alias("num_events")
-        )
-        customers = materialize(per_customer, "customers")
-        (horizon,) = customers.rows.agg(F.min("since") - DAY).first()
-        known = join_customers(self._history_after(horizon), customers, ["customer_id"])
-
-        lead = F.col("seconds") - F.col("since")
-        recent = known.where(lead > -DAY).select(*batch.columns, (lead >= 0).alias("is_affected"))
-        older = known.where(lead <= -DAY).groupBy("customer_id")
-        last_older = older.agg(F.max("seconds").alias("seconds"))
-        rows = recent.unionByName(last_older, allowMissingColumns=True)
-        return rows.withColumn(EVENT_TIME, from_seconds(F.col("seconds")))
+    def result(self) -> DataFrame:
+        return self.features.read().drop("day")
 
-    def _history_after(self, horizon: int | None) -> DataFrame:
-        """The rows after ``horizon``, and each customer's latest time up to it.
 
-        No older row is read for that time: either the customer was last seen then, or the gap of
-        their next operation leads back to it.
-        """
-        is_recent = F.col("seconds") > F.lit(horizon)
-        rows = self.history.read().where(is_recent)
-        if not self.last_seen.store.names:
-            return rows
-        later = self.features.read().where(is_recent)
-        predecessors = later.selectExpr("customer_id", "seconds - time_diff AS seconds")
-        older_times = self.last_seen.read().union(predecessors).where(~is_recent)
-        return rows.unionByName(older_times, allowMissingColumns=True)
+def _needed_days(events: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Each customer and ``day`` to read, and the time ``since`` which its rows may have changed."""
+    touched = events.groupBy("customer_id", "day").agg(
+        F.min("seconds").alias("since"), F.count("*").alias("n_new")
+    )
+    around = """inline(array(
+        struct(array_max(filter(active_days, other -> other < day)) AS day, NULL AS since),
+        struct(day, since),
+        struct(array_min(filter(active_days, other -> other > day)) AS day, since)
+    ))"""
+    return (
+        touched.join(calendars, "customer_id")
+        .selectExpr("customer_id", "n_new", around)
+        .where("day IS NOT NULL")
+        .groupBy("customer_id", "day")
+        .agg(F.min("since").alias("since"), F.max("n_new").alias("n_new"))
+    )

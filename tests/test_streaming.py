@@ -1,5 +1,6 @@
 """Streams under late rows, and under a stop between storing a batch and recording the progress."""
 
+from itertools import pairwise
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -11,12 +12,11 @@ from riskloom.features.frequency import FrequencyModel
 from riskloom.features.target import TargetEncoder
 from riskloom.schema import AMOUNT, EVENT_TIME, LABEL_SCHEMA, LOG_SCHEMA
 from riskloom.sources.literals import literal_table
-from riskloom.sources.store import Store
 from riskloom.streaming.aggregates import SessionProfiles
 from riskloom.streaming.fraud_rate import LiveFraudRate
 from riskloom.streaming.inbox import read_inbox
 from riskloom.streaming.ingestion import EncodedEvents, LiveFrequencyModel, PreparedLog
-from riskloom.streaming.tables import AppendTable, UpsertTable
+from riskloom.streaming.tables import AppendTable, SumTable, UpsertTable
 from riskloom.streaming.velocity import LiveVelocity
 from tests.compare import assert_matches_definition
 from tests.faults import Stop
@@ -42,7 +42,8 @@ class Feed:
             read_inbox(self.spark, str(self.folder / name), schema)
             for name, schema in self.inboxes.items()
         ]
-        self.open_job().start(*streams).awaitTermination()
+        self.query = self.open_job().start(*streams)
+        self.query.awaitTermination()
         return self.open_job().result()
 
     def forget_last_batch(self):
@@ -126,24 +127,56 @@ def test_velocity_of_rows_that_arrive_nearly_in_order(spark, odd_logs, tmp_path)
     rows.insert(60, rows.pop(45))
     feed = Feed(spark, tmp_path, LiveVelocity)
     feed.deliver(rows[:50])
-    stopping = patch.object(UpsertTable, "add", stop_at_last_seen)
+    stopping = patch.object(UpsertTable, "add", side_effect=Stop)
     with stopping, pytest.raises(StreamingQueryException):
         feed.deliver(rows[50:70])
     feed.deliver([row(-1, "junk")])
     assert_matches_definition(feed.deliver(rows[70:]), "stream_velocity_features", odd_logs)
 
 
-def stop_at_last_seen(table, batch, batch_id):
-    """Stops a velocity batch after its features are stored, but before its last table is."""
-    if table.store.path.endswith("last_seen"):
-        raise Stop
-    AppendTable.add(table, batch, batch_id)
+def test_a_late_operation_reads_only_the_days_around_it(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LiveVelocity)
+    feed.deliver([at(day, f"{day:02} 10:00:00") for day in range(1, 30, 2)])
+    with patch.object(AppendTable, "read", autospec=True, side_effect=AppendTable.read) as read:
+        feed.deliver([at(100, "10 10:00:00"), at(101, "30 10:00:00")])
+    last_day_of_2023 = 19_722
+    days = read.call_args_list[0].args[1]
+    assert {day - last_day_of_2023 for day in days} == {9, 10, 11, 29, 30}
+
+
+def test_session_rows_are_combined_before_every_shuffle(spark, tmp_path):
+    feed = Feed(spark, tmp_path, SessionProfiles)
+    feed.deliver([row(no) for no in range(20)])
+    steps = feed.query._jsq.explainInternal(False).splitlines()
+    below_shuffles = [below for step, below in pairwise(steps) if "Exchange" in step]
+    assert below_shuffles and all("partial_count" in step for step in below_shuffles)
+
+
+def test_fraud_rates_keep_one_state_row_per_operation(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LiveFraudRate, with_labels=True)
+    for _ in range(3):
+        feed.deliver([row(1), row(2)], [(1, 1, 0)])
+    assert [state.numRowsTotal for state in feed.query.lastProgress.stateOperators] == [2]
 
 
 def test_upserts_keep_the_newest_row_across_folding(spark, tmp_path):
-    table = UpsertTable(Store(spark, str(tmp_path)), ["key"], max_parts=2)
+    table = UpsertTable(spark, str(tmp_path), ["key"], max_parts=2)
     batches = [[(None, 1), (1, 1)], [(1, 2), (2, 2)], [(2, None)], [(None, 4)]]
     for batch_id, rows in enumerate(batches):
         table.add(literal_table(spark, rows, "key int, value int"), batch_id)
     assert dict(table.read().collect()) == {None: 4, 1: 2, 2: None}
     assert len(table.store.names) == 2
+
+
+def test_storage_and_rewriting_keep_in_step_with_the_input(spark, tmp_path):
+    n_batches, ever_written = 30, {}
+    for batch_id in range(n_batches):
+        table = SumTable(spark, str(tmp_path), ["n"], max_parts=2)
+        ids = spark.range(batch_id * 10, batch_id * 10 + 10, numPartitions=1)
+        table.add(ids.selectExpr("id", "1L AS n"), batch_id)
+        stored = {file: pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")}
+        assert sum(stored.values()) <= 2 * 10 * (batch_id + 1)
+        ever_written |= stored
+    n_tiers = 4
+    assert sum(ever_written.values()) <= n_tiers * 10 * n_batches
+    assert sorted(map(tuple, table.read().collect())) == [(no, 1) for no in range(10 * n_batches)]
