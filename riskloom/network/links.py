@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.lookup import lookup_join
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize, scratch_path
 from riskloom.sources.sizes import MeasuredTable
 
 
@@ -80,38 +80,51 @@ def distance_to_fraud(rows: DataFrame, fraud_customers: DataFrame) -> DataFrame:
     """Every customer's least number of links, ``hops``, to one of ``fraud_customers``.
 
     ``source_id`` is the smallest such customer at that distance. Both are null if none can be
-    reached. The search is breadth first, from all sources at once.
+    reached. The search is breadth first, from all sources at once. While the frontier fits a
+    broadcast, a hop shuffles only the rows that touch it.
     """
-    shared = shared_sessions(rows)
-    members = shared.rows.select("session_id", "customer_id")
-    sources = fraud_customers.selectExpr("customer_id", "customer_id AS source_id").distinct()
-    frontier = materialize(sources, "frontier")
-    rings = [frontier.rows]
-    while not frontier.rows.isEmpty():
-        reached = (
-            lookup_join(members, frontier, ["customer_id"])
-            .groupBy("session_id")
-            .agg(F.min("source_id").alias("source_id"), F.count("*").alias("n_members"))
-        )
-        sessions = shared.seen_as(reached.where("source_id IS NOT NULL"))
-        neighbours = (
-            lookup_join(members, sessions, ["session_id"], weight="n_members")
-            .where("source_id IS NOT NULL")
-            .groupBy("customer_id")
-            .agg(F.min("source_id").alias("source_id"))
-        )
-        # Links go both ways, so a neighbour that is not new is in one of the last two rings.
-        recent = reduce(DataFrame.union, rings[-2:])
-        frontier = materialize(neighbours.join(recent, "customer_id", "left_anti"), "frontier")
-        rings.append(frontier.rows)
+    members, customers = _with_degrees(shared_sessions(rows).rows)
+    spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, "rings")
 
-    distances = reduce(
-        DataFrame.union, (ring.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings))
-    )
+    def store_ring(hops: int, ring: DataFrame) -> MeasuredTable:
+        ring.select("customer_id", "source_id", "n_sessions").write.parquet(f"{folder}/hops={hops}")
+        return MeasuredTable(spark.read.parquet(f"{folder}/hops={hops}"))
+
+    def reach(known: MeasuredTable, key: str, weight: str, *targets: str) -> DataFrame:
+        """The least ``source_id`` that the members of ``known`` pass on to their other end."""
+        touching = lookup_join(members.drop(weight), known, [key], weight=weight)
+        reached = touching.where("source_id IS NOT NULL").groupBy(*targets)
+        return reached.agg(F.min("source_id").alias("source_id"))
+
+    sources = fraud_customers.selectExpr("customer_id", "customer_id AS source_id").distinct()
+    rings = [store_ring(0, sources.join(customers, "customer_id", "left"))]
+    crossed = members.select("session_id").limit(0)
+    # Links go both ways, so what is not new was reached in the last hop or the one before it.
+    while not rings[-1].rows.isEmpty():
+        sessions = reach(rings[-1], "customer_id", "n_sessions", "session_id", "n_members")
+        fresh = materialize(sessions.join(crossed, "session_id", "left_anti"), "sessions")
+        neighbours = reach(fresh, "session_id", "n_members", "customer_id", "n_sessions")
+        recent = reduce(DataFrame.union, (ring.rows for ring in rings[-2:]))
+        rings.append(store_ring(len(rings), neighbours.join(recent, "customer_id", "left_anti")))
+        crossed = fresh.rows
+
+    distances = spark.read.schema(f"{rings[0].rows.schema.toDDL()}, hops int").parquet(folder)
     found = _customers(rows).join(distances, "customer_id", "left")
     return found.select("customer_id", "hops", "source_id")
 
 
+def _with_degrees(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members with ``n_members`` and ``n_sessions``, and each customer's ``n_sessions``."""
+    members = members.select("session_id", "customer_id")
+    sessions, customers = (
+        materialize(members.groupBy(key).agg(F.count("*").alias(degree)), "degrees")
+        for key, degree in (("session_id", "n_members"), ("customer_id", "n_sessions"))
+    )
+    members = lookup_join(members, sessions, ["session_id"], weight="n_members")
+    members = lookup_join(members, customers, ["customer_id"], weight="n_sessions")
+    return materialize(members, "members").rows, customers.rows
+
+
 def _pick_leaders(edges: DataFrame, seed: int) -> MeasuredTable:
     """Each ``node`` with its ``degree`` and ``leader``.
 
