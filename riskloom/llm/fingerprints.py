@@ -84,7 +84,7 @@ def add_fingerprint(
 
 def likeness(one: Column, other: Column) -> Column:
     """The share of tuples on which two fingerprints of one scheme agree, from 0 to 1."""
-    width = F.lit(_TUPLE_HASH.itemsize)
-    starts = F.sequence(F.lit(1), F.octet_length(one), width)
-    equal = F.filter(starts, lambda at: one.substr(at, width) == other.substr(at, width))
-    return F.size(equal) / F.size(starts)
+    hex_digits = F.lit("." * 2 * _TUPLE_HASH.itemsize)
+    tuples = [F.regexp_extract_all(F.hex(side), hex_digits, 0) for side in (one, other)]
+    agreeing = F.array_remove(F.zip_with(*tuples, lambda left, right: left == right), False)
+    return F.size(agreeing) * _TUPLE_HASH.itemsize / F.octet_length(one)

@@ -60,6 +60,7 @@ def test_odd_rows_without_a_shuffle(spark):
     assert add_fingerprint(corpus(spark, [])).collect() == []
 
 
-def test_likeness_counts_whole_tuples(spark):
-    one, other = F.lit(b"aaaabbbbccccdddd"), F.lit(b"aaaabbbxccccdddd")
-    assert spark.range(1).select(likeness(one, other)).first()[0] == 0.75
+def test_likeness_counts_all_tuples_even_beside_an_alias_of_the_same_name(spark):
+    pair = {"one": F.lit(b"aaaabbbbccccdddd"), "other": F.lit(b"aaaabbbbccccdddx")}
+    columns = [F.hex(name).alias(name) for name in pair] + [likeness(*map(F.col, pair))]
+    assert spark.range(1).withColumns(pair).select(*columns).first()[-1] == 0.75
