@@ -35,14 +35,14 @@ class Passage:
     """The tokens of a stretch of text: runs of letters and digits, and single other characters."""
 
     def __init__(self, text: str, start: int, end: int, anchors: list[int]):
-        bounds = [match.span() for match in _TOKEN.finditer(text, start, end)]
-        self.starts, self.ends = np.array(bounds, np.int64).reshape(-1, 2).T
-        described = np.array([_describe(text[a:b]) for a, b in bounds], np.uint64).reshape(-1, 4)
+        rows = ((*one.span(), *_describe(one[0])) for one in _TOKEN.finditer(text, start, end))
+        tokens = np.fromiter(rows, np.dtype((np.uint32, 6)))
+        self.starts, self.ends = tokens[:, :2].T.astype(np.int64)
         # Zeros stand for the tokens beyond both ends; a negative index finds them too.
-        padded = np.vstack([described, np.zeros((MAX_TOKENS + _CONTEXT_TOKENS, 4), np.uint64)])
-        self._words, self._shapes, self._classes, n_digits = padded.T.copy()
+        padded = np.pad(tokens[:, 2:], ((0, MAX_TOKENS + _CONTEXT_TOKENS), (0, 0)))
+        self._words, self._shapes, self._classes, n_digits = padded.T.astype(np.uint64, order="C")
         self._is_spaced = np.ones(len(padded), np.uint64)
-        self._is_spaced[1 : len(bounds)] = self.starts[1:] > self.ends[:-1]
+        self._is_spaced[1 : len(tokens)] = self.starts[1:] > self.ends[:-1]
         self._digits_before = offsets_of(n_digits)
         self._anchors_before = np.searchsorted(anchors, np.append(self.starts, end))
         breaks = [start + match.start() for match in re.finditer("\n", text[start:end])]
