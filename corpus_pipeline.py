@@ -5,6 +5,8 @@ Each stage gets all that the one before it kept. All but the last return rows of
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm.corpus import read_table
@@ -14,6 +16,7 @@ from riskloom.llm.mixing import SourceMixer
 from riskloom.llm.near_duplicates import drop_near_duplicates
 from riskloom.llm.quality import keep_good
 from riskloom.llm.queries import quality_model, stored_tokens, weighted_mix
+from riskloom.session import build_session
 from riskloom.sources.folders import unique_name
 from riskloom.sources.scratch import lasting_folder, scratch_path, scratch_scope
 
@@ -66,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("token_dir", help="a new folder on shared storage for the token files")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline", settings={TOKEN_FOLDER: options.token_dir})
+    stored = run(spark, options.data_dir)
+    stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
