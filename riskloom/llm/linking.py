@@ -6,7 +6,7 @@ is linear however many pairs are alike.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,8 @@ class LinkRule:
     """Two texts are linked if their shingle sets have a Jaccard similarity of ``percent`` or more.
 
     ``miss_chance`` is what each sketch test may lose of the links right at the threshold; closer
-    pairs are far safer. A task compares about ``block_sets`` sets, or fewer if they are long.
+    pairs are far safer. A task compares about ``block_sets`` sets, or fewer if they are long,
+    and merges ``block_edges`` edges at a time. Neither number changes the result.
     """
 
     shingle_words: int = 5
@@ -32,6 +33,7 @@ class LinkRule:
     n_registers: int = 192
     miss_chance: float = 1e-6
     block_sets: int = 1024
+    block_edges: int = 500_000
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
@@ -86,6 +88,21 @@ def verified_edges(members: list[dict], rule: LinkRule) -> Iterator[Edge]:
     return _connect(members, np.flatnonzero(100 * n_shared >= rule.percent * sizes), partners)
 
 
+def stars(edges: Iterable[Edge]) -> list[Edge]:
+    """The same components with one edge per node, to its component's root, by union-find."""
+    parents: dict[bytes, bytes] = {}
+
+    def root(node: bytes) -> bytes:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[parent]
+        return node
+
+    for node, other in edges:
+        parents[root(node)] = root(other)
+    return [(node, root(node)) for node in parents]
+
+
 def _connect(
     members: list[dict], waiting: np.ndarray, partners: Callable[[int, np.ndarray], np.ndarray]
 ) -> Iterator[Edge]:

@@ -12,7 +12,9 @@ block, so crowding never costs a link.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 import xxhash
@@ -20,13 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import DOCUMENT_KEY, document_key, whole_text, with_findings
-from riskloom.llm.linking import EDGES, LinkRule, likely_edges, verified_edges
+from riskloom.llm.linking import EDGES, LinkRule, likely_edges, stars, verified_edges
 from riskloom.llm.set_sketch import REGISTER, band_width, sketch
 from riskloom.llm.words import shingle_sets
-from riskloom.llm.workers import map_groups, map_texts
+from riskloom.llm.workers import map_groups, map_records, map_texts
 from riskloom.network.links import connected_components
 from riskloom.operators.lookup import lookup_join
 from riskloom.sources.scratch import materialize, scratch_path, scratch_scope
+from riskloom.sources.sizes import MeasuredTable
 
 # A set fills a block as if it had at least this many shingles.
 _LEAST_LOAD = 1024
@@ -81,11 +84,9 @@ def _with_keepers(documents: DataFrame, rule: LinkRule) -> DataFrame:
     with scratch_scope(spark):
         sketched = materialize(_sketches(texts, rule), "sketches").rows
         nodes = materialize(_distinct_sets(sketched), "sets").rows
-        clusters = connected_components(materialize(_candidate_edges(nodes, rule), "edges").rows)
-        members = nodes.select("node", "n_shingles", "first.doc_id", "first.text_hash").join(
-            clusters.withColumnRenamed("component", "cluster"), "node"
-        )
-        keepers = materialize(_keepers(nodes, _components(texts, members, rule)), "keepers")
+        clusters = _connected(_candidate_edges(nodes, rule), rule)
+        components = materialize(_components(texts, nodes, clusters, rule), "components")
+        keepers = materialize(_keepers(nodes, components), "keepers")
         rows = sketched.drop("registers")
         lookup_join(rows, keepers, ["node"], weight="n_rows").drop("node").write.parquet(path)
     return spark.read.parquet(path)
@@ -141,13 +142,40 @@ def _candidate_edges(nodes: DataFrame, rule: LinkRule) -> DataFrame:
     comparable = met.where(~is_crowded).join(nodes.drop("first", "n_rows"), "node")
     likely = map_groups(comparable, ["bucket"], partial(likely_edges, rule=rule), EDGES)
     to_bucket = met.where(is_crowded).select("node", F.unhex(F.hex("bucket")).alias("other"))
-    return likely.union(to_bucket).where("node <> other").distinct()
+    return likely.union(to_bucket).where("node <> other")
 
 
-def _components(texts: DataFrame, members: DataFrame, rule: LinkRule) -> DataFrame:
+def _connected(edges: DataFrame, rule: LinkRule) -> MeasuredTable:
+    """Each ``node`` of some edges with a label of its ``component``.
+
+    Blocks of edges are first merged into stars. Rounds of contraction then join the stars of
+    different blocks, unless there was only one.
+    """
+
+    def merge(records: Iterator[dict]) -> Iterator[tuple]:
+        pairs = ((record["node"], record["other"]) for record in records)
+        while merged := stars(islice(pairs, rule.block_edges)):
+            yield from merged
+
+    stored = materialize(edges, "edges")
+    n_blocks = stored.n_rows // rule.block_edges + 1
+    merged = map_records(stored.rows.coalesce(n_blocks), merge, EDGES)
+    if n_blocks > 1:
+        merged = connected_components(materialize(merged, "stars").rows)
+    return materialize(merged.toDF("node", "component"), "components")
+
+
+def _components(
+    texts: DataFrame, nodes: DataFrame, clusters: MeasuredTable, rule: LinkRule
+) -> DataFrame:
     """The ``component`` of each ``node`` among the clusters' members that has a confirmed link."""
-    members = members.withColumn("load", F.greatest("n_shingles", F.lit(_LEAST_LOAD)))
-    members = materialize(members, "clusters").rows
+    firsts = nodes.select("node", "n_shingles", "first.doc_id", "first.text_hash")
+    members = (
+        lookup_join(firsts, clusters, ["node"])
+        .where("component IS NOT NULL")
+        .withColumnRenamed("component", "cluster")
+        .withColumn("load", F.greatest("n_shingles", F.lit(_LEAST_LOAD)))
+    )
     sizes = members.groupBy("cluster").agg(
         F.count("*").alias("n_nodes"), _n_blocks(F.sum("load"), rule).alias("n_blocks")
     )
@@ -176,14 +204,12 @@ def _crowded_components(members: DataFrame, rule: LinkRule) -> DataFrame:
         F.expr("array(pmod(xxhash64(node), n_blocks))")
     )
     dealt = members.select("cluster", F.explode(blocks).alias("block"), "node", "text")
-    within = materialize(_verify(dealt, ["cluster", "block"], rule), "edges").rows
-    settled = materialize(connected_components(within), "components")
+    settled = _connected(_verify(dealt, ["cluster", "block"], rule), rule)
 
     labelled = lookup_join(members, settled, ["node"])
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     across = _verify(_block_pairs(labelled, rule), ["cluster", "low", "high"], rule)
-    edges = across.union(settled.rows).where("node <> other").distinct()
-    return connected_components(materialize(edges, "edges").rows)
+    return _connected(across.union(settled.rows), rule).rows
 
 
 def _loners(members: DataFrame, rule: LinkRule) -> DataFrame:
@@ -232,15 +258,13 @@ def _block_pairs(members: DataFrame, rule: LinkRule) -> DataFrame:
     )
 
 
-def _keepers(nodes: DataFrame, components: DataFrame) -> DataFrame:
+def _keepers(nodes: DataFrame, components: MeasuredTable) -> DataFrame:
     """For each node in a group of several rows: its ``n_rows`` and the group's first document."""
     grouped = (
-        nodes.select("node", "first", "n_rows")
-        .join(components, "node", "left")
+        lookup_join(nodes.select("node", "first", "n_rows"), components, ["node"])
         .where("component IS NOT NULL OR n_rows > 1")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    grouped = materialize(grouped, "groups").rows
     firsts = grouped.groupBy("component").agg(
         F.min("first").alias("keeper"), F.count("*").alias("n_nodes")
     )

@@ -76,14 +76,24 @@ def map_groups(
 
     Unlike ``applyInArrow``, this sends many groups in one batch, which suits very small ones.
     """
+
+    def apply(records: Iterator[dict]) -> Iterator[tuple]:
+        for _, group in groupby(records, itemgetter(*keys)):
+            yield from function(list(group))
+
+    return map_records(rows.repartition(*keys).sortWithinPartitions(*keys), apply, schema)
+
+
+def map_records(
+    rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """The rows that ``function`` makes of the stream of each partition's records."""
     ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in batch.to_pylist())
-        groups = groupby(records, itemgetter(*keys))
-        results = (result for _, group in groups for result in function(list(group)))
+        results = function(record for batch in batches for record in batch.to_pylist())
         while chunk := list(islice(results, _ROWS_PER_OUTPUT_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
+    return rows.mapInArrow(apply, schema)

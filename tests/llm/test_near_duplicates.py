@@ -65,7 +65,7 @@ def test_crowded_buckets_and_clusters_lose_no_link(spark, at_scale):
     relatives = [edited(text, 1, seed) for seed, text in enumerate(crowd[:40], start=500)]
     around_a_passage = [f"{prose(2, 100)} {prose(seed, 25)}" for seed in range(100, 130)]
     texts = dict(enumerate([*crowd, *relatives, *around_a_passage, *[crowd[3]] * 100]))
-    rule = LinkRule(3, 85, block_sets=16)
+    rule = LinkRule(3, 85, block_sets=16, block_edges=150)
     assert_exact(near_duplicate_groups(corpus(spark, texts.items()), rule), texts, 3, 85)
 
 
