@@ -149,7 +149,7 @@ def _describe_short(token: str) -> tuple[int, int, int, int]:
     if token.isdigit():
         kind, shape = "number", f"{len(token)} digits"
     elif n_digits:
-        kind = shape = "short code" if len(token) <= 4 else "code"
+        kind, shape = "code", f"code of {len(token)}, upper case: {token.isupper()}"
     elif token.isalpha():
         kind = shape = "Capitalised" if token.istitle() else "word"
     else:

@@ -44,7 +44,8 @@ def test_patterns_stay_fast_on_hostile_text():
 def test_dynamic_programming_equals_trying_every_labelling(seed):
     chance = np.random.default_rng(seed)
     starts, ends = np.array([(a, b) for a in range(5) for b in range(a + 1, min(a + 3, 5) + 1)]).T
-    scores, field = chance.normal(0, 2, (len(starts), 2)), SemiCrf(None, chance.normal(0, 2, (2, 2)))
+    scores = chance.normal(0, 2, (len(starts), 2))
+    field = SemiCrf(None, chance.normal(0, 2, (2, 2)))
 
     def labellings(position):
         yield []
@@ -95,6 +96,11 @@ def test_hand_written_sentences(model, text, expected):
     assert [(kind, text[a:b]) for kind, a, b in learned_spans(text, model)] == expected
 
 
+def test_hashes_are_not_taken_for_account_numbers(model):
+    hashes = [hashlib.sha1(bytes([number])).hexdigest() for number in range(200)]
+    assert not [one for one in hashes if any(learned_spans(f'the token = "{one}" ends', model))]
+
+
 def test_odd_rows_are_searched_whole_and_masked(spark, model):
     start = f"😀 {prose(3, 60_000)} "
     late = (8, f"{start}ida@mail.example.org, or call 415-555-0134")

@@ -74,7 +74,7 @@ def test_pattern_notation(line, fitting, other):
 
 
 def test_the_index_loses_no_match():
-    lines = ["".join(parts) for parts in product(["", "||"], *[["a", "b", ".", "*", "^"]] * 3, "|b")]
+    lines = ["".join(parts) for parts in product(["", "||"], *["ab.*^"] * 3, "|b")]
     addresses = ["".join(parts) for parts in product(["a", "B", ".", "/"], repeat=4)]
     for rule in map(pattern_rule, lines):
         indexed, scanned = RuleIndex([rule], {}), RuleIndex([rule._replace(tokens=())], {})
