@@ -1,6 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
-Each stage gets all that the one before it kept. All but the last return rows of ``documents``.
+Each stage gets all that the one before it kept. All but the last return rows of ``documents``,
+unchanged and with any further columns, whatever their names. Texts of any length are read whole, a
+null id is treated like any other, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -25,28 +27,44 @@ TOKEN_FOLDER = "spark.riskloom.tokenFolder"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier learned from the folder's labels rejects."""
+    """Drop the documents that the classifier learned from the folder's labels rejects.
+
+    Only the text counts, so repeated rows stay or go together, as do all null and empty texts.
+    """
     return keep_good(docs, quality_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose 5-word shingles are at least 80% alike."""
+    """Keep one document of each group whose 5-word shingles are at least 80% alike.
+
+    It is the one with the smallest id, once even if repeated. Null and blank texts all stay.
+    """
     return drop_near_duplicates(docs, LinkRule(shingle_words=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark."""
+    """Drop the documents that contain an item of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights."""
+    """Repeat or leave out documents until the sources have their target weights.
+
+    A null source is one more source. Null and blank texts have no words, but are drawn like any
+    other. Repeated rows each count, and are taken or left together.
+    """
     mixer = SourceMixer(docs)
     return mixer.apply(weighted_mix(mixer))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and list every document in them with its place and checksum."""
+    """Write the token files, and list every document in them with its place and checksum.
+
+    A null or empty text is the end id alone, and repeated rows are stored as often as they occur.
+    """
     temporary = f"{lasting_folder(spark).path}/{unique_name('tokens')}"
     return stored_tokens(docs, spark.conf.get(TOKEN_FOLDER, temporary))
 
