@@ -27,10 +27,12 @@ from riskloom.sources.scratch import materialize
 from riskloom.sources.sizes import MeasuredTable
 
 # The flow is solved in one process, so more patterns than this are refused.
-MAX_PATTERNS = 200_000
+MAX_PATTERNS = 100_000
 
 _DRAW_BITS = 60
 _BITS_PER_PASS = 12
+# How many documents after the cut may fill the gap, of less than one document, that it leaves.
+_FILLERS_TRIED = 16
 
 Source = str | None
 Pattern = tuple[Source, ...]
@@ -68,11 +70,12 @@ class SourceMixer:
         self._documents = documents
         self._spark = documents.sparkSession
         draw = F.pmod(F.xxhash64(F.lit(seed), doc_id(), whole_text()), 1 << _DRAW_BITS)
-        self._placing = [_pattern(documents, sources).alias("pattern"), draw.alias("draw")]
+        is_array = isinstance(documents.select(sources).schema[0].dataType, ArrayType)
+        source = F.col(sources).cast("array<string>" if is_array else "string").alias("source")
+        pattern = _pattern(source if is_array else F.array(source))
+        self._placing = [pattern.alias("pattern"), draw.alias("draw")]
         size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
-        measured = documents.select(
-            doc_id(), F.col(sources).alias("source"), size.alias("size"), *self._placing
-        )
+        measured = documents.select(doc_id(), source, size.alias("size"), *self._placing)
         self._measured = materialize(measured, "sizes").rows
         totals = self._measured.groupBy("pattern").sum("size").take(MAX_PATTERNS + 1)
         if len(totals) > MAX_PATTERNS:
@@ -108,8 +111,9 @@ class SourceMixer:
             for pattern, words in taken.items()
         }
         cuts = self._cuts({name: rest for name, (_, rest) in passes.items() if rest})
-        rows = [(name, n_whole, cuts.get(name, 0)) for name, (n_whole, _) in passes.items()]
-        return Mix(targets, routed, self._table(rows, "pattern string, n_whole int, cut long"))
+        rows = [(name, n_whole, *cuts.get(name, (0, []))) for name, (n_whole, _) in passes.items()]
+        schema = "pattern string, n_whole int, cut long, fillers array<long>"
+        return Mix(targets, routed, self._table(rows, schema))
 
     def copies(self, mix: Mix) -> DataFrame:
         """One row per input row: ``doc_id``, ``source``, ``size`` and the ``copies`` taken."""
@@ -121,13 +125,33 @@ class SourceMixer:
         repeated = counted.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
         return repeated.select("document.*")
 
-    def _cuts(self, remainders: dict[str, int]) -> dict[str, int]:
-        """Per pattern, the draw below which the documents come nearest to its remainder.
+    def _cuts(self, remainders: dict[str, int]) -> dict[str, tuple[int, list[int]]]:
+        """Per pattern, a draw below which all documents are taken, and later ones to fill up."""
+        boundaries = self._table(
+            self._boundaries(remainders), "pattern string, cut long, lacking long"
+        )
+        following = (
+            lookup_join(self._measured, boundaries, ["pattern"])
+            .where("draw >= cut")
+            .withColumn("rank", F.dense_rank().over(Window.partitionBy("pattern").orderBy("draw")))
+            .where(F.col("rank") <= _FILLERS_TRIED)
+            .groupBy("pattern", "cut", "lacking", "draw")
+            .agg(F.sum("size").alias("words"))
+            .groupBy("pattern", "cut", "lacking")
+            .agg(F.expr("sort_array(collect_list(struct(draw, words)))"))
+        )
+        return {
+            pattern: (cut, _first_fit(documents, lacking))
+            for pattern, cut, lacking, documents in following.collect()
+        }
+
+    def _boundaries(self, remainders: dict[str, int]) -> list[tuple[str, int, int]]:
+        """Each pattern, the draw at which its remainder runs out, and the words lacking before it.
 
         Each pass totals the documents by the next bits of their draw, and follows the one cell in
         which the remainder runs out.
         """
-        cuts = {}
+        boundaries = []
         pending = [(name, 0, remainder) for name, remainder in remainders.items()]
         shift = _DRAW_BITS
         while pending:
@@ -145,11 +169,11 @@ class SourceMixer:
             pending = []
             for cell in cells.collect():
                 if cell.lowest == cell.highest:
-                    cuts[cell.pattern] = cell.lowest + (2 * cell.lacking >= cell.words)
+                    boundaries.append((cell.pattern, cell.lowest, cell.lacking))
                 else:
                     pending.append((cell.pattern, cell.cell, cell.lacking))
             shift -= _BITS_PER_PASS
-        return cuts
+        return boundaries
 
     def _table(self, rows: list[tuple], schema: str) -> MeasuredTable:
         return MeasuredTable(literal_table(self._spark, rows, schema))
@@ -185,14 +209,24 @@ def route(
     return dict(zip(routes, min_cost_flow(arcs)))
 
 
-def _pattern(documents: DataFrame, sources: str) -> Column:
+def _first_fit(documents: list[tuple[int, int]], lacking: int) -> list[int]:
+    """The draws of the documents that fit in turn, and of one that overshoots if that is nearer."""
+    fitting, nearest = [], (lacking, [])
+    for draw, words in documents:
+        nearest = min(nearest, (abs(lacking - words), [*fitting, draw]))
+        if words <= lacking:
+            fitting.append(draw)
+            lacking -= words
+    return nearest[1]
+
+
+def _pattern(names: Column) -> Column:
     """A row's distinct sources as a sorted JSON array."""
-    is_array = isinstance(documents.select(sources).schema[0].dataType, ArrayType)
-    names = (F.col(sources) if is_array else F.array(sources)).cast("array<string>")
     listed = F.to_json(F.array_sort(F.array_distinct(names)))
     return F.when(F.array_size(names) > 0, listed).otherwise("[null]")
 
 
 def _with_copies(rows: DataFrame, mix: Mix) -> DataFrame:
     selected = lookup_join(rows, mix.selection, ["pattern"])
-    return selected.withColumn("copies", F.expr("n_whole + int(draw < cut)"))
+    copies = "n_whole + int(draw < cut OR array_contains(fillers, draw))"
+    return selected.withColumn("copies", F.expr(copies))

@@ -77,7 +77,7 @@ def test_sample_documents(spark, samples):
     assert not texts
     for rows in sources.values():
         assert rows[0].source_size == sum(row.size for row in rows)
-        slack = max(row.size for row in rows) / 2 + 1
+        slack = min(max(row.size for row in rows) / 2, 0.02 * rows[0].target)
         assert sum(row.taken for row in rows) == pytest.approx(rows[0].target, abs=slack)
     firsts = [sources[name][0] for name in sorted(sources)]
     assert sum(row.target - row.source_size for row in firsts) == pytest.approx(0, abs=1e-6)

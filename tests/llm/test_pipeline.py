@@ -4,10 +4,12 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from riskloom.sources.literals import literal_table
 from tests.llm import brute_force
-from tests.llm.corpora import sample_column
+from tests.llm.corpora import ODD_ROWS, bag, corpus, prose, sample_column, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +64,22 @@ def test_every_mixed_row_is_in_the_token_files(tables):
     stored = sorted(tables[5], key=lambda row: row.start)
     assert [row.doc_id for row in stored] == sorted(row.doc_id for row in tables[4])
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
+
+
+@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
+def test_every_stage_takes_odd_rows(spark, tmp_path, rows):
+    labels = literal_table(spark, [(1, 1), (2, None), (None, 0)], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    items = literal_table(spark, [(1, prose(6)), (None, None)], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = with_clashing_columns(corpus(spark, rows)).withColumn("source", F.expr("string(NULL)"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    given, results = bag(docs), []
+    for name, stage in corpus_pipeline.STAGES:
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+        results.append(bag(docs))
+
+    clean = bag(row for row in given if row[1] != prose(6))
+    assert results[:4] == [given, bag(set(given)), clean, clean]
+    assert bag(row[:1] for row in results[4]) == bag(row[:1] for row in clean)
