@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, StringType, StructType
 
-from riskloom.session import MAX_BROADCAST_BYTES, setting
+from riskloom.session import MAX_BROADCAST_BYTES, once, setting
 
 # What a row takes in a broadcast hash table, apart from its texts.
 _BYTES_PER_ROW = 32
@@ -34,13 +35,12 @@ class MeasuredTable:
 
     def __init__(self, rows: DataFrame, size: Size | None = None):
         self.rows = self._stored = rows
-        self._size = size
+        self._is_given = size is not None
+        self._measure = once(lambda: size or Size(*rows.agg(*size_aggregates(rows)).collect()[0]))
 
     @property
     def size(self) -> Size:
-        if self._size is None:
-            self._size = Size(*self._stored.agg(*size_aggregates(self._stored)).collect()[0])
-        return self._size
+        return self._measure()
 
     @property
     def n_rows(self) -> int:
@@ -49,13 +49,13 @@ class MeasuredTable:
     @property
     def fits_broadcast(self) -> bool:
         limit = setting(self.rows.sparkSession, MAX_BROADCAST_BYTES)
-        if self._size is None and estimated_bytes(self._stored) * _MAX_EXPANSION <= limit:
+        if not self._is_given and estimated_bytes(self._stored) * _MAX_EXPANSION <= limit:
             return True
         return self.size.n_bytes <= limit
 
     def seen_as(self, rows: DataFrame) -> MeasuredTable:
         """``rows``, which are derived from this table and no larger, with this table's size."""
-        view = MeasuredTable(self._stored, self._size)
+        view = copy(self)
         view.rows = rows
         return view
 

@@ -5,6 +5,7 @@ import random
 from riskloom.network.links import distance_to_fraud, linked_groups
 from riskloom.sources.literals import literal_table
 from tests.logs import raw_log, row
+from tests.settings import written_plans
 
 
 def chain(customers):
@@ -50,3 +51,11 @@ def test_the_nearest_fraud_wins_and_then_the_smallest_id(spark, at_scale):
         {9: (0, 9), 3: (0, 3), 20: (1, 9), 22: (1, 3), 21: (2, 3), 70: (None, None)}
         | dict.fromkeys(range(40, 60), (2, 9))
     )
+
+
+def test_a_hop_regroups_only_the_members_that_touch_the_frontier(spark):
+    sources = literal_table(spark, [(1,)], "customer_id bigint")
+    with written_plans() as plans:
+        distance_to_fraud(raw_log(spark, chain([1, 2, 3])), sources)
+    hops = [plan for plan in plans if "partial_min(source_id" in plan]
+    assert hops and all("Inner, BuildRight" in plan and "Outer" not in plan for plan in hops)
