@@ -116,7 +116,7 @@ def add_velocity(events: DataFrame) -> DataFrame:
     last_day = {"1d": DAY}
     totals = TrailingTotals(events, last_day)
     return (
-        customer_timeline(events, scope=(), periods=last_day)
+        customer_timeline(events, scope=(), periods=last_day, n_events=totals.n_events)
         .with_running({"_latest": Max(F.col(CLOCK))} | totals.running(EARLIER_TICKS))
         .with_columns({"time_diff": or_zero(F.col(CLOCK) - F.col("_latest"))} | totals.columns())
         .rows.select(*events.columns, *VELOCITY_FEATURES)
@@ -129,12 +129,13 @@ def history_features(events: DataFrame, other_events: DataFrame) -> DataFrame:
     The history is the strictly earlier rows of both tables, whatever their file.
     """
     amounts = events.select(AMOUNT).union(other_events.select(AMOUNT))
-    parts = {f"part{n}": part for n, part in enumerate(exact_parts(or_zero(AMOUNT), amounts))}
+    (largest,) = amounts.agg(F.max(F.abs(AMOUNT))).first()
+    parts = {f"part{n}": part for n, part in enumerate(exact_parts(or_zero(AMOUNT), largest))}
     history = materialize(_condense_history(events, other_events, parts), "history")
     weight = F.col("n_events")
     total = from_parts([F.col(f"_{part}") for part in parts])
     rows = (
-        customer_timeline(history.rows, (), {"7d": WEEK})
+        customer_timeline(history.rows, (), {"7d": WEEK}, history.n_rows)
         .with_running(
             {
                 "num_events": Sum(weight, EARLIER_TICKS),
@@ -156,7 +157,7 @@ def history_features(events: DataFrame, other_events: DataFrame) -> DataFrame:
     )
     for name, category in HABIT_COUNTS.items():
         rows = (
-            customer_timeline(rows, scope=[category])
+            customer_timeline(rows, scope=[category], n_events=history.n_rows)
             .with_running({"_same": Sum(weight, EARLIER_TICKS)})
             .with_columns({name: F.when(F.col(category).isNotNull(), F.col("_same"))})
             .to_frame()

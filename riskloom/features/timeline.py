@@ -51,6 +51,7 @@ def customer_timeline(
     events: DataFrame,
     scope: Sequence[str] = FILE_SCOPE,
     periods: Mapping[str, int] | None = None,
+    n_events: int | None = None,
 ) -> SlicedWindow:
     """The customers' histories, clocked in seconds and ready for windows of ``periods``."""
     return SlicedWindow.over(
@@ -59,6 +60,7 @@ def customer_timeline(
         clock=to_seconds(F.col(EVENT_TIME)),
         tiebreak=["event_id"],
         cycle=math.gcd(*periods.values()) if periods else None,
+        n_rows=n_events,
     )
 
 
@@ -102,7 +104,7 @@ def add_trailing(
     frame = {"event": THROUGH_TICK, "before_event": EARLIER_TICKS, "previous_event": THROUGH_TICK}
     totals = TrailingTotals(events, periods)
     timeline = (
-        customer_timeline(events, scope, periods)
+        customer_timeline(events, scope, periods, totals.n_events)
         .with_running(totals.running(frame[end]))
         .with_columns(totals.columns())
     )
@@ -119,9 +121,9 @@ def add_timeline_features(events: DataFrame, scope: Sequence[str] = FILE_SCOPE)
     # The columns that no window reads travel as one struct, which each step copies as a block.
     needed = [*EVENT_KEY, EVENT_TIME, AMOUNT, *scope]
     others = F.struct(*(name for name in events.columns if name not in needed))
-    totals = TrailingTotals(events, PERIODS)
+    packed, totals = events.select(*needed, others.alias("others")), TrailingTotals(events, PERIODS)
     timeline = (
-        customer_timeline(events.select(*needed, others.alias("others")), scope, PERIODS)
+        customer_timeline(packed, scope, PERIODS, totals.n_events)
         .with_running(_previous_time() | totals.running(THROUGH_TICK))
         .with_columns({"time_diff": or_zero(_gap())} | totals.columns())
         .with_running(_lagged_trailing(PERIODS) | _earlier_counts())
@@ -165,7 +167,8 @@ class TrailingTotals:
 
     def __init__(self, events: DataFrame, periods: Mapping[str, int]):
         self._periods = periods
-        self._parts = exact_parts(F.col(AMOUNT), events)
+        self.n_events, largest = events.agg(F.count("*"), F.max(F.abs(AMOUNT))).collect()[0]
+        self._parts = exact_parts(F.col(AMOUNT), largest)
 
     def running(self, end: Frame) -> dict[str, Sum]:
         """The totals up to ``end`` and up to each period ago."""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # This type holds the sum of 8 * 10^13 parts of this size.
@@ -23,14 +23,13 @@ def flag(condition: Column) -> Column:
     return condition.cast("tinyint")
 
 
-def exact_parts(amount: Column, rows: DataFrame) -> list[Column]:
+def exact_parts(amount: Column, largest: float | None) -> list[Column]:
     """An amount as decimals, for running totals that are subtracted from one another.
 
     With doubles, one huge amount would blur every later difference. The parts are the amount's
-    digits in base 2^60, as many as the largest amount of ``rows`` needs: usually one.
+    digits in base 2^60, as many as the ``largest`` absolute amount needs: usually one.
     """
-    largest = rows.agg(F.max(F.abs(amount))).first()[0] or 0
-    n_parts = math.ceil(math.frexp(largest)[1] / _PART_BITS)
+    n_parts = math.ceil(math.frexp(largest or 0)[1] / _PART_BITS)
     if n_parts <= 1:
         return [amount.cast(_PART_TYPE)]
     digits = [amount / _part_unit(place) % _part_unit(1) for place in range(n_parts)]

@@ -199,10 +199,12 @@ class SlicedWindow:
         tiebreak: Sequence[str] = (),
         *,
         cycle: int | None = None,
+        n_rows: int | None = None,
     ) -> SlicedWindow:
         """Group ``rows`` by ``keys`` and order them by ``clock``, never null, then ``tiebreak``.
 
-        This counts and samples ``rows`` to find oversized groups, so they should be cheap to scan.
+        This samples ``rows`` to find oversized groups, after counting them unless ``n_rows`` is
+        given, so they should be cheap to scan.
         """
         clocked = rows.withColumn(CLOCK, clock)
         if not keys:
@@ -211,7 +213,7 @@ class SlicedWindow:
             clocked, keys = clocked.withColumn("_no_clock", F.isnull(CLOCK)), ["_no_clock"]
         whole = cls(clocked, rows.columns, keys, tiebreak, cycle)
         tick = F.pmod(CLOCK, F.lit(cycle)) if cycle else F.col(CLOCK)
-        sliced = slice_groups(clocked, keys, tick, tiebreak)
+        sliced = slice_groups(clocked, keys, tick, tiebreak, n_rows)
         if sliced is None:
             return whole
         lap_start = F.col(CLOCK) - tick if cycle else F.lit(0)

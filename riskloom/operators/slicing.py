@@ -47,15 +47,20 @@ class Sliced(NamedTuple):
 
 
 def slice_groups(
-    rows: DataFrame, keys: Sequence[str], tick: Column, tiebreak: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    tick: Column,
+    tiebreak: Sequence[str],
+    n_rows: int | None = None,
 ) -> Sliced | None:
     """Slice the groups of ``keys``, ordered by ``tick``, never null, and then by ``tiebreak``.
 
     Returns None if no group is oversized. A table that is small as a whole is not even sampled.
+    Pass ``n_rows`` if it is known, to save counting them.
     """
     spark = rows.sparkSession
     hot_rows = setting(spark, HOT_GROUP_ROWS)
-    if estimated_rows(rows) <= hot_rows or (n_rows := rows.count()) <= hot_rows:
+    if estimated_rows(rows) <= hot_rows or (n_rows := n_rows or rows.count()) <= hot_rows:
         return None
     max_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     slice_rows = max(hot_rows // _MIN_SLICES, n_rows // max_slices, 1)
