@@ -8,6 +8,7 @@ are never built.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from riskloom.llm.workers import map_texts, ship_package, text_batches
 from riskloom.sources.scratch import materialize
 
 _MAX_COMMON_BYTES = 64
+_LEVELS_PER_DOUBLING = 8
 
 
 def count_tokens(documents: DataFrame, tokenizer: str, n_common: int = 200_000) -> DataFrame:
@@ -74,17 +76,20 @@ def _common_pre_tokens(
                 counted = pa.record_batch({"pre_token": pre_tokens.dictionary, "n": counts})
                 yield counted.filter(counts > 1)
 
-    commonest = (
+    levels = materialize(
         texts.select(F.make_valid_utf8("text"))
         .mapInArrow(repeated, "pre_token string, n long")
         .where(F.octet_length("pre_token") <= _MAX_COMMON_BYTES)
         .groupBy("pre_token")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "pre_token")
-        .limit(n_common)
-    )
-    stored = materialize(commonest, "common-pre-tokens").rows
-    return stored.select("pre_token", _n_pieces(vocabulary).alias("n_pieces")).toArrow()
+        .agg(F.floor(_LEVELS_PER_DOUBLING * F.log2(F.sum("n"))).alias("level")),
+        "repeated-pre-tokens",
+    ).rows
+    # Cutting between levels of frequency, of which there are few, spares a sort of the pre-tokens.
+    sizes = sorted(levels.groupBy("level").count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    fitting = [level for (level, _), total in zip(sizes, totals) if total <= n_common]
+    commonest = levels.where(F.col("level").isin(fitting))
+    return commonest.select("pre_token", _n_pieces(vocabulary).alias("n_pieces")).toArrow()
 
 
 def _frequencies(
