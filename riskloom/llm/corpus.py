@@ -34,6 +34,15 @@ def word_count() -> Column:
     return F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
+def with_place(rows: DataFrame, *content: str) -> DataFrame:
+    """Add ``place``, which tells even repeated rows apart, so that a shuffle can divide them.
+
+    The rows are first sorted by the columns that identify their ``content``. A task that runs again
+    then gives the same places, in whatever order its rows arrive.
+    """
+    return rows.sortWithinPartitions(*content).withColumn("place", F.monotonically_increasing_id())
+
+
 def packed(documents: DataFrame, *columns: Column) -> DataFrame:
     """``columns``, and each row as the struct ``document``, where its names clash with nothing."""
     return documents.select(F.struct("*").alias("document"), *columns)

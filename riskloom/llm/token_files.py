@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import as_lists
-from riskloom.llm.corpus import DOCUMENT_KEY, document_key, whole_text
+from riskloom.llm.corpus import DOCUMENT_KEY, document_key, whole_text, with_place
 from riskloom.llm.vocabularies import BATCH_BYTES, Vocabulary, share_vocabulary
 from riskloom.llm.workers import ship_package, text_batches
 from riskloom.session import shuffle_partitions
@@ -56,9 +56,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     ship_package(spark)
     folder.create()
     vocabulary = share_vocabulary(spark, tokenizer)
+    texts = documents.select(*document_key(), F.make_valid_utf8(whole_text()).alias("text"))
     parts = (
-        documents.select(*document_key(), F.make_valid_utf8(whole_text()).alias("text"))
-        .repartitionByRange(shuffle_partitions(spark), *DOCUMENT_KEY)
+        with_place(texts, *DOCUMENT_KEY)
+        .repartitionByRange(shuffle_partitions(spark), *DOCUMENT_KEY, "place")
         .sortWithinPartitions(*DOCUMENT_KEY)
         .mapInArrow(partial(_write_part, folder.uri, vocabulary, end_id), _PARTS)
     )

@@ -8,11 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.llm.arrays import mix, span_hashes
+from riskloom.llm.corpus import with_place
 from riskloom.llm.flow import SINK, SOURCE, Arc, min_cost_flow
 from riskloom.llm.minima import least_elements
 from riskloom.llm.words import DIGITS, IDEOGRAPH, LETTERS, PUNCTUATION, shingle_sets, tokenize
 from riskloom.llm.workers import text_batches
 from tests.llm import brute_force
+from tests.llm.corpora import bag, corpus
 
 quick = settings(deadline=None, database=None, max_examples=150)
 
@@ -74,3 +76,12 @@ def test_batches_hold_every_text_whole_and_in_order():
     texts = ["", "a" * 5000, "b", "c" * 700, "", "d"]
     batches = list(text_batches(pa.array(texts), 1000))
     assert len(batches) > 1 and sum(batches, []) == texts
+
+
+def test_places_do_not_depend_on_the_order_of_arrival(spark):
+    def shuffled_places(rows):
+        placed = with_place(corpus(spark, rows).coalesce(1), "doc_id")
+        return bag(placed.repartitionByRange(2, "doc_id", "place").sortWithinPartitions("doc_id"))
+
+    rows = [(2, "b"), (1, "a"), (2, "b"), (3, "c")]
+    assert shuffled_places(rows) == shuffled_places(rows[::-1]) and len(shuffled_places(rows)) == 4

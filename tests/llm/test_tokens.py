@@ -73,6 +73,12 @@ def test_odd_rows_make_the_round_trip(spark, tmp_path):
         write_token_files(odd_corpus(spark), str(folder), tokenizer_path(BYTES), end_id=2)
 
 
+def test_a_much_repeated_row_is_spread_over_the_parts(spark, tmp_path):
+    write_token_files(corpus(spark, [(1, "a")] * 2000), str(tmp_path), tokenizer_path(BYTES), 2)
+    sizes = [part.n_documents for part in spark.read.parquet(f"{tmp_path}/manifest").collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 700
+
+
 def test_large_ids_get_four_bytes(spark, tmp_path):
     write_token_files(corpus(spark, [(1, "a")]), str(tmp_path), tokenizer_path(BYTES), 70_000)
     assert read_token_files(spark, str(tmp_path)).first().ids == [*library(BYTES)("a"), 70_000]
