@@ -148,7 +148,7 @@ def _candidate_edges(nodes: DataFrame, rule: LinkRule) -> DataFrame:
 def _connected(edges: DataFrame, rule: LinkRule) -> MeasuredTable:
     """Each ``node`` of some edges with a label of its ``component``.
 
-    Blocks of edges are first merged into stars. Rounds of contraction then join the stars of
+    Blocks of edges are first merged into stars. Repeated contraction then joins the stars of
     different blocks, unless there was only one.
     """
 
@@ -177,7 +177,9 @@ def _components(
         .withColumn("load", F.greatest("n_shingles", F.lit(_LEAST_LOAD)))
     )
     sizes = members.groupBy("cluster").agg(
-        F.count("*").alias("n_nodes"), _n_blocks(F.sum("load"), rule).alias("n_blocks")
+        F.count("*").alias("n_nodes"),
+        F.min("n_shingles").alias("shortest"),
+        _n_blocks(F.sum("load"), rule).alias("n_blocks"),
     )
     sized = lookup_join(members, materialize(sizes, "sizes"), ["cluster"], weight="n_nodes")
     sized = materialize(sized.drop("n_nodes"), "members")
@@ -194,16 +196,26 @@ def _components(
 def _crowded_components(members: DataFrame, rule: LinkRule) -> DataFrame:
     """The exact components of clusters that fill several blocks.
 
-    One linear pass over the blocks, which share a few pivots, settles the bulk of a crowd of near
-    copies. Only the nodes that it leaves outside the largest component meet the other blocks.
+    Two linear steps settle the bulk. A node is set aside if too many of its shingles are its own
+    for even the best possible partner, as in a crowd of different texts around one passage. The
+    others are compared within their blocks, which all share the most typical node and a few more.
+    Only the nodes that this leaves outside the largest component then meet the other blocks.
     """
-    loners = materialize(_loners(members, rule), "loners")
-    members = lookup_join(members, loners, ["node"]).where("n_own IS NULL")
-    is_pivot = F.pmod(F.xxhash64("node", F.lit("pivot")), F.col("n_blocks") * _PIVOT_SHARE) == 0
-    blocks = F.when(is_pivot, F.expr("sequence(0, n_blocks - 1)")).otherwise(
-        F.expr("array(pmod(xxhash64(node), n_blocks))")
+    own = materialize(_own_shingles(members, rule), "own-shingles")
+    least_union = "n_own + greatest(shortest, n_shingles - n_own)"
+    members = (
+        lookup_join(members, own, ["node"])
+        .fillna(0, ["n_own"])
+        .where(f"100 * (n_shingles - n_own) >= {rule.percent} * ({least_union})")
+    )
+    centres = members.groupBy("cluster").agg(
+        F.expr("min(struct(n_own / n_shingles, node)).node AS centre"),
+        F.count("*").alias("n_nodes"),
     )
-    dealt = members.select("cluster", F.explode(blocks).alias("block"), "node", "text")
+    centred = lookup_join(members, materialize(centres, "centres"), ["cluster"], weight="n_nodes")
+    is_pivot = f"node = centre OR pmod(hash(node), n_blocks * {_PIVOT_SHARE}) = 0"
+    blocks = f"if({is_pivot}, sequence(0, n_blocks - 1), array(pmod(xxhash64(node), n_blocks)))"
+    dealt = centred.selectExpr("cluster", f"explode({blocks}) AS block", "node", "text")
     settled = _connected(_verify(dealt, ["cluster", "block"], rule), rule)
 
     labelled = lookup_join(members, settled, ["node"])
@@ -212,11 +224,8 @@ def _crowded_components(members: DataFrame, rule: LinkRule) -> DataFrame:
     return _connected(across.union(settled.rows), rule).rows
 
 
-def _loners(members: DataFrame, rule: LinkRule) -> DataFrame:
-    """The nodes with too many shingles that nothing else in their cluster has to be linked.
-
-    This clears, in linear time, the crowds of different texts around one common passage.
-    """
+def _own_shingles(members: DataFrame, rule: LinkRule) -> DataFrame:
+    """Each ``node`` that has shingles which nothing else in its cluster has, with their number."""
 
     def shingles(batch: list[str]) -> pa.Array:
         sets = shingle_sets(batch, rule.shingle_words)
@@ -224,14 +233,12 @@ def _loners(members: DataFrame, rule: LinkRule) -> DataFrame:
 
     listed = map_texts(members.sparkSession, F.col("text"), shingles, "array<long>")
     return (
-        members.select("cluster", "node", "n_shingles", F.explode_outer(listed).alias("shingle"))
+        members.select("cluster", "node", F.explode_outer(listed).alias("shingle"))
         .groupBy("cluster", "shingle")
-        .agg(F.count("*").alias("n_holders"), F.min(F.struct("node", "n_shingles")).alias("holder"))
+        .agg(F.count("*").alias("n_holders"), F.min("node").alias("node"))
         .where("n_holders = 1")
-        .groupBy("holder.node", "holder.n_shingles")
+        .groupBy("node")
         .agg(F.count("*").alias("n_own"))
-        .where(f"100 * (n_shingles - n_own) < {rule.percent} * n_shingles")
-        .select("node", "n_own")
     )
 
 

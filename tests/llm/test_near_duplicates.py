@@ -26,8 +26,8 @@ def edited(text, n_edits, seed):
 def assert_exact(found, texts, width, percent):
     smallest = brute_force.components(texts, width, percent)
     assert bag(found) == bag(
-        (doc_id, len(brute_force.shingles(text, width)), smallest[doc_id], smallest[doc_id] == doc_id)
-        for doc_id, text in texts.items()
+        (key, len(brute_force.shingles(text, width)), smallest[key], smallest[key] == key)
+        for key, text in texts.items()
     )
 
 
@@ -57,7 +57,8 @@ def test_the_threshold_is_exact_and_links_chain(spark):
     texts = {start: " ".join(words[start : start + 39]) for start in (0, 3, 6, 9, 13, 100, 104)}
     texts |= {200: "Two  WORDS", 201: "two\nwords ", 202: "two", 203: "É", 204: "é"}
     assert_exact(near_duplicate_groups(corpus(spark, texts.items()), LinkRule(3, 85)), texts, 3, 85)
-    assert set(brute_force.components(texts, 3, 85).values()) == {0, 13, 100, 104, 200, 202, 203, 204}
+    kept = set(brute_force.components(texts, 3, 85).values())
+    assert kept == {0, 13, 100, 104, 200, 202, 203, 204}
 
 
 def test_crowded_buckets_and_clusters_lose_no_link(spark, at_scale):
@@ -74,7 +75,7 @@ def test_odd_rows(spark):
     documents = with_clashing_columns(corpus(spark, ODD_ROWS + copies))
     groups = near_duplicate_groups(documents).collect()
     assert len(groups) == len(ODD_ROWS + copies)
-    assert {(row.doc_id, row.component_id) for row in groups if not row.kept} == {(None, 9), (10, 6)}
+    assert {row.doc_id: row.component_id for row in groups if not row.kept} == {None: 9, 10: 6}
 
     kept = drop_near_duplicates(documents)
     dropped = bag(documents) - bag(kept)
