@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.llm.corpus import doc_id, packed, whole_text
+from riskloom.llm.corpus import doc_id, packed, whole_text, with_place
 from riskloom.llm.flow import SINK, SOURCE, Arc, min_cost_flow
 from riskloom.operators.lookup import lookup_join
+from riskloom.session import shuffle_partitions
 from riskloom.sources.folders import unique_name
 from riskloom.sources.literals import literal_table
 from riskloom.sources.scratch import materialize
@@ -72,9 +73,13 @@ class ShardedCorpus:
         documents: DataFrame,
         shard: Column,
         blocks_per_shard: int = 4096,
-        file_bytes: int = 64 * 1024 * 1024,
+        file_bytes: int | None = None,
     ) -> None:
-        """Store ``documents`` in the shards that ``shard`` gives them, null meaning shard 0."""
+        """Store ``documents`` in the shards that ``shard`` gives them, null meaning shard 0.
+
+        A file holds about ``file_bytes`` of text, by default half a shuffle partition's share.
+        Planning holds one total per block, so with thousands of shards use fewer blocks.
+        """
         rows = packed(
             documents,
             F.coalesce(shard.cast("int"), F.lit(0)).alias("shard"),
@@ -82,14 +87,18 @@ class ShardedCorpus:
             (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
             F.xxhash64(doc_id(), whole_text()).alias("rank"),
         )
-        totals = rows.groupBy("shard", "block").agg(F.sum("size").alias("n_bytes"))
-        so_far = F.sum("n_bytes").over(Window.partitionBy("shard").orderBy("block"))
-        blocks = materialize(totals.withColumn("start", so_far - F.col("n_bytes")), "blocks")
+        extents, filled = [], Counter()
+        for number, block, n_bytes in sorted(rows.groupBy("shard", "block").sum("size").collect()):
+            extents.append((number, block, filled[number], n_bytes))
+            filled[number] += n_bytes
+        blocks = self._table(extents, "shard int, block int, start long, n_bytes long")
+        file_bytes = file_bytes or filled.total() // (2 * shuffle_partitions(self._spark)) + 1
         # Rows scatter over their block's bytes, so a huge block is spread over many files.
-        part = F.expr(f"(start + pmod(rank, n_bytes)) div {file_bytes}")
-        placed = lookup_join(rows, blocks, ["shard", "block"]).withColumn("part", part)
+        part = F.expr(f"(start + pmod(xxhash64(place), n_bytes)) div {file_bytes}")
+        placed = lookup_join(with_place(rows, "shard", "rank"), blocks, ["shard", "block"])
+        in_parts = placed.withColumn("part", part).repartition("shard", "part")
         layout = rows.select("document", "block", "size").limit(0)
-        written = self._write_files(placed.repartition("shard", "part"), layout.schema)
+        written = self._write_files(in_parts, layout.schema)
         self._store.save({"layout": layout, "files": _with_first_slots(written)})
 
     def read(self) -> DataFrame:
@@ -132,8 +141,7 @@ class ShardedCorpus:
         blocks = [Block(*row) for row in sliced(giving).groupBy(*_BLOCK_KEY).sum("size").collect()]
         takers = pick_blocks(blocks, transfers, capacities)
         listed = [(*block[:3], taker) for block, taker in takers.items()]
-        moves = literal_table(self._spark, listed, "shard int, block int, slice int, taker int")
-        moves = materialize(moves, "moves")
+        moves = self._table(listed, "shard int, block int, slice int, taker int")
 
         moving = lookup_join(sliced(giving), moves, _BLOCK_KEY).where("taker IS NOT NULL")
         affected = materialize(moving.select("file").distinct(), "affected-files").rows
@@ -149,6 +157,9 @@ class ShardedCorpus:
         self._store.save({"files": _with_first_slots(untouched.unionByName(written))})
         return Resharding(transfers, sum(block.n_bytes for block in takers), affected.count())
 
+    def _table(self, rows: list[tuple], schema: str) -> MeasuredTable:
+        return materialize(literal_table(self._spark, rows, schema), "blocks")
+
     def _scan(self, files: DataFrame) -> DataFrame:
         """The rows of some of the manifest's files, with their ``rank`` in their ``file``."""
         paths = [f"{self._store.path}/{file}" for (file,) in files.select("file").collect()]
