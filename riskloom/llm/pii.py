@@ -48,12 +48,14 @@ def fit_span_model(annotated: Iterable[tuple[str, list[Span]]]) -> SemiCrf:
 def fit_without_annotations(documents: DataFrame, n_examples: int = 4000) -> SemiCrf:
     """Fit the field to ``n_examples`` invented cases, set into snippets of the corpus' own prose.
 
-    A hash picks one snippet of 300 characters for every four examples.
+    A hash picks at most one snippet of 300 characters for every four examples.
     """
     draw = F.xxhash64(whole_text())
     start = F.pmod(draw, F.greatest(F.length(whole_text()) - _SNIPPET_LENGTH, F.lit(1))) + 1
     snippet = F.substring(F.make_valid_utf8(whole_text()), start.cast("int"), _SNIPPET_LENGTH)
-    drawn = documents.select(draw.alias("draw"), snippet).orderBy("draw").take(n_examples // 4)
+    snippets = documents.select(draw.alias("draw"), snippet.alias("snippet"))
+    lots = snippets.groupBy(F.pmod("draw", n_examples // 4 + 1))
+    drawn = lots.agg(F.min_by("snippet", "draw")).collect()
     return fit_span_model(invented_examples(sorted({text for _, text in drawn}), n_examples))
 
 
