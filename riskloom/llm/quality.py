@@ -94,8 +94,9 @@ def fit_quality_model(
     """
     with scratch_scope(documents.sparkSession):
         sample = _labelled_sample(documents, labels, label, max_rows, max_bytes)
-    examples = list(sample["features"].to_numpy())
-    signs = np.where(sample["is_good"].to_numpy(), 1.0, -1.0)
+    order = np.lexsort([sample[key].to_numpy() for key in DOCUMENT_KEY])
+    examples = [sample["features"][row].values.to_numpy() for row in order]
+    signs = np.where(sample["is_good"].to_numpy()[order], 1.0, -1.0)
     folds = np.arange(len(signs)) % _CALIBRATION_FOLDS
     unseen_margins = np.zeros(len(signs))
     if len(set(signs)) == 2:
@@ -178,14 +179,17 @@ def _labelled_sample(
     texts = documents.select(*document_key(), whole_text())
     is_good = F.avg(F.col(label).cast("int")) >= 0.5
     verdicts = labels.groupBy(doc_id()).agg(is_good.alias("is_good"))
-    drawn = (
+    labelled = materialize(
         texts.select(*DOCUMENT_KEY, F.octet_length("text").alias("n_bytes"))
         .where(F.col("n_bytes") <= max_bytes)
         .distinct()
         .join(verdicts.dropna(), "doc_id")
-        .orderBy(F.xxhash64(*DOCUMENT_KEY), *DOCUMENT_KEY)
-        .take(max_rows)
+        .withColumn("draw", F.xxhash64(*DOCUMENT_KEY) / 2.0**64 + 0.5),
+        "labelled",
     )
+    # Without this filter, every partition would send its own first rows.
+    early = labelled.rows.where(F.col("draw") * labelled.n_rows <= 2 * max_rows + 100)
+    drawn = early.orderBy("draw", *DOCUMENT_KEY).drop("draw").take(max_rows)
     totals = accumulate(row.n_bytes for row in drawn)
     fitting = [row for row, total in zip(drawn, totals) if total <= max_bytes]
     schema = "doc_id long, text_hash long, n_bytes int, is_good boolean"
@@ -199,8 +203,7 @@ def _labelled_sample(
         .dropDuplicates(list(DOCUMENT_KEY))
         .select(*DOCUMENT_KEY, "is_good", features.alias("features"))
     )
-    stored = materialize(sample, "quality-sample").rows
-    return stored.toArrow().sort_by([(key, "ascending") for key in DOCUMENT_KEY])
+    return materialize(sample, "quality-sample").rows.toArrow()
 
 
 def _log_count_ratios(examples: Sequence[np.ndarray], signs: np.ndarray) -> np.ndarray:
