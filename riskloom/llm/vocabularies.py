@@ -74,6 +74,8 @@ class Vocabulary(ABC):
 
     def split(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The pre-tokens of all the texts, and their number per text."""
+        # Arrow would keep what the last batch freed, about 100 MB.
+        pa.default_memory_pool().release_unused()
         encoded = [self._normalise(text).encode() for text in texts]
         content, text_offsets = b"".join(encoded), offsets_of([len(text) for text in encoded])
         is_cut = np.zeros(len(content) + 1, bool)

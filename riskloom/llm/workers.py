@@ -27,11 +27,19 @@ SMALL_BATCH_BYTES = 256 * 1024
 # What a row counts for apart from its text, so that a batch of tiny texts is bounded too.
 _BYTES_PER_ROW = 256
 _ROWS_PER_OUTPUT_BATCH = 10_000
+# Each task holds several copies of an Arrow batch outside the heap; Spark's default is 64 MB.
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 7 * 1024 * 1024
 
 
 @cache
 def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, whether or not it is installed there."""
+    """Make this library importable on the executors, whether or not it is installed there.
+
+    Unless the session says otherwise, Spark is also told to send that code small batches.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
     root = Path(riskloom.__file__).parent
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
