@@ -6,8 +6,8 @@
 3. The texts of each cluster are fetched once, and links are confirmed on the full sets.
 
 No step emits the pairs of a group, and no task holds more than a few blocks of sets. A bucket that
-is too large for one task is passed on whole, and a cluster that is too large is compared block by
-block, so crowding never costs a link.
+is too large for one task is passed on whole, and a cluster that is too large is divided by its
+rarest shingles or compared block by block, so crowding never costs a link.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from itertools import islice
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import DOCUMENT_KEY, document_key, whole_text, with_findings
@@ -35,6 +35,8 @@ from riskloom.sources.sizes import MeasuredTable
 _LEAST_LOAD = 1024
 # About one part in this many of each block is the same few nodes, which tie the blocks together.
 _PIVOT_SHARE = 32
+# Each unsettled block costs a pass over its cluster, and dividing it costs about this many.
+_FEW_BLOCKS = 8
 
 
 def near_duplicate_groups(documents: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:
@@ -84,7 +86,7 @@ def _with_keepers(documents: DataFrame, rule: LinkRule) -> DataFrame:
     with scratch_scope(spark):
         sketched = materialize(_sketches(texts, rule), "sketches").rows
         nodes = materialize(_distinct_sets(sketched), "sets").rows
-        clusters = _connected(_candidate_edges(nodes, rule), rule)
+        clusters = _connected(_candidate_edges(_bands(nodes, rule), nodes, rule), rule)
         components = materialize(_components(texts, nodes, clusters, rule), "components")
         keepers = materialize(_keepers(nodes, components), "keepers")
         rows = sketched.drop("registers")
@@ -118,25 +120,29 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_edges(nodes: DataFrame, rule: LinkRule) -> DataFrame:
-    """Edges that connect all nodes which share a band and may be linked."""
+def _bands(nodes: DataFrame, rule: LinkRule) -> DataFrame:
+    """Each ``node`` with a ``bucket`` for every band of its registers."""
     width = band_width(rule.n_registers, rule.percent / 100, rule.miss_chance)
     n_bytes = width * REGISTER.itemsize
     bands = [
         f"xxhash64({band}, substring(registers, {band * n_bytes + 1}, {n_bytes}))"
         for band in range(rule.n_registers // width)
     ]
-    banded = nodes.selectExpr("node", f"explode(array({', '.join(bands)})) AS bucket")
-    # Close copies meet in many bands; of the buckets with the same members, one is enough.
+    return nodes.selectExpr("node", f"explode(array({', '.join(bands)})) AS bucket")
+
+
+def _candidate_edges(filed: DataFrame, nodes: DataFrame, rule: LinkRule) -> DataFrame:
+    """Edges that connect all nodes which are ``filed`` in one ``bucket`` and may be linked."""
+    # Close copies meet in many buckets; of those with the same members, one is enough.
     buckets = (
-        banded.groupBy("bucket")
+        filed.groupBy("bucket")
         .agg(F.count("*").alias("n_nodes"), F.bit_xor(F.xxhash64("node")).alias("members"))
         .where("n_nodes > 1")
         .groupBy("n_nodes", "members")
         .agg(F.min("bucket").alias("bucket"))
     )
     shared = materialize(buckets.drop("members"), "buckets")
-    met = lookup_join(banded, shared, ["bucket"], weight="n_nodes").where("n_nodes IS NOT NULL")
+    met = lookup_join(filed, shared, ["bucket"], weight="n_nodes").where("n_nodes IS NOT NULL")
     met = materialize(met, "bucket-members").rows
     is_crowded = F.col("n_nodes") > rule.block_sets
     comparable = met.where(~is_crowded).join(nodes.drop("first", "n_rows"), "node")
@@ -166,7 +172,11 @@ def _connected(edges: DataFrame, rule: LinkRule) -> MeasuredTable:
 
 
 def _components(
-    texts: DataFrame, nodes: DataFrame, clusters: MeasuredTable, rule: LinkRule
+    texts: DataFrame,
+    nodes: DataFrame,
+    clusters: MeasuredTable,
+    rule: LinkRule,
+    may_divide: bool = True,
 ) -> DataFrame:
     """The ``component`` of each ``node`` among the clusters' members that has a confirmed link."""
     firsts = nodes.select("node", "n_shingles", "first.doc_id", "first.text_hash")
@@ -184,82 +194,127 @@ def _components(
     sized = lookup_join(members, materialize(sizes, "sizes"), ["cluster"], weight="n_nodes")
     sized = materialize(sized.drop("n_nodes"), "members")
     fetched = lookup_join(texts, sized, DOCUMENT_KEY, null_safe=True).where("node IS NOT NULL")
-    fetched = materialize(fetched.drop(*DOCUMENT_KEY).dropDuplicates(["node"]), "texts").rows
+    fetched = materialize(fetched.dropDuplicates(["node"]), "texts").rows
 
     whole = fetched.where("n_blocks = 1").select("cluster", "node", "text")
     components = _verify(whole, ["cluster"], rule).toDF("node", "component")
     if sized.rows.where("n_blocks > 1").isEmpty():
         return components
-    return components.union(_crowded_components(fetched.where("n_blocks > 1"), rule))
+    crowded = fetched.where("n_blocks > 1")
+    return components.union(_crowded_components(crowded, nodes, rule, may_divide))
 
 
-def _crowded_components(members: DataFrame, rule: LinkRule) -> DataFrame:
+def _crowded_components(
+    members: DataFrame, nodes: DataFrame, rule: LinkRule, may_divide: bool
+) -> DataFrame:
     """The exact components of clusters that fill several blocks.
 
-    Two linear steps settle the bulk. A node is set aside if too many of its shingles are its own
-    for even the best possible partner, as in a crowd of different texts around one passage. The
-    others are compared within their blocks, which all share the most typical node and a few more.
-    Only the nodes that this leaves outside the largest component then meet the other blocks.
+    Two linear steps settle a crowd of different texts around one passage, and a crowd of copies of
+    one text. If they leave a few nodes outside the largest component, those meet every block. If
+    they leave many, as when a passage ties many groups of copies together, the cluster is divided
+    by its rarest shingles, once, and each part is treated as a cluster of its own.
     """
-    own = materialize(_own_shingles(members, rule), "own-shingles")
+    members = _linkable(members, rule)
+    settled = _connected(_verify(_blocks(members, rule), ["cluster", "block"], rule), rule)
+    labelled = lookup_join(members, settled, ["node"])
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    layout = materialize(_layout(labelled, rule), "layout")
+    most_unsettled = layout.rows.agg(F.max("n_rest")).first()[0]
+    if not most_unsettled:
+        return settled.rows
+
+    edges = settled.rows.toDF("node", "other")
+    unsettled = lookup_join(labelled, layout, ["cluster"], weight="n_nodes").where("n_rest > 0")
+    if may_divide and most_unsettled > _FEW_BLOCKS:
+        is_tangled = F.col("n_rest") > _FEW_BLOCKS
+        tangled, unsettled = unsettled.where(is_tangled), unsettled.where(~is_tangled)
+        parts = _connected(_candidate_edges(_rarest_shingles(tangled, rule), nodes, rule), rule)
+        texts = tangled.select(*DOCUMENT_KEY, "text")
+        edges = edges.union(_components(texts, nodes, parts, rule, may_divide=False))
+    across = _verify(_block_pairs(unsettled), ["cluster", "low", "high"], rule)
+    return _connected(edges.union(across), rule).rows
+
+
+def _linkable(members: DataFrame, rule: LinkRule) -> DataFrame:
+    """The members without those that have too many shingles of their own for any partner."""
+    own = (
+        _shingles(members, rule)
+        .groupBy("bucket")
+        .agg(F.count("*").alias("n_holders"), F.min("node").alias("node"))
+        .where("n_holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_own"))
+    )
     least_union = "n_own + greatest(shortest, n_shingles - n_own)"
-    members = (
-        lookup_join(members, own, ["node"])
+    return (
+        lookup_join(members, materialize(own, "own-shingles"), ["node"])
         .fillna(0, ["n_own"])
         .where(f"100 * (n_shingles - n_own) >= {rule.percent} * ({least_union})")
     )
-    centres = members.groupBy("cluster").agg(
-        F.expr("min(struct(n_own / n_shingles, node)).node AS centre"),
-        F.count("*").alias("n_nodes"),
-    )
-    centred = lookup_join(members, materialize(centres, "centres"), ["cluster"], weight="n_nodes")
-    is_pivot = f"node = centre OR pmod(hash(node), n_blocks * {_PIVOT_SHARE}) = 0"
-    blocks = f"if({is_pivot}, sequence(0, n_blocks - 1), array(pmod(xxhash64(node), n_blocks)))"
-    dealt = centred.selectExpr("cluster", f"explode({blocks}) AS block", "node", "text")
-    settled = _connected(_verify(dealt, ["cluster", "block"], rule), rule)
 
-    labelled = lookup_join(members, settled, ["node"])
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    across = _verify(_block_pairs(labelled, rule), ["cluster", "low", "high"], rule)
-    return _connected(across.union(settled.rows), rule).rows
+
+def _rarest_shingles(members: DataFrame, rule: LinkRule) -> DataFrame:
+    """Each ``node`` with a ``bucket`` for its rarest shingles, so that linked nodes share one.
+
+    Two linked sets have ``percent`` of each in common. Ranked from the most frequent shingle down,
+    the last of the common ones therefore lies at least that far down in both.
+    """
+    held = _shingles(members, rule)
+    counts = held.groupBy("bucket").agg(F.count("*").alias("n_holders")).where("n_holders > 1")
+    by_frequency = Window.partitionBy("node").orderBy(F.desc("n_holders"), "bucket")
+    rarest = (
+        lookup_join(held, materialize(counts, "shared-shingles"), ["bucket"], weight="n_holders")
+        .where("n_holders IS NOT NULL")
+        .withColumn("rank", F.row_number().over(by_frequency))
+        .where(f"100L * rank >= {rule.percent} * n_shingles")
+    )
+    return materialize(rarest.select("node", "bucket"), "rarest-shingles").rows
 
 
-def _own_shingles(members: DataFrame, rule: LinkRule) -> DataFrame:
-    """Each ``node`` that has shingles which nothing else in its cluster has, with their number."""
+def _shingles(members: DataFrame, rule: LinkRule) -> DataFrame:
+    """Each ``node`` and its ``n_shingles``, with a ``bucket`` of its cluster for every shingle."""
 
     def shingles(batch: list[str]) -> pa.Array:
         sets = shingle_sets(batch, rule.shingle_words)
         return pa.array([one.view("int64") for one in sets], pa.list_(pa.int64()))
 
     listed = map_texts(members.sparkSession, F.col("text"), shingles, "array<long>")
-    return (
-        members.select("cluster", "node", F.explode_outer(listed).alias("shingle"))
-        .groupBy("cluster", "shingle")
-        .agg(F.count("*").alias("n_holders"), F.min("node").alias("node"))
-        .where("n_holders = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("n_own"))
+    held = members.select("cluster", "node", "n_shingles", F.explode_outer(listed).alias("shingle"))
+    return held.select("node", "n_shingles", F.xxhash64("cluster", "shingle").alias("bucket"))
+
+
+def _blocks(members: DataFrame, rule: LinkRule) -> DataFrame:
+    """Deal nodes to blocks, which all share the cluster's most typical node and a few more."""
+    centres = members.groupBy("cluster").agg(
+        F.expr("min(struct(n_own / n_shingles, node)).node AS centre"),
+        F.count("*").alias("n_nodes"),
     )
+    centred = lookup_join(members, materialize(centres, "centres"), ["cluster"], weight="n_nodes")
+    is_pivot = f"node = centre OR pmod(hash(node), n_blocks * {_PIVOT_SHARE}) = 0"
+    blocks = f"if({is_pivot}, sequence(0, n_blocks - 1), array(pmod(xxhash64(node), n_blocks)))"
+    return centred.selectExpr("cluster", f"explode({blocks}) AS block", "node", "text")
 
 
-def _block_pairs(members: DataFrame, rule: LinkRule) -> DataFrame:
-    """Deal nodes to pairs of blocks, leaving out the pairs inside a cluster's largest component."""
+def _layout(members: DataFrame, rule: LinkRule) -> DataFrame:
+    """Each cluster's largest component, its ``core``, and the blocks that it and the rest fill."""
     loads = members.groupBy("cluster", "component").agg(
         F.sum("load").alias("load"), F.count("*").alias("n_nodes")
     )
-    layout = loads.groupBy("cluster").agg(
+    return loads.groupBy("cluster").agg(
         F.max(F.struct("load", "component"))["component"].alias("core"),
         _n_blocks(F.max("load"), rule).alias("n_core"),
         _n_blocks(F.sum("load") - F.max("load"), rule).alias("n_rest"),
         F.sum("n_nodes").alias("n_nodes"),
     )
-    laid_out = lookup_join(members, materialize(layout, "layout"), ["cluster"], weight="n_nodes")
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Deal nodes to pairs of blocks, leaving out the pairs inside a cluster's ``core``."""
     own = "if(component = core, n_rest + pmod(hash(node), n_core), pmod(hash(node), n_rest))"
     partner = "explode(sequence(0, n_rest - 1 + if(component = core, 0, n_core)))"
     columns = ["cluster", "node", "component", "text"]
     return (
-        laid_out.where("n_rest > 0")
-        .selectExpr(*columns, f"{own} AS own", f"{partner} AS partner")
+        members.selectExpr(*columns, f"{own} AS own", f"{partner} AS partner")
         .where("own <> partner")
         .selectExpr(*columns, "least(own, partner) AS low", "greatest(own, partner) AS high")
     )

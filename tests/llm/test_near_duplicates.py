@@ -3,11 +3,13 @@ import random
 import numpy as np
 import pytest
 
+from riskloom.llm import near_duplicates
 from riskloom.llm.arrays import mix
 from riskloom.llm.linking import LinkRule
 from riskloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from riskloom.llm.queries import near_duplicate_components
 from riskloom.llm.set_sketch import Comparison, band_width, merge, sketch
+from riskloom.sources.literals import literal_table
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, bag, corpus, prose, sample_column, with_clashing_columns
 
@@ -70,6 +72,34 @@ def test_crowded_buckets_and_clusters_lose_no_link(spark, at_scale):
     assert_exact(near_duplicate_groups(corpus(spark, texts.items()), rule), texts, 3, 85)
 
 
+def test_groups_that_one_passage_ties_together_are_not_compared_block_by_block(spark, monkeypatch):
+    originals = [f"{prose(2, 100)} {prose(seed, 40)}" for seed in range(100, 250)]
+    copies = [edited(text, 1 + seed % 5, seed) for seed, text in enumerate(originals)]
+    texts = dict(enumerate([*originals, *copies]))
+    block_pairs, n_dealt = near_duplicates._block_pairs, []
+
+    def counted(members):
+        dealt = block_pairs(members)
+        n_dealt.append(dealt.count())
+        return dealt
+
+    monkeypatch.setattr(near_duplicates, "_block_pairs", counted)
+    rule = LinkRule(3, 85, block_sets=16)
+    assert_exact(near_duplicate_groups(corpus(spark, texts.items()), rule), texts, 3, 85)
+    assert n_dealt == [0]
+
+
+def test_the_rarest_shingles_keep_a_link_right_at_the_threshold(spark):
+    words = [f"w{number}" for number in range(22)]
+    rows = [(b"", b"whole", 20, " ".join(words)), (b"", b"part", 17, " ".join(words[:19]))]
+    schema = "cluster binary, node binary, n_shingles long, text string"
+    members = literal_table(spark, rows, schema)
+    rarest = near_duplicates._rarest_shingles(members, LinkRule(3, 85)).collect()
+    whole, part = ({row.bucket for row in rarest if row.node == one[1]} for one in rows)
+    # The whole keeps ranks 17 to 20, of which the last three are its own; the part keeps 15 to 17.
+    assert (len(whole), len(part), len(whole & part)) == (1, 3, 1)
+
+
 def test_odd_rows(spark):
     copies = [(9, prose(7)), (5, f"{prose(5)} more"), (10, f"{prose(8, 60_000)} more"), (3, "")]
     documents = with_clashing_columns(corpus(spark, ODD_ROWS + copies))
