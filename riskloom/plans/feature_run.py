@@ -30,6 +30,7 @@ from riskloom.plans.preparation import (
     file_groups,
     name_outputs_by_file,
     prepare_files,
+    store_unit,
     stored_files,
 )
 from riskloom.schema import HISTORY_SPLITS, LABEL_SCHEMA, LOG_SCHEMA, SPLITS, check_schema
@@ -135,7 +136,7 @@ class FeatureRun:
         part = replace(part, events=name_outputs_by_file(part.events))
         features = part.features(self.frequency_model(), sort_by=order, labels=self.labels)
         rows = features.select(*self.logs["train"].columns, "target", *LABEL_FREE_FEATURES, OUTPUT)
-        store.commit(store.write_divided(rows, expected=list(map(str, files))))
+        store_unit(store, rows, list(map(str, files)))
 
     def _frequency_model(self) -> FrequencyModel:
         history = {split: self.prepared(split) for split in HISTORY_SPLITS}

@@ -36,6 +36,17 @@ def file_groups(files: Sequence[int]) -> list[Sequence[int]]:
     return [files[start : start + size] for start in range(0, len(files), size)]
 
 
+def store_unit(store: Store, rows: DataFrame, names: Sequence[str]) -> None:
+    """Write and commit a unit of work, in which every row's ``OUTPUT`` is one of ``names``.
+
+    Spark sorts rows to divide them, so those of a single output are written as they come.
+    """
+    if len(names) == 1:
+        store.save({names[0]: rows.drop(OUTPUT)})
+    else:
+        store.commit(store.write_divided(rows, expected=names))
+
+
 def prepare_files(store: Store, logs: Mapping[str, DataFrame]) -> None:
     """Check the raw logs and store every export file that the store still lacks.
 
@@ -47,7 +58,7 @@ def prepare_files(store: Store, logs: Mapping[str, DataFrame]) -> None:
 
     def store_files(split: str, files: Sequence[int]) -> None:
         rows = prepared.where((F.col("split") == split) & F.col("file_no").isin(files))
-        store.commit(store.write_divided(rows, expected=[f"{split}_{file}" for file in files]))
+        store_unit(store, rows, [f"{split}_{file}" for file in files])
 
     units = [
         partial(store_files, split, files)
