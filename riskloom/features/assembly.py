@@ -20,7 +20,7 @@ from riskloom.features.rowwise import (
     add_log_amount,
 )
 from riskloom.features.target import TargetEncoder, encoding_names
-from riskloom.operators.lookup import ROW_ID, end_join_chain, narrow_join
+from riskloom.operators.lookup import ROW_ID, end_join_chain, lookup_join, narrow_join
 from riskloom.schema import EVENT_KEY, EVENT_TIME, FILE_SCOPE
 from riskloom.session import concurrently
 from riskloom.sources.scratch import materialize
@@ -112,27 +112,37 @@ class Behaviour:
 
         ``labels`` adds the ``target``, and ``encoder`` its encodings. However many of the lookup
         tables are too large to broadcast, whole rows cross one shuffle for them and one to sort.
+        The small tables are joined after both, so that their columns cross neither, and so that
+        sampling the ranges of the sort does not run those joins a second time.
         """
         rows = add_calendar(self.events)
-        join = partial(narrow_join, rows)
+        join_now, postponed = partial(narrow_join, rows), []
+
+        def join(rows: DataFrame, table: MeasuredTable, keys: Sequence[str], **how) -> DataFrame:
+            if not table.fits_broadcast:
+                return join_now(rows, table, keys, **how)
+            postponed.append(partial(lookup_join, table=table, keys=keys, **how))
+            return rows
+
         if labels is not None and MeasuredTable(labels).fits_broadcast:
-            rows = attach_labels(rows, labels, broadcast=True)
+            postponed.append(partial(attach_labels, labels=labels, broadcast=True))
         elif labels is not None:
             targets = keep_labelled(rows.select(ROW_ID, *EVENT_KEY), labels).drop(*EVENT_KEY)
             rows = rows.join(targets.hint("merge"), ROW_ID, "left")
         if encoder:
-            rows = encoder.encode(rows, join=join)
-        session_keys = ["session_id", *self.scope]
-        rows = (
-            frequencies.add_counts(rows, join)
-            .transform(end_join_chain)
-            .transform(join, self.customers, [*self.scope, "customer_id"], weight="num_events")
-            .transform(sessions.join_sessions, self.sessions, session_keys, join=join)
-            .transform(join, self.files, self.scope, weight="n_gaps")
-        )
-        # What a row can work out by itself is added last, so that it crosses no shuffle.
+            rows = encoder.encode(rows, join=join_now)
+        rows = frequencies.add_counts(rows, join)
+        postponed.append(end_join_chain)
+        rows = join(rows, self.customers, [*self.scope, "customer_id"], weight="num_events")
+        rows = sessions.join_sessions(rows, self.sessions, ["session_id", *self.scope], join=join)
+        rows = join(rows, self.files, self.scope, weight="n_gaps")
+        if sort_by:
+            rows = rows.repartitionByRange(*sort_by)
+        for step in postponed:
+            rows = step(rows)
+        # What a row can work out by itself is added last, so that it is not even sorted.
         return (
-            (rows.sort(*sort_by) if sort_by else end_join_chain(rows))
+            (rows.sortWithinPartitions(*sort_by) if sort_by else end_join_chain(rows))
             .transform(timeline.add_speed_flags)
             .transform(sessions.add_fast_ops_ratio)
             .transform(customers.add_amount_scores)

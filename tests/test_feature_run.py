@@ -1,5 +1,6 @@
 """The whole feature run on odd rows: stopped twice, resumed, and compared in all its columns."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,6 +21,7 @@ from riskloom.plans.label_merge import merge_labels
 from riskloom.schema import EVENT_TIME, HISTORY_SPLITS, LOG_SCHEMA, SchemaError
 from riskloom.session import HOT_GROUP_ROWS
 from riskloom.sources.logs import read_labels, read_logs
+from riskloom.sources.sizes import MeasuredTable, Size
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import Stop, files_under, stop_before_commit
 from tests.settings import AT_SCALE, n_shuffles_of, settings
@@ -134,6 +136,20 @@ def test_whole_rows_cross_three_shuffles_when_nothing_can_be_broadcast(spark, od
     assert_same_rows(found, expected(odd_logs, "all_features", ", ".join(columns), "train"))
 
 
+def test_small_lookups_cross_no_shuffle_even_beside_a_large_one(spark, odd_logs, inputs):
+    logs, labels = inputs
+    history = {split: prepare(logs[split]) for split in HISTORY_SPLITS}
+    behaviour = Behaviour.of(timed(history["train"]))
+    huge = MeasuredTable(behaviour.sessions.rows, Size(n_rows=10**10, n_bytes=10**12))
+    frequencies = FrequencyModel.fit(history, {"mcc_freq": ("mcc_code",)})
+    features = replace(behaviour, sessions=huge).features(frequencies, HISTORY_ORDER, labels)
+    crossing = ["mcc_freq", "target", "num_events", "session_sum_amt"]
+    assert [n_shuffles_of(features, name) > 0 for name in crossing] == [False, False, False, True]
+    columns = [*LOG_SCHEMA.names, "target", *BEHAVIOUR_FEATURES, "mcc_freq"]
+    wanted = expected(odd_logs, "all_features", ", ".join(columns), "train")
+    assert_same_rows(features.select(*columns).toArrow(), wanted)
+
+
 def test_late_labels_give_the_tables_of_a_fresh_run(spark, inputs, tables, folder, tmp_path):
     logs, labels = inputs
     early = labels.where("event_id % 3 > 0").selectExpr(*labels.columns[:2], "0 AS target")
