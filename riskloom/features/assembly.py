@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features import customers, sessions, timeline
-from riskloom.features.events import attach_labels, keep_labelled
 from riskloom.features.frequency import FREQUENCY_KEYS, FrequencyModel, rare_flag_names
+from riskloom.features.histories import Histories
 from riskloom.features.rowwise import (
     CALENDAR_FEATURES,
     DEVICE_FLAGS,
@@ -20,11 +20,12 @@ from riskloom.features.rowwise import (
     add_log_amount,
 )
 from riskloom.features.target import TargetEncoder, encoding_names
-from riskloom.operators.lookup import ROW_ID, end_join_chain, lookup_join, narrow_join
-from riskloom.schema import EVENT_KEY, EVENT_TIME, FILE_SCOPE
+from riskloom.operators.lookup import end_join_chain
+from riskloom.schema import AMOUNT, EVENT_KEY, EVENT_TIME, FILE_SCOPE
 from riskloom.session import concurrently
 from riskloom.sources.scratch import materialize
 from riskloom.sources.sizes import MeasuredTable
+from riskloom.sources.store import OUTPUT
 
 # The 43 features that come from the events of one log alone.
 BEHAVIOUR_FEATURES = (
@@ -50,56 +51,79 @@ FEATURES = (*LABEL_FREE_FEATURES, *encoding_names())
 HISTORY_ORDER = ("customer_id", EVENT_TIME, "event_id", "earlier_events")
 
 
-@dataclass(frozen=True)
-class Behaviour:
-    """A log's events with their timeline features, and its files, sessions and customers.
-
-    This is the costly part of the features and needs no model. No window, session or customer
-    statistic crosses the ``scope`` columns.
-    """
+class Summaries(NamedTuple):
+    """What the events of a log's files, sessions and customers have in common."""
 
-    events: DataFrame
     files: MeasuredTable
     sessions: MeasuredTable
     customers: MeasuredTable
-    scope: tuple[str, ...]
 
     @classmethod
-    def of(cls, events: DataFrame, scope: Sequence[str] = FILE_SCOPE) -> Behaviour:
-        """Compute the behaviour of prepared events with a valid time."""
-        if not scope:
-            events, scope = events.withColumn("whole_log", F.lit(0)), ["whole_log"]
+    def of(cls, events: DataFrame, scope: Sequence[str] = FILE_SCOPE) -> Summaries:
+        """Summarize prepared events with a valid time, moving only the columns that this needs."""
         session_keys, customer_keys = ["session_id", *scope], [*scope, "customer_id"]
-        ordered = timeline.add_timeline_features(events, scope)
-        # The ids are stored before anything relies on them, so a retry cannot change them.
-        ordered = ordered.withColumn(ROW_ID, F.monotonically_increasing_id())
-        ordered = materialize(ordered, "timeline", partition_by=set(scope) & set(FILE_SCOPE)).rows
+        needed = [*EVENT_KEY, EVENT_TIME, AMOUNT, *session_keys, *sessions.VARIETY.values()]
+        narrow = events.select(*dict.fromkeys(needed))
+        gaps = materialize(timeline.add_gaps(narrow, scope), "gaps").rows
 
         def summarize_files() -> MeasuredTable:
-            return materialize(timeline.summarize_gaps(ordered, scope), "files")
+            return materialize(timeline.summarize_gaps(gaps, scope), "files")
 
         def summarize_sessions_and_customers() -> tuple[MeasuredTable, MeasuredTable]:
-            summaries = sessions.summarize_sessions(ordered, session_keys)
-            per_session = materialize(summaries, "sessions")
-            amounts = ordered.groupBy(*customer_keys).agg(*customers.amount_stats())
-            habits = customers.session_habits(ordered, per_session, scope)
+            per_session = materialize(sessions.summarize_sessions(gaps, session_keys), "sessions")
+            amounts = gaps.groupBy(*customer_keys).agg(*customers.amount_stats())
+            habits = customers.session_habits(gaps, per_session, scope)
             return per_session, materialize(amounts.join(habits, customer_keys), "customers")
 
         files, groups = concurrently(
             events.sparkSession, summarize_files, summarize_sessions_and_customers
         )
-        return cls(ordered, files, *groups, tuple(scope))
+        return cls(files, *groups)
+
+
+@dataclass(frozen=True)
+class Behaviour:
+    """A log's customer histories, and the summaries of its files, sessions and customers.
+
+    This part of the features needs no model. No window, session or customer statistic crosses the
+    ``scope`` columns.
+    """
+
+    histories: Histories
+    files: MeasuredTable
+    sessions: MeasuredTable
+    customers: MeasuredTable
+    scope: tuple[str, ...]
+    reviewed: DataFrame | None = None
+
+    @classmethod
+    def of(
+        cls,
+        events: DataFrame,
+        scope: Sequence[str] = FILE_SCOPE,
+        summarize: Callable[[DataFrame, Sequence[str]], Summaries] = Summaries.of,
+    ) -> Behaviour:
+        """The behaviour of prepared events with a valid time, which are scanned several times."""
+        if not scope:
+            events, scope = events.withColumn("whole_log", F.isnull(EVENT_TIME)), ["whole_log"]
+        histories, summaries = concurrently(
+            events.sparkSession,
+            lambda: Histories.of(events, scope),
+            lambda: summarize(events, scope),
+        )
+        return cls(histories, *summaries, tuple(scope))
 
     def of_files(self, files: Sequence[int]) -> Behaviour:
         """The part that belongs to some export files, for a scope with ``file_no``."""
         wanted = F.col("file_no").isin(list(files))
         tables = (self.files, self.sessions, self.customers)
         parts = [table.seen_as(table.rows.where(wanted)) for table in tables]
-        return Behaviour(self.events.where(wanted), *parts, self.scope)
+        histories = self.histories.transform(lambda events: events.where(wanted))
+        return Behaviour(histories, *parts, self.scope, self.reviewed)
 
     def of_labelled(self, labels: DataFrame) -> Behaviour:
-        """Only the reviewed events, with their ``target``; the summaries still cover all."""
-        return replace(self, events=materialize(keep_labelled(self.events, labels), "events").rows)
+        """Only the reviewed events, with their ``target``; windows and summaries cover all."""
+        return replace(self, reviewed=labels)
 
     def features(
         self,
@@ -110,36 +134,24 @@ class Behaviour:
     ) -> DataFrame:
         """The events with the ``LABEL_FREE_FEATURES`` and some helper columns, one row for each.
 
-        ``labels`` adds the ``target``, and ``encoder`` its encodings. However many of the lookup
-        tables are too large to broadcast, whole rows cross one shuffle for them and one to sort.
-        The small tables are joined after both, so that their columns cross neither, and so that
-        sampling the ranges of the sort does not run those joins a second time.
+        ``labels`` adds the ``target``, and ``encoder`` its encodings. The rows cross one shuffle,
+        before they have any feature, however many lookup tables are too large to broadcast. Only
+        an order other than ``HISTORY_ORDER``, overall or per ``OUTPUT``, takes a second one.
         """
-        rows = add_calendar(self.events)
-        join_now, postponed = partial(narrow_join, rows), []
-
-        def join(rows: DataFrame, table: MeasuredTable, keys: Sequence[str], **how) -> DataFrame:
-            if not table.fits_broadcast:
-                return join_now(rows, table, keys, **how)
-            postponed.append(partial(lookup_join, table=table, keys=keys, **how))
-            return rows
-
-        if labels is not None and MeasuredTable(labels).fits_broadcast:
-            postponed.append(partial(attach_labels, labels=labels, broadcast=True))
-        elif labels is not None:
-            targets = keep_labelled(rows.select(ROW_ID, *EVENT_KEY), labels).drop(*EVENT_KEY)
-            rows = rows.join(targets.hint("merge"), ROW_ID, "left")
-        if encoder:
-            rows = encoder.encode(rows, join=join_now)
-        rows = frequencies.add_counts(rows, join)
-        postponed.append(end_join_chain)
-        rows = join(rows, self.customers, [*self.scope, "customer_id"], weight="num_events")
+        rows = add_calendar(self.histories.with_timeline())
+        join = self.histories.transform(add_calendar).join
+        if self.reviewed is not None:
+            rows = self.histories.join_labels(rows, self.reviewed, "inner")
+        if labels is not None:
+            rows = self.histories.join_labels(rows, labels, "left")
+        rows = join(rows, self.customers, [*self.scope, "customer_id"])
         rows = sessions.join_sessions(rows, self.sessions, ["session_id", *self.scope], join=join)
-        rows = join(rows, self.files, self.scope, weight="n_gaps")
-        if sort_by:
+        rows = join(rows, self.files, self.scope)
+        if encoder:
+            rows = encoder.encode(rows, join=join)
+        rows = frequencies.add_counts(end_join_chain(rows), join)
+        if sort_by and tuple(sort_by) not in (HISTORY_ORDER, (OUTPUT, *HISTORY_ORDER)):
             rows = rows.repartitionByRange(*sort_by)
-        for step in postponed:
-            rows = step(rows)
         # What a row can work out by itself is added last, so that it is not even sorted.
         return (
             (rows.sortWithinPartitions(*sort_by) if sort_by else end_join_chain(rows))

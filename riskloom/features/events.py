@@ -45,16 +45,16 @@ def attach_labels(events: DataFrame, labels: DataFrame, broadcast: bool = False)
 
     Set ``broadcast`` only for labels whose size has been checked.
     """
-    verdicts = F.broadcast(_verdicts(labels)) if broadcast else _verdicts(labels)
+    verdicts = F.broadcast(highest_verdicts(labels)) if broadcast else highest_verdicts(labels)
     return events.join(verdicts, list(EVENT_KEY), "left").select(events["*"], "target")
 
 
 def keep_labelled(events: DataFrame, labels: DataFrame) -> DataFrame:
     """The reviewed rows only, with their ``target``."""
-    return events.join(_verdicts(labels), list(EVENT_KEY)).select(events["*"], "target")
+    return events.join(highest_verdicts(labels), list(EVENT_KEY)).select(events["*"], "target")
 
 
-def _verdicts(labels: DataFrame) -> DataFrame:
+def highest_verdicts(labels: DataFrame) -> DataFrame:
     """One verdict per operation, so that labels never multiply rows. Fraud outranks honest."""
     # Grouping on a struct keeps the join from reusing this shuffle. Only then may adaptive
     # execution split the join partition of an operation that was delivered very many times.

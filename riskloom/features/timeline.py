@@ -47,6 +47,9 @@ def trailing_features(periods: Mapping[str, int] = PERIODS) -> list[str]:
     return [f"{measure}_{suffix}" for suffix in periods for measure in ("cnt", "sum", "mean")]
 
 
+TIMELINE_FEATURES = ("time_diff", *trailing_features(), "earlier_events", "earlier_fast")
+
+
 def customer_timeline(
     events: DataFrame,
     scope: Sequence[str] = FILE_SCOPE,
@@ -118,17 +121,23 @@ def add_timeline_features(events: DataFrame, scope: Sequence[str] = FILE_SCOPE)
 
     All of them share one shuffle, which also puts copies of a row in the same order for all.
     """
-    # The columns that no window reads travel as one struct, which each step copies as a block.
-    needed = [*EVENT_KEY, EVENT_TIME, AMOUNT, *scope]
-    others = F.struct(*(name for name in events.columns if name not in needed))
-    packed, totals = events.select(*needed, others.alias("others")), TrailingTotals(events, PERIODS)
-    timeline = (
-        customer_timeline(packed, scope, PERIODS, totals.n_events)
-        .with_running(_previous_time() | totals.running(THROUGH_TICK))
-        .with_columns({"time_diff": or_zero(_gap())} | totals.columns())
-        .with_running(_lagged_trailing(PERIODS) | _earlier_counts())
+    totals = TrailingTotals(events, PERIODS)
+    timeline = customer_timeline(_packed(events, scope), scope, PERIODS, totals.n_events)
+    return _timeline_features(timeline, totals)
+
+
+def add_timeline_in_place(
+    events: DataFrame, scope: Sequence[str], totals: TrailingTotals
+) -> DataFrame:
+    """:func:`add_timeline_features` for a ``scope`` that bounds every history. It runs no job."""
+    timeline = SlicedWindow.over_small_groups(
+        _packed(events, scope),
+        keys=["customer_id", *scope],
+        clock=to_seconds(F.col(EVENT_TIME)),
+        tiebreak=["event_id"],
+        cycle=math.gcd(*PERIODS.values()),
     )
-    return timeline.to_frame().select("others.*", "*").drop("others")
+    return _timeline_features(timeline, totals)
 
 
 def add_fast_history(events: DataFrame, scope: Sequence[str] = FILE_SCOPE) -> DataFrame:
@@ -196,6 +205,22 @@ class TrailingTotals:
         return columns
 
 
+def _packed(events: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The columns that no window reads travel as one struct, which each step copies as a block."""
+    needed = [*EVENT_KEY, EVENT_TIME, AMOUNT, *scope]
+    others = F.struct(*(name for name in events.columns if name not in needed))
+    return events.select(*needed, others.alias("others"))
+
+
+def _timeline_features(packed: SlicedWindow, totals: TrailingTotals) -> DataFrame:
+    timeline = (
+        packed.with_running(_previous_time() | totals.running(THROUGH_TICK))
+        .with_columns({"time_diff": or_zero(_gap())} | totals.columns())
+        .with_running(_lagged_trailing(PERIODS) | _earlier_counts())
+    )
+    return timeline.to_frame().select("others.*", "*").drop("others")
+
+
 def _previous_time() -> dict[str, Previous]:
     return {"_previous_time": Previous(F.col(CLOCK))}
 

@@ -17,9 +17,6 @@ _MAX_HOT_KEYS = 10_000
 # So is a longer row than this, which bounds the list at 41 MB.
 _MAX_HOT_KEY_BYTES = 4096
 
-# The column that tells all rows of a stored table apart.
-ROW_ID = "_row_id"
-
 # A function with the arguments and the result of :func:`lookup_join`.
 Join = Callable[..., DataFrame]
 
@@ -70,30 +67,6 @@ def lookup_join(
     return joined.withColumns(found).drop("_hot", "_salt")
 
 
-def narrow_join(
-    stored: DataFrame,
-    rows: DataFrame,
-    table: MeasuredTable,
-    keys: Sequence[str],
-    *,
-    null_safe: bool = False,
-    weight: str | None = None,
-    spread_by: Sequence[str] = (),
-) -> DataFrame:
-    """:func:`lookup_join` for wide ``rows`` whose keys and ``ROW_ID`` are also in ``stored``.
-
-    A large table is joined to those columns alone, without the null keys that cannot match. What it
-    finds meets the rows by their id, so any number of lookups moves the rows only once.
-    """
-    if table.fits_broadcast:
-        return lookup_join(rows, table, keys, null_safe=null_safe)
-    narrow = stored.select(ROW_ID, *keys)
-    if not null_safe:
-        narrow = narrow.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    found = lookup_join(narrow, table, keys, null_safe=null_safe, weight=weight, spread_by=[ROW_ID])
-    return rows.join(found.drop(*keys).hint("merge"), ROW_ID, "left")
-
-
 def left_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:

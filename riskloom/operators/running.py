@@ -221,9 +221,17 @@ class SlicedWindow:
         return replace(whole, rows=in_cells, source=in_cells, is_cut=sliced.is_cut)
 
     @classmethod
-    def over_small_groups(cls, rows: DataFrame, keys: Sequence[str], clock: Column) -> SlicedWindow:
+    def over_small_groups(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        clock: Column,
+        tiebreak: Sequence[str] = (),
+        *,
+        cycle: int | None = None,
+    ) -> SlicedWindow:
         """Like :meth:`over`, for groups whose size is bounded by construction. It runs no job."""
-        return cls(rows.withColumn(CLOCK, clock), rows.columns, keys)
+        return cls(rows.withColumn(CLOCK, clock), rows.columns, keys, tiebreak, cycle)
 
     @property
     def is_sliced(self) -> bool:

@@ -111,7 +111,7 @@ def _cut_between_ticks(
     ticks = marks.selectExpr(*keys, "sort_array(array_distinct(_marks._tick)) AS _cuts")
     matched = left_join(placed, F.broadcast(ticks), keys, null_safe=True)
     number = F.expr(f"if(_cuts IS NULL, 0, (_passed + 1) * {_TICK_STEP})")
-    searched = _count_cuts_passed(matched, "_tick", max_ticks)
+    searched = count_cuts_passed(matched, "_tick", max_ticks)
     return searched.withColumn(SLICE, number).drop("_cuts", "_passed")
 
 
@@ -127,7 +127,7 @@ def _cut_within_ticks(
     )
     matched = left_join(sliced, F.broadcast(crowded), [*keys, "_tick"], null_safe=True)
     number = F.expr(f"if(_cuts IS NULL, {SLICE}, {SLICE} - size(_cuts) - 1 + _passed)")
-    searched = _count_cuts_passed(matched, "_tie", max_marks)
+    searched = count_cuts_passed(matched, "_tie", max_marks)
     return searched.withColumn(SLICE, number).drop("_cuts", "_passed")
 
 
@@ -146,7 +146,7 @@ def _cut_among_copies(sliced: DataFrame, marks: DataFrame, keys: Sequence[str])
     return matched.where("_repeats IS NULL").unionByName(dealt).drop("_repeats")
 
 
-def _count_cuts_passed(rows: DataFrame, value: str, max_cuts: int) -> DataFrame:
+def count_cuts_passed(rows: DataFrame, value: str, max_cuts: int) -> DataFrame:
     """Add ``_passed``: how many of the sorted ``_cuts`` are at or below ``value``.
 
     The binary search is unrolled. Unlike the array functions that take a lambda, it then stays in

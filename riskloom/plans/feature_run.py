@@ -133,7 +133,7 @@ class FeatureRun:
     def _store_train_features(self, behaviour: Behaviour, files: Sequence[int]) -> None:
         store, order = self.stores["train_features"], [OUTPUT, *HISTORY_ORDER]
         part = behaviour.of_files(files)
-        part = replace(part, events=name_outputs_by_file(part.events))
+        part = replace(part, histories=part.histories.transform(name_outputs_by_file))
         features = part.features(self.frequency_model(), sort_by=order, labels=self.labels)
         rows = features.select(*self.logs["train"].columns, "target", *LABEL_FREE_FEATURES, OUTPUT)
         store_unit(store, rows, list(map(str, files)))

@@ -1,7 +1,8 @@
-"""Spark session set-up, the library's two settings, and concurrent job submission."""
+"""Spark session set-up, the library's settings, and concurrent job submission."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
@@ -15,8 +16,12 @@ from pyspark.sql import SparkSession
 HOT_GROUP_ROWS = "spark.riskloom.hotGroupRows"
 # A lookup table is broadcast only if its measured, uncompressed size is at most this.
 MAX_BROADCAST_BYTES = "spark.riskloom.maxBroadcastBytes"
+# A task that sorts or hashes rows is given about this many at most.
+TASK_ROWS = "spark.riskloom.taskRows"
 
-_DEFAULTS = {HOT_GROUP_ROWS: 250_000, MAX_BROADCAST_BYTES: 64 * 1024 * 1024}
+_DEFAULTS = {HOT_GROUP_ROWS: 250_000, MAX_BROADCAST_BYTES: 64 * 1024 * 1024, TASK_ROWS: 250_000}
+# Beyond this many, tasks grow instead: the driver holds a few sampled keys for each.
+_MAX_TASKS = 10_000
 _MAX_CONCURRENT_JOBS = 8
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -57,6 +62,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share ``n_rows``, so that a task does not grow with the table.
+
+    Spark sizes tasks by their compressed bytes, and never makes more than its shuffle partitions.
+    """
+    worthwhile = math.ceil(4 * n_rows / max(setting(spark, HOT_GROUP_ROWS), 1))
+    needed = min(math.ceil(n_rows / setting(spark, TASK_ROWS)), _MAX_TASKS)
+    return max(min(shuffle_partitions(spark), worthwhile), needed, 1)
+
+
 def with_shuffle_partitions(spark: SparkSession, n_partitions: int) -> SparkSession:
     """A session like ``spark`` with another number of partitions; ``spark`` stays as it is."""
     session = spark.newSession()

@@ -129,8 +129,8 @@ def test_whole_rows_cross_three_shuffles_when_nothing_can_be_broadcast(spark, od
         features = Behaviour.of(events).features(
             FrequencyModel.fit(history, counted), HISTORY_ORDER, labels
         )
-        # The first of the three is the timeline's, whose result is stored.
-        assert n_shuffles_of(features, "developer_tools") == 2
+        # The shuffles for the windows, the lookups and the sort are all the same one.
+        assert n_shuffles_of(features, "developer_tools") == 1
         columns = [*LOG_SCHEMA.names, "target", *BEHAVIOUR_FEATURES, *counted]
         found = features.select(*columns).toArrow()
     assert_same_rows(found, expected(odd_logs, "all_features", ", ".join(columns), "train"))
