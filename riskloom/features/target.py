@@ -71,6 +71,11 @@ class TargetEncoder:
         )
         return cls(counts.materialize())
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether encoding leaves the rows where they are."""
+        return all(self._table(category).fits_broadcast for category in self.counts.key_sets)
+
     def to_frame(self, smoothing: float = SMOOTHING) -> DataFrame:
         """Each category value as text with its plain and its smoothed fraud rate."""
         prior = F.lit(self.prior).cast("double")
@@ -100,11 +105,14 @@ class TargetEncoder:
         self, events: DataFrame, category: str, null_safe: bool = False, join: Join = lookup_join
     ) -> DataFrame:
         """Add the ``n_labelled`` and ``n_fraud`` of each event's value of one category."""
-        table = MeasuredTable(self.counts.table(category), self._sizes.get(category, Size(0, 0)))
+        table = self._table(category)
         return join(
             events, table, [category], null_safe=null_safe, weight="n_labelled", spread_by=EVENT_KEY
         )
 
+    def _table(self, category: str) -> MeasuredTable:
+        return MeasuredTable(self.counts.table(category), self._sizes.get(category, Size(0, 0)))
+
 
 def encode_expanding(
     labelled: DataFrame, categories: Sequence[str] = ENCODED, smoothing: float = SMOOTHING

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,21 @@ from pyspark.sql import functions as F
 from riskloom.operators.lookup import lookup_join
 from riskloom.sources.scratch import materialize
 
+_MAX_SCANS = 2_000
+
+
+def scan_in_order(stored: DataFrame) -> DataFrame | None:
+    """A Parquet scan whose partitions follow the data files in name order, without a shuffle.
+
+    Spark itself reads the largest file first. Each file is a branch of the plan, so the result is
+    None if there are too many of them, and the caller has to sort.
+    """
+    paths = sorted(map(unquote, stored.inputFiles()))
+    if len(paths) > _MAX_SCANS:
+        return None
+    scans = [stored.sparkSession.read.schema(stored.schema).parquet(path) for path in paths]
+    return _union(scans) if scans else stored
+
 
 def number_stored_rows(stored: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """Number the rows of a Parquet scan from 1 per key, reading its data files in name order.
@@ -26,3 +42,9 @@ def number_stored_rows(stored: DataFrame, keys: Sequence[str], number: str) -> D
     return lookup_join(located, offsets, [*keys, "_file"]).select(
         *stored.columns, F.expr("_offset + _place_in_file + 1").alias(number)
     )
+
+
+def _union(scans: Sequence[DataFrame]) -> DataFrame:
+    """By halves, because Spark analyses both sides of each union anew."""
+    half = len(scans) // 2
+    return _union(scans[:half]).union(_union(scans[half:])) if half else scans[0]

@@ -7,7 +7,7 @@ the previous pair, and a merge that was stopped is completed by the next one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from riskloom.features.events import keep_labelled
 from riskloom.operators.lookup import lookup_join
+from riskloom.operators.stored_order import scan_in_order
 from riskloom.plans.feature_run import FeatureTables, open_finished_run, with_encodings
 from riskloom.plans.model_stores import store_target_encoder
-from riskloom.plans.preparation import file_groups, name_outputs_by_file
 from riskloom.schema import EVENT_KEY, EVENT_TIME, LABEL_SCHEMA, check_schema
 from riskloom.session import concurrently
 from riskloom.sources.scratch import materialize, scratch_scope
-from riskloom.sources.store import OUTPUT, Store
+from riskloom.sources.sizes import MeasuredTable, Size, size_aggregates
+from riskloom.sources.store import Store
 
 
 def merge_labels(labels: DataFrame, run_dir: str) -> FeatureTables:
@@ -38,9 +39,10 @@ def merge_labels(labels: DataFrame, run_dir: str) -> FeatureTables:
     if not matrix.has_loaded("train_features", features.version):
         labelled = features.read().where("target IS NOT NULL")
         encoder = store_target_encoder(stores["encoder"], labelled)
+        encode = partial(with_encodings, encoder=encoder)
         tables = {
-            "train": with_encodings(labelled, encoder),
-            "test": _in_stored_order(with_encodings(_with_place(matrix.read("test")), encoder)),
+            "train": encode(labelled),
+            "test": _updated(matrix.read("test"), encode, encoder.fits_broadcast),
         }
         matrix.save(tables, loads={"train_features": features.version})
     return FeatureTables(matrix.location("train"), matrix.location("test"))
@@ -52,22 +54,27 @@ def _raise_targets(features: Store, labels: DataFrame) -> None:
     risen = keep_labelled(stored, labels).where("stored IS NULL OR target > stored")
     keys = [*EVENT_KEY, "file_no"]
     changes = materialize(risen.groupBy(*keys).agg(F.max("target").alias("_risen")), "changes")
-    files = sorted(file for (file,) in changes.rows.select("file_no").distinct().collect())
+    per_file = changes.rows.groupBy("file_no").agg(*size_aggregates(changes.rows.drop("file_no")))
 
-    def rewrite(group: Sequence[int]) -> None:
-        rows = features.read(*map(str, group))
-        updated = lookup_join(_with_place(rows), changes, keys)
-        updated = name_outputs_by_file(updated.withColumn("target", F.coalesce("_risen", "target")))
-        ordered = _in_stored_order(updated, OUTPUT).select(*rows.columns, OUTPUT)
-        features.commit(features.write_divided(ordered))
+    def rewrite(file: int, *size: int) -> None:
+        own = changes.rows.where(F.col("file_no") == file).drop("file_no")
+        table = MeasuredTable(own, Size(*size))
 
-    concurrently(features.spark, *(partial(rewrite, group) for group in file_groups(files)))
+        def raised(rows: DataFrame) -> DataFrame:
+            found = lookup_join(rows, table, EVENT_KEY)
+            return found.withColumn("target", F.coalesce("_risen", "target")).select(*rows.columns)
 
+        features.save({str(file): _updated(features.read(str(file)), raised, table.fits_broadcast)})
 
-def _with_place(stored: DataFrame) -> DataFrame:
-    return stored.withColumn("_place", F.col("_metadata.row_index"))
+    concurrently(features.spark, *(partial(rewrite, *row) for row in sorted(per_file.collect())))
 
 
-def _in_stored_order(rows: DataFrame, *leading: str) -> DataFrame:
-    """Sort by customer and time; a row's former place lets the shuffle divide its copies."""
-    return rows.sort(*leading, "customer_id", EVENT_TIME, "event_id", "_place").drop("_place")
+def _updated(
+    stored: DataFrame, update: Callable[[DataFrame], DataFrame], keeps_order: bool
+) -> DataFrame:
+    """A sorted table after an update. It is sorted again only if the update moves its rows."""
+    if keeps_order and (in_order := scan_in_order(stored)) is not None:
+        return update(in_order)
+    # A row's former place lets the shuffle divide its copies.
+    rows = update(stored.withColumn("_place", F.col("_metadata.row_index")))
+    return rows.sort("customer_id", EVENT_TIME, "event_id", "_place").drop("_place")
