@@ -6,6 +6,7 @@ so running again on the same folder resumes a stopped run, file by file::
     prepared/        every export file with typed columns
     frequency/       the 16 frequency tables, counted without the test log
     rejected/        the train and test rows that have no valid time
+    summaries/       the statistics of files, sessions and customers that the features draw on
     train_features/  each train file's events with their target and 75 features
     encoder/         the target encoder
     matrix/          "train" (labelled events) and "test" (all events), with 79 features
@@ -21,7 +22,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.features.assembly import FEATURES, HISTORY_ORDER, LABEL_FREE_FEATURES, Behaviour
+from riskloom.features.assembly import (
+    FEATURES,
+    HISTORY_ORDER,
+    LABEL_FREE_FEATURES,
+    Behaviour,
+    Summaries,
+)
 from riskloom.features.events import keep_labelled, prepare, timed, untimed
 from riskloom.features.frequency import FREQUENCY_KEYS, FrequencyModel
 from riskloom.features.target import ENCODED, TargetEncoder, encoding_names
@@ -38,9 +45,10 @@ from riskloom.session import concurrently, once
 from riskloom.sources.literals import literal_table
 from riskloom.sources.logs import stack_logs
 from riskloom.sources.scratch import scratch_scope
+from riskloom.sources.sizes import MeasuredTable
 from riskloom.sources.store import OUTPUT, Store
 
-STAGES = ("prepared", "frequency", "rejected", "train_features", "encoder", "matrix")
+STAGES = ("prepared", "frequency", "rejected", "summaries", "train_features", "encoder", "matrix")
 
 
 class FeatureTables(NamedTuple):
@@ -76,9 +84,10 @@ class FeatureRun:
         self.target_encoder = once(self._target_encoder)
 
     def finish(self) -> FeatureTables:
-        """Complete every stage."""
+        """Complete every stage. No final table is begun before the earlier stages are complete."""
         if "test" not in self.logs:
             raise ValueError("A whole run needs the test log")
+        concurrently(self.spark, self.build_train_features, self.target_encoder)
         sides = (self.build_train_matrix, self.build_test_matrix)
         return FeatureTables(*concurrently(self.spark, *sides))
 
@@ -92,13 +101,13 @@ class FeatureRun:
     def build_train_features(self, files: Collection[int] | None = None) -> DataFrame:
         """The stored features of the given train files, or of all, sorted by customer and time.
 
-        The missing files share their windows and summaries, and each is committed by itself.
+        The missing files share their summaries, and each is committed by itself.
         """
         store = self.stores["train_features"]
         files = list(stored_files(self.prepare(), "train") if files is None else files)
         if missing := [file for file in files if str(file) not in store]:
             with scratch_scope(self.spark):
-                behaviour = self._behaviour("train", self.prepared("train", missing))
+                behaviour = self._behaviour("train", missing)
                 store_files = partial(self._store_train_features, behaviour)
                 concurrently(self.spark, *(partial(store_files, g) for g in file_groups(missing)))
         return store.read(*map(str, files))
@@ -119,7 +128,7 @@ class FeatureRun:
             rows = self.prepared("test")
             with scratch_scope(self.spark):
                 behaviour, encoder = concurrently(
-                    self.spark, lambda: self._behaviour("test", rows), self.target_encoder
+                    self.spark, lambda: self._behaviour("test"), self.target_encoder
                 )
                 frequencies = self.frequency_model()
                 features = behaviour.features(frequencies, sort_by=HISTORY_ORDER, encoder=encoder)
@@ -147,16 +156,29 @@ class FeatureRun:
         labelled = keep_labelled(timed(self.prepared("train")), self.labels)
         return ensure_target_encoder(self.stores["encoder"], labelled)
 
-    def _behaviour(self, split: str, rows: DataFrame) -> Behaviour:
+    def _behaviour(self, split: str, files: Collection[int] | None = None) -> Behaviour:
         """The timed rows' behaviour; the rejects and the frequency model are stored meanwhile."""
+        summarize = partial(self._summaries, split, files or stored_files(self.prepare(), split))
         behaviour, *_ = concurrently(
             self.spark,
-            lambda: Behaviour.of(timed(rows)),
+            lambda: Behaviour.of(timed(self.prepared(split, files)), summarize=summarize),
             self.frequency_model,
             lambda: self._reject_untimed(split),
         )
         return behaviour
 
+    def _summaries(
+        self, split: str, files: Collection[int], events: DataFrame, scope: Sequence[str]
+    ) -> Summaries:
+        """The stored summaries of a log, after computing them unless they cover these files."""
+        store, names = self.stores["summaries"], [f"{split}_{name}" for name in Summaries._fields]
+        # Summaries replace one another, so a file counts only if it went into the latest ones.
+        sources, latest = [split, *(f"{split}_{file}" for file in files)], store.loads.get(split, 0)
+        if not all(store.has_loaded(source, latest) for source in sources):
+            tables = (table.rows for table in Summaries.of(events, scope))
+            store.save(dict(zip(names, tables)), dict.fromkeys(sources, latest + 1))
+        return Summaries(*(MeasuredTable(store.read(name)) for name in names))
+
     def _reject_untimed(self, split: str) -> None:
         if split not in self.stores["rejected"]:
             self.stores["rejected"].save({split: untimed(self.prepared(split))})
