@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import or_zero
 from riskloom.operators.lookup import lookup_join
 from riskloom.operators.slicing import SLICE, slice_groups
-from riskloom.session import map_concurrently
+from riskloom.session import TASK_ROWS, map_concurrently, setting, task_count
 from riskloom.sources.scratch import materialize
-from riskloom.sources.sizes import MeasuredTable
+from riskloom.sources.sizes import MeasuredTable, estimated_rows
 
 # The column that holds each row's leading order value while it is in a SlicedWindow.
 CLOCK = "_clock"
@@ -178,6 +178,7 @@ class SlicedWindow:
 
     Each method returns a new instance; all steps of a chain share one shuffle and one sort.
     ``rows`` is what the ``steps`` make of the sliced ``source`` once it has the ``riding`` carries.
+    ``n_tasks`` share the rows of a table that is too large for one.
     """
 
     rows: DataFrame
@@ -185,6 +186,8 @@ class SlicedWindow:
     keys: Sequence[str]
     tiebreak: Sequence[str] = ()
     cycle: int | None = None
+    n_tasks: int | None = None
+    is_shuffled: bool = False
     is_cut: Column | None = None
     source: DataFrame | None = None
     riding: tuple[_Carries, ...] = ()
@@ -211,7 +214,11 @@ class SlicedWindow:
             # The table is one group. A key that is false for every row lets it be joined like
             # any other; a literal key would be optimised into a nested-loop join.
             clocked, keys = clocked.withColumn("_no_clock", F.isnull(CLOCK)), ["_no_clock"]
-        whole = cls(clocked, rows.columns, keys, tiebreak, cycle)
+        spark = rows.sparkSession
+        if n_rows is None and estimated_rows(clocked) > setting(spark, TASK_ROWS):
+            n_rows = rows.count()
+        n_tasks = task_count(spark, n_rows) if (n_rows or 0) > setting(spark, TASK_ROWS) else None
+        whole = cls(clocked, rows.columns, keys, tiebreak, cycle, n_tasks)
         tick = F.pmod(CLOCK, F.lit(cycle)) if cycle else F.col(CLOCK)
         sliced = slice_groups(clocked, keys, tick, tiebreak, n_rows)
         if sliced is None:
@@ -249,9 +256,9 @@ class SlicedWindow:
         window, carries = self, self._find_carries(aggregates) if self.is_sliced else {}
         for table in carries.values():
             window = window._with_carries(table)
-        if len(divisions) > 1 and not window.riding:
+        if (len(divisions) > 1 or self.n_tasks and not self.is_shuffled) and not window.riding:
             # One shuffle then serves all divisions, which need only a sort each.
-            window = replace(window, rows=window.rows.repartition(*self._partition))
+            window = replace(window, rows=self._shuffle(window.rows), is_shuffled=True)
         columns = {
             name: each.merge(windows[each.by], F.col(carries[each.by].column)[name])
             if self.is_sliced
@@ -293,6 +300,11 @@ class SlicedWindow:
             if aggregate.frame.in_rows or not self.cycle or aggregate.frame.end % self.cycle:
                 raise ValueError(f"The frame of {name} must end a whole number of cycles back")
 
+    def _shuffle(self, rows: DataFrame) -> DataFrame:
+        if self.n_tasks:
+            return rows.repartition(self.n_tasks, *self._partition)
+        return rows.repartition(*self._partition)
+
     def _then(self, step: Callable[[DataFrame], DataFrame]) -> SlicedWindow:
         return replace(self, rows=step(self.rows), steps=(*self.steps, step))
 
@@ -317,7 +329,7 @@ class SlicedWindow:
         for by, column, _ in riding:
             windows = _Windows([*self._partition, *by], [*self.tiebreak, "_is_row"])
             latest[column] = F.last(column, ignorenulls=True).over(windows.framed(THROUGH_ROW))
-        return rows.repartition(*self._partition).withColumns(latest).where("_is_row")
+        return self._shuffle(rows).withColumns(latest).where("_is_row")
 
     def _find_carries(self, aggregates: Mapping[str, Running]) -> dict[tuple[str, ...], _Carries]:
         divisions: dict[tuple[str, ...], dict[str, Running]] = {}

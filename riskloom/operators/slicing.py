@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.copies import COPY_NO, collapse_copies, expand_copies
 from riskloom.operators.lookup import left_join
-from riskloom.session import HOT_GROUP_ROWS, setting, shuffle_partitions
+from riskloom.session import HOT_GROUP_ROWS, setting, task_count
 from riskloom.sources.sizes import estimated_rows
 
 SLICE = "_slice"
@@ -62,11 +62,11 @@ def slice_groups(
     hot_rows = setting(spark, HOT_GROUP_ROWS)
     if estimated_rows(rows) <= hot_rows or (n_rows := n_rows or rows.count()) <= hot_rows:
         return None
-    max_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    max_slices = _SLICES_PER_PARTITION * task_count(spark, n_rows)
     slice_rows = max(hot_rows // _MIN_SLICES, n_rows // max_slices, 1)
 
     placed = rows.withColumns({"_tick": tick, "_tie": F.struct(*(tiebreak or [F.lit(0)]))})
-    # There is one mark per slice, so about max_slices at most, however large the table is.
+    # There is one mark per slice, so about max_slices at most.
     sampled = _sample_marks(placed, keys, slice_rows).toArrow()
     if not sampled.num_rows:
         return None
