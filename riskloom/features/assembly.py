@@ -64,7 +64,7 @@ class Summaries(NamedTuple):
         session_keys, customer_keys = ["session_id", *scope], [*scope, "customer_id"]
         needed = [*EVENT_KEY, EVENT_TIME, AMOUNT, *session_keys, *sessions.VARIETY.values()]
         narrow = events.select(*dict.fromkeys(needed))
-        gaps = materialize(timeline.add_gaps(narrow, scope), "gaps").rows
+        gaps = materialize(timeline.add_gaps(narrow, scope), "gaps", compact=True).rows
 
         def summarize_files() -> MeasuredTable:
             return materialize(timeline.summarize_gaps(gaps, scope), "files")

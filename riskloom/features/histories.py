@@ -45,7 +45,8 @@ class Histories:
         numbered = ranges.number(events.where(~_is_divided(ranges)))
         if ranges.cuts:
             divided = timeline.add_timeline_features(events.where(_is_divided(ranges)), scope)
-            stored = materialize(ranges.number(divided, "earlier_events"), "timeline").rows
+            placed = ranges.number(divided, "earlier_events")
+            stored = materialize(placed, "timeline", compact=True).rows
             known = F.struct(*timeline.TIMELINE_FEATURES).alias(_KNOWN)
             # Were the range nullable, a join would copy its whole search into a filter.
             ready = stored.select(*events.columns, or_zero(RANGE).alias(RANGE), known)

@@ -186,7 +186,7 @@ class FeatureRun:
 
 def open_stores(spark: SparkSession, output_dir: str) -> dict[str, Store]:
     """The store of each stage under an output folder."""
-    return {stage: Store(spark, f"{output_dir}/{stage}") for stage in STAGES}
+    return {stage: Store(spark, f"{output_dir}/{stage}", compact=True) for stage in STAGES}
 
 
 def open_finished_run(spark: SparkSession, run_dir: str) -> dict[str, Store]:

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from functools import cache
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from riskloom.sources.folders import Folder, unique_name
 from riskloom.sources.sizes import MeasuredTable
@@ -48,11 +48,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
-def materialize(rows: DataFrame, purpose: str, partition_by: Collection[str] = ()) -> MeasuredTable:
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that suits large tables of numbers.
+
+    Sums and means hardly repeat but in neighbouring rows, where Zstandard finds them by itself. A
+    dictionary of them would only add an index to every value.
+    """
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    plain = {f"parquet.enable.dictionary#{name}": False for name in doubles}
+    return rows.write.options(compression="zstd", **plain)
+
+
+def materialize(
+    rows: DataFrame, purpose: str, partition_by: Collection[str] = (), compact: bool = False
+) -> MeasuredTable:
     """Compute ``rows`` once, into a scratch table. The ``partition_by`` columns come last."""
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    writer = compact_writer(rows) if compact else rows.write
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     return MeasuredTable(spark.read.schema(rows.schema).parquet(path))
 
 

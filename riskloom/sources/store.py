@@ -20,11 +20,12 @@ from threading import Lock
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.session import map_concurrently
 from riskloom.sources.folders import Folder
+from riskloom.sources.scratch import compact_writer
 
 # The column that tells :meth:`Store.write_divided` which output a row belongs to.
 OUTPUT = "output"
@@ -42,11 +43,13 @@ class Store:
 
     With ``tidy``, an attempt that this run wrote is removed once two manifests in a row have no use
     for it, which leaves readers one commit's time. Nothing from an earlier run is ever removed.
+    With ``compact``, tables are written by the :func:`compact_writer`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, tidy: bool = False):
+    def __init__(self, spark: SparkSession, path: str, tidy: bool = False, compact: bool = False):
         self.spark = spark
         self.tidy = tidy
+        self.compact = compact
         self.path = path.rstrip("/")
         self._manifests = self._folder("_manifests")
         self._committing = Lock()
@@ -94,7 +97,7 @@ class Store:
         attempt = self._new_attempt()
 
         def write_one(name: str) -> Output:
-            tables[name].write.parquet(f"{self.path}/{attempt}/{name}")
+            self._writer(tables[name]).parquet(f"{self.path}/{attempt}/{name}")
             return Output(f"{attempt}/{name}", tables[name].schema.json())
 
         return map_concurrently(self.spark, write_one, tables)
@@ -106,7 +109,7 @@ class Store:
         they are committed.
         """
         attempt = f"{self._new_attempt()}/outputs"
-        rows.write.partitionBy(OUTPUT).parquet(f"{self.path}/{attempt}")
+        self._writer(rows).partitionBy(OUTPUT).parquet(f"{self.path}/{attempt}")
         prefix = f"{OUTPUT}="
         folders = {
             unquote(child.removeprefix(prefix)): f"{attempt}/{child}"
@@ -157,6 +160,9 @@ class Store:
         """Write tables and commit them together."""
         self.commit(self.write(tables), loads)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return compact_writer(rows) if self.compact else rows.write
+
     def _new_attempt(self) -> str:
         return self._folder("").new_subfolder("attempt")
 
