@@ -8,6 +8,7 @@ session in one task. Pass other ``keys``, such as ones with ``customer_id``, to
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from riskloom.functions.numeric import or_zero
 from riskloom.operators.lookup import Join, lookup_join
 from riskloom.operators.quantiles import middle_values, with_ranks
 from riskloom.operators.running import SlicedWindow
+from riskloom.operators.slicing import SLICE
 from riskloom.schema import AMOUNT, EVENT_KEY, EVENT_TIME, FILE_SCOPE
 from riskloom.sources.sizes import MeasuredTable
 
@@ -57,41 +59,26 @@ def summarize_sessions(gaps: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> D
     A missing amount counts as 0, the median is exact, and null counts as a kind of type, channel
     or system. ``gaps`` is scanned more than once, so it should be a stored table.
     """
-    amount = or_zero(AMOUNT)
-    by_amount = SlicedWindow.over(gaps, keys, amount, tiebreak=["event_id"])
-    lower, upper = middle_values(amount)
-    # One row per session, type, channel and system: even the largest session has few of these.
-    kinds = (
-        with_ranks(by_amount, weight=F.lit(1))
-        .rows.groupBy(*keys, *VARIETY.values())
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(amount).alias("total"),
-            lower.alias("lower"),
-            upper.alias("upper"),
-            F.max(amount).alias("largest"),
-            F.min(EVENT_TIME).alias("first_time"),
-            F.max(EVENT_TIME).alias("last_time"),
-            F.sum("time_diff").alias("gaps"),
-            F.count("time_diff").alias("n_gaps"),
-            _num_fast(),
-        )
+    # As a struct, keys with nulls match in a join that reuses the shuffles of both aggregations.
+    session = F.struct(*keys).alias("_session")
+    pace = gaps.groupBy(session).agg(
+        F.expr(f"bigint(max({EVENT_TIME}) - min({EVENT_TIME})) AS session_duration"),
+        F.expr("try_divide(sum(time_diff), count(time_diff)) AS session_avg_time_diff"),
+        _num_fast(),
     )
-    # The highest dense rank counts distinct values without copying rows or shuffling them again.
-    session = Window.partitionBy(*keys)
-    ranks = {name: F.dense_rank().over(session.orderBy(source)) for name, source in VARIETY.items()}
+    ranks = {name: F.greatest(name, rank) for name, rank in _variety_ranks(["_session"]).items()}
     measures = [
         "sum(n) AS session_num_events",
         "sum(total) AS session_sum_amt",
         "sum(total) / sum(n) AS session_mean_amt",
         "(max(lower) + max(upper)) / 2 AS session_median_amt",
         "max(largest) AS session_max_amt",
-        "bigint(max(last_time) - min(first_time)) AS session_duration",
-        "try_divide(sum(gaps), sum(n_gaps)) AS session_avg_time_diff",
         *(f"bigint(max({name})) AS {name}" for name in VARIETY),
-        "sum(session_num_fast) AS session_num_fast",
     ]
-    return kinds.withColumns(ranks).groupBy(*keys).agg(*map(F.expr, measures))
+    parts = _session_parts(gaps, keys).select(session, "*").withColumns(ranks)
+    summary = parts.groupBy("_session").agg(*map(F.expr, measures))
+    joined = summary.join(pace.hint("merge"), "_session")
+    return joined.select("_session.*", *SESSION_FEATURES, "session_num_fast")
 
 
 def join_sessions(
@@ -115,6 +102,38 @@ def add_fast_ops_ratio(events: DataFrame) -> DataFrame:
     return events.withColumn("fast_ops_ratio", F.try_divide("session_num_fast", "earlier_fast"))
 
 
+def _variety_ranks(keys: Sequence[str]) -> dict[str, Column]:
+    """The highest dense rank counts distinct values without copying rows or gathering them."""
+    group = Window.partitionBy(*keys)
+    return {name: F.dense_rank().over(group.orderBy(source)) for name, source in VARIETY.items()}
+
+
+def _session_parts(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Amounts and variety: one row per session, or per slice and kind of event if it is huge."""
+    amount, part = or_zero(AMOUNT), [*keys, SLICE]
+    sources = [source for source in VARIETY.values() if source not in keys]
+    by_amount = SlicedWindow.over(events, keys, amount, tiebreak=["event_id"])
+    # The ids only spread equal amounts over slices. The median is the same in any order of those.
+    ranked = with_ranks(replace(by_amount, tiebreak=()), weight=F.lit(1)).rows
+    if not by_amount.is_sliced:
+        ranked = ranked.withColumn(SLICE, F.lit(0))
+    lower, upper = middle_values(amount)
+    # One row per type, channel and system: even the largest session has few of these.
+    kinds = ranked.groupBy(*part, *sources).agg(
+        F.count("*").alias("n"),
+        F.sum(amount).alias("total"),
+        lower.alias("lower"),
+        upper.alias("upper"),
+        F.max(amount).alias("largest"),
+    )
+    if_sliced = {source: F.when(F.col(SLICE) != 0, F.col(source)) for source in sources}
+    counted = kinds.withColumns(_variety_ranks(part)).withColumns(if_sliced)
+    return counted.groupBy(*part, *sources).agg(
+        *(F.sum(name).alias(name) for name in ("n", "total")),
+        *(F.max(name).alias(name) for name in ("lower", "upper", "largest", *VARIETY)),
+    )
+
+
 def _num_events() -> Column:
     return F.count("*").alias("session_num_events")
 
