@@ -22,3 +22,7 @@ def largest_task(spark, encode, n_rows):
 
 def test_encoding_by_other_customers_takes_more_tasks_for_more_rows(spark):
     assert largest_task(spark, target.encode_by_other_customers, 12_000) < 1000
+
+
+def test_encoding_by_the_past_takes_more_tasks_for_more_rows(spark):
+    assert largest_task(spark, target.encode_past_only, 12_000) < 2000
