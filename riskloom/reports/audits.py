@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import or_zero, total
 from riskloom.functions.parsing import parse_time, parse_tinyint
+from riskloom.operators.grouping import aggregate_small_groups
 from riskloom.schema import EVENT_KEY, EVENT_TIME, LOG_SCHEMA, check_schema
 from riskloom.sources.logs import stack_logs
 from riskloom.sources.scratch import materialize
 
+# Copies of a row agree in time, so one grouping by the second finds both repeats and ties.
+_SECOND = ("split", "file_no", "customer_id", "time")
+
 
 def audit_logs(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Per export file: its rows, repeats, unreadable values, tied times and time span.
@@ -23,15 +27,14 @@ def audit_logs(logs: Mapping[str, DataFrame]) -> DataFrame:
         check_schema(log, LOG_SCHEMA, split)
     compromised = F.col("compromised")
     is_junk = compromised.isNotNull() & parse_tinyint(compromised).isNull()
-    # Copies of a row agree in time, so one grouping by the second finds both repeats and ties.
-    seconds = (
-        stack_logs(logs)
-        .groupBy("split", "file_no", "customer_id", parse_time(F.col(EVENT_TIME)).alias("time"))
-        .agg(
-            F.count("*").alias("n"),
-            F.count_distinct("event_id").alias("n_operations"),
-            F.count_if(is_junk).alias("n_junk"),
-        )
+    time = parse_time(F.col(EVENT_TIME))
+    rows = stack_logs(logs).withColumns({"time": time, "is_junk": is_junk})
+    seconds = aggregate_small_groups(
+        rows.select(*_SECOND, "event_id", "is_junk"),
+        _SECOND,
+        F.count("*").alias("n"),
+        F.count_distinct("event_id").alias("n_operations"),
+        F.count_if("is_junk").alias("n_junk"),
     )
     return seconds.groupBy("split", "file_no").agg(
         F.sum("n").alias("n_rows"),
