@@ -14,3 +14,14 @@ def test_summaries_store_only_the_columns_that_they_need(spark):
         assembly.Behaviour.of(events_of(spark, [row(no) for no in range(3)]))
     columns = {name for call in stored.call_args_list for name in call.args[0].columns}
     assert "time_diff" in columns and not columns & {"developer_tools", "sum_7d"}
+
+
+def test_many_labels_pick_their_events_in_the_shuffle_of_the_windows(spark):
+    events = events_of(spark, [row(no, f"2024-01-01 10:00:0{no}") for no in range(5)])
+    labels = labels_of(spark, [(1, 1, 0), (1, 1, 1), (1, 4, 0), (2, 3, 1)])
+    frequencies = FrequencyModel.fit({"train": events}, {"mcc_freq": ("mcc_code",)})
+    with settings(spark, {MAX_BROADCAST_BYTES: 0}):
+        features = assembly.Behaviour.of(events).of_labelled(labels).features(frequencies)
+    assert [n_shuffles_of(features, name) for name in ("developer_tools", "sum_7d")] == [1, 0]
+    found = features.select("event_id", "target", "time_diff", "num_events").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1, 5), (4, 0, 1, 5)]
