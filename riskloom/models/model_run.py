@@ -44,11 +44,10 @@ def run_models(spark: SparkSession, run_dir: str) -> Store:
     train, test = stored_matrices(spark, run_dir)
     labelled, store = without_encodings(train), Store(spark, f"{run_dir}/models")
     with scratch_scope(spark):
-        classifier, tuning, holdout = concurrently(
+        classifier, (tuning, holdout) = concurrently(
             spark,
             lambda: FraudClassifier.fit(train),
-            lambda: validation.compare_settings(labelled),
-            lambda: validation.holdout_scores(labelled),
+            lambda: validation.tune_and_hold_out(labelled),
         )
         tables = {
             "feature_target_correlation": target_correlations(train, FEATURES),

@@ -6,10 +6,11 @@ here, on the earlier events only, so no judged label reaches a score.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from riskloom.models.classifier import ForestSettings, FraudClassifier, highest_
 from riskloom.operators.ranking import roc_auc
 from riskloom.operators.running import THROUGH_ROW, WHOLE_GROUP, SlicedWindow, Sum
 from riskloom.schema import EVENT_KEY, EVENT_TIME
-from riskloom.session import map_concurrently
+from riskloom.session import map_concurrently, once
 from riskloom.sources.literals import literal_table
 from riskloom.sources.scratch import materialize
 
@@ -39,13 +40,46 @@ _RESULTS = (
 )
 
 
+class Trial(NamedTuple):
+    """All labelled events, with encodings and classifiers that know only those before some day."""
+
+    encoded: DataFrame
+    classifiers: dict[ForestSettings, FraudClassifier]
+
+    @classmethod
+    def before(cls, labelled: DataFrame, day: str, settings: Sequence[ForestSettings]) -> Trial:
+        encoded = TargetEncoder.fit(labelled.where(is_before(day))).encode(labelled, SMOOTHING)
+        classifiers = FraudClassifier.fit_each(encoded.where(is_before(day)), settings)
+        return cls(encoded, dict(zip(settings, classifiers)))
+
+    def scores_from(self, day: str, settings: ForestSettings) -> DataFrame:
+        return highest_scores(self.classifiers[settings].score(self.encoded.where(~is_before(day))))
+
+
 def holdout_scores(
     labelled: DataFrame, start: str = HOLDOUT_START, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Learn from the events before ``start``, and score each operation from that day on."""
-    encoded = _encode_from_past(labelled, start)
-    classifier = FraudClassifier.fit(encoded.where(is_before(start)), settings)
-    return highest_scores(classifier.score(encoded.where(~is_before(start))))
+    return Trial.before(labelled, start, [settings]).scores_from(start, settings)
+
+
+def tune_and_hold_out(
+    labelled: DataFrame,
+    candidates: Sequence[ForestSettings] = CANDIDATES,
+    folds: Sequence[str] = FOLDS,
+    settings: ForestSettings = ForestSettings(),
+) -> tuple[DataFrame, DataFrame]:
+    """The results of :func:`compare_settings` and :func:`holdout_scores`.
+
+    A fold that starts with the holdout learns from the same events, which are prepared only once.
+    """
+    shared = once(lambda: Trial.before(labelled, HOLDOUT_START, [*candidates, settings]))
+
+    def learn(day: str) -> Trial:
+        return shared() if day == HOLDOUT_START else Trial.before(labelled, day, candidates)
+
+    tuning = _compare(labelled, candidates, folds, learn)
+    return tuning, shared().scores_from(HOLDOUT_START, settings)
 
 
 def review_yield(scored: DataFrame, percents: Sequence[int] = REVIEW_PERCENTS) -> DataFrame:
@@ -83,14 +117,24 @@ def compare_settings(
     There is one row per candidate, numbered from 1, and fold, with the candidate's settings. The
     ``auc`` is null if either side lacks a class. The best mean ``auc`` is ``chosen``.
     """
+    learn = partial(Trial.before, labelled, settings=candidates)
+    return _compare(labelled, candidates, folds, learn)
+
+
+def _compare(
+    labelled: DataFrame,
+    candidates: Sequence[ForestSettings],
+    folds: Sequence[str],
+    learn: Callable[[str], Trial],
+) -> DataFrame:
     spark = labelled.sparkSession
     numbered = dict(enumerate(candidates, start=1))
     sizes = labelled.agg(*map(_fold_sizes, folds)).first()
     usable = [fold for fold in folds if sizes[fold].has_both_classes]
 
     def validate(fold: str) -> DataFrame:
-        encoded = _encode_from_past(labelled, f"{fold}-01")
-        classifiers = FraudClassifier.fit_each(encoded.where(is_before(f"{fold}-01")), candidates)
+        encoded, by_settings = learn(f"{fold}-01")
+        classifiers = [by_settings[each] for each in candidates]
         scored = [
             classifier.score(encoded.where(_in_month(fold))).selectExpr(
                 f"{number} AS candidate", f"'{fold}' AS fold", "target", "score"
@@ -114,10 +158,6 @@ def compare_settings(
     return literal_table(spark, rows, _RESULTS)
 
 
-def _encode_from_past(labelled: DataFrame, day: str) -> DataFrame:
-    return TargetEncoder.fit(labelled.where(is_before(day))).encode(labelled, SMOOTHING)
-
-
 def _in_month(month: str) -> Column:
     return F.col(EVENT_TIME).cast("string").startswith(month)
 

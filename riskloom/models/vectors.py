@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+from threading import RLock
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.copies import N_COPIES, collapse_copies
+from riskloom.session import TASK_ROWS, setting
 
 SEED = 7
 WEIGHT = N_COPIES
@@ -18,6 +20,8 @@ WEIGHT = N_COPIES
 # An estimator visits every partition in every pass, so tiny partitions only add overhead.
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 5_000, 250_000
 _FEW_PARTITIONS = 8
+# Held while a training set that keeps every core busy is cached.
+_WHOLE_CLUSTER = RLock()
 
 
 def with_vector(rows: DataFrame, columns: Sequence[str], missing: float = 0.0) -> DataFrame:
@@ -38,6 +42,9 @@ def training_set(examples: DataFrame) -> Iterator[DataFrame]:
     Copies become one row with a ``WEIGHT``. Estimators sample rows by position, so the rows are
     arranged by their values alone: a model then does not depend on how its input was stored, on
     the rows stored beside it, or on a lost partition being computed again.
+
+    Sets that fill the cluster take turns. Side by side they would only push one another's cached
+    rows to disk, from where every pass has to read them again.
     """
     n_rows = examples.count()
     if not n_rows:
@@ -50,7 +57,10 @@ def training_set(examples: DataFrame) -> Iterator[DataFrame]:
         .repartition(n_partitions, *examples.columns)
         .sortWithinPartitions(*examples.columns)
     )
-    try:
-        yield arranged.persist()
-    finally:
-        arranged.unpersist()
+    spark = examples.sparkSession
+    fills_cluster = n_rows >= setting(spark, TASK_ROWS) * spark.sparkContext.defaultParallelism
+    with _WHOLE_CLUSTER if fills_cluster else nullcontext():
+        try:
+            yield arranged.persist()
+        finally:
+            arranged.unpersist()
