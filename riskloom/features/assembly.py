@@ -20,8 +20,9 @@ from riskloom.features.rowwise import (
     add_log_amount,
 )
 from riskloom.features.target import TargetEncoder, encoding_names
+from riskloom.functions.clock import from_seconds
 from riskloom.operators.lookup import end_join_chain
-from riskloom.schema import AMOUNT, EVENT_KEY, EVENT_TIME, FILE_SCOPE
+from riskloom.schema import AMOUNT, EVENT_TIME, FILE_SCOPE
 from riskloom.session import concurrently
 from riskloom.sources.scratch import materialize
 from riskloom.sources.sizes import MeasuredTable
@@ -62,15 +63,16 @@ class Summaries(NamedTuple):
     def of(cls, events: DataFrame, scope: Sequence[str] = FILE_SCOPE) -> Summaries:
         """Summarize prepared events with a valid time, moving only the columns that this needs."""
         session_keys, customer_keys = ["session_id", *scope], [*scope, "customer_id"]
-        needed = [*EVENT_KEY, EVENT_TIME, AMOUNT, *session_keys, *sessions.VARIETY.values()]
-        narrow = events.select(*dict.fromkeys(needed))
-        gaps = materialize(timeline.add_gaps(narrow, scope), "gaps", compact=True).rows
+        needed = dict.fromkeys([*customer_keys, *session_keys, AMOUNT, *sessions.VARIETY.values()])
+        stored = materialize(timeline.narrow_gaps(events, [*needed], scope), "gaps", compact=True)
+        gaps = stored.rows.withColumn(EVENT_TIME, from_seconds(F.col("seconds")))
 
         def summarize_files() -> MeasuredTable:
             return materialize(timeline.summarize_gaps(gaps, scope), "files")
 
         def summarize_sessions_and_customers() -> tuple[MeasuredTable, MeasuredTable]:
-            per_session = materialize(sessions.summarize_sessions(gaps, session_keys), "sessions")
+            summary = sessions.summarize_sessions(gaps, session_keys, ["seconds", "customer_id"])
+            per_session = materialize(summary, "sessions", compact=True)
             amounts = gaps.groupBy(*customer_keys).agg(*customers.amount_stats())
             habits = customers.session_habits(gaps, per_session, scope)
             return per_session, materialize(amounts.join(habits, customer_keys), "customers")

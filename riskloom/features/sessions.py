@@ -53,11 +53,14 @@ def session_speeds(gaps: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataF
     return gaps.groupBy(*keys).agg(_num_events(), _num_fast())
 
 
-def summarize_sessions(gaps: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
+def summarize_sessions(
+    gaps: DataFrame, keys: Sequence[str] = SESSION_KEYS, spread_by: Sequence[str] = ("event_id",)
+) -> DataFrame:
     """Each session's ``SESSION_FEATURES`` and ``session_num_fast``, from events with ``time_diff``.
 
     A missing amount counts as 0, the median is exact, and null counts as a kind of type, channel
-    or system. ``gaps`` is scanned more than once, so it should be a stored table.
+    or system. ``gaps`` is scanned more than once, so it should be a stored table. The ``spread_by``
+    columns divide the equal amounts of a huge session.
     """
     # As a struct, keys with nulls match in a join that reuses the shuffles of both aggregations.
     session = F.struct(*keys).alias("_session")
@@ -75,7 +78,7 @@ def summarize_sessions(gaps: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> D
         "max(largest) AS session_max_amt",
         *(f"bigint(max({name})) AS {name}" for name in VARIETY),
     ]
-    parts = _session_parts(gaps, keys).select(session, "*").withColumns(ranks)
+    parts = _session_parts(gaps, keys, spread_by).select(session, "*").withColumns(ranks)
     summary = parts.groupBy("_session").agg(*map(F.expr, measures))
     joined = summary.join(pace.hint("merge"), "_session")
     return joined.select("_session.*", *SESSION_FEATURES, "session_num_fast")
@@ -108,12 +111,12 @@ def _variety_ranks(keys: Sequence[str]) -> dict[str, Column]:
     return {name: F.dense_rank().over(group.orderBy(source)) for name, source in VARIETY.items()}
 
 
-def _session_parts(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _session_parts(events: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Amounts and variety: one row per session, or per slice and kind of event if it is huge."""
     amount, part = or_zero(AMOUNT), [*keys, SLICE]
     sources = [source for source in VARIETY.values() if source not in keys]
-    by_amount = SlicedWindow.over(events, keys, amount, tiebreak=["event_id"])
-    # The ids only spread equal amounts over slices. The median is the same in any order of those.
+    by_amount = SlicedWindow.over(events, keys, amount, tiebreak=spread_by)
+    # That only spreads equal amounts over slices. The median is the same in any order of those.
     ranked = with_ranks(replace(by_amount, tiebreak=()), weight=F.lit(1)).rows
     if not by_amount.is_sliced:
         ranked = ranked.withColumn(SLICE, F.lit(0))

@@ -75,6 +75,19 @@ def add_gaps(
     return timeline.with_columns({"time_diff": F.coalesce(_gap(), F.lit(first_gap))}).to_frame()
 
 
+def narrow_gaps(
+    events: DataFrame, columns: Sequence[str], scope: Sequence[str] = FILE_SCOPE
+) -> DataFrame:
+    """The events' ``columns``, their time in ``seconds`` and their ``time_diff``.
+
+    Ids and times hardly compress. So ``event_id`` only orders the events, and the time is shuffled
+    in one form instead of two.
+    """
+    narrow = events.select(*dict.fromkeys([*EVENT_KEY, EVENT_TIME, *scope, *columns]))
+    rows = customer_timeline(narrow, scope).with_running(_previous_time()).rows
+    return rows.select(*columns, F.col(CLOCK).alias("seconds"), or_zero(_gap()).alias("time_diff"))
+
+
 def add_speed_flags(gaps: DataFrame, limits: Mapping[str, int] = SPEED_FLAGS) -> DataFrame:
     """Flag the events whose ``time_diff`` is strictly below each limit."""
     gap = F.col("time_diff")
