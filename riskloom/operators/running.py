@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import or_zero
 from riskloom.operators.lookup import lookup_join
-from riskloom.operators.slicing import SLICE, slice_groups
+from riskloom.operators.slicing import SLICE, slice_groups, slice_turn
 from riskloom.session import TASK_ROWS, map_concurrently, setting, task_count
 from riskloom.sources.scratch import materialize
 from riskloom.sources.sizes import MeasuredTable, estimated_rows
@@ -34,6 +34,8 @@ from riskloom.sources.sizes import MeasuredTable, estimated_rows
 # The column that holds each row's leading order value while it is in a SlicedWindow.
 CLOCK = "_clock"
 _LAP = "_lap"
+_WHOLE_TABLE = "_no_clock"
+_TASK = "_task"
 
 
 @dataclass(frozen=True)
@@ -213,7 +215,7 @@ class SlicedWindow:
         if not keys:
             # The table is one group. A key that is false for every row lets it be joined like
             # any other; a literal key would be optimised into a nested-loop join.
-            clocked, keys = clocked.withColumn("_no_clock", F.isnull(CLOCK)), ["_no_clock"]
+            clocked, keys = clocked.withColumn(_WHOLE_TABLE, F.isnull(CLOCK)), [_WHOLE_TABLE]
         spark = rows.sparkSession
         if n_rows is None and estimated_rows(clocked) > setting(spark, TASK_ROWS):
             n_rows = rows.count()
@@ -225,7 +227,10 @@ class SlicedWindow:
             return whole
         lap_start = F.col(CLOCK) - tick if cycle else F.lit(0)
         in_cells = sliced.rows.withColumn(_LAP, F.when(F.col(SLICE) > 0, lap_start).otherwise(0))
-        return replace(whole, rows=in_cells, source=in_cells, is_cut=sliced.is_cut)
+        window = replace(whole, is_cut=sliced.is_cut)
+        if window._deals_slices:
+            in_cells = in_cells.withColumn(_TASK, slice_turn(n_tasks))
+        return replace(window, rows=in_cells, source=in_cells)
 
     @classmethod
     def over_small_groups(
@@ -289,8 +294,15 @@ class SlicedWindow:
         added = set(self.rows.columns) - set(self.input_columns)
         return self.rows.drop(*(name for name in added if name.startswith("_")))
 
+    @property
+    def _deals_slices(self) -> bool:
+        """A whole table's slices go to the tasks in turn; a hash gives some several shares."""
+        return self.is_sliced and bool(self.n_tasks) and _WHOLE_TABLE in self.keys
+
     @property
     def _partition(self) -> list[str]:
+        if self._deals_slices:
+            return [*self.keys, SLICE, _TASK]
         return [*self.keys, SLICE] if self.is_sliced else list(self.keys)
 
     def _check_frames(self, aggregates: Mapping[str, Running]) -> None:
@@ -301,6 +313,9 @@ class SlicedWindow:
                 raise ValueError(f"The frame of {name} must end a whole number of cycles back")
 
     def _shuffle(self, rows: DataFrame) -> DataFrame:
+        if self._deals_slices:
+            dealt = rows.withColumn(_TASK, slice_turn(self.n_tasks))
+            return dealt.repartitionById(self.n_tasks, _TASK)
         if self.n_tasks:
             return rows.repartition(self.n_tasks, *self._partition)
         return rows.repartition(*self._partition)

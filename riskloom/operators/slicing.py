@@ -82,6 +82,11 @@ def slice_groups(
     return Sliced(sliced.drop("_tick", "_tie"), is_cut)
 
 
+def slice_turn(n_tasks: int) -> Column:
+    """The task of a row's ``SLICE`` when the slices of one group are dealt out in turn."""
+    return F.expr(f"int(pmod({SLICE} div {_TICK_STEP} + {SLICE} % {_TICK_STEP}, {n_tasks}))")
+
+
 def _sample_marks(placed: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
     """One row per oversized group, with its ``_marks`` about ``slice_rows`` rows apart."""
     stride = min(_SAMPLES_PER_SLICE, slice_rows)

@@ -26,3 +26,7 @@ def test_encoding_by_other_customers_takes_more_tasks_for_more_rows(spark):
 
 def test_encoding_by_the_past_takes_more_tasks_for_more_rows(spark):
     assert largest_task(spark, target.encode_past_only, 12_000) < 2000
+
+
+def test_no_task_of_many_gets_several_shares_of_the_past(spark):
+    assert largest_task(spark, target.encode_past_only, 30_000) < 850
