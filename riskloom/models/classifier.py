@@ -86,6 +86,19 @@ class FraudClassifier:
         return dict(sorted(shares, key=lambda entry: -entry[1]))
 
 
+def score_by_each(classifiers: Sequence[FraudClassifier], rows: DataFrame) -> DataFrame:
+    """Every row once per classifier, with its ``place`` from 0 and its ``score``.
+
+    The classifiers must share their features. The rows are read and made into vectors only once.
+    """
+    scored, scores = with_vector(rows, classifiers[0].features, _MISSING), []
+    for place, classifier in enumerate(classifiers):
+        predicted = classifier.forest.transform(scored).drop("rawPrediction", "prediction")
+        scored = predicted.withColumnRenamed("probability", f"_probability_{place}")
+        scores.append(vector_to_array(F.col(f"_probability_{place}"))[1])
+    return scored.select(*rows.columns, F.posexplode(F.array(*scores)).alias("place", "score"))
+
+
 def highest_scores(scored: DataFrame, *keys: str) -> DataFrame:
     """One row per ``keys`` and operation, whose copies may have been scored differently."""
     return scored.groupBy(*keys, *EVENT_KEY, "target").agg(F.max("score").alias("score"))

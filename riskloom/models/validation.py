@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 from riskloom.features.events import HOLDOUT_START, is_before
 from riskloom.features.target import SMOOTHING, TargetEncoder
-from riskloom.models.classifier import ForestSettings, FraudClassifier, highest_scores
+from riskloom.models.classifier import (
+    ForestSettings,
+    FraudClassifier,
+    highest_scores,
+    score_by_each,
+)
 from riskloom.operators.ranking import roc_auc
 from riskloom.operators.running import THROUGH_ROW, WHOLE_GROUP, SlicedWindow, Sum
 from riskloom.schema import EVENT_KEY, EVENT_TIME
@@ -135,13 +140,8 @@ def _compare(
     def validate(fold: str) -> DataFrame:
         encoded, by_settings = learn(f"{fold}-01")
         classifiers = [by_settings[each] for each in candidates]
-        scored = [
-            classifier.score(encoded.where(_in_month(fold))).selectExpr(
-                f"{number} AS candidate", f"'{fold}' AS fold", "target", "score"
-            )
-            for number, classifier in zip(numbered, classifiers)
-        ]
-        return reduce(DataFrame.union, scored)
+        scored = score_by_each(classifiers, encoded.where(_in_month(fold)))
+        return scored.selectExpr("place + 1 AS candidate", f"'{fold}' AS fold", "target", "score")
 
     aucs = {}
     if trials := map_concurrently(spark, validate, usable):
