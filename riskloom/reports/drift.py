@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.features.frequency import FREQUENCY_KEYS
@@ -14,6 +14,10 @@ from riskloom.operators.families import TABLE, KeySets, TableFamily, key_columns
 from riskloom.operators.running import THROUGH_ROW, WHOLE_GROUP, SlicedWindow, Sum
 from riskloom.schema import CATEGORIES
 from riskloom.sources.scratch import materialize
+from riskloom.sources.sizes import MeasuredTable
+
+# Bins per unit of a value's logarithm. All doubles together fall in fewer than 200,000 bins.
+_BINS_PER_UNIT = 128
 
 
 def category_drift(
@@ -52,15 +56,19 @@ def feature_drift(older: DataFrame, newer: DataFrame, features: Sequence[str]) -
     It is the largest difference between their shares of rows at or below any value, with null as
     the lowest value: how differently a single split of a tree can divide the two tables. At 1, a
     model has never seen the range that the feature now has.
-    """
 
-    def values_of(table: DataFrame, is_older: bool) -> DataFrame:
-        numbers = table.selectExpr(*(f"double({name}) AS {name}" for name in features))
-        values = numbers.unpivot([], features, "feature", "value")
-        return values.withColumn("is_older", F.lit(is_older))
-
-    per_value = values_of(older, True).union(values_of(newer, False)).groupBy("feature", "value")
-    counts = materialize(per_value.agg(*_both_counts()), "values").rows
+    Values are first counted in bins, which gives the exact shares at every bin's end. Only the bins
+    that could hide a larger difference are then counted value by value.
+    """
+    marked = older.selectExpr(*features, "true AS is_older")
+    both = marked.union(newer.selectExpr(*features, "false"))
+    numbers = F.array(*(F.col(name).cast("double") for name in features))
+    values = (
+        materialize(both, "features", compact=True)
+        .rows.select("is_older", F.posexplode(numbers).alias("feature", "value"))
+        .withColumn("bin", F.expr(f"rint(signum(value) * log1p(abs(value)) * {_BINS_PER_UNIT})"))
+    )
+    counts = materialize(_decisive_counts(values), "values").rows
     lowest_first = F.coalesce("value", F.lit(float("-inf")))
     ranked = SlicedWindow.over(counts, ["feature"], lowest_first).with_running(
         {
@@ -72,7 +80,36 @@ def feature_drift(older: DataFrame, newer: DataFrame, features: Sequence[str]) -
     )
     apart = "try_divide(older_so_far, older_in_all) - try_divide(newer_so_far, newer_in_all)"
     distances = ranked.rows.groupBy("feature").agg(F.expr(f"max(abs({apart})) AS distance"))
-    return distances.sort(F.desc("distance"), "feature")
+    named = distances.withColumn("feature", F.lit(list(features))[F.col("feature")])
+    return named.sort(F.desc("distance"), "feature")
+
+
+def _decisive_counts(values: DataFrame) -> DataFrame:
+    """Both tables' counts per feature and value. A bin that hides nothing is its highest value."""
+    per_bin = values.groupBy("feature", "bin").agg(
+        *_both_counts(), F.min("value").alias("lowest"), F.max("value").alias("value")
+    )
+    feature = Window.partitionBy("feature")
+
+    def shares(count: str) -> tuple[Column, Column]:
+        so_far, in_all = F.sum(count).over(feature.orderBy("bin")), F.sum(count).over(feature)
+        return F.try_divide(so_far - F.col(count), in_all), F.try_divide(so_far, in_all)
+
+    (older_start, older_end), (newer_start, newer_end) = shares("n_older"), shares("n_newer")
+    bounded = per_bin.withColumns(
+        {
+            "at_end": F.abs(older_end - newer_end),
+            "at_most": F.greatest(older_end - newer_start, newer_end - older_start),
+        }
+    )
+    may_hide = F.expr("lowest < value") & (F.col("at_most") > F.max("at_end").over(feature))
+    counted = ["feature", "value", "n_older", "n_newer"]
+    judged = bounded.select(*counted, "bin", may_hide.eqNullSafe(True).alias("is_open"))
+    bins = materialize(judged, "bins").rows
+    open_bins = MeasuredTable(bins.where("is_open").select("feature", "bin"))
+    wanted = F.broadcast(open_bins.rows) if open_bins.fits_broadcast else open_bins.rows
+    per_value = values.join(wanted, ["feature", "bin"], "semi").groupBy("feature", "value")
+    return bins.where("NOT is_open").select(*counted).union(per_value.agg(*_both_counts()))
 
 
 def _count_both(older: DataFrame, newer: DataFrame, key_sets: KeySets) -> TableFamily:
