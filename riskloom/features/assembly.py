@@ -125,7 +125,7 @@ class Behaviour:
 
     def of_labelled(self, labels: DataFrame) -> Behaviour:
         """Only the reviewed events, with their ``target``; windows and summaries cover all."""
-        return replace(self, reviewed=labels)
+        return replace(self, histories=self.histories.for_labelled(labels), reviewed=labels)
 
     def features(
         self,

@@ -19,7 +19,8 @@ from riskloom.functions.clock import to_seconds
 from riskloom.functions.numeric import or_zero
 from riskloom.operators.lookup import lookup_join
 from riskloom.operators.ranges import RANGE, Ranges, entries_by_range
-from riskloom.schema import EVENT_KEY, EVENT_TIME
+from riskloom.operators.sieve import MAY_MATCH, mark_possible_matches
+from riskloom.schema import AMOUNT, EVENT_KEY, EVENT_TIME
 from riskloom.sources.scratch import materialize
 from riskloom.sources.sizes import MeasuredTable
 
@@ -29,12 +30,16 @@ _KNOWN = "known_timeline"
 
 @dataclass(frozen=True)
 class Histories:
-    """Events that know their range but have not been shuffled yet."""
+    """Events that know their range but have not been shuffled yet.
+
+    If ``kept`` is set, lookups serve only those of the events.
+    """
 
     numbered: DataFrame
     ranges: Ranges
     totals: timeline.TrailingTotals
     scope: Sequence[str]
+    kept: DataFrame | None = None
 
     @classmethod
     def of(cls, events: DataFrame, scope: Sequence[str]) -> Histories:
@@ -55,7 +60,23 @@ class Histories:
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Histories:
         """Apply a step that adds columns, or that keeps whole values of the scope."""
-        return replace(self, numbered=step(self.numbered))
+        kept = None if self.kept is None else step(self.kept)
+        return replace(self, numbered=step(self.numbered), kept=kept)
+
+    def for_labelled(self, labels: DataFrame) -> Histories:
+        """The histories for a reader who keeps only labelled events.
+
+        Events that certainly have no label still count in the windows. They cross the shuffle with
+        just the columns that those read, and ask for no entry of a lookup table.
+        """
+        if not self.ranges.cuts:
+            return self
+        needed = {*EVENT_KEY, EVENT_TIME, AMOUNT, RANGE, *self.scope}
+        others = [name for name in self.numbered.columns if name not in needed]
+        marked = mark_possible_matches(self.numbered, MeasuredTable(labels), EVENT_KEY)
+        if_kept = {name: F.when(F.col(MAY_MATCH), F.col(name)) for name in others}
+        blanked = marked.withColumns(if_kept).drop(MAY_MATCH)
+        return replace(self, numbered=blanked, kept=marked.where(MAY_MATCH))
 
     def with_timeline(self) -> DataFrame:
         """The events, one range per partition, with the ``TIMELINE_FEATURES``."""
@@ -81,7 +102,7 @@ class Histories:
         """:func:`lookup_join` for the rows of :meth:`with_timeline`, which stay where they are."""
         if table.fits_broadcast:
             return lookup_join(rows, table, keys, null_safe=null_safe)
-        entries = entries_by_range(self.numbered, table.rows, keys, null_safe)
+        entries = entries_by_range(self._served, table.rows, keys, null_safe)
         return self.ranges.join(rows, entries, keys, null_safe=null_safe)
 
     def join_labels(self, rows: DataFrame, labels: DataFrame, how: str) -> DataFrame:
@@ -91,13 +112,17 @@ class Histories:
 
         def entries(wanted: Column, keys: Sequence[str]) -> DataFrame:
             verdicts = highest_verdicts(labels.where(wanted))
-            return entries_by_range(self.numbered.where(wanted), verdicts, keys)
+            return entries_by_range(self._served.where(wanted), verdicts, keys)
 
         # Unless a customer is divided, their id alone says in which range a verdict is needed.
         is_divided = _is_divided(self.ranges)
         sent = entries(~is_divided, ["customer_id"]).unionByName(entries(is_divided, EVENT_KEY))
         return self.ranges.join(rows, sent, EVENT_KEY, how)
 
+    @property
+    def _served(self) -> DataFrame:
+        return self.numbered if self.kept is None else self.kept
+
 
 def _is_divided(ranges: Ranges) -> Column:
     """Whether a range begins in the history of a row's customer. It is never null."""

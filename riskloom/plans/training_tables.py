@@ -26,7 +26,7 @@ def labelled_features(
 ) -> DataFrame:
     """The labelled events with their 75 label-free features, as a scratch table."""
     features = behaviour.of_labelled(labels).features(frequencies)
-    return materialize(without_encodings(features), "labelled").rows
+    return materialize(without_encodings(features), "labelled", compact=True).rows
 
 
 def without_encodings(labelled: DataFrame) -> DataFrame:
